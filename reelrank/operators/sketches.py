@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sketches of the scan's tasks are merged in this many groups before they are merged into one.
+from reelrank.workspace import materialize
+
+# The sketches of the scan's tasks are merged in this many groups, so no task receives them all.
 _MERGE_GROUPS = 256
 
-# A frequent-items sketch errs by at most this many rows in as many rows as it has counters.
-_FREQUENT_ITEMS_ERROR = 3.5
+# A frequent-items sketch miscounts an item, or overlooks one, by at most this many rows in as
+# many rows as it has counters.
+_FREQUENT_ITEMS_ERROR = 7
 
 
 def audience_sizes(ratings: DataFrame, log2_registers: int = 14) -> DataFrame:
@@ -43,19 +46,17 @@ def heavy_items(ratings: DataFrame, share: float = 0.001, error: float = 0.0002)
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / (error / 2))
-    most_reported = min(counters, math.ceil(1 / (share - error)))
-    return (
-        ratings.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .agg(
-            F.expr(f"approx_top_k_accumulate(item_id, {counters})").alias("sketch"),
-            F.count("*").alias("n_total"),
+    groups = materialize(
+        ratings.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group")).agg(
+            F.expr(f"approx_top_k(item_id, {counters}, {counters})").alias("frequent"),
+            F.count("*").alias("n_rows"),
         )
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-            F.sum("n_total").alias("n_total"),
-        )
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "n_total")
-        .toDF("item_id", "approx_ratings", "n_total")
+    )
+    return (
+        groups.select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("item_id"))
+        .agg(F.sum("count").alias("approx_ratings"))
+        .withColumn("n_total", groups.agg(F.sum("n_rows")).scalar())
         .where(F.col("approx_ratings") >= (share - error / 2) * F.col("n_total"))
     )
 

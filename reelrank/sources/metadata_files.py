@@ -11,12 +11,11 @@ from reelrank.sources.tables import SCHEMAS
 CSV_HEADER = "movie,tagline,overview,posterpath,moviepage"
 _COLUMNS = ("label", *TEXT_COLUMNS)
 
-# Quotes are doubled and nothing is trimmed. A fixed record separator keeps the reader from
-# rewriting the carriage returns inside a text.
+# Doubling a quote is the only escape, and nothing is trimmed.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
