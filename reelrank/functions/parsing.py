@@ -52,8 +52,3 @@ def unquote(text: Column) -> Column:
     is_quoted = (length >= 2) & text.startswith('"') & text.endswith('"')
     inner = F.replace(F.substring(text, 2, length - 2), F.lit('""'), F.lit('"'))
     return F.when(is_quoted, inner).otherwise(text)
-
-
-def week_start(day: Column) -> Column:
-    """The Monday of a day's week."""
-    return F.trunc(day, "week")

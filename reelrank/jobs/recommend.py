@@ -3,7 +3,7 @@
 All sessions join the training set as new users, so that one fit serves them all.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from reelrank import defaults
 from reelrank.model.als import fit_als
 from reelrank.model.factors import FactorModel, vector_length
 from reelrank.model.least_squares import Objective, fold_in
-from reelrank.model.scoring import recommend_for_users
+from reelrank.model.scoring import is_listed, list_ends, recommend_for_users
 from reelrank.operators.catalog import labels_for_items
 from reelrank.operators.metadata import (
     TEXT_COLUMNS,
@@ -30,7 +30,6 @@ from reelrank.operators.ratings import (
     distinct_items,
     temporal_split,
 )
-from reelrank.operators.recommendations import shortlist
 from reelrank.operators.sessions import resolve_submissions, session_ratings
 from reelrank.sources.metadata_files import append_metadata
 from reelrank.sources.stored import StoredTable
@@ -42,25 +41,35 @@ def _by_session(rows: DataFrame) -> DataFrame:
     return rows.drop("user_id").withColumnRenamed("session_id", "user_id")
 
 
-@dataclass(frozen=True)
 class SessionModel:
-    """A model fitted with the sessions' ratings, which ``rated`` holds under both ids."""
-
-    model: FactorModel
-    rated: DataFrame
-
-    def candidates(self, k: int = defaults.N_CANDIDATES) -> DataFrame:
-        """Each session's ``k`` best-scoring items, with the session id as the user id."""
-        sessions = self.rated.select("session_id", "user_id").distinct()
-        vectors = _by_session(self.model.users.join(sessions, "user_id"))
-        return recommend_for_users(replace(self.model, users=vectors), k=k)
-
-    def show(
-        self, showable: DataFrame, n: int = defaults.N_SHOWN, k: int = defaults.N_CANDIDATES
-    ) -> DataFrame:
-        """Of each session's ``k`` candidates, the best ``n`` that are showable and not yet rated."""
-        shown = shortlist(self.candidates(k), _by_session(self.rated), showable, n)
-        return shown.withColumnRenamed("user_id", "session_id")
+    """The sessions' part of a model fitted with ``rated``, which holds session and user ids."""
+
+    def __init__(self, model: FactorModel, rated: DataFrame, k: int = defaults.N_CANDIDATES):
+        sessions = rated.select("session_id", "user_id").distinct()
+        vectors = materialize(_by_session(model.users.join(sessions, "user_id")))
+        self._model = replace(model, users=vectors)
+        self._rated = _by_session(rated)
+        self._k = k
+
+    def candidate_items(self) -> DataFrame:
+        """The items that are among the ``k`` best-scoring of some session."""
+        return distinct_items(recommend_for_users(self._model, k=self._k))
+
+    def show(self, showable: DataFrame, n: int = defaults.N_SHOWN) -> DataFrame:
+        """Of each session's ``k`` best-scoring items, the best ``n`` showable ones not yet rated.
+
+        The result has the columns of ``showable``, which are attached to the winners only.
+        """
+        showable = materialize(showable)
+        items = self._model.items.join(showable, "item_id", "left_semi")
+        best = recommend_for_users(replace(self._model, items=items), k=n, exclude=self._rated)
+        details = [name for name in showable.columns if name != "item_id"]
+        return (
+            best.join(list_ends(self._model, None, self._k), "user_id", "left")
+            .where(is_listed())
+            .join(showable, "item_id")
+            .select(F.col("user_id").alias("session_id"), "rec_rank", "item_id", "score", *details)
+        )
 
 
 def split_with_sessions(ratings: DataFrame, rated: DataFrame, day: date = DEFAULT_SPLIT_DAY) -> Split:
@@ -70,11 +79,11 @@ def split_with_sessions(ratings: DataFrame, rated: DataFrame, day: date = DEFAUL
 
 
 def retrain(
-    ratings: DataFrame, submissions: DataFrame, options: DataFrame, day: date = DEFAULT_SPLIT_DAY
+    ratings: DataFrame, submissions: DataFrame, options: DataFrame, k: int = defaults.N_CANDIDATES
 ) -> SessionModel:
     """Fit one model to the early ratings and to every session that rated an option."""
     rated = resolve_submissions(submissions, options, ratings)
-    return SessionModel(fit_als(split_with_sessions(ratings, rated, day).train), rated)
+    return SessionModel(fit_als(split_with_sessions(ratings, rated).train), rated, k)
 
 
 def recommend_new_users(
@@ -87,7 +96,7 @@ def recommend_new_users(
 ) -> DataFrame:
     """Retrain, and give each session up to ``n`` unseen movies that the cache can describe."""
     options = materialize(options)
-    return retrain(ratings, submissions, options).show(described_items(options, cache), n, k)
+    return retrain(ratings, submissions, options, k).show(described_items(options, cache), n)
 
 
 def show_with_lookups(
@@ -98,7 +107,7 @@ def show_with_lookups(
     Every answer is stored, a miss as a blank row, so no label is looked up twice. ``origin`` tells
     whether a movie's description came from the 'cache' or from a 'lookup' in this run.
     """
-    wanted = options.join(distinct_items(sessions.candidates()), "item_id", "left_semi")
+    wanted = options.join(sessions.candidate_items(), "item_id", "left_semi")
     wanted = materialize(wanted.join(cached_texts(cache.read()), "label", "left"))
     is_cached = F.col("tagline").isNotNull()
 

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.model.factors import FactorModel
 from reelrank.model.validation import evaluate_recommender
-from reelrank.operators.distributions import score_density, score_histogram
-from reelrank.operators.evaluation import mean_good_pct
+from reelrank.operators.distributions import score_density, score_histogram, score_means, score_tally
 from reelrank.operators.ratings import Split
 from reelrank.sources.stored import VersionedFolder
-from reelrank.workspace import materialize
 
-_PARTS = {"means": mean_good_pct, "histogram": score_histogram, "density": score_density}
+_PARTS = {"means": score_means, "histogram": score_histogram, "density": score_density}
 
 
 @dataclass(frozen=True)
@@ -34,10 +32,10 @@ def latest_report(spark: SparkSession, report_folder: str) -> Report | None:
 def write_report(model: FactorModel, split: Split, report_folder: str) -> Report:
     """Score the holdout once and publish all parts together, in place of the last report."""
     spark = split.holdout.sparkSession
-    scores = materialize(evaluate_recommender(model, split))
+    tally = score_tally(evaluate_recommender(model, split))
 
     def write(path: str) -> None:
         for part, summarize in _PARTS.items():
-            summarize(scores).write.parquet(f"{path}/{part}")
+            summarize(tally).write.parquet(f"{path}/{part}")
 
     return Report(spark, VersionedFolder(spark, report_folder).publish(write))

@@ -1,6 +1,8 @@
 """Fitting user and item vectors to ratings by alternating least squares."""
 
 import math
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,10 +12,12 @@ from reelrank import defaults
 from reelrank.model.factors import FactorModel, vector_length
 from reelrank.model.least_squares import Objective, rated_pairs
 from reelrank.model.trainers import BroadcastTrainer, JoinTrainer
+from reelrank.model.user_blocks import pack_blocks
 from reelrank.sources.stored import VersionedFolder
+from reelrank.workspace import materialize
 
 # Item vectors are broadcast only while a task's sums for all items fit in this many bytes:
-# about 370,000 items at rank 8.
+# about 230,000 items at rank 8.
 MAX_SUMS_BYTES = 128 << 20
 
 
@@ -24,54 +28,64 @@ class Fit(NamedTuple):
     rmse: float
 
 
-class Training:
-    """A fit in progress. Items start at their ``prior`` vector or zeros, or else at random."""
-
-    def __init__(
-        self,
-        train: DataFrame,
-        objective: Objective,
-        prior: DataFrame | None = None,
-        seed: int = defaults.SEED,
-        max_sums_bytes: int = MAX_SUMS_BYTES,
-    ):
-        self._penalty = objective.penalty
-        start = _start_vectors(train, objective.rank, prior, seed)
-        most_items = max_sums_bytes // (4 * (objective.rank + 1) * (objective.rank + 2))
-        few = start.limit(most_items + 1).toArrow()
+class TrainingSet:
+    """(user_id, item_id, rating) rows, laid out once for any number of fits up to ``max_rank``.
+
+    The number of items decides which trainer they are laid out for.
+    """
+
+    def __init__(self, train: DataFrame, max_rank: int, max_sums_bytes: int = MAX_SUMS_BYTES):
+        rating = F.col("rating").cast("double")
+        items = train.groupBy("item_id").agg(
+            F.count("*").alias("n_ratings"), F.sum(rating * rating).alias("squares")
+        )
+        most_items = max_sums_bytes // (8 * max_rank * (max_rank + 1))
+        few = items.limit(most_items + 1).toArrow()
         if few.num_rows <= most_items:
+            self._items = train.sparkSession.createDataFrame(few.select(["item_id"])).coalesce(1)
             self.n_ratings = int(few["n_ratings"].to_numpy().sum())
-            self._squares = float(few["squares"].to_numpy().sum())
-            self.trainer = BroadcastTrainer(rated_pairs(train), few, objective, self.n_ratings)
+            self.squares = float(few["squares"].to_numpy().sum())
+            blocks = pack_blocks(rated_pairs(train), self.n_ratings)
+            self._new_trainer = partial(BroadcastTrainer, blocks)
         else:
-            self.n_ratings, self._squares = start.agg(F.sum("n_ratings"), F.sum("squares")).first()
-            self.trainer = JoinTrainer(rated_pairs(train), start, objective)
+            items = materialize(items)
+            self._items = items.select("item_id")
+            self.n_ratings, self.squares = items.agg(F.sum("n_ratings"), F.sum("squares")).first()
+            self._new_trainer = partial(JoinTrainer, materialize(rated_pairs(train)))
+
+    def start(
+        self, objective: Objective, prior: DataFrame | None = None, seed: int = defaults.SEED
+    ) -> "Training":
+        """Begin a fit with each item at its ``prior`` vector or zeros, or without one at random.
+
+        Random vectors share a first component, which takes up the mean rating, and draw the
+        others from a hash of the id, so they do not depend on how the rows are partitioned.
+        """
+        if prior is None:
+            draws = (f"xxhash64({seed}, {i}, item_id) / pow(2, 64)" for i in range(1, objective.rank))
+            items, features = self._items, F.expr(f"array({', '.join(['1D', *draws])})")
+        else:
+            items = self._items.join(prior.select("item_id", "features"), "item_id", "left")
+            zeros = F.array_repeat(F.lit(0.0), objective.rank)
+            features = F.coalesce(F.col("features").cast("array<double>"), zeros)
+        trainer = self._new_trainer(items.withColumn("features", features), objective)
+        return Training(self, objective, trainer)
 
-    def iterate(self) -> Fit:
-        """Replace every user's vector, then every item's. The loss costs no extra pass."""
-        explained, size = self.trainer.iterate()
-        n_ratings = max(1, self.n_ratings)
-        squared_error = max(0.0, self._squares - explained) / n_ratings
-        return Fit(squared_error + self._penalty * size / n_ratings, math.sqrt(squared_error))
 
+@dataclass(frozen=True)
+class Training:
+    """A fit in progress."""
 
-def _start_vectors(train: DataFrame, rank: int, prior: DataFrame | None, seed: int) -> DataFrame:
-    """Per train item: its starting features, its ratings' number and the sum of their squares.
+    data: TrainingSet
+    objective: Objective
+    trainer: BroadcastTrainer | JoinTrainer
 
-    Random vectors share a first component, which takes up the mean rating, and draw the others
-    from a hash of the id, so that they do not depend on how the rows are partitioned.
-    """
-    rating = F.col("rating").cast("double")
-    items = train.groupBy("item_id").agg(
-        F.count("*").alias("n_ratings"), F.sum(rating * rating).alias("squares")
-    )
-    if prior is None:
-        draws = (f"xxhash64({seed}, {index}, item_id) / pow(2, 64)" for index in range(1, rank))
-        return items.withColumn("features", F.expr(f"array({', '.join(['1D', *draws])})"))
-    known = F.col("features").cast("array<double>")
-    return items.join(prior.select("item_id", "features"), "item_id", "left").withColumn(
-        "features", F.coalesce(known, F.array_repeat(F.lit(0.0), rank))
-    )
+    def iterate(self) -> Fit:
+        """Replace every user's vector, then every item's. The loss costs no extra pass."""
+        explained, size = self.trainer.iterate()
+        n_ratings = max(1, self.data.n_ratings)
+        error = max(0.0, self.data.squares - explained) / n_ratings
+        return Fit(error + self.objective.penalty * size / n_ratings, math.sqrt(error))
 
 
 def fit_als(
@@ -85,7 +99,8 @@ def fit_als(
     """Factorize (user_id, item_id, rating) rows. Repeated rows all count."""
     if iterations < 1:
         raise ValueError("a fit needs at least one iteration")
-    training = Training(train, Objective(rank, penalty), prior, seed)
+    objective = Objective(rank, penalty)
+    training = TrainingSet(train, rank).start(objective, prior, seed)
     for _ in range(iterations):
         training.iterate()
     return training.trainer.model()
@@ -110,7 +125,8 @@ def refit_from(
     saved = progress.latest(before=iterations)
     done, start = (saved.number, spark.read.parquet(saved.path)) if saved else (0, prior_items)
 
-    training = Training(train, Objective(vector_length(prior_items), penalty), start)
+    objective = Objective(vector_length(prior_items), penalty)
+    training = TrainingSet(train, objective.rank).start(objective, start)
     for number in range(done + 1, iterations + 1):
         training.iterate()
         progress.publish(training.trainer.items().write.parquet, number)
@@ -125,9 +141,10 @@ def loss_until_converged(
     penalty: float = defaults.PENALTY,
 ) -> list[Fit]:
     """The fit after each iteration, until one lowers the loss by at most ``tolerance`` of it."""
-    training = Training(train, Objective(vector_length(prior_items), penalty), prior_items)
+    objective = Objective(vector_length(prior_items), penalty)
+    training = TrainingSet(train, objective.rank).start(objective, prior_items)
     fits: list[Fit] = []
-    while training.n_ratings and len(fits) < most_iterations:
+    while training.data.n_ratings and len(fits) < most_iterations:
         fits.append(training.iterate())
         if len(fits) > 1 and fits[-2].loss - fits[-1].loss <= tolerance * fits[-2].loss:
             break

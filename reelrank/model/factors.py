@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import defaults
+from reelrank.functions.columns import computed_once
 from reelrank.functions.vectors import dot
 
 
@@ -45,9 +46,13 @@ class FactorModel:
         )
         return users.unionByName(items)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the unclipped ``score`` of each row's user and item, null if either is unknown."""
-        users = self.users.select("user_id", F.col("features").alias("_user"))
+    def predict(self, rows: DataFrame, *of_user: str) -> DataFrame:
+        """Add the unclipped ``score`` of each row's user and item, null if either is unknown.
+
+        ``of_user`` names further columns of ``users`` to add in the same join.
+        """
+        users = self.users.select("user_id", F.col("features").alias("_user"), *of_user)
         items = self.items.select("item_id", F.col("features").alias("_item"))
         joined = rows.join(users, "user_id", "left").join(items, "item_id", "left")
-        return joined.select(*rows.columns, dot("_user", "_item", self.rank).alias("score"))
+        score = computed_once(score=dot("_user", "_item", self.rank))
+        return joined.select(*rows.columns, *of_user, score)

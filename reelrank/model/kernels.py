@@ -1,13 +1,14 @@
-"""The dense arithmetic that tasks apply to one Arrow batch at a time."""
+"""The dense arithmetic that a task applies to one batch of its rows at a time."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 # The work of one step, small enough for the step's arrays to stay in the CPU cache.
-_RATINGS_PER_STEP = 1 << 13
-_SCORES_PER_STEP = 1 << 19
+_RATINGS_PER_STEP = 1 << 12
+_SCORES_PER_STEP = 1 << 18
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -23,50 +24,62 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def equation_cells(rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the cells kept of ``[A | b]``; the rest follows from A's symmetry."""
-    return np.triu_indices(rank, m=rank + 1)
+class Runs(NamedTuple):
+    """Rated pairs in order of their owner, a user or an item.
+
+    Per owner: the number of its pairs and of its ratings. Per pair: the position of the partner,
+    and the count and the total of the pair's ratings.
+    """
 
+    lengths: np.ndarray
+    n_ratings: np.ndarray
+    partners: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
 
-def normal_equations(
-    lengths: np.ndarray,
-    partners: np.ndarray,
-    counts: np.ndarray,
-    totals: np.ndarray,
-    vectors: np.ndarray,
-) -> np.ndarray:
-    """Per run of rated pairs, the sums ``A = Σ count·v·vᵀ`` and ``b = Σ total·v``.
 
-    The runs lie end to end and have the given ``lengths``. A pair's ``v`` is the row of
-    ``vectors`` that ``partners`` names. Runs of similar length are padded alike, so that each
-    group of them is one batched matrix product.
+def normal_equations(runs: Runs, vectors: np.ndarray) -> np.ndarray:
+    """Per owner, ``[A | b]`` with ``A = Σ count·v·vᵀ`` and ``b = Σ total·v`` over its partners.
+
+    Runs of similar length are padded alike, so that many of them are one batched product.
     """
     rank = vectors.shape[1]
+    lengths = runs.lengths.astype(np.int64)
     starts = np.cumsum(lengths) - lengths
-    widths = 1 << np.ceil(np.log2(lengths)).astype(np.int64)
-    sums = np.empty((len(lengths), rank, rank + 1))
+    widths = 1 << np.ceil(np.log2(lengths.clip(2))).astype(np.int64)
+    equations = np.empty((len(lengths), rank, rank + 1))
     for width in np.unique(widths):
-        alike = np.flatnonzero(widths == width)
-        slots = np.arange(width)
+        alike, slots = np.flatnonzero(widths == width), np.arange(width)
         step = max(1, _RATINGS_PER_STEP // width)
-        for runs in np.split(alike, range(step, len(alike), step)):
-            used = slots < lengths[runs, None]
-            pairs = (starts[runs, None] + slots) * used
-            stacked = vectors.take(partners[pairs], axis=0)
-            transposed = stacked.transpose(0, 2, 1)
-            sums[runs, :, :rank] = transposed @ (stacked * (counts[pairs] * used)[:, :, None])
-            sums[runs, :, rank:] = transposed @ (totals[pairs] * used)[:, :, None]
-    return sums[:, *equation_cells(rank)]
-
-
-def solve(equations: np.ndarray, ridge: np.ndarray, rank: int) -> np.ndarray:
-    """For each row of ``equations``, the ``x`` with ``(A + ridge·I)·x = b``."""
-    rows, columns = equation_cells(rank)
-    cell = np.zeros((rank + 1, rank + 1), dtype=np.intp)
-    cell[rows, columns] = cell[columns, rows] = np.arange(len(rows))
-    system = equations.take(cell[:rank], axis=1)
-    system[:, range(rank), range(rank)] += ridge[:, None]
-    return np.linalg.solve(system[:, :, :rank], system[:, :, rank:])[:, :, 0]
+        for owners in np.split(alike, range(step, len(alike), step)):
+            used = slots < lengths[owners, None]
+            pairs = (starts[owners, None] + slots) * used
+            stacked = vectors.take(runs.partners.take(pairs), axis=0)
+            weighted = np.einsum("opk,op->opk", stacked, runs.counts.take(pairs) * (used * 1.0))
+            totals = runs.totals.take(pairs) * (used * 1.0)
+            equations[owners, :, :rank] = stacked.mT @ weighted
+            equations[owners, :, rank:] = stacked.mT @ totals[:, :, None]
+    return equations
+
+
+def solve(equations: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """For each ``[A | b]``, the ``x`` with ``(A + ridge·I)·x = b``. Adds the ridge in place."""
+    rank = equations.shape[1]
+    np.einsum("okk->ok", equations[:, :, :rank])[:] += ridge[:, None]
+    return np.linalg.solve(equations[:, :, :rank], equations[:, :, rank:])[:, :, 0]
+
+
+def distinct_cells(rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the cells of ``[A | b]`` that are shuffled; symmetry gives the others."""
+    return np.triu_indices(rank, m=rank + 1)
+
+
+def from_cells(cells: np.ndarray, rank: int) -> np.ndarray:
+    """Whole equations from the rows of their :func:`distinct_cells`."""
+    rows, columns = distinct_cells(rank)
+    source = np.zeros((rank + 1, rank + 1), dtype=np.intp)
+    source[rows, columns] = source[columns, rows] = np.arange(len(rows))
+    return cells.take(source[:rank], axis=1)
 
 
 def ordered_dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -97,27 +110,38 @@ def best_matches(
     item_scale = _nonzero(np.linalg.norm(items, axis=1).max())
     rough_users = (users / user_scale).astype(np.float32)
     rough_items = np.ascontiguousarray((items / item_scale).T, dtype=np.float32)
-    rounding = 0.0 if decimals is None else 10.0**-decimals
-    margin = (items.shape[1] + 4) * 2.0**-22 + np.minimum(rounding / user_scale / item_scale, 4.0)
+    last_digit = 0.0 if decimals is None else 10.0**-decimals
+    margin = (items.shape[1] + 4) * 2.0**-22 + (last_digit / user_scale / item_scale).clip(max=4)
 
-    cut = max(0, len(items) - k)
-    step = max(1, _SCORES_PER_STEP // len(items))
+    step = max(16, _SCORES_PER_STEP // len(items))
     for first in range(0, len(users), step):
         rough = rough_users[first : first + step] @ rough_items
         own = slice(*np.searchsorted(barred[0], [first, first + step]))
         rough[barred[0][own] - first, barred[1][own]] = -np.inf
-        bar = np.partition(rough, cut, axis=1)[:, [cut]] - margin[first : first + step]
-        rows, columns = np.divmod(np.flatnonzero(rough > bar.astype(np.float32)), len(items))
+        bar = (_reached_by_k(rough, k) - margin[first : first + step]).astype(np.float32)
+        rows, columns = np.divmod(np.flatnonzero(rough > bar), len(items))
         rows += first
 
         scores = ordered_dot(users.take(rows, axis=0), items.take(columns, axis=0))
         if decimals is not None:
             scores = scores.round(decimals)
-        order = np.lexsort((-scores, rows))
         ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        best = order[ranks <= k]
+        best = np.lexsort((-scores, rows))[ranks <= k]
         yield rows[best], ranks[ranks <= k].astype(np.int32), columns[best], scores[best]
 
 
+def _reached_by_k(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a value close to the highest that ``k`` of its scores reach.
+
+    The k-th highest among the maxima of small groups is one, and much cheaper to select.
+    """
+    n_rows, width = scores.shape
+    size = min(16, max(1, width // (6 * k)))
+    maxima = scores[:, : width - width % size].reshape(n_rows, size, -1).max(axis=1)
+    cut = max(0, maxima.shape[1] - k)
+    maxima.partition(cut, axis=1)
+    return maxima[:, [cut]]
+
+
 def _nonzero(scale: np.ndarray) -> np.ndarray:
     return np.where(scale > 0, scale, 1.0)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.model.kernels import equation_cells, solve, to_lists, to_matrix
+from reelrank.model.kernels import distinct_cells, from_cells, solve, to_lists, to_matrix
 
 # ``explained`` is how much a vector lowers the squared error of its ratings, and ``size`` sums
 # the squared lengths of both vectors over those ratings. The loss follows from the two.
@@ -33,13 +33,17 @@ class Objective:
         if self.rank < 1 or self.penalty <= 0:
             raise ValueError("rank and penalty must be positive")
 
-    def minimise(self, ids: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    def ridge(self, n_ratings: np.ndarray) -> np.ndarray:
+        return self.penalty * n_ratings.astype(np.float64)
+
+    def minimise(self, ids: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
         """Solve a batch of summed equations into rows of ``SOLUTION``."""
-        vectors = solve(sums, self.penalty * counts, self.rank)
-        rows, columns = equation_cells(self.rank)
+        equations = from_cells(cells, self.rank)
+        partners_size = np.trace(equations, axis1=1, axis2=2)
+        vectors = solve(equations, self.ridge(counts))
         own_size = counts * np.square(vectors).sum(axis=1)
-        explained = (vectors * sums[:, columns == self.rank]).sum(axis=1) + self.penalty * own_size
-        size = own_size + sums[:, rows == columns].sum(axis=1)
+        explained = (vectors * equations[:, :, -1]).sum(axis=1) + self.penalty * own_size
+        size = own_size + partners_size
         return pa.record_batch(
             [ids, counts, to_lists(vectors), explained, size],
             names=["id", "n_ratings", "features", "explained", "size"],
@@ -60,10 +64,8 @@ def solve_side(pairs: DataFrame, side: str, fixed: DataFrame, objective: Objecti
     """
     other = "item_id" if side == "user_id" else "user_id"
     partners = fixed.select(other, F.col("features").cast("array<double>").alias("v"))
-    terms = [
-        f"sum(total * v[{row}])" if column == objective.rank else f"sum(count * v[{row}] * v[{column}])"
-        for row, column in zip(*equation_cells(objective.rank))
-    ]
+    factors = [*(f"count * v[{index}]" for index in range(objective.rank)), "total"]
+    terms = [f"sum({factors[j]} * v[{i}])" for i, j in zip(*distinct_cells(objective.rank))]
 
     def minimise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -122,6 +122,24 @@ def _score_shards(
     return blocks.groupBy(*keys).cogroup(shards.groupBy(*keys)).applyInArrow(score, _RECS)
 
 
+def list_ends(model: FactorModel, users: DataFrame | None, k: int) -> DataFrame:
+    """The last_score and last_item of each user's list of ``k``; no row if the list is shorter.
+
+    Joined to scored rows, this tells through :func:`is_listed` which are among the ``k`` best,
+    without shuffling ``k`` rows per user.
+    """
+    last = recommend_for_users(model, users, k).where(F.col("rec_rank") == k)
+    return last.selectExpr("user_id", "score AS last_score", "item_id AS last_item")
+
+
+def is_listed() -> Column:
+    """Whether a row's score and item_id rank no lower than the end of its user's list."""
+    return F.expr(
+        """score IS NOT NULL AND
+           (last_item IS NULL OR score > last_score OR score = last_score AND item_id <= last_item)"""
+    )
+
+
 def recommend_approximately(
     model: FactorModel, k: int = defaults.N_EVALUATED, expected_miss: float = 0.01
 ) -> DataFrame:

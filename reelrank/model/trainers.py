@@ -5,25 +5,27 @@ but cannot do these jobs: it takes 32-bit ids only, holds all ratings of an item
 cannot start from given vectors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model.factors import FactorModel
-from reelrank.model.kernels import equation_cells, normal_equations, solve, to_lists, to_matrix
+from reelrank.model.kernels import distinct_cells, normal_equations, solve, to_lists, to_matrix
 from reelrank.model.least_squares import SOLUTION, Objective, side_vectors, solve_side
-from reelrank.workspace import checkpoint, materialize, task_count
+from reelrank.model.user_blocks import UserBlock, read_blocks
+from reelrank.workspace import materialize
+
+Batches = Iterable[pa.RecordBatch]
 
 
 class JoinTrainer:
     """For any number of users and items: both sides are tables, joined to the ratings in turn."""
 
     def __init__(self, pairs: DataFrame, start: DataFrame, objective: Objective):
-        self._pairs = materialize(pairs)
+        self._pairs = pairs
         self._objective = objective
         self._items = materialize(start)
         self._users = None
@@ -46,96 +48,81 @@ class JoinTrainer:
 class BroadcastTrainer:
     """For any number of users and a catalog that was found small enough to broadcast.
 
-    Ratings are shuffled once, into one row per user, which has at most one entry per item. In an
-    iteration a task solves its users and at once turns them into partial sums for the items.
-    Only those sums are shuffled; neither ratings nor user vectors move again.
+    A task solves the users of its blocks and at once turns them into partial sums for the items.
+    Only those sums are shuffled; neither ratings nor user vectors move in an iteration.
     """
 
-    def __init__(self, pairs: DataFrame, start: pa.Table, objective: Objective, n_ratings: int):
-        self._spark = pairs.sparkSession
+    def __init__(self, blocks: DataFrame, start: DataFrame, objective: Objective):
+        self._spark = blocks.sparkSession
+        self._blocks = blocks
         self._objective = objective
-        self._items = start.rename_columns({"item_id": "id"})
+        self._items = start.select(F.col("item_id").alias("id"), "features").toArrow().sort_by("id")
         self._items_before = None
-        self._histories = checkpoint(
-            pairs.repartition(task_count(self._spark, n_ratings, 50_000, 5_000_000), "user_id")
-            .groupBy("user_id")
-            .agg(F.collect_list(F.struct("item_id", "count", "total")).alias("rated"))
-            .select("user_id", "rated.item_id", "rated.count", "rated.total")
-        )
 
     def iterate(self) -> tuple[float, float]:
         """Run one iteration and return the items' summed ``explained`` and ``size``."""
-        objective, shared = self._objective, self._broadcast(self._items)
-        shape = (self._items.num_rows, len(equation_cells(objective.rank)[0]) + 1)
-
-        def sum_for_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
-            for batch in batches:
-                _SolvedUsers(batch, *shared.value, objective).add_to_items(sums)
-            rated = np.flatnonzero(sums[:, -1])
-            yield pa.record_batch([rated, to_lists(sums[rated])], names=["position", "sums"])
-
-        def solve_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
-            for batch in batches:
-                cells = batch["position"].to_numpy()[:, None] * shape[1] + np.arange(shape[1])
-                np.add.at(sums.ravel(), cells.ravel(), batch["sums"].flatten().to_numpy())
-            rated = np.flatnonzero(sums[:, -1])
-            ids, counts = shared.value[0][rated], sums[rated, -1].astype(np.int64)
-            yield objective.minimise(ids, counts, sums[rated, :-1])
-
-        solved = (
-            self._histories.mapInArrow(sum_for_items, "position BIGINT, sums ARRAY<DOUBLE>")
-            .repartition("position")
-            .mapInArrow(solve_items, SOLUTION)
-            .toArrow()
+        objective, items = self._objective, self._spark.sparkContext.broadcast(self._items)
+        partial_sums = self._blocks.mapInArrow(
+            lambda batches: _sum_for_items(batches, items.value, objective),
+            "position BIGINT, n_ratings BIGINT, cells ARRAY<DOUBLE>",
+        )
+        solved = partial_sums.repartition("position").mapInArrow(
+            lambda batches: _solve_items(batches, items.value, objective), SOLUTION
         )
-        shared.destroy()
-        self._items_before, self._items = self._items, solved
-        return tuple(float(solved[name].to_numpy().sum()) for name in ("explained", "size"))
+        self._items_before, self._items = self._items, solved.toArrow().sort_by("id")
+        items.destroy()
+        return tuple(float(self._items[name].to_numpy().sum()) for name in ("explained", "size"))
 
     def items(self) -> DataFrame:
         return side_vectors(self._spark.createDataFrame(self._items), "item_id").coalesce(1)
 
     def model(self) -> FactorModel:
         """The model after the last iteration, whose user vectors are solved again to be stored."""
-        objective, shared = self._objective, self._broadcast(self._items_before)
-
-        def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                users = _SolvedUsers(batch, *shared.value, objective)
-                columns = [batch["user_id"], users.n_ratings, to_lists(users.vectors)]
-                yield pa.record_batch(columns, names=["user_id", "n_ratings", "features"])
-
-        schema = "user_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>"
-        users = materialize(self._histories.mapInArrow(solve_users, schema))
-        shared.destroy()
-        return FactorModel(users, self.items(), objective.rank)
-
-    def _broadcast(self, items: pa.Table):
-        vectors = to_matrix(items["features"], self._objective.rank)
-        return self._spark.sparkContext.broadcast((items["id"].to_numpy(), vectors))
-
-
-class _SolvedUsers:
-    """One Arrow batch of user histories, with the users' vectors for the given item vectors."""
-
-    def __init__(self, batch: pa.RecordBatch, ids: np.ndarray, items: np.ndarray, goal: Objective):
-        lengths = batch["item_id"].value_lengths().to_numpy()
-        self.owners = np.repeat(np.arange(len(lengths)), lengths)
-        self.positions = pc.index_in(batch["item_id"].flatten(), pa.array(ids)).to_numpy()
-        self.counts = batch["count"].flatten().to_numpy().astype(np.float64)
-        self.totals = batch["total"].flatten().to_numpy().astype(np.float64)
-        self.n_ratings = np.bincount(self.owners, self.counts).astype(np.int64)
-        sums = normal_equations(lengths, self.positions, self.counts, self.totals, items)
-        self.vectors = solve(sums, goal.penalty * self.n_ratings, goal.rank)
-
-    def add_to_items(self, sums: np.ndarray) -> None:
-        """Add these users to each item's row of ``sums``: its equations, then its rating count."""
-        order = np.argsort(self.positions)
-        lengths = np.bincount(self.positions)
-        rated = np.flatnonzero(lengths)
-        sums[rated, :-1] += normal_equations(
-            lengths[rated], self.owners[order], self.counts[order], self.totals[order], self.vectors
+        objective, items = self._objective, self._spark.sparkContext.broadcast(self._items_before)
+        users = self._blocks.mapInArrow(
+            lambda batches: _user_rows(batches, items.value, objective),
+            "user_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>",
         )
-        sums[rated, -1] += np.bincount(self.positions, self.counts)[rated]
+        model = FactorModel(materialize(users), self.items(), objective.rank)
+        items.destroy()
+        return model
+
+
+def _solve_users(
+    blocks: Batches, items: pa.Table, objective: Objective
+) -> Iterator[tuple[UserBlock, np.ndarray, np.ndarray]]:
+    """Each block with the positions of its items in ``items`` and with its users' vectors."""
+    ids, vectors = items["id"].to_numpy(), to_matrix(items["features"], objective.rank)
+    for block in read_blocks(blocks):
+        positions = ids.searchsorted(block.item_ids)
+        equations = normal_equations(block.by_user, vectors[positions])
+        yield block, positions, solve(equations, objective.ridge(block.by_user.n_ratings))
+
+
+def _user_rows(blocks: Batches, items: pa.Table, objective: Objective) -> Batches:
+    for block, _, users in _solve_users(blocks, items, objective):
+        columns = [block.user_ids, block.by_user.n_ratings.astype(np.int64), to_lists(users)]
+        yield pa.record_batch(columns, names=["user_id", "n_ratings", "features"])
+
+
+def _sum_for_items(blocks: Batches, items: pa.Table, objective: Objective) -> Batches:
+    counts = np.zeros(items.num_rows, dtype=np.int64)
+    sums = np.zeros((items.num_rows, objective.rank, objective.rank + 1))
+    for block, positions, users in _solve_users(blocks, items, objective):
+        counts[positions] += block.by_item.n_ratings
+        sums[positions] += normal_equations(block.by_item, users)
+    rated = np.flatnonzero(counts)
+    cells = to_lists(sums[rated][:, *distinct_cells(objective.rank)])
+    yield pa.record_batch([rated, counts[rated], cells], names=["position", "n_ratings", "cells"])
+
+
+def _solve_items(partial_sums: Batches, items: pa.Table, objective: Objective) -> Batches:
+    width = len(distinct_cells(objective.rank)[0])
+    counts, sums = np.zeros(items.num_rows, dtype=np.int64), np.zeros((items.num_rows, width))
+    for batch in partial_sums:
+        positions = batch["position"].to_numpy()
+        np.add.at(counts, positions, batch["n_ratings"].to_numpy())
+        cells = positions[:, None] * width + np.arange(width)
+        np.add.at(sums.ravel(), cells.ravel(), batch["cells"].flatten().to_numpy())
+    rated = np.flatnonzero(counts)
+    yield objective.minimise(items["id"].to_numpy()[rated], counts[rated], sums[rated])

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
 
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.functions.parsing import week_start
+from reelrank.functions.columns import week_start
 from reelrank.functions.verdicts import rmse
-from reelrank.model.als import Training, fit_als
+from reelrank.model.als import TrainingSet, fit_als
 from reelrank.model.factors import FactorModel
 from reelrank.model.least_squares import Objective
-from reelrank.model.scoring import recommend_for_users
+from reelrank.model.scoring import is_listed, list_ends
 from reelrank.operators.evaluation import (
     both_methods,
     flag_predictions,
@@ -29,19 +30,11 @@ from reelrank.workspace import materialize, summary_frame
 def recommended_ratings(
     model: FactorModel, ratings: DataFrame, k: int = defaults.N_EVALUATED
 ) -> DataFrame:
-    """The ratings whose item is among the ``k`` that the model recommends to their user, scored.
-
-    The lists hold many times more rows than the ratings do. Instead of shuffling them for a join,
-    only each list's last entry is kept, and a rating is in the list if it does not rank below it.
-    """
-    lists = recommend_for_users(model, distinct_users(ratings), k)
-    place = F.struct((-F.col("score")).alias("behind"), "item_id")
-    last_places = lists.where(F.col("rec_rank") == k).select("user_id", place.alias("last_place"))
-    return (
-        model.predict(ratings.join(materialize(last_places), "user_id", "left"))
-        .where(F.col("score").isNotNull() & (place <= F.coalesce("last_place", place)))
-        .drop("last_place")
-    )
+    """The ratings whose item is among the ``k`` recommended to their user, with its score."""
+    ends = list_ends(model, distinct_users(ratings), k)
+    users = materialize(model.users.join(ends, "user_id", "left"))
+    scored = replace(model, users=users).predict(ratings, "last_score", "last_item")
+    return scored.where(is_listed()).select(*ratings.columns, "score")
 
 
 def evaluate_recommender(
@@ -72,14 +65,15 @@ def grid_search(
 
     Among equals the simpler model wins: fewer factors, then the higher penalty.
     """
+    data = TrainingSet(split.train, max(ranks))
 
     def try_out(objective: Objective) -> tuple:
-        training = Training(split.train, objective)
+        training = data.start(objective)
         for _ in range(defaults.ITERATIONS):
             fit = training.iterate()
         scored = training.trainer.model().predict(split.holdout)
         n_scored, error = scored.agg(F.count("score"), rmse(F.col("rating"), F.col("score"))).first()
-        train_error = fit.rmse if training.n_ratings else None
+        train_error = fit.rmse if data.n_ratings else None
         return objective.rank, objective.penalty, n_scored, train_error, error
 
     spark = split.train.sparkSession

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank import defaults
+from reelrank.functions.columns import all_present, computed_once
 from reelrank.functions.parsing import parse_dashed_day, parse_id, parse_rating
 from reelrank.operators.ratings import RATING_COLUMNS, drop_incomplete
 from reelrank.workspace import materialize
@@ -34,9 +35,11 @@ def parse_block_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         is_header.alias("is_header"),
         F.when(is_header, parse_id(F.left(text, F.length(text) - 1))).alias("header_item"),
-        parse_id(F.get(fields, 0)).alias("user_id"),
-        parse_rating(F.get(fields, 1)).alias("rating"),
-        parse_dashed_day(F.get(fields, 2)).alias("rated_on"),
+        computed_once(
+            user_id=parse_id(F.get(fields, 0)),
+            rating=parse_rating(F.get(fields, 1)),
+            rated_on=parse_dashed_day(F.get(fields, 2)),
+        ),
     )
 
 
@@ -100,9 +103,9 @@ def audit_blocks(lines: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
 
     ``line_no`` must count a file's lines without gaps.
     """
-    owned = fill_block_header(parse_block_lines(lines))
+    owned = fill_block_header(materialize(parse_block_lines(lines)))
     is_header = F.col("is_header")
-    is_valid = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RATING_COLUMNS))
+    is_valid = all_present(RATING_COLUMNS)
     is_recent = F.col("rated_on") > cutoff
     opens_block = F.col("line_no") == F.col("header_line") + 1
     return owned.groupBy("file_name").agg(

@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.columns import computed_once
 from reelrank.functions.labels import item_label, split_label
 from reelrank.functions.parsing import parse_catalog_id, parse_year, unquote
 from reelrank.operators.ordering import number_rows
@@ -25,15 +26,14 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     Only the first two commas separate fields. A year that is not four digits is unknown.
     """
     fields = F.col("fields")
+    movie = computed_once(
+        item_id=parse_catalog_id(F.get(fields, 0)),
+        release_year=parse_year(F.get(fields, 1)),
+        title=unquote(F.get(fields, 2)),
+    )
     return (
         lines.withColumn("fields", F.split(F.decode("line_bytes", "ISO-8859-1"), ",", 3))
-        .withColumns(
-            {
-                "item_id": parse_catalog_id(F.get(fields, 0)),
-                "release_year": parse_year(F.get(fields, 1)),
-                "title": unquote(F.get(fields, 2)),
-            }
-        )
+        .select("*", movie)
         .where(F.col("item_id").isNotNull() & (F.col("title") != ""))
         .drop("line_bytes", "fields")
     )

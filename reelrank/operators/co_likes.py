@@ -18,7 +18,7 @@ from reelrank import defaults
 from reelrank.functions.verdicts import is_liked
 from reelrank.operators.ordering import number_rows, top_per_group
 from reelrank.operators.ratings import PAIR, distinct_items
-from reelrank.workspace import materialize
+from reelrank.workspace import materialize, never_broadcast, task_count
 
 # A task counts this many pairs at once, and takes about this many baskets in all.
 _PAIRS_PER_STEP = 1 << 20
@@ -31,7 +31,7 @@ def co_liked_items(
     """Per item, the ``n`` others that most users like along with it. Ties go to the lower id."""
     likes = ratings.where(is_liked(F.col("rating"))).select(*PAIR)
     numbered = number_rows(distinct_items(likes), ["item_id"], "number")
-    index = materialize(numbered.select("item_id", (F.col("number") - 1).alias("number")))
+    index = numbered.select("item_id", (F.col("number") - 1).alias("number"))
     baskets = materialize(
         likes.join(index, "item_id")
         .groupBy("user_id", F.floor(F.col("number") / band_width).alias("band"))
@@ -39,9 +39,7 @@ def co_liked_items(
     )
 
     n_bands = max(1, math.ceil(index.count() / band_width))
-    n_salts = max(1, math.ceil(baskets.count() / _BASKETS_PER_TASK))
-    n_cores = ratings.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, n_salts * n_bands)
+    n_salts = task_count(ratings.sparkSession, baskets.count(), 30_000, _BASKETS_PER_TASK)
     tile = ["band", "other_band"]
 
     def count_pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,11 +63,12 @@ def co_liked_items(
             yield _best_per_row(counts.T, other_first, first, n)
         yield _best_per_row(counts, first, other_first, n)
 
+    others = baskets.toDF("user_id", "other_band", "other_slots")
     candidates = (
-        baskets.join(baskets.toDF("user_id", "other_band", "other_slots"), "user_id")
+        baskets.join(never_broadcast(others), "user_id")
         .where(F.col("band") <= F.col("other_band"))
         .select(*tile, F.pmod(F.xxhash64("user_id"), n_salts).alias("salt"), "slots", "other_slots")
-        .repartition(n_tasks, *tile, "salt")
+        .repartition(n_salts * n_bands, *tile, "salt")
         .groupBy(*tile, "salt")
         .applyInArrow(count_pairs, "band LONG, other_band LONG, cells ARRAY<LONG>, counts ARRAY<LONG>")
         .groupBy(*tile)

@@ -1,7 +1,7 @@
 """The distribution of the users' good percentages: the numbers behind the validation chart.
 
-Both operators take the result of ``user_good_pct`` and first collapse users with equal figures,
-so everything after that one pass is independent of the number of users.
+Users with equal figures are first collapsed into a tally, so everything after that one pass is
+independent of the number of users.
 """
 
 import math
@@ -15,18 +15,25 @@ from reelrank.workspace import materialize
 _SMALLEST_DENSITY = 1e-300
 
 
-def _tally(scores: DataFrame) -> DataFrame:
+def score_tally(scores: DataFrame) -> DataFrame:
+    """From the result of ``user_good_pct``, the ``n_users`` per method, n_good and n_hits."""
     alike = scores.groupBy("method", "n_good", "n_hits", "good_pct")
     return materialize(alike.agg(F.count("*").alias("n_users")))
 
 
-def score_histogram(scores: DataFrame, bins: int = 25) -> DataFrame:
+def score_means(tally: DataFrame) -> DataFrame:
+    """Each method's number of users and their mean percentage."""
+    n_users = F.sum("n_users")
+    mean = F.sum(F.col("n_users") * F.col("good_pct")) / n_users
+    return tally.groupBy("method").agg(n_users.alias("n_users"), mean.alias("mean_good_pct"))
+
+
+def score_histogram(tally: DataFrame, bins: int = 25) -> DataFrame:
     """Equal bins over the joint range of all methods, each method normalized to an area of 1.
 
     The last bin includes its upper edge, and a range of zero is widened by 0.5 each way. Many
     percentages lie exactly on an edge, so bins are found from the fractions in whole numbers.
     """
-    tally = _tally(scores)
     fraction = F.struct("n_good", "n_hits")
     lowest, highest = tally.agg(
         F.min_by(fraction, "good_pct"), F.max_by(fraction, "good_pct")
@@ -64,12 +71,11 @@ def score_histogram(scores: DataFrame, bins: int = 25) -> DataFrame:
     )
 
 
-def score_density(scores: DataFrame, points: int = 1000) -> DataFrame:
+def score_density(tally: DataFrame, points: int = 1000) -> DataFrame:
     """A Gaussian kernel density per method, with the bandwidth of Scott's rule.
 
     The grid runs half the range past each end. A method whose users all score alike has no curve.
     """
-    tally = _tally(scores)
     value, weight = F.col("good_pct"), F.col("n_users")
     spans = tally.groupBy("method").agg(
         F.sum(weight).alias("n"),

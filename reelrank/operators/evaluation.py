@@ -24,8 +24,8 @@ from reelrank.operators.popularity import (
     popular_unseen,
 )
 from reelrank.operators.ratings import PAIR, Split, distinct_users, ratings_since, split_day
-from reelrank.operators.recommendations import exclude_rated, top_n_per_user
-from reelrank.workspace import materialize, summary_frame
+from reelrank.operators.recommendations import top_n_per_user
+from reelrank.workspace import materialize, never_broadcast, summary_frame
 
 MODEL = "model"
 POPULARITY = "popularity"
@@ -33,7 +33,7 @@ POPULARITY = "popularity"
 
 def join_holdout_recs(holdout: DataFrame, recs: DataFrame) -> DataFrame:
     """The holdout rows of items recommended to the same user, with ``is_good`` as 0 or 1."""
-    return flag_predictions(holdout.join(recs, PAIR))
+    return flag_predictions(holdout.join(never_broadcast(recs), PAIR))
 
 
 def flag_predictions(scored: DataFrame) -> DataFrame:
@@ -247,14 +247,19 @@ def rank_quality(split: Split, recs: DataFrame, n: int = defaults.N_SHOWN) -> Da
     The users of ``recs`` are judged, on the items they first rated in the holdout and liked.
     """
     served = materialize(distinct_users(recs))
-    seen = materialize(split.train.join(served, "user_id", "left_semi").select(*PAIR).distinct())
-    liked = split.holdout.where(is_liked(F.col("rating"))).join(served, "user_id", "left_semi")
-    relevant = materialize(exclude_rated(liked.select(*PAIR).distinct(), seen))
-
+    liked = split.holdout.where(is_liked(F.col("rating"))).select(*PAIR, F.lit(False).alias("seen"))
+    rated = split.train.select(*PAIR, F.lit(True).alias("seen")).unionByName(liked)
+    # One row per pair: ``seen`` is true if rated in train, false if only liked later, else null.
+    pairs = materialize(
+        rated.join(served, "user_id", "left_semi")
+        .unionByName(recs.select(*PAIR, "score"), allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(F.bool_or("seen").alias("seen"), F.max("score").alias("score"))
+    )
     ranking = number_rows(item_popularity(split.train), most_rated_first(), "pop_rank")
-    model = top_n_per_user(exclude_rated(recs, seen), n)
-    popularity = popular_unseen(served, ranking, seen, n)
+    model = top_n_per_user(pairs.where("score IS NOT NULL AND seen IS NOT TRUE"), n)
+    popularity = popular_unseen(served, ranking, pairs.where("seen"), n)
     lists = model.select(F.lit(MODEL).alias("method"), *PAIR, "rec_rank").unionByName(
         popularity.select(F.lit(POPULARITY).alias("method"), *PAIR, "rec_rank")
     )
-    return list_metrics(lists, relevant, n)
+    return list_metrics(lists, pairs.where("NOT seen").select(*PAIR), n)

@@ -6,6 +6,7 @@ Line 1 of a file is its header. There is no quoting and nothing is trimmed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.columns import computed_once
 from reelrank.functions.parsing import parse_dashed_day, parse_day, parse_id, parse_rating
 from reelrank.operators.ratings import RATING_COLUMNS, drop_incomplete
 
@@ -29,7 +30,9 @@ def _cut_fields(lines: DataFrame) -> DataFrame:
 
 
 def _type_fields(fields: DataFrame) -> DataFrame:
-    return fields.withColumns({name: parse(F.col(name)) for name, (parse, _) in _FIELDS.items()})
+    typed = {name: parse(F.col(name)) for name, (parse, _) in _FIELDS.items()}
+    others = (name for name in fields.columns if name not in typed)
+    return fields.select(*others, computed_once(**typed))
 
 
 def typed_ratings(fields: DataFrame) -> DataFrame:

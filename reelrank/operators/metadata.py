@@ -107,17 +107,26 @@ def form_pages(
 
 
 def lookup_backlog(recs: DataFrame, catalog: DataFrame, cache: DataFrame) -> DataFrame:
-    """The recommended labels that cannot be shown, numbered by how many users wait for them."""
+    """The recommended labels that cannot be shown, numbered by how many users wait for them.
+
+    ``recs`` holds each pair of user and item once. Only under a label that several movies share
+    can a user come twice, so only those labels need their users shuffled to be counted.
+    """
     status = F.when(F.col("tagline").isNull(), "uncached").when(~is_described(), "blank")
+    sharing = catalog.groupBy("label").agg((F.count("*") > 1).alias("is_shared"))
     unshowable = (
-        catalog.join(cached_texts(cache), "label", "left")
-        .select("item_id", "label", status.alias("status"))
+        catalog.join(sharing, "label")
+        .join(cached_texts(cache), "label", "left")
+        .select("item_id", "label", "is_shared", status.alias("status"))
         .where(F.col("status").isNotNull())
     )
+    n_users = F.sum(F.when(F.col("user_id").isNull(), F.col("n_rows")).otherwise(1))
     demand = (
         recs.join(materialize(unshowable), "item_id")
+        .groupBy("label", "status", F.when(F.col("is_shared"), F.col("user_id")).alias("user_id"))
+        .agg(F.count("*").alias("n_rows"), F.max("score").alias("score"))
         .groupBy("label", "status")
-        .agg(F.count_distinct("user_id").alias("n_users"), F.max("score").alias("best_score"))
+        .agg(n_users.alias("n_users"), F.max("score").alias("best_score"))
     )
     numbered = number_rows(demand, [F.desc("n_users"), "label"], "backlog_no")
     return numbered.select("backlog_no", *demand.columns)

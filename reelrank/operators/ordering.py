@@ -1,12 +1,11 @@
 """Ranks and row numbers that never bring a whole table, or a whole hot group, into one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.workspace import materialize, summary_frame
+from reelrank.workspace import materialize
 
 
 def top_per_group(
@@ -32,13 +31,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    first_numbers = accumulate((size for _, _, size in ranges), initial=1)
-    shifts = summary_frame(
-        rows.sparkSession,
-        [(index, first - serial) for (index, serial, _), first in zip(ranges, first_numbers)],
-        "_range INT, _shift BIGINT",
-    )
-    return ranged.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
-    )
+    ranges = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    shifts, n_before = [0] * (max((row[0] for row in ranges), default=0) + 1), 0
+    for index, first_serial, size in sorted(ranges):
+        shifts[index] = n_before + 1 - first_serial
+        n_before += size
+    number = F.expr(f"_serial + array({', '.join(map(str, shifts))})[_range]")
+    return ranged.select(*rows.columns, number.alias(name))

@@ -50,7 +50,7 @@ def _tail(counts: DataFrame, one_in: int) -> DataFrame:
 def popular_unseen(
     users: DataFrame, ranking: DataFrame, seen: DataFrame, n: int = defaults.N_SHOWN
 ) -> DataFrame:
-    """For each of the distinct ``users``, the first ``n`` items of ``ranking`` not in ``seen``.
+    """For each of ``users``, the first ``n`` items of ``ranking`` that ``seen`` has no row for.
 
     ``ranking`` holds item_id and a ``pop_rank`` from 1 without gaps, and may be of any length.
     Users are not paired with it. Each starts on the first page of ranks and turns to the next
@@ -59,25 +59,32 @@ def popular_unseen(
     if n > _PAGE:
         raise ValueError(f"at most {_PAGE} items can be listed per user")
     ranking = materialize(ranking)
-    seen_ranks = seen.join(ranking, "item_id").select(
-        "user_id", F.col("pop_rank").cast("bigint").alias("taken")
-    )
-    openers = users.select("user_id", F.lit(0).cast("bigint").alias("taken"))
-    pages = materialize(
-        seen_ranks.join(users, "user_id", "left_semi")
-        .unionByName(openers)
-        .groupBy("user_id", F.floor(F.col("taken") / _PAGE).alias("page"))
-        .agg(F.collect_set("taken").alias("taken"))
-    )
-    untouched = (
-        pages.where(F.size("taken") > _PAGE - n)
-        .select("user_id", (F.col("page") + 1).alias("page"), F.array().alias("taken"))
-        .join(pages, ["user_id", "page"], "left_anti")
+    # No item has rank 0. Counting it as taken gives every one of the users a first page.
+    pages = (
+        seen.join(ranking, "item_id")
+        .select("user_id", "pop_rank")
+        .unionByName(users.select("user_id", F.lit(0).cast("bigint").alias("pop_rank")))
+        .groupBy("user_id", F.floor(F.col("pop_rank") / _PAGE).alias("page"))
+        .agg(F.collect_set("pop_rank").alias("taken"))
     )
     first = F.col("page") * _PAGE
-    free = F.slice(F.array_except(F.sequence(first, first + _PAGE - 1), "taken"), 1, n)
-    offered = pages.unionByName(untouched).select("user_id", F.explode(free).alias("pop_rank"))
-    listed = top_per_group(offered, ["user_id"], ["pop_rank"], n, "rec_rank")
+    last = first + F.least(F.size("taken") + n, F.lit(_PAGE)) - 1
+    free = F.slice(F.array_except(F.sequence(first, last), "taken"), 1, n)
+    is_first_page = F.array_contains("taken", 0)
+
+    if ranking.count() < _PAGE:
+        offered = pages.where(is_first_page).select("user_id", F.posexplode(free))
+        listed = offered.selectExpr("user_id", "col AS pop_rank", "pos + 1 AS rec_rank")
+    else:
+        pages = materialize(pages)
+        untouched = (
+            pages.where(F.size("taken") > _PAGE - n)
+            .select("user_id", (F.col("page") + 1).alias("page"), F.array().alias("taken"))
+            .join(pages, ["user_id", "page"], "left_anti")
+        )
+        offered = pages.unionByName(untouched).select("user_id", F.explode(free).alias("pop_rank"))
+        listed = top_per_group(offered, ["user_id"], ["pop_rank"], n, "rec_rank")
+        listed = listed.join(pages.where(is_first_page), "user_id", "left_semi")
     return listed.join(ranking, "pop_rank").drop("pop_rank")
 
 

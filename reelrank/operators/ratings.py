@@ -3,10 +3,11 @@
 from datetime import date, timedelta
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
+from reelrank.functions.columns import all_present
 
 RATING_COLUMNS = ("user_id", "rating", "rated_on", "item_id")
 PAIR = ["user_id", "item_id"]
@@ -21,8 +22,7 @@ class Split(NamedTuple):
 
 def drop_incomplete(ratings: DataFrame) -> DataFrame:
     """Drop rows that miss a field. Repeated rows and ratings outside 1 to 5 stay."""
-    present = " AND ".join(f"{name} IS NOT NULL" for name in RATING_COLUMNS)
-    return ratings.where(present)
+    return ratings.where(all_present(RATING_COLUMNS))
 
 
 def ratings_since(ratings: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
@@ -59,7 +59,7 @@ def temporal_split(
     return Split(ratings.where(is_train), ratings.where(~is_train))
 
 
-def _is_train(day: date, train_on: TrainOn):
+def _is_train(day: date, train_on: TrainOn) -> Column:
     if train_on not in ("earliest", "latest"):
         raise ValueError(f"train_on must be 'earliest' or 'latest', not {train_on!r}")
     is_early = F.col("rated_on") <= day
@@ -119,13 +119,15 @@ def merge_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     rows = stored.select(*RATING_COLUMNS, F.lit(False).alias("is_delivered")).unionByName(
         delivered.select(*RATING_COLUMNS, F.lit(True).alias("is_delivered"))
     )
-    merged = rows.groupBy(*PAIR).agg(
-        F.max(F.struct("rated_on", "is_delivered", "rating")).alias("winner"),
-        F.every("is_delivered").alias("is_new"),
-    )
+    # One number orders by date, source and rating; with a struct Spark would have to sort.
+    precedence = F.expr("shiftleft(2L * unix_date(rated_on) + int(is_delivered), 32) + rating")
     outcome = (
-        F.when(F.col("is_new"), "inserted")
-        .when(F.col("winner.is_delivered"), "updated")
+        F.when(F.every("is_delivered"), "inserted")
+        .when(F.max_by("is_delivered", precedence), "updated")
         .otherwise("kept")
     )
-    return merged.select(*PAIR, "winner.rating", "winner.rated_on", outcome.alias("outcome"))
+    return rows.groupBy(*PAIR).agg(
+        F.max_by("rating", precedence).alias("rating"),
+        F.max("rated_on").alias("rated_on"),
+        outcome.alias("outcome"),
+    )

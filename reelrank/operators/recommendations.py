@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.ratings import PAIR
-from reelrank.workspace import materialize
+from reelrank.workspace import materialize, never_broadcast
 
 
 def flatten_recs(lists: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def flatten_recs(lists: DataFrame) -> DataFrame:
 
 def exclude_rated(recs: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop the items that a user has rated. Repeats of a rating collapse before the shuffle."""
-    return recs.join(seen.select(*PAIR).distinct(), PAIR, "left_anti").select(*recs.columns)
+    rated = never_broadcast(seen.select(*PAIR).distinct())
+    return recs.join(rated, PAIR, "left_anti").select(*recs.columns)
 
 
 def top_n_per_user(recs: DataFrame, n: int = defaults.N_SHOWN) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import check_labels, option_order
-from reelrank.workspace import materialize
+from reelrank.workspace import materialize, never_broadcast
 
 SHORTEST_TERM = 2
 
@@ -33,7 +33,7 @@ def match_terms(terms: DataFrame, options: DataFrame) -> DataFrame:
         .withColumn("_term", F.lower("term"))
         .withColumn("_gram", F.left("_term", F.greatest(*fitting)))
     )
-    matches = probes.join(index, "_gram").where(F.contains("_label", "_term"))
+    matches = probes.join(never_broadcast(index), "_gram").where(F.contains("_label", "_term"))
     return matches.select(*terms.columns, *options.columns)
 
 

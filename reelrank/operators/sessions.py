@@ -77,7 +77,6 @@ def resolve_submissions(
 def as_new_users(rated: DataFrame, ratings: DataFrame) -> DataFrame:
     """Put the result of :func:`session_ratings` under user ids that ``ratings`` does not use."""
     rated = materialize(rated)
-    users = materialize(assign_user_ids(rated, ratings))
-    return rated.join(users, "session_id").select(
+    return rated.join(assign_user_ids(rated, ratings), "session_id").select(
         "session_id", "user_id", "item_id", "rating", "rated_on"
     )

@@ -44,12 +44,12 @@ def mean_good_pct(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Both methods' good percentages in one normalized histogram of 25 bins."""
-    return distributions.score_histogram(user_good_pct(spark, folder))
+    return distributions.score_histogram(distributions.score_tally(user_good_pct(spark, folder)))
 
 
 def score_density(spark: SparkSession, folder: str) -> DataFrame:
     """A smooth density curve of each method's good percentages."""
-    return distributions.score_density(user_good_pct(spark, folder))
+    return distributions.score_density(distributions.score_tally(user_good_pct(spark, folder)))
 
 
 def approx_good_pct_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,7 +95,7 @@ def approx_recommend_all_users(spark: SparkSession, folder: str) -> DataFrame:
 def popular_unseen_for_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each holdout user's ten most popular items not yet rated. Cold users are served too."""
     train, holdout = split_ratings(spark, folder)
-    lists = popular_unseen(distinct_users(holdout), most_popular(train), train)
+    lists = popular_unseen(holdout, most_popular(train), train)
     return lists.select("user_id", "rec_rank", "item_id", F.col("n_ratings").alias("n_train"))
 
 

@@ -35,9 +35,9 @@ def restore_files(
     that header, as readers of CSV folders expect.
     """
     spark = lines.sparkSession
-    if lines_per_part is None:
-        n_lines = max(1, lines.count())
-        lines_per_part = math.ceil(n_lines / task_count(spark, n_lines, 25_000, 5_000_000))
+    n_lines = max(1, lines.count())
+    n_tasks = task_count(spark, n_lines, 25_000, 10_000_000)
+    lines_per_part = lines_per_part or math.ceil(n_lines / n_tasks / 2)
 
     index = F.col("line_no") - 1
     text = F.col(content).cast("string")
@@ -47,10 +47,12 @@ def restore_files(
             .when(index % lines_per_part == 0, F.concat(F.lit(header + "\n"), text))
             .otherwise(text)
         )
-    part = F.lpad(F.floor(index / lines_per_part).cast("string"), 12, "0")
+    number = F.floor(index / lines_per_part)
+    part = F.lpad(number.cast("string"), 12, "0")
+    task = F.pmod(F.hash("file_name") + number, F.lit(n_tasks)).cast("int")
     (
-        lines.select("file_name", part.alias("part"), "line_no", text.alias("text"))
-        .repartition("file_name", "part")
+        lines.repartitionById(n_tasks, task)
+        .select("file_name", part.alias("part"), "line_no", text.alias("text"))
         .sortWithinPartitions("file_name", "part", "line_no")
         .drop("line_no")
         .write.partitionBy("file_name", "part")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from reelrank import filesystem
 from reelrank.operators.ordering import number_rows
 from reelrank.streaming.job import StreamJob
-from reelrank.workspace import materialize, scratch_path
+from reelrank.workspace import scratch_path
 
 _DELIVERY = "delivery"
 
@@ -50,6 +50,6 @@ def _deal(rows: DataFrame, n_deliveries: int, together: str | None) -> DataFrame
         turns = rows.withColumn("_turn", F.xxhash64(*rows.columns))
     else:
         groups = number_rows(rows.select(together).distinct(), [together], "_turn")
-        turns = rows.join(materialize(groups), together, "left")
+        turns = rows.join(groups, together, "left")
     delivery = F.pmod(F.zeroifnull("_turn"), F.lit(n_deliveries))
     return turns.select(*rows.columns, delivery.alias(_DELIVERY))

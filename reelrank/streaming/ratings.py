@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.functions.parsing import week_start
+from reelrank.functions.columns import week_start
 from reelrank.functions.verdicts import is_liked
 from reelrank.operators.blocks import block_ratings, with_chunks
 from reelrank.operators.evaluation import good_pct_columns, join_holdout_recs

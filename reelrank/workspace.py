@@ -69,6 +69,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join sort and merge, for a side that grows with the data just as the other does.
+
+    Spark would otherwise judge by the size of compressed files, which can hide millions of rows.
+    """
+    return rows.hint("merge")
+
+
 def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
     """Tasks for ``n_rows``: one per core, unless a task's share would leave the given range."""
     worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows)

@@ -91,7 +91,7 @@ def test_a_stopped_application_resumes_and_ends_as_an_unbroken_run_does(
             )
 
     with pytest.raises(InterruptedError):
-        run_without("jobs.recommend.shortlist")
+        run_without("jobs.recommend.SessionModel.show")
     looked_up = rows_of(cache.read())
     outcome = run_without("sources.rating_files.read_rating_blocks", "jobs.batch_run.fit_als")
     assert rows_of(cache.read()) == looked_up

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.labels import split_label
 from reelrank.functions.links import Sites, search_link
 from reelrank.operators import catalog, evaluation, metadata, popularity, ratings, search, sessions
-from reelrank.operators.distributions import score_density, score_histogram
+from reelrank.operators.distributions import score_density, score_histogram, score_tally
 from reelrank.operators.ordering import number_rows
 from reelrank.operators.recommendations import flatten_recs, shortlist
 from reelrank.sources.tables import SCHEMAS
@@ -178,28 +178,28 @@ def test_users_weigh_alike_in_the_comparison_of_methods(table):
 
     assert [row[-1] for row in rows_of(scores)] == [100, 50, 0, 50, 50, 100]
     assert_rows(evaluation.mean_good_pct(scores), [("model", 3, 50.0), ("popularity", 3, 200 / 3)])
-    bandwidths = score_density(scores).select("method", "bandwidth").distinct()
+    bandwidths = score_density(score_tally(scores)).select("method", "bandwidth").distinct()
     assert_rows(bandwidths, [("model", 40.137078), ("popularity", 23.173153)], tolerance=1e-7)
 
 
-def scores_of(table, fractions):
-    rows = [("model", user, hits, good, 100 * good / hits) for user, (good, hits) in enumerate(fractions)]
-    return table("method STRING, user_id BIGINT, n_hits BIGINT, n_good BIGINT, good_pct DOUBLE", rows)
+def tally_of(table, fractions):
+    rows = [("model", good, hits, 100 * good / hits) for good, hits in fractions]
+    return score_tally(table("method STRING, n_good BIGINT, n_hits BIGINT, good_pct DOUBLE", rows))
 
 
 def test_values_on_a_bin_edge_fall_into_the_upper_bin(table):
-    on_every_edge = scores_of(table, [(25 + step, 75) for step in range(26)])
+    on_every_edge = tally_of(table, [(25 + step, 75) for step in range(26)])
     assert [row[4] for row in rows_of(score_histogram(on_every_edge))] == [1] * 24 + [2]
 
 
 def test_equal_scores_give_one_middle_bin_and_no_curve(table):
-    scores = scores_of(table, [(1, 3), (2, 6)])
+    tally = tally_of(table, [(1, 3), (2, 6)])
     densities, edges = np.histogram([100 / 3] * 2, bins=25, density=True)
     assert_rows(
-        score_histogram(scores).select("bin_lo", "bin_hi", "density"),
+        score_histogram(tally).select("bin_lo", "bin_hi", "density"),
         zip(edges.tolist(), edges[1:].tolist(), densities.tolist()),
     )
-    assert rows_of(score_density(scores)) == []
+    assert rows_of(score_density(tally)) == []
 
 
 def test_rows_are_numbered_without_gaps_across_many_ranges(spark, configure):

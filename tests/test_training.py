@@ -46,12 +46,8 @@ def test_warm_start_equals_ten_plain_iterations(spark, folder):
 @pytest.mark.parametrize(("max_bytes", "kind"), [(1 << 20, BroadcastTrainer), (1000, JoinTrainer)])
 def test_the_catalog_size_picks_the_trainer_but_not_the_result(spark, awkward, max_bytes, kind):
     train, iterations = expected_iterations(awkward)
-    run = als.Training(
-        split_ratings(spark, awkward).train,
-        Objective(),
-        read_table(spark, awkward, "prior_item_factors"),
-        max_sums_bytes=max_bytes,
-    )
+    data = als.TrainingSet(split_ratings(spark, awkward).train, 8, max_sums_bytes=max_bytes)
+    run = data.start(Objective(), read_table(spark, awkward, "prior_item_factors"))
     assert isinstance(run.trainer, kind)
     for vectors in islice(iterations, 2):
         assert run.iterate() == pytest.approx(brute_force.loss_and_rmse(train, *vectors), rel=1e-9)
