@@ -7,14 +7,16 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank import defaults
+from reelrank import defaults, filesystem
 from reelrank.jobs.batch_run import run_application, run_validation
 from reelrank.jobs.start_up import start_up
 from reelrank.operators.catalog import catalog_options
 from reelrank.plans.registry import all_queries
 from reelrank.session import build_session
-from reelrank.sources.metadata_files import open_cache
+from reelrank.sources.line_archive import archive_files
+from reelrank.sources.metadata_files import open_cache, read_metadata_as_cache
 from reelrank.sources.tables import SCHEMAS
+from reelrank.workspace import temporary_scratch
 
 
 def day(text: str) -> date:
@@ -35,20 +37,23 @@ def _start_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = run_validation(spark, args.raw, args.output, args.cutoff)
+    report = run_validation(spark, args.raw, args.output, args.cutoff, args.train_on)
     report.read("means").show()
     print(f"report: {report.path}")
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
+    exported = f"{args.data}/cache.csv"
+    known = read_metadata_as_cache(spark, exported) if filesystem.exists(spark, exported) else None
     outcome = run_application(
         spark,
         args.data,
         args.run,
         submissions=spark.read.schema(SCHEMAS["submissions"]).parquet(args.submissions),
-        cache=open_cache(spark, f"{args.data}/cache"),
+        cache=open_cache(spark, f"{args.data}/cache", known),
         hits=spark.read.schema(SCHEMAS["search_hits"]).parquet(args.hits),
         cutoff=args.cutoff,
+        train_on=args.train_on,
         demo=args.demo,
     )
     _deliver(outcome.recommendations.orderBy("session_id", "rec_rank"), args.output)
@@ -56,6 +61,10 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"report: {outcome.report.path}")
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    archive_files(spark, args.files, args.bytes).write.parquet(args.table)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.tables), args.output)
 
@@ -70,23 +79,33 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False, parents=[dated])
     loading.add_argument("data", help="folder with catalog/, and raw/ or sample/")
     loading.add_argument("--demo", action="store_true", help="read sample/ instead of raw/")
+    fitting = argparse.ArgumentParser(add_help=False)
+    fitting.add_argument("--train-on", choices=["earliest", "latest"], default="earliest")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--output", help="write all rows here as Parquet instead of showing some")
 
     command = commands.add_parser("start-up", parents=[loading, showing], help="list the options")
     command.set_defaults(action=_start_up)
 
-    command = commands.add_parser("validate", parents=[dated], help="compare model and popularity")
+    command = commands.add_parser("validate", parents=[dated, fitting], help="judge the model")
     command.add_argument("raw", help="folder with the block files")
     command.add_argument("output", help="folder for the flat ratings and the report")
     command.set_defaults(action=_validate)
 
-    command = commands.add_parser("recommend", parents=[loading, showing], help="serve sessions")
+    command = commands.add_parser(
+        "recommend", parents=[loading, fitting, showing], help="retrain and serve the sessions"
+    )
     command.add_argument("run", help="folder for this run's stages; name it again to resume")
     command.add_argument("--submissions", required=True, help="Parquet table of the form's posts")
     command.add_argument("--hits", required=True, help="Parquet table of the film service's hits")
     command.set_defaults(action=_recommend)
 
+    command = commands.add_parser("archive", help="turn text files into a table of lines")
+    command.add_argument("files", help="a file, folder or pattern")
+    command.add_argument("table", help="where to write the Parquet table")
+    command.add_argument("--bytes", action="store_true", help="keep the lines undecoded")
+    command.set_defaults(action=_archive)
+
     command = commands.add_parser("query", parents=[showing], help="run a ready-made query")
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("tables", help="folder with the input tables")
@@ -104,4 +123,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
-    args.action(build_session(args.master), args)
+    spark = build_session(args.master)
+    with temporary_scratch(spark):
+        args.action(spark, args)

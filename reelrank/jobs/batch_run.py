@@ -1,17 +1,18 @@
 """Whole runs from raw rating files. Started again, a run goes on after its last finished stage."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
-from reelrank.jobs.recommend import SessionModel, show_with_lookups, split_with_sessions
+from reelrank.jobs.recommend import SessionModel, describe_candidates, store_and_show, with_sessions
 from reelrank.jobs.start_up import FLAT, start_up
 from reelrank.jobs.validate import Report, latest_report, write_report
 from reelrank.model.als import fit_als
 from reelrank.model.factors import FactorModel
-from reelrank.operators.ratings import split_day, temporal_split
+from reelrank.operators.ratings import TrainOn, split_day, temporal_split
 from reelrank.operators.sessions import resolve_submissions
 from reelrank.sources.rating_files import materialize_ratings, require_block_files
 from reelrank.sources.stored import StoredTable, VersionedFolder
@@ -19,17 +20,23 @@ from reelrank.workspace import materialize
 
 
 def run_validation(
-    spark: SparkSession, raw_folder: str, output_folder: str, cutoff: date = defaults.CUTOFF
+    spark: SparkSession,
+    raw_folder: str,
+    output_folder: str,
+    cutoff: date = defaults.CUTOFF,
+    train_on: TrainOn = "earliest",
 ) -> Report:
     """Ingest unless that is done, split, train, and write the report to ``<output>/report``."""
     require_block_files(spark, raw_folder)
     flat = materialize_ratings(spark, raw_folder, f"{output_folder}/{FLAT}", cutoff)
-    split = temporal_split(materialize(flat.ratings), split_day(cutoff))
+    split = temporal_split(materialize(flat.ratings), split_day(cutoff), train_on)
     return write_report(fit_als(split.train), split, f"{output_folder}/report")
 
 
 @dataclass(frozen=True)
 class Outcome:
+    """The sessions' lists, and the validation of the model that made them."""
+
     recommendations: DataFrame
     report: Report
 
@@ -41,7 +48,9 @@ def run_application(
     submissions: DataFrame,
     cache: StoredTable,
     hits: DataFrame,
+    *,
     cutoff: date = defaults.CUTOFF,
+    train_on: TrainOn = "earliest",
     demo: bool = False,
     catalog: DataFrame | None = None,
 ) -> Outcome:
@@ -49,12 +58,12 @@ def run_application(
 
     ``run_folder`` keeps the stages of one set of submissions; use a new one for the next set.
     """
-    stages = f"{run_folder}/{'demo' if demo else 'full'}-{cutoff.isoformat()}"
+    stages = f"{run_folder}/{'demo' if demo else 'full'}-{cutoff.isoformat()}-{train_on}"
 
-    def stage(name: str, write) -> str:
+    def stage(name: str, write: Callable[[str], None]) -> str:
         return VersionedFolder(spark, f"{stages}/{name}").ensure(write)
 
-    def table_stage(name: str, compute) -> DataFrame:
+    def table_stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return spark.read.parquet(stage(name, lambda path: compute().write.parquet(path)))
 
     loaded = start_up(spark, data_folder, cutoff, demo, catalog)
@@ -62,12 +71,12 @@ def run_application(
     options = table_stage("options", lambda: loaded.options)
     rated = table_stage("sessions", lambda: resolve_submissions(submissions, options, ratings))
 
-    split = split_with_sessions(ratings, rated, split_day(cutoff))
+    split = with_sessions(temporal_split(ratings, split_day(cutoff), train_on), rated)
     model = FactorModel.load(spark, stage("model", lambda path: fit_als(split.train).save(path)))
-    recommendations = table_stage(
-        "recommendations",
-        lambda: show_with_lookups(SessionModel(model, rated), options, cache, hits),
-    )
+    sessions = SessionModel(model, rated)
+    texts = table_stage("texts", lambda: describe_candidates(sessions, options, cache, hits))
+    recommendations = table_stage("recommendations", lambda: store_and_show(sessions, texts, cache))
+
     report_folder = f"{stages}/report"
     report = latest_report(spark, report_folder) or write_report(model, split, report_folder)
     return Outcome(recommendations, report)

@@ -16,7 +16,7 @@ from reelrank.sources.stored import StoredTable, VersionedFolder
 
 
 def open_table(path: str, initial: DataFrame) -> StoredTable:
-    """The table at ``path`` that deliveries go into. If none is stored, it starts as ``initial``."""
+    """The table that deliveries go into. If none is stored yet, it starts as ``initial``."""
     rows = initial.withColumn("outcome", F.lit("kept"))
     table = StoredTable(initial.sparkSession, path, rows.schema)
     if table.version() < 0:
@@ -54,7 +54,8 @@ def quarantine_lines(flat_lines: DataFrame, output_folder: str) -> CheckedLines:
         .withColumn("verdict", verdict)
         .withColumn("line_text", F.when(~is_valid, F.col("line_text")))
     )
-    path = VersionedFolder(spark, output_folder).publish(judged.write.partitionBy("verdict").parquet)
+    writer = judged.write.partitionBy("verdict")
+    path = VersionedFolder(spark, output_folder).publish(writer.parquet)
     written = spark.read.schema(judged.schema).parquet(path)
     return CheckedLines(
         written.where(is_valid).select(*RATING_COLUMNS),

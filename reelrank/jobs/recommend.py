@@ -4,7 +4,6 @@ All sessions join the training set as new users, so that one fit serves them all
 """
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +15,20 @@ from reelrank.model.least_squares import Objective, fold_in
 from reelrank.model.scoring import is_listed, list_ends, recommend_for_users
 from reelrank.operators.catalog import labels_for_items
 from reelrank.operators.metadata import (
-    TEXT_COLUMNS,
-    cached_texts,
+    cached_or_looked_up,
     described_items,
     keep_described,
-    match_candidates,
+    with_fallback_link,
 )
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.ratings import (
-    DEFAULT_SPLIT_DAY,
     Split,
+    TrainOn,
     append_ratings,
     distinct_items,
     temporal_split,
 )
-from reelrank.operators.sessions import resolve_submissions, session_ratings
+from reelrank.operators.sessions import Keep, resolve_submissions, session_ratings
 from reelrank.sources.metadata_files import append_metadata
 from reelrank.sources.stored import StoredTable
 from reelrank.workspace import materialize
@@ -44,18 +42,19 @@ def _by_session(rows: DataFrame) -> DataFrame:
 class SessionModel:
     """The sessions' part of a model fitted with ``rated``, which holds session and user ids."""
 
-    def __init__(self, model: FactorModel, rated: DataFrame, k: int = defaults.N_CANDIDATES):
+    def __init__(self, model: FactorModel, rated: DataFrame):
         sessions = rated.select("session_id", "user_id").distinct()
         vectors = materialize(_by_session(model.users.join(sessions, "user_id")))
         self._model = replace(model, users=vectors)
         self._rated = _by_session(rated)
-        self._k = k
 
-    def candidate_items(self) -> DataFrame:
+    def candidate_items(self, k: int = defaults.N_CANDIDATES) -> DataFrame:
         """The items that are among the ``k`` best-scoring of some session."""
-        return distinct_items(recommend_for_users(self._model, k=self._k))
+        return distinct_items(recommend_for_users(self._model, k=k))
 
-    def show(self, showable: DataFrame, n: int = defaults.N_SHOWN) -> DataFrame:
+    def show(
+        self, showable: DataFrame, n: int = defaults.N_SHOWN, k: int = defaults.N_CANDIDATES
+    ) -> DataFrame:
         """Of each session's ``k`` best-scoring items, the best ``n`` showable ones not yet rated.
 
         The result has the columns of ``showable``, which are attached to the winners only.
@@ -65,25 +64,29 @@ class SessionModel:
         best = recommend_for_users(replace(self._model, items=items), k=n, exclude=self._rated)
         details = [name for name in showable.columns if name != "item_id"]
         return (
-            best.join(list_ends(self._model, None, self._k), "user_id", "left")
+            best.join(list_ends(self._model, None, k), "user_id", "left")
             .where(is_listed())
             .join(showable, "item_id")
             .select(F.col("user_id").alias("session_id"), "rec_rank", "item_id", "score", *details)
         )
 
 
-def split_with_sessions(ratings: DataFrame, rated: DataFrame, day: date = DEFAULT_SPLIT_DAY) -> Split:
-    """Split by time, then add the sessions' ratings to train, however recent they are."""
-    train, holdout = temporal_split(ratings, day)
-    return Split(append_ratings(train, rated), holdout)
+def with_sessions(split: Split, rated: DataFrame) -> Split:
+    """Add the sessions' ratings to the train side of a split, however recent they are."""
+    return Split(append_ratings(split.train, rated), split.holdout)
 
 
 def retrain(
-    ratings: DataFrame, submissions: DataFrame, options: DataFrame, k: int = defaults.N_CANDIDATES
+    ratings: DataFrame,
+    submissions: DataFrame,
+    options: DataFrame,
+    train_on: TrainOn = "earliest",
+    keep: Keep = "last",
 ) -> SessionModel:
-    """Fit one model to the early ratings and to every session that rated an option."""
-    rated = resolve_submissions(submissions, options, ratings)
-    return SessionModel(fit_als(split_with_sessions(ratings, rated).train), rated, k)
+    """Fit one model to the train side of the ratings and to every session that rated an option."""
+    rated = resolve_submissions(submissions, options, ratings, keep)
+    split = with_sessions(temporal_split(ratings, train_on=train_on), rated)
+    return SessionModel(fit_als(split.train), rated)
 
 
 def recommend_new_users(
@@ -93,32 +96,46 @@ def recommend_new_users(
     cache: DataFrame,
     n: int = defaults.N_SHOWN,
     k: int = defaults.N_CANDIDATES,
+    train_on: TrainOn = "earliest",
+    keep: Keep = "last",
 ) -> DataFrame:
     """Retrain, and give each session up to ``n`` unseen movies that the cache can describe."""
     options = materialize(options)
-    return retrain(ratings, submissions, options, k).show(described_items(options, cache), n)
+    sessions = retrain(ratings, submissions, options, train_on, keep)
+    return sessions.show(described_items(options, cache), n, k)
 
 
-def show_with_lookups(
+def describe_candidates(
     sessions: SessionModel, options: DataFrame, cache: StoredTable, hits: DataFrame
 ) -> DataFrame:
-    """Each session's list, after looking up the candidates that the cache has never seen.
-
-    Every answer is stored, a miss as a blank row, so no label is looked up twice. ``origin`` tells
-    whether a movie's description came from the 'cache' or from a 'lookup' in this run.
-    """
+    """The texts of the options that some session may be shown. Only uncached ones are looked up."""
     wanted = options.join(sessions.candidate_items(), "item_id", "left_semi")
-    wanted = materialize(wanted.join(cached_texts(cache.read()), "label", "left"))
-    is_cached = F.col("tagline").isNotNull()
+    return cached_or_looked_up(wanted, cache.read(), hits)
+
 
-    answers = materialize(match_candidates(wanted.where(~is_cached).drop(*TEXT_COLUMNS), hits))
+def store_and_show(sessions: SessionModel, texts: DataFrame, cache: StoredTable) -> DataFrame:
+    """Store the lookups among the candidates' ``texts``, and list the described candidates.
+
+    A miss is stored too, as a blank row, so that no label is looked up again. Of movies that share
+    a label, the one that the label resolves to speaks for it.
+    """
+    answers = texts.where(F.col("origin") == "lookup")
     append_metadata(top_per_group(answers, ["label"], ["item_id"], 1, "_nth"), cache)
+    return sessions.show(with_fallback_link(keep_described(texts)))
 
-    from_cache, from_lookup = (
-        keep_described(movies).select("item_id", "label", F.lit(origin).alias("origin"))
-        for origin, movies in (("cache", wanted.where(is_cached)), ("lookup", answers))
-    )
-    return sessions.show(from_cache.unionByName(from_lookup))
+
+def recommend_with_lookups(
+    ratings: DataFrame,
+    submissions: DataFrame,
+    options: DataFrame,
+    cache: StoredTable,
+    hits: DataFrame,
+) -> DataFrame:
+    """Like :func:`recommend_new_users`, but candidates that the cache lacks are looked up."""
+    options = materialize(options)
+    sessions = retrain(ratings, submissions, options)
+    texts = materialize(describe_candidates(sessions, options, cache, hits))
+    return store_and_show(sessions, texts, cache)
 
 
 def session_vectors(rated: DataFrame, items: DataFrame, objective: Objective) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.model.factors import FactorModel
 from reelrank.model.validation import evaluate_recommender
-from reelrank.operators.distributions import score_density, score_histogram, score_means, score_tally
+from reelrank.operators.distributions import (
+    score_density,
+    score_histogram,
+    score_means,
+    score_tally,
+)
 from reelrank.operators.ratings import Split
 from reelrank.sources.stored import VersionedFolder
 

@@ -62,8 +62,9 @@ class TrainingSet:
         others from a hash of the id, so they do not depend on how the rows are partitioned.
         """
         if prior is None:
-            draws = (f"xxhash64({seed}, {i}, item_id) / pow(2, 64)" for i in range(1, objective.rank))
-            items, features = self._items, F.expr(f"array({', '.join(['1D', *draws])})")
+            axes = range(1, objective.rank)
+            draws = "".join(f", xxhash64({seed}, {axis}, item_id) / pow(2, 64)" for axis in axes)
+            items, features = self._items, F.expr(f"array(1D{draws})")
         else:
             items = self._items.join(prior.select("item_id", "features"), "item_id", "left")
             zeros = F.array_repeat(F.lit(0.0), objective.rank)

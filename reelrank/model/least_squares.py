@@ -1,12 +1,14 @@
 """One half of an iteration: the best vectors of one side, given those of the other.
 
-A vector ``x`` with ``n`` ratings ``r`` of partners ``v`` minimises ``Σ (r - x·v)² + penalty·n·|x|²``
-(Zhou et al. 2008, weighted-λ regularization). It depends on its ratings only through the sums
+A vector ``x`` with ``n`` ratings ``r`` of partners ``v`` minimizes
+
+    Σ (r - x·v)² + penalty·n·|x|²
+
+which is the weighted-λ regularization of Zhou et al. (2008). It depends on its ratings only through
 ``A = Σ v·vᵀ`` and ``b = Σ r·v``. Tasks compute those sums for the ratings that they hold and a
 shuffle adds them up, so the ratings of a hot user or item never have to meet in one task.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
-from reelrank.model.kernels import distinct_cells, from_cells, solve, to_lists, to_matrix
+from reelrank.model.kernels import Batches, distinct_cells, from_cells, solve, to_lists, to_matrix
 
 # ``explained`` is how much a vector lowers the squared error of its ratings, and ``size`` sums
 # the squared lengths of both vectors over those ratings. The loss follows from the two.
@@ -36,7 +38,7 @@ class Objective:
     def ridge(self, n_ratings: np.ndarray) -> np.ndarray:
         return self.penalty * n_ratings.astype(np.float64)
 
-    def minimise(self, ids: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    def minimize(self, ids: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
         """Solve a batch of summed equations into rows of ``SOLUTION``."""
         equations = from_cells(cells, self.rank)
         partners_size = np.trace(equations, axis1=1, axis2=2)
@@ -67,16 +69,16 @@ def solve_side(pairs: DataFrame, side: str, fixed: DataFrame, objective: Objecti
     factors = [*(f"count * v[{index}]" for index in range(objective.rank)), "total"]
     terms = [f"sum({factors[j]} * v[{i}])" for i, j in zip(*distinct_cells(objective.rank))]
 
-    def minimise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def minimize(batches: Batches) -> Batches:
         for batch in batches:
             ids, counts, sums = batch.columns
-            yield objective.minimise(ids.to_numpy(), counts.to_numpy(), to_matrix(sums, len(terms)))
+            yield objective.minimize(ids.to_numpy(), counts.to_numpy(), to_matrix(sums, len(terms)))
 
     return (
         pairs.join(partners, other)
         .groupBy(side)
         .agg(F.sum("count").alias("count"), F.expr(f"array({', '.join(terms)})").alias("sums"))
-        .mapInArrow(minimise, SOLUTION)
+        .mapInArrow(minimize, SOLUTION)
     )
 
 
@@ -87,5 +89,5 @@ def side_vectors(solutions: DataFrame, side: str) -> DataFrame:
 
 def fold_in(ratings: DataFrame, items: DataFrame, objective: Objective) -> DataFrame:
     """Vectors (user_id, n_ratings, features) for new users, against unchanged item vectors."""
-    pairs = ratings.select("user_id", "item_id", F.lit(1).alias("count"), F.col("rating").alias("total"))
+    pairs = ratings.selectExpr("user_id", "item_id", "1 AS count", "rating AS total")
     return side_vectors(solve_side(pairs, "user_id", items, objective), "user_id")

@@ -1,7 +1,6 @@
 """Each user's best-scoring items. Scores are computed and cut inside tasks, never as rows."""
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 from reelrank import defaults
 from reelrank.functions.vectors import norm
 from reelrank.model.factors import FactorModel, vector_length
-from reelrank.model.kernels import best_matches, to_matrix
+from reelrank.model.kernels import Batches, best_matches, to_matrix
 from reelrank.operators.ratings import PAIR, distinct_items, sample_users
 from reelrank.operators.recommendations import top_n_per_user
 from reelrank.workspace import materialize
@@ -23,6 +22,7 @@ from reelrank.workspace import materialize
 MAX_VECTOR_BYTES = 64 << 20
 
 _USERS_PER_BLOCK = 100_000
+_FEWEST_SAMPLED = 1000
 _RECS = "user_id BIGINT, rec_rank INT, item_id BIGINT, score DOUBLE"
 
 
@@ -34,7 +34,7 @@ class _Ranker:
     k: int
     decimals: int | None
 
-    def lists(self, requests: Iterable[pa.RecordBatch], items: pa.Table) -> Iterator[pa.RecordBatch]:
+    def lists(self, requests: Batches, items: pa.Table) -> Batches:
         items = items.sort_by("item_id")
         item_ids, vectors = items["item_id"].to_numpy(), to_matrix(items["features"], self.rank)
         for batch in requests:
@@ -43,7 +43,8 @@ class _Ranker:
                 pc.list_parent_indices(batch["barred"]).to_numpy(),
                 item_ids.searchsorted(batch["barred"].flatten().to_numpy()),
             )
-            for user, place, item, score in best_matches(users, vectors, self.k, barred, self.decimals):
+            portions = best_matches(users, vectors, self.k, barred, self.decimals)
+            for user, place, item, score in portions:
                 yield pa.record_batch(
                     [user_ids[user], place, item_ids[item], score],
                     names=["user_id", "rec_rank", "item_id", "score"],
@@ -134,10 +135,8 @@ def list_ends(model: FactorModel, users: DataFrame | None, k: int) -> DataFrame:
 
 def is_listed() -> Column:
     """Whether a row's score and item_id rank no lower than the end of its user's list."""
-    return F.expr(
-        """score IS NOT NULL AND
-           (last_item IS NULL OR score > last_score OR score = last_score AND item_id <= last_item)"""
-    )
+    reaches_the_end = "score > last_score OR (score = last_score AND item_id <= last_item)"
+    return F.expr(f"score IS NOT NULL AND (last_item IS NULL OR {reaches_the_end})")
 
 
 def recommend_approximately(
@@ -150,7 +149,7 @@ def recommend_approximately(
     wants escapes ``s`` sampled users with probability ``(1 - p)^s``, so whatever the vectors, the
     expected share of missed entries is at most ``items / (e·s·k)``. That fixes the sample's size.
     """
-    n_sampled = model.items.count() / (math.e * k * expected_miss)
+    n_sampled = max(_FEWEST_SAMPLED, model.items.count() / (math.e * k * expected_miss))
     n_users = model.users.count()
     if n_users <= 2 * n_sampled:
         return recommend_for_users(model, k=k)

@@ -1,11 +1,11 @@
 """Two ways to run the iterations of alternating least squares, with the same results.
 
-An iteration replaces every user's vector, then every item's. MLlib's ALS minimises the same loss
+An iteration replaces every user's vector, then every item's. MLlib's ALS minimizes the same loss
 but cannot do these jobs: it takes 32-bit ids only, holds all ratings of an item in one task, and
 cannot start from given vectors.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model.factors import FactorModel
-from reelrank.model.kernels import distinct_cells, normal_equations, solve, to_lists, to_matrix
+from reelrank.model.kernels import (
+    Batches,
+    distinct_cells,
+    normal_equations,
+    solve,
+    to_lists,
+    to_matrix,
+)
 from reelrank.model.least_squares import SOLUTION, Objective, side_vectors, solve_side
 from reelrank.model.user_blocks import UserBlock, read_blocks
 from reelrank.workspace import materialize
 
-Batches = Iterable[pa.RecordBatch]
-
 
 class JoinTrainer:
     """For any number of users and items: both sides are tables, joined to the ratings in turn."""
@@ -125,4 +130,4 @@ def _solve_items(partial_sums: Batches, items: pa.Table, objective: Objective) -
         cells = positions[:, None] * width + np.arange(width)
         np.add.at(sums.ravel(), cells.ravel(), batch["cells"].flatten().to_numpy())
     rated = np.flatnonzero(counts)
-    yield objective.minimise(items["id"].to_numpy()[rated], counts[rated], sums[rated])
+    yield objective.minimize(items["id"].to_numpy()[rated], counts[rated], sums[rated])

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,7 @@ from reelrank.model.als import TrainingSet, fit_als
 from reelrank.model.factors import FactorModel
 from reelrank.model.least_squares import Objective
 from reelrank.model.scoring import is_listed, list_ends
-from reelrank.operators.evaluation import (
-    both_methods,
-    flag_predictions,
-    join_holdout_popular,
-    user_good_pct,
-)
+from reelrank.operators.evaluation import against_popularity, flag_predictions, single_hits
 from reelrank.operators.ratings import Split, distinct_users
 from reelrank.workspace import materialize, summary_frame
 
@@ -41,8 +37,8 @@ def evaluate_recommender(
     model: FactorModel, split: Split, k: int = defaults.N_EVALUATED
 ) -> DataFrame:
     """Each holdout user's good percentage under the model and under the popularity baseline."""
-    model_hits = flag_predictions(recommended_ratings(model, split.holdout, k))
-    return user_good_pct(both_methods(model_hits, join_holdout_popular(split, k)))
+    hits = flag_predictions(recommended_ratings(model, split.holdout, k))
+    return against_popularity(single_hits(hits, "is_good"), split, k)
 
 
 def weekly_error(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -58,6 +54,14 @@ def weekly_error(model: FactorModel, ratings: DataFrame) -> DataFrame:
     )
 
 
+class _Trial(NamedTuple):
+    n_factors: int
+    penalty: float
+    n_scored: int
+    train_rmse: float | None
+    holdout_rmse: float | None
+
+
 def grid_search(
     split: Split, ranks: Sequence[int], penalties: Sequence[float], parallelism: int = 6
 ) -> DataFrame:
@@ -67,20 +71,24 @@ def grid_search(
     """
     data = TrainingSet(split.train, max(ranks))
 
-    def try_out(objective: Objective) -> tuple:
+    def try_out(objective: Objective) -> _Trial:
         training = data.start(objective)
         for _ in range(defaults.ITERATIONS):
             fit = training.iterate()
         scored = training.trainer.model().predict(split.holdout)
-        n_scored, error = scored.agg(F.count("score"), rmse(F.col("rating"), F.col("score"))).first()
-        train_error = fit.rmse if data.n_ratings else None
-        return objective.rank, objective.penalty, n_scored, train_error, error
+        error = rmse(F.col("rating"), F.col("score"))
+        n_scored, holdout_rmse = scored.agg(F.count("score"), error).first()
+        train_rmse = fit.rmse if data.n_ratings else None
+        return _Trial(objective.rank, objective.penalty, n_scored, train_rmse, holdout_rmse)
 
     spark = split.train.sparkSession
     objectives = [Objective(rank, penalty) for rank, penalty in product(ranks, penalties)]
     trials = _concurrently(spark, try_out, objectives, parallelism)
-    scored_trials = [trial for trial in trials if trial[4] is not None]
-    best = min(scored_trials, key=lambda trial: (trial[4], trial[0], -trial[1]), default=None)
+    best = min(
+        (trial for trial in trials if trial.n_scored),
+        key=lambda trial: (trial.holdout_rmse, trial.n_factors, -trial.penalty),
+        default=None,
+    )
     return summary_frame(
         spark,
         [(*trial, trial is best) for trial in trials],

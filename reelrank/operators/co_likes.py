@@ -1,13 +1,13 @@
 """Item-to-item collaborative filtering: the items that an item's fans most often like too.
 
 The counts are the matrix product LᵀL of the users' likes, computed tile by tile. Items are
-numbered and cut into bands; a user's likes travel as one short array per band, and a task adds
-them into the counters of one band against another. Pairs of items never become rows, a user who
-likes everything is spread over all tiles, and the fans of a hot item are spread by a salt.
+numbered and cut into bands; a user's likes travel as one short array per band, a *basket*, and a
+task adds baskets into the counters of one band against another. Pairs of items never become rows,
+a user who likes everything is spread over all tiles, and a salt spreads the fans of a hot item.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ from reelrank.workspace import materialize, never_broadcast, task_count
 _PAIRS_PER_STEP = 1 << 20
 _BASKETS_PER_TASK = 4_000_000
 
+_TILE = ("band", "other_band")
+_PARTIAL_TILE = "band BIGINT, other_band BIGINT, cells ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+
 
 def co_liked_items(
     ratings: DataFrame, n: int = defaults.N_SHOWN, band_width: int = 2048
@@ -37,79 +40,86 @@ def co_liked_items(
         .groupBy("user_id", F.floor(F.col("number") / band_width).alias("band"))
         .agg(F.collect_set((F.col("number") % band_width).cast("int")).alias("slots"))
     )
-
     n_bands = max(1, math.ceil(index.count() / band_width))
-    n_salts = task_count(ratings.sparkSession, baskets.count(), 30_000, _BASKETS_PER_TASK)
-    tile = ["band", "other_band"]
-
-    def count_pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(band_width * band_width, dtype=np.int64)
-        for batch in batches:
-            _add_baskets(counts, batch["slots"], batch["other_slots"], band_width)
-        cells = np.flatnonzero(counts)
-        columns = [[key[0]], [key[1]], _one_list(cells), _one_list(counts[cells])]
-        yield pa.record_batch(columns, names=[*tile, "cells", "counts"])
-
-    def pick_best(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(band_width * band_width, dtype=np.int64)
-        for batch in batches:
-            cells, partial = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
-            np.add.at(counts, cells, partial)
-        counts = counts.reshape(band_width, band_width)
-        first, other_first = (band.as_py() * band_width for band in key)
-        if first == other_first:
-            np.fill_diagonal(counts, 0)
-        else:
-            yield _best_per_row(counts.T, other_first, first, n)
-        yield _best_per_row(counts, first, other_first, n)
+    n_salts = task_count(ratings.sparkSession, baskets.count(), 15_000, _BASKETS_PER_TASK)
 
     others = baskets.toDF("user_id", "other_band", "other_slots")
-    candidates = (
+    salt = F.pmod(F.xxhash64("user_id"), n_salts)
+    contenders = (
         baskets.join(never_broadcast(others), "user_id")
         .where(F.col("band") <= F.col("other_band"))
-        .select(*tile, F.pmod(F.xxhash64("user_id"), n_salts).alias("salt"), "slots", "other_slots")
-        .repartition(n_salts * n_bands, *tile, "salt")
-        .groupBy(*tile, "salt")
-        .applyInArrow(count_pairs, "band LONG, other_band LONG, cells ARRAY<LONG>, counts ARRAY<LONG>")
-        .groupBy(*tile)
-        .applyInArrow(pick_best, "number LONG, neighbour LONG, n_both LONG")
+        .select(*_TILE, salt.alias("salt"), "slots", "other_slots")
+        .repartition(n_salts * n_bands, *_TILE, "salt")
+        .groupBy(*_TILE, "salt")
+        .applyInArrow(_tile_counter(band_width), _PARTIAL_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(_tile_ranker(band_width, n), "number BIGINT, neighbour BIGINT, n_both BIGINT")
     )
-    best = top_per_group(candidates, ["number"], [F.desc("n_both"), "neighbour"], n, "neighbour_rank")
     return (
-        best.join(index, "number")
+        top_per_group(contenders, ["number"], [F.desc("n_both"), "neighbour"], n, "neighbour_rank")
+        .join(index, "number")
         .join(index.toDF("neighbour_id", "neighbour"), "neighbour")
         .select("item_id", "neighbour_rank", "neighbour_id", "n_both")
     )
 
 
-def _one_list(values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)
+def _tile_counter(width: int) -> Callable:
+    """Streams a group of baskets into one row: the cells that they reach, and the counts there."""
+
+    def count(key: tuple, baskets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((width, width), dtype=np.int64)
+        for batch in baskets:
+            _add_baskets(counts, batch["slots"], batch["other_slots"])
+        cells = np.flatnonzero(counts)
+        lists = (pa.ListArray.from_arrays([0, len(cells)], x) for x in (cells, counts.take(cells)))
+        yield pa.record_batch([[key[0]], [key[1]], *lists], names=[*_TILE, "cells", "counts"])
+
+    return count
+
+
+def _tile_ranker(width: int, n: int) -> Callable:
+    """Adds up a tile's partial counts and keeps the ``n`` best for the items along both sides."""
+
+    def rank(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((width, width), dtype=np.int64)
+        for batch in parts:
+            cells, partial = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
+            np.add.at(counts.ravel(), cells, partial)
+        first, other_first = (band.as_py() * width for band in key)
+        if first == other_first:
+            np.fill_diagonal(counts, 0)
+        else:
+            yield _best_per_row(counts.T, other_first, first, n)
+        yield _best_per_row(counts, first, other_first, n)
+
+    return rank
 
 
-def _add_baskets(counts: np.ndarray, left: pa.Array, right: pa.Array, width: int) -> None:
-    """For each user, add 1 to the cell of every slot on the left with every slot on the right."""
+def _add_baskets(counts: np.ndarray, left: pa.Array, right: pa.Array) -> None:
+    """Per user, add 1 to the cell of each slot on the left with each slot on the right."""
     left_sizes, right_sizes = left.value_lengths().to_numpy(), right.value_lengths().to_numpy()
-    row_starts = left.flatten().to_numpy().astype(np.int64) * width
+    rows = left.flatten().to_numpy().astype(np.int64) * counts.shape[1]
     columns = right.flatten().to_numpy()
     sizes = np.repeat(right_sizes, left_sizes)
-    firsts = np.repeat(np.cumsum(right_sizes) - right_sizes, left_sizes)
+    starts = np.repeat(np.cumsum(right_sizes) - right_sizes, left_sizes)
 
     breaks = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_PER_STEP)) + 1
-    for rows, size, first in zip(*(np.split(part, breaks) for part in (row_starts, sizes, firsts))):
-        positions = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
-        np.add.at(counts, np.repeat(rows, size) + columns[positions], 1)
+    for step in np.split(np.arange(len(rows)), breaks):
+        size = sizes[step]
+        partners = np.arange(size.sum()) + np.repeat(starts[step] + size - size.cumsum(), size)
+        np.add.at(counts.ravel(), np.repeat(rows[step], size) + columns[partners], 1)
 
 
-def _best_per_row(counts: np.ndarray, first_row: int, first_column: int, n: int) -> pa.RecordBatch:
+def _best_per_row(counts: np.ndarray, top: int, left: int, n: int) -> pa.RecordBatch:
     """The ``n`` highest counts of at least 1 in each row, preferring the lower column."""
     width = counts.shape[1]
     live = np.flatnonzero(counts.any(axis=1))
     merit = counts[live] * width - np.arange(width)
-    cut = width - min(n, width)
+    cut = max(0, width - n)
     bar = np.maximum(np.partition(merit, cut, axis=1)[:, [cut]], 1)
     at, columns = np.nonzero(merit >= bar)
     rows = live[at]
     return pa.record_batch(
-        [rows + first_row, columns + first_column, counts[rows, columns]],
+        [rows + top, columns + left, counts[rows, columns]],
         names=["number", "neighbour", "n_both"],
     )

@@ -37,6 +37,7 @@ def join_holdout_recs(holdout: DataFrame, recs: DataFrame) -> DataFrame:
 
 
 def flag_predictions(scored: DataFrame) -> DataFrame:
+    """Add ``is_good`` to rows with a rating and a score."""
     is_good = is_good_prediction(F.col("rating"), F.col("score"))
     return scored.withColumn("is_good", is_good.cast("int"))
 
@@ -48,45 +49,79 @@ def join_holdout_popular(split: Split, n: int = defaults.N_EVALUATED) -> DataFra
     return hits.withColumn("is_liked", is_liked(F.col("rating")).cast("int"))
 
 
-def both_methods(model_hits: DataFrame, popular_hits: DataFrame, *kept: str) -> DataFrame:
-    """The hits of both methods as (method, user_id, is_good) and the ``kept`` columns."""
-    model = model_hits.select(F.lit(MODEL).alias("method"), "user_id", "is_good", *kept)
-    popularity = popular_hits.select(
-        F.lit(POPULARITY).alias("method"), "user_id", F.col("is_liked").alias("is_good"), *kept
+def pair_likes(ratings: DataFrame) -> DataFrame:
+    """Each user and item once, with n_hits ratings, n_liked likes and the last day rated.
+
+    Copies of a rating collapse before the shuffle, which a join on user and item then reuses.
+    """
+    return ratings.groupBy(*PAIR).agg(
+        F.count("*").alias("n_hits"),
+        F.count_if(is_liked(F.col("rating"))).alias("n_liked"),
+        F.max("rated_on").alias("last_hit_on"),
     )
-    return model.unionByName(popularity)
 
 
-def good_pct_columns() -> list[Column]:
-    """Aggregates over hits: n_hits, n_good and good_pct."""
-    n_hits, n_good = F.count("*"), F.sum("is_good")
-    return [n_hits.alias("n_hits"), n_good.alias("n_good"), (100 * n_good / n_hits).alias("good_pct")]
+def count_hits(pairs: DataFrame, recs: DataFrame) -> DataFrame:
+    """The rows of :func:`pair_likes` that were recommended, with their ``n_good`` good hits."""
+    n_liked = F.col("n_liked")
+    n_good = F.when(predicts_like(F.col("score")), n_liked).otherwise(F.col("n_hits") - n_liked)
+    return pairs.join(recs, PAIR).withColumn("n_good", n_good)
+
 
+def single_hits(rows: DataFrame, flag: str) -> DataFrame:
+    """Count each row as one hit, which is good if its column ``flag`` is 1."""
+    return rows.withColumns({"n_hits": F.lit(1), "n_good": F.col(flag)})
 
-def user_good_pct(hits: DataFrame, by: Sequence[str] = ("method",)) -> DataFrame:
-    """Each user's numbers of hits and good hits, and the percentage that are good."""
-    return hits.groupBy(*by, "user_id").agg(*good_pct_columns())
+
+def both_methods(model: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The rows of both methods in the columns that they share, told apart by ``method``."""
+    shared = [name for name in model.columns if name in popularity.columns]
+    return model.select(F.lit(MODEL).alias("method"), *shared).unionByName(
+        popularity.select(F.lit(POPULARITY).alias("method"), *shared)
+    )
+
+
+def user_good_pct(hits: DataFrame, by: Sequence[str] = ("method",), *more: Column) -> DataFrame:
+    """Each user's sums of n_hits and n_good, the percentage good, and ``more`` aggregates."""
+    n_hits, n_good = F.sum("n_hits"), F.sum("n_good")
+    return hits.groupBy(*by, "user_id").agg(
+        n_hits.alias("n_hits"),
+        n_good.alias("n_good"),
+        (100 * n_good / n_hits).alias("good_pct"),
+        *more,
+    )
 
 
 def mean_good_pct(scores: DataFrame, by: Sequence[str] = ("method",), *more: Column) -> DataFrame:
-    """The number of scored users and the unweighted mean of their percentages."""
+    """The number of scored users, ``more`` aggregates, and the users' unweighted mean."""
     return scores.groupBy(*by).agg(
         F.count("*").alias("n_users"), *more, F.avg("good_pct").alias("mean_good_pct")
     )
 
 
+def against_popularity(hits: DataFrame, split: Split, n: int = defaults.N_EVALUATED) -> DataFrame:
+    """:func:`user_good_pct` for a model's counted hits and for the ``n`` most popular items."""
+    popular = single_hits(join_holdout_popular(split, n), "is_liked")
+    return user_good_pct(both_methods(hits, popular))
+
+
+def _served_hits(holdout: DataFrame, recs: DataFrame) -> DataFrame:
+    return count_hits(pair_likes(holdout), never_broadcast(recs))
+
+
 def score_recs(split: Split, recs: DataFrame) -> DataFrame:
     """:func:`user_good_pct` for given recommendations and for the popularity baseline."""
-    hits = both_methods(join_holdout_recs(split.holdout, recs), join_holdout_popular(split))
-    return user_good_pct(hits)
+    return against_popularity(_served_hits(split.holdout, recs), split)
 
 
-def confusion(hits: DataFrame) -> DataFrame:
+def confusion(holdout: DataFrame, recs: DataFrame) -> DataFrame:
     """Always four rows: the hits and users per predicted and actual like or dislike."""
     kinds = list(product((True, False), repeat=2))
-    predicted, liked = predicts_like(F.col("score")), is_liked(F.col("rating"))
-    counts = F.array(*(F.count_if((predicted == p) & (liked == q)) for p, q in kinds))
-    per_user = hits.groupBy("user_id").agg(counts.alias("counts"), F.count("*").alias("n_hits"))
+    actual = {True: F.col("n_liked"), False: F.col("n_hits") - F.col("n_liked")}
+    counts = (
+        F.sum(F.when(predicts_like(F.col("score")) == predicted, actual[liked]).otherwise(0))
+        for predicted, liked in kinds
+    )
 
     def cell(index: int) -> Column:
         count = F.col("counts")[index]
@@ -98,8 +133,13 @@ def confusion(hits: DataFrame) -> DataFrame:
             (F.sum(count) / F.sum("n_hits")).alias("share"),
         )
 
-    cells = F.array(*map(cell, range(len(kinds))))
-    return per_user.agg(cells.alias("cells")).select(F.inline("cells"))
+    return (
+        _served_hits(holdout, recs)
+        .groupBy("user_id")
+        .agg(F.array(*counts).alias("counts"), F.sum("n_hits").alias("n_hits"))
+        .agg(F.array(*map(cell, range(len(kinds)))).alias("cells"))
+        .select(F.inline("cells"))
+    )
 
 
 def _side_by_side(scores: DataFrame) -> DataFrame:
@@ -159,9 +199,9 @@ def by_depth(split: Split, recs: DataFrame, depths: Sequence[int]) -> DataFrame:
         repeated = hits.withColumn("depth", F.explode(F.lit(list(depths))))
         return repeated.where(F.col(rank) <= F.col("depth"))
 
-    model = join_holdout_recs(split.holdout, top_n_per_user(recs, max(depths)))
-    popular = join_holdout_popular(split, max(depths))
-    hits = both_methods(at_depths(model, "rec_rank"), at_depths(popular, "pop_rank"), "depth")
+    model = _served_hits(split.holdout, top_n_per_user(recs, max(depths)))
+    popular = single_hits(join_holdout_popular(split, max(depths)), "is_liked")
+    hits = both_methods(at_depths(model, "rec_rank"), at_depths(popular, "pop_rank"))
     keys = ("method", "depth")
     return mean_good_pct(user_good_pct(hits, keys), keys, F.sum("n_hits").alias("n_hits"))
 
@@ -192,18 +232,19 @@ def sweep_cutoffs(
     popular = top_per_group(
         counts.where(F.col("n_ratings") > 0), ["cutoff"], most_rated_first(), n_popular, "pop_rank"
     )
-    hits = (
+    flagged = (
         rows.where(~in_train)
         .join(F.broadcast(popular), ["cutoff", "item_id"], "left_semi")
         .withColumn("is_good", is_liked(F.col("rating")).cast("int"))
     )
+    scores = user_good_pct(single_hits(flagged, "is_good"), ["cutoff"])
     sizes = counts.groupBy("cutoff").agg(
         F.sum("n_ratings").alias("n_train"), F.sum("n_holdout").alias("n_holdout")
     )
     return (
         summary_frame(ratings.sparkSession, spans, "cutoff DATE, split_day DATE")
         .join(sizes, "cutoff", "left")
-        .join(mean_good_pct(user_good_pct(hits, ["cutoff"]), ["cutoff"]), "cutoff", "left")
+        .join(mean_good_pct(scores, ["cutoff"]), "cutoff", "left")
         .fillna(0, ["n_train", "n_holdout", "n_users"])
     )
 
@@ -259,7 +300,4 @@ def rank_quality(split: Split, recs: DataFrame, n: int = defaults.N_SHOWN) -> Da
     ranking = number_rows(item_popularity(split.train), most_rated_first(), "pop_rank")
     model = top_n_per_user(pairs.where("score IS NOT NULL AND seen IS NOT TRUE"), n)
     popularity = popular_unseen(served, ranking, pairs.where("seen"), n)
-    lists = model.select(F.lit(MODEL).alias("method"), *PAIR, "rec_rank").unionByName(
-        popularity.select(F.lit(POPULARITY).alias("method"), *PAIR, "rec_rank")
-    )
-    return list_metrics(lists, pairs.where("NOT seen").select(*PAIR), n)
+    return list_metrics(both_methods(model, popularity), pairs.where("NOT seen").select(*PAIR), n)

@@ -36,13 +36,14 @@ def uncached(rows: DataFrame, cache: DataFrame) -> DataFrame:
 
 def enrich_items(movies: DataFrame, cache: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Add the cached texts of each label, blank if there are none, and always a link to follow."""
-    page_url = F.coalesce(F.nullif("page_url", F.lit("")), search_link(F.col("label"), sites))
-    return (
-        movies.join(cached_texts(cache), "label", "left")
-        .withColumn("page_url", page_url)
-        .fillna("", TEXT_COLUMNS)
-        .select(*movies.columns, *TEXT_COLUMNS)
-    )
+    joined = movies.join(cached_texts(cache), "label", "left").fillna("", TEXT_COLUMNS)
+    return with_fallback_link(joined, sites).select(*movies.columns, *TEXT_COLUMNS)
+
+
+def with_fallback_link(movies: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
+    """Replace an empty page_url by a web search for the label."""
+    own_page = F.nullif("page_url", F.lit(""))
+    return movies.withColumn("page_url", F.coalesce(own_page, search_link(F.col("label"), sites)))
 
 
 def is_described() -> Column:
@@ -91,6 +92,20 @@ def look_up_labels(labels: DataFrame, hits: DataFrame, sites: Sites = DEFAULT_SI
     return match_candidates(wanted, hits, sites).select("label", *TEXT_COLUMNS)
 
 
+def cached_or_looked_up(
+    movies: DataFrame, cache: DataFrame, hits: DataFrame, sites: Sites = DEFAULT_SITES
+) -> DataFrame:
+    """Each movie's item_id, label, texts and their ``origin``: the 'cache', or else a 'lookup'."""
+    movies = materialize(movies.join(cached_texts(cache), "label", "left"))
+    is_cached = F.col("tagline").isNotNull()
+    answers = match_candidates(movies.where(~is_cached).drop(*TEXT_COLUMNS), hits, sites)
+    from_cache, from_lookup = (
+        rows.select("item_id", "label", *TEXT_COLUMNS, F.lit(origin).alias("origin"))
+        for origin, rows in (("cache", movies.where(is_cached)), ("lookup", answers))
+    )
+    return from_cache.unionByName(from_lookup)
+
+
 def form_pages(
     submissions: DataFrame, options: DataFrame, cache: DataFrame, sites: Sites = DEFAULT_SITES
 ) -> DataFrame:

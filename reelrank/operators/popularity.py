@@ -88,7 +88,9 @@ def popular_unseen(
     return listed.join(ranking, "pop_rank").drop("pop_rank")
 
 
-def tier_exposure(ratings: DataFrame, recs: DataFrame, n_head: int = defaults.N_EVALUATED) -> DataFrame:
+def tier_exposure(
+    ratings: DataFrame, recs: DataFrame, n_head: int = defaults.N_EVALUATED
+) -> DataFrame:
     """How ratings and recommendations spread over 'head', 'middle', 'tail' and 'unrated' items."""
     counts = materialize(item_popularity(ratings))
     served = recs.groupBy("item_id").agg(F.count("*").alias("n_recs"))

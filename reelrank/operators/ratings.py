@@ -48,7 +48,8 @@ def with_side(
     ratings: DataFrame, day: date = DEFAULT_SPLIT_DAY, train_on: TrainOn = "earliest"
 ) -> DataFrame:
     """Add the column ``side``, 'train' or 'holdout', by the rule of :func:`temporal_split`."""
-    return ratings.withColumn("side", F.when(_is_train(day, train_on), "train").otherwise("holdout"))
+    side = F.when(_is_train(day, train_on), "train").otherwise("holdout")
+    return ratings.withColumn("side", side)
 
 
 def temporal_split(

@@ -17,6 +17,8 @@ from reelrank.workspace import materialize
 
 Keep = Literal["last", "all"]
 
+_LAST_ID = 2**63 - 1
+
 
 def _of_last_post(names: Sequence[str]) -> list[Column]:
     return [F.max("seq").alias("seq"), *(F.max_by(name, "seq").alias(name) for name in names)]
@@ -61,10 +63,16 @@ def session_ratings(submissions: DataFrame, options: DataFrame, keep: Keep = "la
 
 
 def assign_user_ids(sessions: DataFrame, ratings: DataFrame) -> DataFrame:
-    """An unused user id for each distinct session: the next ones above the highest in use."""
+    """An unused user id for each distinct session: the next ones above the highest in use.
+
+    Should a stray id leave no room above it, the sessions take the ids just below the lowest.
+    """
     numbered = number_rows(sessions.select("session_id").distinct(), ["session_id"], "position")
-    highest = ratings.agg(F.zeroifnull(F.max("user_id"))).first()[0]
-    return numbered.select("session_id", (F.col("position") + highest).alias("user_id"))
+    lowest, highest = ratings.agg(F.min("user_id"), F.max("user_id")).first()
+    base = highest or 0
+    if base > _LAST_ID // 2 and base + (n_sessions := numbered.count()) > _LAST_ID:
+        base = lowest - n_sessions - 1
+    return numbered.select("session_id", (F.col("position") + base).alias("user_id"))
 
 
 def resolve_submissions(

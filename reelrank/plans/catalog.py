@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.labels import split_label
-from reelrank.operators import metadata, search
-from reelrank.operators.catalog import catalog_coverage, items_for_labels
+from reelrank.operators import catalog, metadata, search
 from reelrank.sources.metadata_files import (
     append_metadata,
     open_cache,
@@ -16,9 +15,14 @@ from reelrank.sources.tables import complete_ratings, labelled_movies, rated_mov
 from reelrank.workspace import materialize, scratch_path
 
 
+def catalog_options(spark: SparkSession, folder: str) -> DataFrame:
+    """The ordered list that the rating form offers, for the stored ratings."""
+    return catalog.catalog_options(rated_movies(spark, folder))
+
+
 def catalog_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every item's standing: unrated, without a title, hidden behind a shared label, or fine."""
-    return catalog_coverage(labelled_movies(spark, folder), complete_ratings(spark, folder))
+    return catalog.catalog_coverage(labelled_movies(spark, folder), complete_ratings(spark, folder))
 
 
 def search_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +44,8 @@ def items_for_titles(spark: SparkSession, folder: str) -> DataFrame:
     labels = _submitted_labels(spark, folder).select(
         "label", title.alias("title"), year.cast("int").alias("release_year")
     )
-    by_label = items_for_labels(labels, options, "label", "item_by_label")
-    return items_for_labels(by_label, options, "title", "item_by_title")
+    by_label = catalog.items_for_labels(labels, options, "label", "item_by_label")
+    return catalog.items_for_labels(by_label, options, "title", "item_by_title")
 
 
 def described_movies(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,20 +19,26 @@ spelled AS (
 _PAGE_URL = "coalesce('https://films.example/movie/' || ext_id, '')"
 _POSTER_URL = "coalesce('https://img.example/original' || nullif(poster_path, ''), '')"
 
+CATALOG_OPTIONS = f"""
+WITH {OPTIONS}
+SELECT row_number() OVER (ORDER BY {OPTION_ORDER}) AS option_no, item_id, label FROM offered"""
+
 CATALOG_COVERAGE_AUDIT = f"""
 WITH {OPTIONS}
 SELECT item_id, label, coalesce(n, 0) AS n_ratings,
        CASE WHEN label IS NULL THEN 'uncatalogued' WHEN n IS NULL THEN 'unrated'
             WHEN item_id NOT IN (SELECT min(item_id) FROM offered GROUP BY label) THEN 'shadowed'
             ELSE 'ok' END AS status
-FROM labelled FULL JOIN (SELECT item_id, count(*) AS n FROM rated GROUP BY item_id) USING (item_id)"""
+FROM labelled
+FULL JOIN (SELECT item_id, count(*) AS n FROM rated GROUP BY item_id) USING (item_id)"""
 
 SEARCH_CATALOG = f"""
 WITH {OPTIONS},
 terms AS MATERIALIZED (
     SELECT DISTINCT term, lower(term) AS needle FROM search_terms WHERE length(term) >= 2),
 lowered AS MATERIALIZED (SELECT *, lower(label) AS haystack FROM offered)
-SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY {OPTION_ORDER}) AS INTEGER) AS match_no,
+SELECT term,
+       CAST(row_number() OVER (PARTITION BY term ORDER BY {OPTION_ORDER}) AS INTEGER) AS match_no,
        item_id, label
 FROM terms JOIN lowered ON contains(haystack, needle)"""
 

@@ -2,7 +2,8 @@
 
 
 def integer(text: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {data_type}) END"
+    return f"""CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+')
+                    THEN TRY_CAST({text} AS {data_type}) END"""
 
 
 def day(text: str) -> str:

@@ -22,7 +22,8 @@ def _served(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_served_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout ratings of items served to the same user, with the good predictions flagged."""
-    hits = evaluation.join_holdout_recs(split_ratings(spark, folder).holdout, _served(spark, folder))
+    holdout = split_ratings(spark, folder).holdout
+    hits = evaluation.join_holdout_recs(holdout, _served(spark, folder))
     return hits.select(*PAIR, "rating", "score", "is_good")
 
 
@@ -59,7 +60,7 @@ def approx_good_pct_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted like or dislike against actual like or dislike."""
-    return evaluation.confusion(holdout_served_hits(spark, folder))
+    return evaluation.confusion(split_ratings(spark, folder).holdout, _served(spark, folder))
 
 
 def paired_method_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,8 @@ grid AS (
     FROM (SELECT *, unnest(range(1000)) AS step FROM curves)),
 heights AS (
     SELECT method, point_no, x, bandwidth,
-           avg(exp(-pow((x - good_pct) / bandwidth, 2) / 2)) / (bandwidth * sqrt(2 * pi())) AS height
+           avg(exp(-pow((x - good_pct) / bandwidth, 2) / 2)) / (bandwidth * sqrt(2 * pi()))
+               AS height
     FROM grid JOIN scores USING (method) GROUP BY method, point_no, x, bandwidth)
 SELECT method, point_no, x, bandwidth, CASE WHEN height < 1e-300 THEN 0 ELSE height END AS density
 FROM heights"""
@@ -59,7 +60,8 @@ PREDICTION_CONFUSION = f"""
 WITH hits AS ({HOLDOUT_SERVED_HITS})
 SELECT predicted_like, liked, count(user_id) AS n_hits, count(DISTINCT user_id) AS n_users,
        n_hits / nullif((SELECT count(*) FROM hits), 0) AS share
-FROM (VALUES (true, true), (true, false), (false, true), (false, false)) AS kinds(predicted_like, liked)
+FROM (VALUES (true, true), (true, false), (false, true), (false, false))
+     AS kinds(predicted_like, liked)
 LEFT JOIN hits ON predicted_like = (score >= 2.5) AND liked = (rating > 2)
 GROUP BY predicted_like, liked"""
 
@@ -106,7 +108,8 @@ FROM banded LEFT JOIN scores USING (method, user_id) GROUP BY method, min_train"
 CUTOFF_SWEEP = f"""
 WITH {RATED},
 spans AS (
-    SELECT cutoff, DATE '2005-12-31' - CAST((DATE '2005-12-31' - cutoff) // 4 AS INTEGER) AS split_day
+    SELECT cutoff,
+           DATE '2005-12-31' - CAST((DATE '2005-12-31' - cutoff) // 4 AS INTEGER) AS split_day
     FROM (VALUES (DATE '2005-06-30'), (DATE '2005-09-30'), (DATE '2005-12-21')) AS tried(cutoff)),
 sided AS (SELECT *, rated_on <= split_day AS in_train FROM spans JOIN rated ON rated_on > cutoff),
 popular AS (

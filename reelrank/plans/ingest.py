@@ -56,7 +56,8 @@ def demo_start_up_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of ratings, rated items and options after a start-up in demo mode."""
     data_folder = restore_data_folder(spark, folder, SAMPLE)
     loaded = start_up(spark, data_folder, demo=True, catalog=labelled_movies(spark, folder))
-    return summary_frame(spark, [loaded.counts], "n_ratings BIGINT, n_items BIGINT, n_options BIGINT")
+    schema = "n_ratings BIGINT, n_items BIGINT, n_options BIGINT"
+    return summary_frame(spark, [loaded.counts], schema)
 
 
 def audit_rating_block_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,8 @@ LOAD_FLAT_RATINGS = f"WITH {FLAT_LINES} SELECT * FROM flat"
 
 LOAD_CATALOG = f"""
 WITH {_DELIVERED}
-SELECT item_id, release_year, title, concat_ws(' - ', title, release_year) AS label FROM delivered"""
+SELECT item_id, release_year, title, concat_ws(' - ', title, release_year) AS label
+FROM delivered"""
 
 START_UP_OPTIONS = f"""
 WITH {BLOCK_LINES}, {LABELLED}
@@ -43,7 +44,8 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (is_header) AS n_headers,
        count(*) FILTER (is_valid AND rated_on > DATE '2005-06-30') AS n_kept,
        count(*) FILTER (is_valid AND rated_on <= DATE '2005-06-30') AS n_old,
        count(*) FILTER (NOT is_valid AND NOT is_header) AS n_rejected
-FROM (SELECT *, lead(is_header, 1, true) OVER (PARTITION BY file_name ORDER BY line_no) AS block_ends
+FROM (SELECT *,
+             lead(is_header, 1, true) OVER (PARTITION BY file_name ORDER BY line_no) AS block_ends
       FROM block_lines)
 GROUP BY file_name"""
 

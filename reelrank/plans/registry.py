@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.plans import catalog, evaluation, ingest, ratings, serving, sessions, streams, training
+from reelrank.plans import (
+    catalog,
+    evaluation,
+    ingest,
+    ratings,
+    serving,
+    sessions,
+    streams,
+    training,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

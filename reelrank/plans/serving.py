@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from reelrank.jobs import recommend
 from reelrank.jobs.batch_run import run_application
-from reelrank.jobs.start_up import RAW
-from reelrank.model.scoring import nearest_items, recommend_approximately, recommend_for_users
+from reelrank.jobs.start_up import RAW, SAMPLE
 from reelrank.model.als import fit_als
+from reelrank.model.scoring import nearest_items, recommend_approximately, recommend_for_users
 from reelrank.operators.co_likes import co_liked_items
 from reelrank.operators.evaluation import MODEL, POPULARITY
-from reelrank.operators.metadata import described_items
+from reelrank.operators.metadata import TEXT_COLUMNS, described_items
 from reelrank.operators.popularity import most_popular, popular_unseen
-from reelrank.operators.ratings import distinct_users
+from reelrank.operators.ratings import TrainOn, distinct_users
 from reelrank.operators.recommendations import exclude_rated, shortlist
+from reelrank.operators.sessions import Keep
 from reelrank.plans.ingest import restore_data_folder
 from reelrank.sources.metadata_files import open_cache
+from reelrank.sources.stored import StoredTable
 from reelrank.sources.tables import (
     complete_ratings,
     labelled_movies,
@@ -24,46 +26,39 @@ from reelrank.sources.tables import (
     read_table,
     split_ratings,
 )
-from reelrank.workspace import materialize, scratch_path
+from reelrank.workspace import scratch_path
 
 
 def recommend_new_users(spark: SparkSession, folder: str) -> DataFrame:
     """Ten unseen, described movies for each web session, from a model retrained with them all."""
-    return recommend.recommend_new_users(
-        complete_ratings(spark, folder),
-        read_table(spark, folder, "submissions"),
-        rated_movies(spark, folder),
-        read_table(spark, folder, "metadata_cache"),
-    )
+    return _recommend_new_users(spark, folder, train_on="earliest", keep="last")
 
 
-def recommend_with_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """The sessions' lists when candidates that the cache lacks are looked up and stored."""
-    options = materialize(rated_movies(spark, folder))
-    submissions = read_table(spark, folder, "submissions")
-    sessions = recommend.retrain(complete_ratings(spark, folder), submissions, options)
-    hits = read_table(spark, folder, "search_hits")
-    return recommend.show_with_lookups(sessions, options, _stored_cache(spark, folder), hits)
+def recommend_new_users_latest_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions' lists from a model of current taste: the latest quarter and every post."""
+    return _recommend_new_users(spark, folder, train_on="latest", keep="all")
 
 
-def raw_files_to_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole application from the block files: the lists, beside their model's validation."""
-    outcome = run_application(
-        spark,
-        restore_data_folder(spark, folder, RAW),
-        scratch_path(spark, "run"),
+def recommend_with_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions' lists when candidates that the cache lacks are looked up and stored."""
+    lists = recommend.recommend_with_lookups(
+        complete_ratings(spark, folder),
         read_table(spark, folder, "submissions"),
+        rated_movies(spark, folder),
         _stored_cache(spark, folder),
         read_table(spark, folder, "search_hits"),
-        catalog=labelled_movies(spark, folder),
-    )
-    means = outcome.report.read("means")
-    return outcome.recommendations.withColumns(
-        {
-            f"{method}_good_pct": means.where(F.col("method") == method).select("mean_good_pct").scalar()
-            for method in (MODEL, POPULARITY)
-        }
     )
+    return lists.drop(*TEXT_COLUMNS)
+
+
+def raw_files_to_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole application from the block files: the lists, beside their model's validation."""
+    return _run_application(spark, folder, demo=False)
+
+
+def demo_files_to_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole application in demo mode, from ready-made flat files."""
+    return _run_application(spark, folder, demo=True)
 
 
 def fold_in_session_recs(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +120,38 @@ def co_liked_movies(spark: SparkSession, folder: str) -> DataFrame:
     return co_liked_items(split_ratings(spark, folder).train)
 
 
-def _stored_cache(spark: SparkSession, folder: str):
+def _recommend_new_users(
+    spark: SparkSession, folder: str, train_on: TrainOn, keep: Keep
+) -> DataFrame:
+    return recommend.recommend_new_users(
+        complete_ratings(spark, folder),
+        read_table(spark, folder, "submissions"),
+        rated_movies(spark, folder),
+        read_table(spark, folder, "metadata_cache"),
+        train_on=train_on,
+        keep=keep,
+    )
+
+
+def _run_application(spark: SparkSession, folder: str, demo: bool) -> DataFrame:
+    outcome = run_application(
+        spark,
+        restore_data_folder(spark, folder, SAMPLE if demo else RAW),
+        scratch_path(spark, "run"),
+        read_table(spark, folder, "submissions"),
+        _stored_cache(spark, folder),
+        read_table(spark, folder, "search_hits"),
+        demo=demo,
+        catalog=labelled_movies(spark, folder),
+    )
+    means = dict(outcome.report.read("means").select("method", "mean_good_pct").collect())
+    verdict = {
+        f"{method}_good_pct": F.lit(means.get(method)).cast("double")
+        for method in (MODEL, POPULARITY)
+    }
+    return outcome.recommendations.withColumns(verdict)
+
+
+def _stored_cache(spark: SparkSession, folder: str) -> StoredTable:
     initial = read_table(spark, folder, "metadata_cache")
     return open_cache(spark, scratch_path(spark, "cache"), initial)

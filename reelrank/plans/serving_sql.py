@@ -23,14 +23,16 @@ SELECT user_id, CAST(place AS INTEGER) AS rec_rank, item_id, score FROM ranked W
 
 POPULAR_UNSEEN_FOR_USERS = f"""
 WITH {SPLIT}
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY pop_rank) AS INTEGER) AS rec_rank,
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY pop_rank) AS INTEGER) AS rec_rank,
        item_id, n_train
 FROM (SELECT * FROM (SELECT DISTINCT user_id FROM holdout), popular)
 ANTI JOIN train USING (user_id, item_id)
 QUALIFY rec_rank <= 10"""
 
 UNSEEN_SERVED_RECS = f"""
-WITH {RATED} SELECT user_id, item_id, score FROM served_recs ANTI JOIN rated USING (user_id, item_id)"""
+WITH {RATED}
+SELECT user_id, item_id, score FROM served_recs ANTI JOIN rated USING (user_id, item_id)"""
 
 TOP_TEN_SERVED = f"""
 WITH {LABELLED}, {TEXTS}
@@ -52,7 +54,8 @@ compared AS (
            round(list_dot_product(a.v, b.v) / (a.norm * b.norm), 9) AS similarity
     FROM placed AS a JOIN placed AS b ON a.item_id <> b.item_id)
 SELECT item_id,
-       CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, neighbour_id) AS INTEGER)
+       CAST(row_number() OVER (PARTITION BY item_id
+                               ORDER BY similarity DESC, neighbour_id) AS INTEGER)
            AS neighbour_rank,
        neighbour_id, similarity
 FROM compared QUALIFY neighbour_rank <= 10"""
@@ -62,7 +65,8 @@ WITH {SPLIT},
 likes AS (SELECT DISTINCT user_id, item_id FROM train WHERE rating > 2),
 counted AS (
     SELECT a.item_id, b.item_id AS neighbour_id, count(*) AS n_both
-    FROM likes AS a JOIN likes AS b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL)
+    FROM likes AS a JOIN likes AS b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+    GROUP BY ALL)
 SELECT item_id,
        CAST(row_number() OVER (PARTITION BY item_id ORDER BY n_both DESC, neighbour_id) AS INTEGER)
            AS neighbour_rank,

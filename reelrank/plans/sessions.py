@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.jobs.recommend import split_with_sessions
 from reelrank.operators import sessions
 from reelrank.operators.metadata import form_pages
-from reelrank.sources.tables import complete_ratings, rated_movies, read_table
+from reelrank.operators.ratings import append_ratings
+from reelrank.sources.tables import complete_ratings, rated_movies, read_table, split_ratings
 
 
 def rating_form_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def resolve_submissions(spark: SparkSession, folder: str) -> DataFrame:
 def training_set_with_new_users(spark: SparkSession, folder: str) -> DataFrame:
     """The training ratings and every rating that a session posted, re-ratings included."""
     posted = _resolved(spark, folder, keep="all")
-    return split_with_sessions(complete_ratings(spark, folder), posted).train
+    return append_ratings(split_ratings(spark, folder).train, posted)
 
 
 def _resolved(spark: SparkSession, folder: str, keep: sessions.Keep) -> DataFrame:

@@ -23,8 +23,8 @@ WITH latest AS (
     FROM submissions WHERE label IS NOT NULL AND rating IS NOT NULL GROUP BY session_id, label),
 written AS (SELECT *, CAST(CAST(rating AS VARCHAR) AS DECIMAL(34, 22)) * 10 AS tenths FROM latest)
 SELECT session_id, label, seq, rating,
-       CAST(CASE WHEN abs(tenths % 2) = 0.5 THEN trunc(tenths) ELSE round(tenths) END AS DOUBLE) / 10
-           AS shown_rating,
+       CAST(CASE WHEN abs(tenths % 2) = 0.5 THEN trunc(tenths) ELSE round(tenths) END AS DOUBLE)
+           / 10 AS shown_rating,
        n_posts
 FROM written"""
 

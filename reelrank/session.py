@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream that keeps refitting would otherwise pile up checkpointed ratings.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative jobs repeat more distinct stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,4 @@
-"""Raw files that are archived as a table with one row per line, and their way back into files.
+"""Raw files as a table with one numbered row per line, and the way back into files.
 
 One file may hold most of an archive, so a file is restored as a folder of that name, whose
 numbered parts many tasks write at once. The readers in this package accept such a folder wherever
@@ -6,14 +6,16 @@ they accept a plain file.
 """
 
 import math
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank import filesystem
-from reelrank.workspace import task_count
+from reelrank.workspace import materialize, task_count
 
 _FILE_PREFIX = "file_name="
+_HIDDEN_FROM_SPARK = ("_", ".")
 _PART_ENDING = r"/part=[0-9]+/[^/]+\z"
 
 
@@ -22,6 +24,45 @@ def whole_file(path: Column) -> Column:
     return F.regexp_replace(path, _PART_ENDING, "")
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files split by split, as (file_name, chunk, line_no, line_text).
+
+    ``file_name`` is a full path and ``chunk`` the split's offset. ``line_no`` counts on within a
+    split from an arbitrary start, so it orders only the lines of one chunk.
+    """
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("chunk"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def archive_files(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """Files as rows of file_name, line_no from 1, and line_text or the undecoded line_bytes."""
+    content = F.col("line_text").cast("binary").alias("line_bytes") if as_bytes else "line_text"
+    lines = materialize(scan_lines(spark, path).select("file_name", "chunk", "line_no", content))
+    file = whole_file(F.col("file_name"))
+    earlier = (
+        Window.partitionBy(file)
+        .orderBy("file_name", "chunk")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    shifts = (
+        lines.groupBy("file_name", "chunk")
+        .agg(F.min("line_no").alias("first"), F.count("*").alias("size"))
+        .withColumn("shift", F.zeroifnull(F.sum("size").over(earlier)) + 1 - F.col("first"))
+        .withColumn("name", _last_name(file))
+    )
+    return lines.join(shifts, ["file_name", "chunk"]).selectExpr(
+        "name AS file_name", "line_no + shift AS line_no", lines.columns[-1]
+    )
+
+
+def _last_name(uri: Column) -> Column:
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 def restore_files(
     lines: DataFrame,
     folder: str,
@@ -58,7 +99,13 @@ def restore_files(
         .write.partitionBy("file_name", "part")
         .text(folder)
     )
-    for name in filesystem.list_names(spark, folder):
-        if name.startswith(_FILE_PREFIX):
-            target = f"{folder}/{name.removeprefix(_FILE_PREFIX)}"
-            filesystem.move(spark, f"{folder}/{name}", target)
+    for written in filesystem.list_names(spark, folder):
+        name = _usable_name(written.removeprefix(_FILE_PREFIX))
+        if not name.startswith(_HIDDEN_FROM_SPARK):
+            filesystem.move(spark, f"{folder}/{written}", f"{folder}/{name}")
+
+
+def _usable_name(escaped: str) -> str:
+    """Undo Spark's escaping of a folder name, unless no path can hold the original."""
+    name = unquote(escaped)
+    return escaped if "/" in name or ":" in name else name

@@ -34,6 +34,11 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema, multiLine=True, **_CSV_OPTIONS).fillna("")
 
 
+def read_metadata_as_cache(spark: SparkSession, path: str) -> DataFrame:
+    """A metadata CSV as cache rows, whose row_no keeps the order of the records in a file."""
+    return read_metadata(spark, path).select(F.monotonically_increasing_id().alias("row_no"), "*")
+
+
 def open_cache(spark: SparkSession, path: str, initial: DataFrame | None = None) -> StoredTable:
     """The stored cache at ``path``. If nothing is stored there yet, it starts as ``initial``."""
     cache = StoredTable(spark, path, SCHEMAS["metadata_cache"])

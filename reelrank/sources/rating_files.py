@@ -12,7 +12,7 @@ from reelrank import defaults, filesystem
 from reelrank.operators.blocks import block_ratings
 from reelrank.operators.flat_lines import typed_ratings
 from reelrank.operators.ratings import RATING_COLUMNS
-from reelrank.sources.line_archive import whole_file
+from reelrank.sources.line_archive import scan_lines, whole_file
 from reelrank.sources.stored import VersionedFolder
 
 # The names of block files, and the header of a flat file.
@@ -34,12 +34,7 @@ def read_rating_blocks(
     Files are read split by split, so neither a huge file nor a huge block falls to one task.
     """
     require_block_files(spark, raw_folder, pattern)
-    lines = spark.read.text(f"{raw_folder}/{pattern}", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("chunk"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
+    lines = scan_lines(spark, f"{raw_folder}/{pattern}")
     return block_ratings(lines, cutoff, whole_file(F.col("file_name"))).select(*RATING_COLUMNS)
 
 
@@ -67,7 +62,9 @@ def write_ratings(ratings: DataFrame, path: str, mode: str = "errorifexists") ->
     renamed.write.csv(path, mode=mode, header=True, dateFormat="yyyy-MM-dd")
 
 
-def export_batches(batches: Iterable[DataFrame], path: str, first_mode: str = "errorifexists") -> None:
+def export_batches(
+    batches: Iterable[DataFrame], path: str, first_mode: str = "errorifexists"
+) -> None:
     """Write batches of ratings to one location: the first with ``first_mode``, the rest appended.
 
     Each batch gets files of its own, so no row can fuse with the last row of the batch before.

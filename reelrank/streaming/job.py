@@ -26,7 +26,8 @@ class StreamJob:
         schema: StructType | str | None = None,
         to_rows: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
     ):
-        self.table = StoredTable(updates.sparkSession, f"{folder}/table", schema or updates.schema, keys)
+        schema = schema or updates.schema
+        self.table = StoredTable(updates.sparkSession, f"{folder}/table", schema, keys)
         self._updates = updates
         self._checkpoint = f"{folder}/checkpoint"
         self._to_rows = to_rows

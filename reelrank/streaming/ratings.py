@@ -13,12 +13,13 @@ from reelrank import defaults
 from reelrank.functions.columns import week_start
 from reelrank.functions.verdicts import is_liked
 from reelrank.operators.blocks import block_ratings, with_chunks
-from reelrank.operators.evaluation import good_pct_columns, join_holdout_recs
+from reelrank.operators.evaluation import count_hits, pair_likes, user_good_pct
 from reelrank.operators.flat_lines import flat_ratings
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.popularity import most_rated_first
 from reelrank.operators.ratings import DEFAULT_SPLIT_DAY, drop_incomplete, ratings_since
 from reelrank.streaming.job import StreamJob
+from reelrank.workspace import broadcast_if_few, materialize
 
 
 def block_file_ingest(lines: DataFrame, folder: str, cutoff: date = defaults.CUTOFF) -> StreamJob:
@@ -46,7 +47,9 @@ def daily_stats(flat_lines: DataFrame, folder: str) -> StreamJob:
     return StreamJob(totals, folder, keys=["rated_on"])
 
 
-def weekly_most_popular(ratings: DataFrame, folder: str, n: int = defaults.N_EVALUATED) -> StreamJob:
+def weekly_most_popular(
+    ratings: DataFrame, folder: str, n: int = defaults.N_EVALUATED
+) -> StreamJob:
     """Keep each week's ``n`` most-rated items.
 
     Counts only grow, so a week's new list lies within its old list and the items that changed.
@@ -75,7 +78,19 @@ def weekly_most_popular(ratings: DataFrame, folder: str, n: int = defaults.N_EVA
 def running_good_pct(
     ratings: DataFrame, folder: str, recs: DataFrame, served_on: date = DEFAULT_SPLIT_DAY
 ) -> StreamJob:
-    """Keep each user's percentage of good hits among the ratings given after ``served_on``."""
-    hits = join_holdout_recs(ratings_since(drop_incomplete(ratings), served_on), recs)
-    scores = hits.groupBy("user_id").agg(*good_pct_columns(), F.max("rated_on").alias("last_hit_on"))
-    return StreamJob(scores, folder, keys=["user_id"])
+    """Keep each user's percentage of good hits among the ratings given after ``served_on``.
+
+    The table itself holds the totals. That leaves the join with ``recs`` to be planned batch by
+    batch: a small batch is broadcast, so the far larger recommendations are only scanned.
+    """
+
+    def add_to_totals(batch: DataFrame, _: int) -> DataFrame:
+        hits = materialize(count_hits(broadcast_if_few(pair_likes(batch)), recs))
+        earlier = job.table.read().join(hits, "user_id", "left_semi")
+        counts = earlier.unionByName(hits, allowMissingColumns=True)
+        return user_good_pct(counts, (), F.max("last_hit_on").alias("last_hit_on"))
+
+    later = ratings_since(drop_incomplete(ratings), served_on)
+    schema = "user_id BIGINT, n_hits BIGINT, n_good BIGINT, good_pct DOUBLE, last_hit_on DATE"
+    job = StreamJob(later, folder, ["user_id"], schema, add_to_totals)
+    return job

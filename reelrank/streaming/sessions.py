@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank import defaults
 from reelrank.functions.vectors import norm
-from reelrank.jobs.recommend import SessionModel, session_vectors, split_with_sessions
+from reelrank.jobs.recommend import SessionModel, session_vectors, with_sessions
 from reelrank.model.als import fit_als
 from reelrank.model.factors import vector_length
 from reelrank.model.least_squares import Objective
 from reelrank.operators.metadata import described_items, uncached
 from reelrank.operators.ordering import top_per_group
+from reelrank.operators.ratings import temporal_split
 from reelrank.operators.sessions import as_new_users, session_ratings
 from reelrank.sources.stored import StoredTable, VersionedFolder
 from reelrank.streaming.job import StreamJob
@@ -49,7 +49,7 @@ class _SessionHistory:
         )
 
     def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's changes and return all current ratings of the sessions that it touched."""
+        """Store a batch's changes and return all ratings of the sessions that it touched."""
         changes = materialize(changes)
         self._table.add(changes, batch_id)
         touched = changes.select("session_id").distinct()
@@ -97,10 +97,12 @@ def retrained_recommendations(
 
     def recommend(changes: DataFrame, batch_id: int) -> DataFrame:
         rated = as_new_users(history.apply(changes, batch_id), ratings)
-        train = split_with_sessions(ratings, rated).train
+        train = with_sessions(temporal_split(ratings), rated).train
         last = saved_items.latest(before=batch_id)
-        prior = spark.read.parquet(last.path) if last else None
-        model = fit_als(train, iterations=refit_iterations if last else defaults.ITERATIONS, prior=prior)
+        if last:
+            model = fit_als(train, iterations=refit_iterations, prior=spark.read.parquet(last.path))
+        else:
+            model = fit_als(train)
         saved_items.publish(model.items.write.parquet, batch_id)
         shown = SessionModel(model, rated).show(showable)
         return shown.withColumn("batch_no", F.lit(batch_id).cast("bigint"))

@@ -77,6 +77,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Store and count narrow ``rows``, and have joins broadcast them only if they are few."""
+    rows = materialize(rows)
+    return rows.hint("broadcast") if rows.count() <= most_rows else never_broadcast(rows)
+
+
 def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
     """Tasks for ``n_rows``: one per core, unless a task's share would leave the given range."""
     worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows)

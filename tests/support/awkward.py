@@ -139,7 +139,9 @@ def _day(rng: random.Random) -> date:
 
 
 def _ratings(rng: random.Random, users: list[int], items: list[int]) -> list[tuple]:
-    rows = [(rng.choice(users), rng.randint(0, 6), _day(rng), rng.choice(items)) for _ in range(2500)]
+    rows = [
+        (rng.choice(users), rng.randint(0, 6), _day(rng), rng.choice(items)) for _ in range(2500)
+    ]
     early, late = date(2005, 8, 1), date(2005, 12, 1)
     rows += [(5, 4, early, item) for item in items[4:]] + [(5, 5, late, item) for item in items[:3]]
     rows += [(20, 5, early, 1)] * 700 + [(21, 1, late, 1)] * 500
@@ -166,13 +168,15 @@ def _block_lines(rng: random.Random, users: list[int], items: list[int]) -> list
 def _csv_lines(rng: random.Random, users: list[int], items: list[int]) -> list[tuple]:
     header = "user,rating,date,item"
     valid = [
-        f"{rng.choice(users)},{rng.randint(1, 5)},{_day(rng)},{rng.choice(items)}" for _ in range(400)
+        f"{rng.choice(users)},{rng.randint(1, 5)},{_day(rng)},{rng.choice(items)}"
+        for _ in range(400)
     ]
     odd = [f"{line},1" for line in DAMAGED_RATINGS + UNUSUAL_RATINGS]
-    odd += ["", header, "7,3,2005-08-01,", "7,3,2005-08-01,1,", "7,3,2005-08-01,x", "7,3,2005-8/1,1"]
+    odd += ["", header, "7,3,2005-08-01,", "7,3,2005-08-01,1,"]
+    odd += ["7,3,2005-08-01,x", "7,3,2005-8/1,1"]
     same_day = ["20,1,2005-08-01,1", "20,2,2005-08-01,1"]
     rows = numbered("a.csv", [header, *valid, *odd, *same_day, *valid[:5]])
-    rows += numbered("b.csv", valid[:3]) + numbered("c.csv", ["", *valid[:3]])
+    rows += numbered("_b.csv", valid[:3]) + numbered("c.csv", ["", *valid[:3]])
     rows += numbered("d.csv", [header])
     rng.shuffle(rows)
     return rows
@@ -194,14 +198,16 @@ def _submissions(rng: random.Random, labels: list[str]) -> list[tuple]:
 
 
 def _search_terms(labels: list[str]) -> list[tuple]:
-    terms = [None, "", "e", "🎬", "EC", "ec", "ec", "  ", "% ", "_ &", ".*", " - ", " - 19", "café à"]
-    terms += ["CAFE", "Film 1", "film 123 - 1923", "long ending", "long long long!", labels[13].upper()]
+    terms = [None, "", "e", "🎬", "EC", "ec", "ec", "  ", "% ", "_ &", ".*", " - ", " - 19"]
+    terms += ["café à", "CAFE", "Film 1", "film 123 - 1923"]
+    terms += ["long ending", "long long long!", labels[13].upper()]
     return list(enumerate(terms))
 
 
 def _cache(rng: random.Random, labels: list[str]) -> list[tuple]:
     stored = [None, "Beta - NULL", "No such movie", *labels[:150:2]]
-    rows = [(rng.choice(stored), *rng.choices(ODD_TEXTS[:4] * 5 + ODD_TEXTS, k=4)) for _ in range(200)]
+    often_blank = ODD_TEXTS[:4] * 5 + ODD_TEXTS
+    rows = [(rng.choice(stored), *rng.choices(often_blank, k=4)) for _ in range(200)]
     rows += [(text,) * 5 for text in ODD_TEXTS]
     return [(row_no, *row) for row_no, row in zip(rng.sample(range(5000), len(rows)), rows)]
 

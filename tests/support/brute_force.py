@@ -60,7 +60,7 @@ def rmse(errors: Iterable[float]) -> float:
 
 def loss_and_rmse(train: list[Rating], users: Vectors, items: Vectors) -> tuple[float, float]:
     error = rmse(rating - users[user] @ items[item] for user, item, rating in train)
-    size = np.mean([users[user] @ users[user] + items[item] @ items[item] for user, item, _ in train])
+    size = np.mean([users[u] @ users[u] + items[i] @ items[i] for u, i, _ in train])
     return error**2 + 0.1 * size, error
 
 
@@ -72,17 +72,19 @@ def best_lists(
     rows = []
     for user, vector in users.items():
         scores = (matrix * vector).sum(axis=1).round(decimals).tolist() if ids else []
-        ranked = sorted((-score, item) for item, score in zip(ids, scores) if (user, item) not in barred)
+        ranked = sorted((-score, i) for i, score in zip(ids, scores) if (user, i) not in barred)
         rows += [(user, rank, item, -behind) for rank, (behind, item) in enumerate(ranked[:k], 1)]
     return rows
 
 
 def fold_in_inputs(folder: str) -> tuple[list[Rating], dict[int, str]]:
     """The sessions' last ratings of movies with a saved vector, and those movies' labels."""
-    placed = f"WITH {LABELLED}, placed AS (FROM labelled SEMI JOIN prior_item_factors USING (item_id))"
+    placed = f"""WITH {LABELLED},
+        placed AS (FROM labelled SEMI JOIN prior_item_factors USING (item_id))"""
     ratings = f"""{placed}
         SELECT session_id, min(item_id), CAST(trunc(arg_max(rating, seq)) AS INTEGER)
-        FROM submissions JOIN placed USING (label) WHERE rating IS NOT NULL GROUP BY session_id, label"""
+        FROM submissions JOIN placed USING (label)
+        WHERE rating IS NOT NULL GROUP BY session_id, label"""
     labels = f"{placed} SELECT item_id, label FROM placed"
     return run_sql(folder, ratings)[1], dict(run_sql(folder, labels)[1])
 

@@ -70,7 +70,7 @@ def _sort_key(row: tuple) -> tuple:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, (tuple, list)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

@@ -10,7 +10,7 @@ from reelrank.operators.blocks import audit_blocks, block_ratings, with_chunks
 from reelrank.plans import ingest_sql, streams_sql
 from reelrank.sources import metadata_files, rating_files
 from reelrank.sources.catalog_files import read_catalog
-from reelrank.sources.line_archive import restore_files
+from reelrank.sources.line_archive import archive_files, restore_files
 from reelrank.sources.tables import SCHEMAS, read_table
 from reelrank.workspace import summary_frame
 from tests.support.tables import assert_rows, rows_of, run_sql
@@ -72,7 +72,8 @@ def test_blocks_may_span_many_splits(spark, tmp_path, configure):
 def test_the_length_of_a_chunk_changes_nothing(spark, awkward, lines_per_chunk):
     lines = with_chunks(read_table(spark, awkward, "rating_block_lines"), lines_per_chunk)
     assert_rows(audit_blocks(lines), run_sql(awkward, ingest_sql.AUDIT_RATING_BLOCK_FILES)[1])
-    assert_rows(block_ratings(lines, CUTOFF), run_sql(awkward, streams_sql.STREAM_RATING_BLOCK_FILES)[1])
+    _, expected = run_sql(awkward, streams_sql.STREAM_RATING_BLOCK_FILES)
+    assert_rows(block_ratings(lines, CUTOFF), expected)
 
 
 def test_files_restored_in_many_parts_read_as_whole_files(spark, awkward, tmp_path):
@@ -84,7 +85,17 @@ def test_files_restored_in_many_parts_read_as_whole_files(spark, awkward, tmp_pa
     assert len(list(tmp_path.glob("blocks/combined_data_1.txt/*"))) == 10
     ingested = rating_files.read_rating_blocks(spark, blocks, CUTOFF)
     assert_rows(ingested, run_sql(awkward, ingest_sql.INGEST_RATING_BLOCKS)[1])
-    assert_rows(rating_files.read_ratings(spark, flat), run_sql(awkward, ingest_sql.LOAD_FLAT_RATINGS)[1])
+    loaded = rating_files.read_ratings(spark, flat)
+    assert_rows(loaded, run_sql(awkward, ingest_sql.LOAD_FLAT_RATINGS)[1])
+
+
+@pytest.mark.parametrize("table", ["rating_block_lines", "catalog_lines"])
+def test_archiving_restored_files_gives_the_table_back(spark, awkward, tmp_path, configure, table):
+    lines = read_table(spark, awkward, table)
+    content, expected = lines.columns[-1], rows_of(lines)
+    restore_files(lines, str(tmp_path / "files"), content, lines_per_part=300)
+    configure({"spark.sql.files.maxPartitionBytes": 4096})
+    assert_rows(archive_files(spark, str(tmp_path / "files"), content == "line_bytes"), expected)
 
 
 def test_each_cutoff_is_ingested_once_and_a_stopped_ingest_again(spark, raw, tmp_path):
@@ -153,8 +164,8 @@ def test_every_short_mix_of_special_characters_survives_the_metadata_csv(spark,
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_metadata_with_minimal_quoting_from_other_tools(spark, tmp_path, ending):
     path = tmp_path / "cache.csv"
-    lines = [metadata_files.CSV_HEADER, 'Echo - 1989,,"Two\nlines, ""quoted""",,link', "Beta,,,,", ""]
-    path.write_bytes(ending.join(lines).encode())
+    records = ['Echo - 1989,,"Two\nlines, ""quoted""",,link', "Beta,,,,", ""]
+    path.write_bytes(ending.join([metadata_files.CSV_HEADER, *records]).encode())
     assert rows_of(metadata_files.read_metadata(spark, str(path))) == [
         ("Beta", "", "", "", ""),
         ("Echo - 1989", "", 'Two\nlines, "quoted"', "", "link"),

@@ -7,7 +7,7 @@ import pytest
 from reelrank import cli
 from reelrank.jobs import batch_run, deliveries
 from reelrank.jobs.start_up import RAW, start_up
-from reelrank.plans import evaluation_sql, ingest_sql, serving, training
+from reelrank.plans import evaluation_sql, ingest_sql, serving, sessions_sql, training
 from reelrank.plans.ingest import restore_data_folder
 from reelrank.sources.metadata_files import append_metadata, open_cache
 from reelrank.sources.tables import complete_ratings, labelled_movies, read_table
@@ -22,7 +22,7 @@ from tests.support.tables import assert_rows, rows_of, run_sql
         (deliveries.deliver_catalog, lambda *where: read_table(*where, "movies"), "catalog_lines"),
     ],
 )
-def test_a_delivery_applied_again_changes_nothing(spark, awkward, tmp_path, deliver, initial, lines):
+def test_a_repeated_delivery_changes_nothing(spark, awkward, tmp_path, deliver, initial, lines):
     first, second = (
         deliver(
             deliveries.open_table(str(tmp_path), initial(spark, awkward)),
@@ -58,11 +58,14 @@ def test_lookups_are_stored_once_and_after_all_older_rows(spark, awkward, tmp_pa
         assert {row[1] for row in after[-2:]} == {"New - 2000", "Missed"}
 
 
+def baseline_of(folder, ratings_sql):
+    means = f"WITH ratings AS ({ratings_sql}) FROM ({evaluation_sql.MEAN_GOOD_PCT})"
+    return run_sql(folder, f"{means} WHERE method = 'popularity'")[1][0]
+
+
 def test_from_raw_files_the_model_beats_the_exact_baseline(spark, medium):
-    ingested = f"ratings AS ({ingest_sql.INGEST_RATING_BLOCKS})"
-    baseline = f"WITH {ingested} FROM ({evaluation_sql.MEAN_GOOD_PCT}) WHERE method = 'popularity'"
     model, popularity = rows_of(training.raw_files_to_validation(spark, medium))
-    assert popularity == pytest.approx(run_sql(medium, baseline)[1][0])
+    assert popularity == pytest.approx(baseline_of(medium, ingest_sql.INGEST_RATING_BLOCKS))
     assert model[2] > popularity[2]
 
 
@@ -71,7 +74,8 @@ def test_a_stopped_application_resumes_and_ends_as_an_unbroken_run_does(
 ):
     data_folder = restore_data_folder(spark, awkward, RAW)
     cache = open_cache(spark, str(tmp_path / "cache"), read_table(spark, awkward, "metadata_cache"))
-    submissions, hits = (read_table(spark, awkward, name) for name in ("submissions", "search_hits"))
+    submissions = read_table(spark, awkward, "submissions")
+    hits = read_table(spark, awkward, "search_hits")
 
     def stop(*_):
         raise InterruptedError
@@ -101,7 +105,23 @@ def test_a_stopped_application_resumes_and_ends_as_an_unbroken_run_does(
     lists = rows_of(outcome.recommendations)
     unbroken = serving.raw_files_to_recommendations(spark, awkward)
     assert len(lists) > 100
-    assert_rows(unbroken.drop("origin"), [(*row[:-1], *means) for row in lists])
+    assert_rows(unbroken, [(*row, *means) for row in lists])
+
+
+def test_demo_mode_recommends_described_movies_of_the_flat_files(spark, awkward):
+    lists = serving.demo_files_to_recommendations(spark, awkward).toPandas()
+    rated = {row[-1] for row in run_sql(awkward, ingest_sql.LOAD_FLAT_RATINGS)[1]}
+    assert set(lists.item_id) <= rated
+    assert set(lists.groupby("session_id").size()) == {10}
+    assert (lists.tagline + lists.overview + lists.poster_url != "").all()
+    assert (lists.page_url != "").all()
+
+    with_sessions_in_train = f"""
+        WITH ratings AS ({ingest_sql.LOAD_FLAT_RATINGS})
+        FROM ratings UNION ALL SELECT user_id, rating, DATE '2005-07-01', item_id
+        FROM ({sessions_sql.RESOLVE_SUBMISSIONS})"""
+    expected = baseline_of(awkward, with_sessions_in_train)[-1]
+    assert lists.popularity_good_pct.unique().tolist() == pytest.approx([expected])
 
 
 @pytest.fixture

@@ -62,9 +62,10 @@ def test_options_list_unknown_years_first_then_the_newest(movies):
 
 
 def test_labels_resolve_whole_or_by_title(table, movies):
-    labels = table("label STRING", [("Echo - 1989",), ("Saga - Part Two - 2002",), ("echo - 1989",)])
-    assert [row[1] for row in rows_of(catalog.items_for_labels(labels, movies))] == [6, 7, None]
-    assert [row[1] for row in rows_of(catalog.items_for_labels(labels, movies, "title"))] == [5, 7, None]
+    typed = ["Echo - 1989", "Saga - Part Two - 2002", "echo - 1989"]
+    labels = table("label STRING", [(label,) for label in typed])
+    for match, items in {"label": [6, 7, None], "title": [5, 7, None]}.items():
+        assert_rows(catalog.items_for_labels(labels, movies, match), zip(typed, items))
     assert [row[1] for row in rows_of(catalog.check_labels(labels, movies))] == [True, True, False]
 
 
@@ -87,7 +88,7 @@ def test_search_links_are_form_encoded(spark):
 
 
 def test_search_ignores_case_and_single_characters(table, movies):
-    terms = table("search_terms", [(1, "EC"), (2, "e"), (3, "EC"), (4, "CAFÉ - 2001"), (5, "Café - 2x")])
+    terms = table("search_terms", enumerate(["EC", "e", "EC", "CAFÉ - 2001", "Café - 2x"]))
     assert rows_of(search.search_catalog(movies, terms).drop("label")) == [
         ("CAFÉ - 2001", 1, 4),
         ("EC", 1, 6),
@@ -129,7 +130,7 @@ def test_unseen_popular_items_are_found_however_much_a_user_has_rated(table):
 
 def test_a_lookup_takes_the_first_hit_of_the_right_year(table):
     dates = {50: "1966-07-30", 60: "1989-06-23", 61: "1989-12-01"}
-    hits = [("Echo", n, ext_id, day, "t", None, None) for n, (ext_id, day) in enumerate(dates.items())]
+    hits = [("Echo", rank, *hit, "t", None, None) for rank, hit in enumerate(dates.items())]
     labels = table("label STRING", [("Echo - 1989",), ("Echo",), ("Echo - 2001",)])
     found = metadata.look_up_labels(labels, table("search_hits", hits * 2), Sites(page="/"))
     assert rows_of(found) == [
@@ -140,7 +141,8 @@ def test_a_lookup_takes_the_first_hit_of_the_right_year(table):
 
 
 def test_a_session_becomes_the_next_user_with_its_last_or_all_ratings(table, movies):
-    posts = [(1, "Alpha - 2003", 2.0), (2, "Beta", 4.9), (3, "Alpha - 2003", 5.0), (4, "Beta", None)]
+    alpha = "Alpha - 2003"
+    posts = [(1, alpha, 2.0), (2, "Beta", 4.9), (3, alpha, 5.0), (4, "Beta", None)]
     submissions = table("submissions", [(99, *post, POSTED) for post in posts * 2])
     known = table("ratings", [(12, 4, LATE, 4)])
     last = [(99, 13, 1, 5, POSTED.date()), (99, 13, 2, 4, POSTED.date())]
@@ -149,15 +151,24 @@ def test_a_session_becomes_the_next_user_with_its_last_or_all_ratings(table, mov
     assert_rows(every, [*last, (99, 13, 1, 2, POSTED.date())])
 
 
+@pytest.mark.parametrize(("in_use", "first"), [([], 1), ([5, 9], 10), ([5, 2**63 - 2], 3)])
+def test_sessions_get_user_ids_that_are_free(table, in_use, first):
+    known = table("user_id BIGINT", [(user,) for user in in_use])
+    assigned = sessions.assign_user_ids(table("session_id BIGINT", [(70,), (-4,), (70,)]), known)
+    assert rows_of(assigned) == [(-4, first), (70, first + 1)]
+
+
 def test_posted_ratings_are_cut_toward_zero_and_never_overflow(table):
-    posts = table("submissions", [(1, n, "A", r, POSTED) for n, r in enumerate([-1.5, 4.96, 1e300])])
+    posts = table("rating DOUBLE", [(-1.5,), (4.96,), (1e300,)])
     conformed = sessions.conform_ratings(posts, rated_on=LATE).select("rating", "rated_on")
     assert rows_of(conformed) == [(-1, LATE), (4, LATE), (2**31 - 1, LATE)]
 
 
 def test_a_shortlist_keeps_the_order_of_the_scores(table, movies):
-    recs = table("served_recs", [(13, 1, 4.75), (13, 3, 3.0), (13, 4, 4.5), (13, 6, 4.0), (13, 9, 5.0)])
-    shown = shortlist(recs, table("ratings", [(13, 5, LATE, 1)]), movies.select("item_id", "label"), 2)
+    scores = {1: 4.75, 3: 3.0, 4: 4.5, 6: 4.0, 9: 5.0}
+    recs = table("served_recs", [(13, *scored) for scored in scores.items()])
+    seen = table("ratings", [(13, 5, LATE, 1)])
+    shown = shortlist(recs, seen, movies.select("item_id", "label"), 2)
     assert rows_of(shown) == [(13, 1, 4, 4.5, "Café - 2001"), (13, 2, 6, 4.0, "Echo - 1989")]
 
 

@@ -8,12 +8,24 @@ import pytest
 from reelrank.jobs.validate import latest_report, write_report
 from reelrank.model.trainers import BroadcastTrainer
 from reelrank.plans import evaluation_sql, serving, sessions_sql, training
-from reelrank.plans.common_sql import IS_DESCRIBED, OPTIONS, TEXTS, search_link
+from reelrank.plans.common_sql import IS_DESCRIBED, OPTIONS, SPLIT, TEXTS, search_link
 from reelrank.sources.tables import prior_model, split_ratings
 from tests.support.brute_force import as_vectors, best_lists, rmse, split_rows
 from tests.support.plans import assert_distributed
 from tests.support.tables import assert_rows, on, rows_of, run_sql
 
+TRAINED_USERS = f"""
+SELECT user_id FROM (WITH {SPLIT} FROM train)
+UNION ALL SELECT user_id FROM ({sessions_sql.RESOLVE_SUBMISSIONS})"""
+
+TRAINED_USERS_LATEST = f"""
+SELECT user_id FROM (WITH {SPLIT} FROM holdout)
+UNION ALL SELECT user_id FROM ({sessions_sql.TRAINING_SET_WITH_NEW_USERS}) WHERE is_new"""
+
+OPTION_MEANS = f"""
+WITH {OPTIONS}
+SELECT item_id, avg(rating) FROM rated SEMI JOIN offered USING (item_id) GROUP BY item_id"""
+
 CACHED_DESCRIPTIONS = f"""
 WITH {OPTIONS}, {TEXTS}
 SELECT item_id, label, tagline, overview, poster_url,
@@ -46,12 +58,12 @@ def fitted(monkeypatch):
     return models
 
 
-def expected_session_lists(folder, fitted, showable_sql):
+def expected_session_lists(folder, fitted, showable_sql, trained_sql=TRAINED_USERS):
     ((user_rows, item_rows),) = fitted
-    posts = run_sql(folder, sessions_sql.RESOLVE_SUBMISSIONS)[1]
-    trained = Counter(row[0] for row in split_rows(folder, "train")) + Counter(p[1] for p in posts)
+    trained = Counter(user for (user,) in run_sql(folder, trained_sql)[1])
     assert {user: n for user, n, _ in user_rows} == trained
 
+    posts = run_sql(folder, sessions_sql.RESOLVE_SUBMISSIONS)[1]
     users = as_vectors(user_rows)
     sessions = {session: users[user] for session, user, *_ in posts}
     rated = {(session, item) for session, _, item, *_ in posts}
@@ -67,7 +79,16 @@ def expected_session_lists(folder, fitted, showable_sql):
 def test_sessions_get_their_best_unseen_described_candidates(spark, folder, fitted):
     result = serving.recommend_new_users(spark, folder)
     assert_distributed(result)
-    assert_rows(result, expected_session_lists(folder, fitted, CACHED_DESCRIPTIONS))
+    expected = expected_session_lists(folder, fitted, CACHED_DESCRIPTIONS)
+    assert_rows(result, expected)
+    means = dict(run_sql(folder, OPTION_MEANS)[1])
+    assert np.mean([means[row[2]] for row in expected]) > np.mean(list(means.values()))
+
+
+def test_the_latest_quarter_and_every_post_can_train_instead(spark, awkward, fitted):
+    result = serving.recommend_new_users_latest_split(spark, awkward)
+    expected = expected_session_lists(awkward, fitted, CACHED_DESCRIPTIONS, TRAINED_USERS_LATEST)
+    assert_rows(result, expected)
 
 
 @on("medium", "awkward")
@@ -83,12 +104,16 @@ def test_lookups_describe_candidates_that_the_cache_lacks(spark, folder, fitted)
     assert max(Counter(lists.values()).values()) < len(lists) / 2
 
 
+def holdout_lists(users, items, holdout):
+    return best_lists({user: users[user] for user, _, _ in holdout if user in users}, items, 100)
+
+
 def test_holdout_users_get_the_best_items_and_rate_them_highly(spark, small, fitted):
     result = serving.recommend_for_holdout_users(spark, small)
     users, items = map(as_vectors, *fitted)
     train, holdout = split_rows(small, "train"), split_rows(small, "holdout")
     assert (set(users), set(items)) == ({row[0] for row in train}, {row[1] for row in train})
-    expected = best_lists({user: users[user] for user, _, _ in holdout if user in users}, items, 100)
+    expected = holdout_lists(users, items, holdout)
     assert_rows(result, expected)
 
     scores = {(user, item): score for user, _, item, score in expected}
@@ -101,7 +126,7 @@ def expected_scores(train, holdout, fitted):
     """(method, user, hits, good percentage) by the definitions of both methods."""
     users, items = map(as_vectors, *fitted)
     assert set(users) == {row[0] for row in train}
-    lists = best_lists({user: users[user] for user, _, _ in holdout if user in users}, items, 100)
+    lists = holdout_lists(users, items, holdout)
     scores = {(user, item): score for user, _, item, score in lists}
     counts = Counter(item for _, item, _ in train)
     popular = set(sorted(counts, key=lambda item: (-counts[item], item))[:100])
@@ -115,15 +140,18 @@ def expected_scores(train, holdout, fitted):
 
 
 def means_of(scores):
-    values = {name: [row[3] for row in scores if row[0] == name] for name in ("model", "popularity")}
-    return [(method, len(own), float(np.mean(own))) for method, own in values.items()]
+    values = defaultdict(list)
+    for method, _, _, good_pct in scores:
+        values[method].append(good_pct)
+    return sorted((method, len(own), float(np.mean(own))) for method, own in values.items())
 
 
 @on("small", "awkward")
 def test_evaluation_scores_each_holdout_user_under_both_methods(spark, folder, fitted):
     result = training.evaluate_recommender(spark, folder)
     assert_distributed(result)
-    assert_rows(result, expected_scores(split_rows(folder, "train"), split_rows(folder, "holdout"), fitted))
+    train, holdout = split_rows(folder, "train"), split_rows(folder, "holdout")
+    assert_rows(result, expected_scores(train, holdout, fitted))
 
 
 @pytest.mark.parametrize(
@@ -135,7 +163,8 @@ def test_evaluation_scores_each_holdout_user_under_both_methods(spark, folder, f
 )
 def test_the_model_beats_popularity_in_both_directions_of_time(spark, medium, fitted, query, sides):
     result = query(spark, medium)
-    model, popularity = means_of(expected_scores(*(split_rows(medium, side) for side in sides), fitted))
+    train, holdout = (split_rows(medium, side) for side in sides)
+    model, popularity = means_of(expected_scores(train, holdout, fitted))
     assert_rows(result, [model, popularity])
     assert model[2] > popularity[2]
 
@@ -145,7 +174,8 @@ def test_a_report_has_three_consistent_parts_and_replaces_the_last(spark, awkwar
     for folder in (small, awkward):
         write_report(prior_model(spark, folder), split_ratings(spark, folder), str(tmp_path))
     report = latest_report(spark, str(tmp_path))
-    means, histogram, density = (report.read(part).toPandas() for part in ("means", "histogram", "density"))
+    parts = ("means", "histogram", "density")
+    means, histogram, density = (report.read(part).toPandas() for part in parts)
 
     baseline = f"FROM ({evaluation_sql.MEAN_GOOD_PCT}) WHERE method = 'popularity'"
     assert_rows(report.read("means").where("method = 'popularity'"), run_sql(awkward, baseline)[1])

@@ -1,5 +1,7 @@
 """Top-k scoring against sorting all scores."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -26,7 +28,8 @@ def test_the_kernel_ranks_exactly_whatever_the_ties_and_magnitudes(seed, k, scal
     items[0] *= scale
     barred = np.nonzero(rng.random((len(users), len(items))) < rng.random())
 
-    found = [row for part in kernels.best_matches(users, items, k, barred, None) for row in zip(*part)]
+    portions = kernels.best_matches(users, items, k, barred, None)
+    found = [row for part in portions for row in zip(*part)]
     expected = best_lists(dict(enumerate(users)), dict(enumerate(items)), k, set(zip(*barred)))
     assert found == expected
 
@@ -41,21 +44,24 @@ def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly():
 @pytest.mark.parametrize(("max_bytes", "is_sharded"), [(1 << 20, False), (3000, True)])
 @pytest.mark.parametrize("k", [7, 1000])
 def test_lists_are_exact_with_broadcast_and_with_shards(spark, awkward, max_bytes, is_sharded, k):
-    train = split_ratings(spark, awkward).train
-    lists = recommend_for_users(prior_model(spark, awkward), k=k, exclude=train, max_vector_bytes=max_bytes)
+    model, train = prior_model(spark, awkward), split_ratings(spark, awkward).train
+    lists = recommend_for_users(model, k=k, exclude=train, max_vector_bytes=max_bytes)
     assert ("CoGroup" in physical_plan(lists)) == is_sharded
     assert_distributed(lists)
 
     seen = {(user, item) for user, item, _ in split_rows(awkward, "train")}
-    assert_rows(lists, best_lists(saved_vectors(awkward, "user"), saved_vectors(awkward, "item"), k, seen))
+    users, items = saved_vectors(awkward, "user"), saved_vectors(awkward, "item")
+    assert_rows(lists, best_lists(users, items, k, seen))
 
 
 @pytest.mark.parametrize("k", [1, 20, 1000])
 def test_recommended_ratings_are_those_that_a_join_with_the_lists_finds(spark, awkward, k):
     lists = best_lists(saved_vectors(awkward, "user"), saved_vectors(awkward, "item"), k)
     scores = {(user, item): score for user, _, item, score in lists}
-    expected = [(*row, scores[row[:2]]) for row in split_rows(awkward, "holdout") if row[:2] in scores]
-    hits = recommended_ratings(prior_model(spark, awkward), split_ratings(spark, awkward).holdout, k)
+    holdout = split_rows(awkward, "holdout")
+    expected = [(*row, scores[row[:2]]) for row in holdout if row[:2] in scores]
+    model = prior_model(spark, awkward)
+    hits = recommended_ratings(model, split_ratings(spark, awkward).holdout, k)
     assert expected
     assert_rows(hits.select("user_id", "item_id", "rating", "score"), expected)
 
@@ -63,7 +69,8 @@ def test_recommended_ratings_are_those_that_a_join_with_the_lists_finds(spark, a
 @on("small", "awkward", "empty")
 def test_fold_in_recommends_from_each_sessions_best_vector(spark, folder):
     ratings, labels = brute_force.fold_in_inputs(folder)
-    items = {item: vector for item, vector in saved_vectors(folder, "item").items() if item in labels}
+    saved = saved_vectors(folder, "item")
+    items = {item: saved[item] for item in labels}
     sessions = brute_force.solve_all(ratings, items)
     lists = best_lists(sessions, items, 10, {row[:2] for row in ratings}, decimals=9)
     expected = [(session, rank, item, labels[item], score) for session, rank, item, score in lists]
@@ -72,7 +79,7 @@ def test_fold_in_recommends_from_each_sessions_best_vector(spark, folder):
 
 def assert_nearly_best(rows, users, items, k):
     matrix, k = np.array(list(items.values())), min(k, len(items))
-    assert [row[:2] for row in rows] == [(user, n) for user in sorted(users) for n in range(1, k + 1)]
+    assert [row[:2] for row in rows] == list(product(sorted(users), range(1, k + 1)))
     assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
     assert len({(user, item) for user, _, item, _ in rows}) == len(rows)
 

@@ -111,11 +111,11 @@ def test_each_session_gets_one_list_of_unseen_described_movies(spark, awkward, s
 def test_items_that_left_a_short_weekly_list_can_come_back(spark, awkward):
     job = partial(ratings.weekly_most_popular, n=2)
     final = backfill(read_table(spark, awkward, "ratings"), job, n_deliveries=5)
-    expected = run_sql(awkward, f"FROM ({streams_sql.STREAM_WEEKLY_MOST_POPULAR}) WHERE pop_rank <= 2")
-    assert_rows(final, expected[1])
+    _, long_lists = run_sql(awkward, streams_sql.STREAM_WEEKLY_MOST_POPULAR)
+    assert_rows(final, [row for row in long_lists if row[1] <= 2])
 
 
-def test_a_running_job_keeps_its_table_current_and_ignores_an_overtaken_post(spark, awkward, tmp_path):
+def test_a_running_job_stays_current_and_ignores_an_overtaken_post(spark, awkward, tmp_path):
     inbox = str(tmp_path / "inbox")
     stream = read_inbox(spark, inbox, SCHEMAS["submissions"])
     job = sessions.current_ratings(stream, str(tmp_path / "job"), labelled_movies(spark, awkward))

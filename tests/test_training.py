@@ -66,7 +66,7 @@ def test_training_stops_at_the_first_small_improvement(spark, folder):
     assert_rows(training.train_until_converged(spark, folder), expected)
 
 
-def test_a_stopped_refit_resumes_after_its_last_saved_iteration(spark, awkward, tmp_path, monkeypatch):
+def test_a_stopped_refit_resumes_where_it_was_saved(spark, awkward, tmp_path, monkeypatch):
     train, iterations = expected_iterations(awkward)
     inputs = split_ratings(spark, awkward).train, read_table(spark, awkward, "prior_item_factors")
     iterate, calls = als.Training.iterate, []
@@ -101,12 +101,15 @@ def test_the_objective_is_that_of_mllib(spark):
 @on("medium", "awkward")
 def test_fitted_item_vectors_are_optimal_and_beat_the_mean(spark, folder):
     train, rows = split_rows(folder, "train"), rows_of(training.fit_rating_factors(spark, folder))
-    users, items = (as_vectors(row[1:] for row in rows if row[0] == side) for side in ("user", "item"))
+    users = as_vectors(row[1:] for row in rows if row[0] == "user")
+    items = as_vectors(row[1:] for row in rows if row[0] == "item")
     optimal = brute_force.solve_all(brute_force.by_item(train), users)
 
-    assert [row[:3] for row in rows] == sorted(row[:3] for row in vector_rows(train, users, optimal))
+    counted = sorted(row[:3] for row in vector_rows(train, users, optimal))
+    assert [row[:3] for row in rows] == counted
     assert max(np.abs(items[item] - optimal[item]).max() for item in items) < 1e-4
-    assert brute_force.loss_and_rmse(train, users, items)[1] < 0.7 * np.std([row[2] for row in train])
+    _, error = brute_force.loss_and_rmse(train, users, items)
+    assert error < 0.7 * np.std([row[2] for row in train])
 
 
 def test_a_fit_depends_on_the_seed_but_not_on_the_partitioning(spark, awkward):
@@ -122,7 +125,8 @@ def test_a_saved_model_predicts_the_holdout_better_than_the_mean(spark, medium):
     rows = rows_of(training.predict_holdout_ratings(spark, medium))
 
     assert Counter((user, item, rating) for user, rating, _, item, _ in rows) == Counter(holdout)
-    assert all((score is not None) == (user in users and item in items) for user, _, _, item, score in rows)
+    for user, _, _, item, score in rows:
+        assert (score is not None) == (user in users and item in items)
     scored = [(rating, score) for _, rating, _, _, score in rows if score is not None]
     mean = np.mean([row[2] for row in train])
     assert rmse(r - score for r, score in scored) < 0.85 * rmse(r - mean for r, _ in scored)
@@ -146,8 +150,8 @@ def test_tuning_reports_the_errors_of_each_fit_and_marks_the_best(spark, small):
     model = als.fit_als(split_ratings(spark, small).train, rank=4, penalty=1.0)
     users, items = as_vectors(rows_of(model.users)), as_vectors(rows_of(model.items))
     train, holdout = (
-        [r - users[u] @ items[i] for u, i, r in split_rows(small, side) if u in users and i in items]
-        for side in ("train", "holdout")
+        [r - users[u] @ items[i] for u, i, r in rows if u in users and i in items]
+        for rows in (split_rows(small, "train"), split_rows(small, "holdout"))
     )
     trial = trials.query("n_factors == 4 and penalty == 1.0").iloc[0]
     assert (trial.n_scored, trial.train_rmse, trial.holdout_rmse) == pytest.approx(
@@ -184,8 +188,10 @@ def test_no_ratings_give_no_rows(spark, empty, query):
 
 def test_errors_are_null_where_nothing_was_scored(spark, empty):
     month = date(2005, 12, 1)
-    assert_rows(grid_search(split_ratings(spark, empty), [2], [0.1]), [(2, 0.1, 0, None, None, False)])
-    assert_rows(monthly_backtest(complete_ratings(spark, empty), [month]), [(month, 0, 0, 0, None, None)])
+    trials = grid_search(split_ratings(spark, empty), [2], [0.1])
+    assert_rows(trials, [(2, 0.1, 0, None, None, False)])
+    months = monthly_backtest(complete_ratings(spark, empty), [month])
+    assert_rows(months, [(month, 0, 0, 0, None, None)])
 
 
 @pytest.mark.parametrize("settings", [{"rank": 0}, {"penalty": 0.0}, {"iterations": 0}])
