@@ -7,7 +7,8 @@ import pytest
 from reelrank import cli
 from reelrank.jobs import batch_run, deliveries
 from reelrank.jobs.start_up import RAW, start_up
-from reelrank.plans import evaluation_sql, ingest_sql, serving, sessions_sql, training
+from reelrank.plans import evaluation_sql, ingest_sql, serving, training
+from reelrank.plans.common_sql import POSTS
 from reelrank.plans.ingest import restore_data_folder
 from reelrank.sources.metadata_files import append_metadata, open_cache
 from reelrank.sources.tables import complete_ratings, labelled_movies, read_table
@@ -118,8 +119,8 @@ def test_demo_mode_recommends_described_movies_of_the_flat_files(spark, awkward)
 
     with_sessions_in_train = f"""
         WITH ratings AS ({ingest_sql.LOAD_FLAT_RATINGS})
-        FROM ratings UNION ALL SELECT user_id, rating, DATE '2005-07-01', item_id
-        FROM ({sessions_sql.RESOLVE_SUBMISSIONS})"""
+        FROM ratings UNION ALL SELECT session_id, rating, DATE '2005-07-01', item_id
+        FROM (WITH {POSTS} FROM last_posts)"""
     expected = baseline_of(awkward, with_sessions_in_train)[-1]
     assert lists.popularity_good_pct.unique().tolist() == pytest.approx([expected])
 
