@@ -24,7 +24,7 @@ def whole_file(path: Column) -> Column:
     return F.regexp_replace(path, _PART_ENDING, "")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files split by split, as (file_name, chunk, line_no, line_text).
 
     ``file_name`` is a full path and ``chunk`` the split's offset. ``line_no`` counts on within a

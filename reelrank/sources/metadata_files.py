@@ -30,8 +30,8 @@ def write_metadata(metadata: DataFrame, path: str, mode: str = "errorifexists")
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Read a metadata CSV, whose records may span lines. A missing text is ``''``."""
-    schema = ", ".join(f"{name} STRING" for name in _COLUMNS)
-    return spark.read.csv(path, schema, multiLine=True, **_CSV_OPTIONS).fillna("")
+    schema = ", ".join(f"{name} STRING" for name in CSV_HEADER.split(","))
+    return spark.read.csv(path, schema, multiLine=True, **_CSV_OPTIONS).toDF(*_COLUMNS).fillna("")
 
 
 def read_metadata_as_cache(spark: SparkSession, path: str) -> DataFrame:

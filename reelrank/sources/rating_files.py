@@ -1,8 +1,8 @@
 """Rating files: the block format in which history is delivered, and the flat CSV made from it."""
 
+import fnmatch
 from collections.abc import Iterable
 from datetime import date
-from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,14 @@ BLOCK_FILES = "combined_data_*"
 CSV_HEADER = "user,rating,date,item"
 
 
-def require_block_files(spark: SparkSession, raw_folder: str, pattern: str = BLOCK_FILES) -> None:
-    """Raise ``FileNotFoundError`` unless the folder holds a file that matches ``pattern``."""
-    if not any(fnmatchcase(name, pattern) for name in filesystem.list_names(spark, raw_folder)):
+def require_block_files(
+    spark: SparkSession, raw_folder: str, pattern: str = BLOCK_FILES
+) -> list[str]:
+    """The names in the folder that match ``pattern``. Raises ``FileNotFoundError`` if none does."""
+    names = fnmatch.filter(filesystem.list_names(spark, raw_folder), pattern)
+    if not names:
         raise FileNotFoundError(f"no rating file matches {pattern} in {raw_folder}")
+    return names
 
 
 def read_rating_blocks(
@@ -33,8 +37,8 @@ def read_rating_blocks(
 
     Files are read split by split, so neither a huge file nor a huge block falls to one task.
     """
-    require_block_files(spark, raw_folder, pattern)
-    lines = scan_lines(spark, f"{raw_folder}/{pattern}")
+    names = require_block_files(spark, raw_folder, pattern)
+    lines = scan_lines(spark, [f"{raw_folder}/{filesystem.literal(name)}" for name in names])
     return block_ratings(lines, cutoff, whole_file(F.col("file_name"))).select(*RATING_COLUMNS)
 
 
@@ -46,14 +50,14 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """
     fields = spark.read.csv(
         path,
-        schema=", ".join(f"{name} STRING" for name in RATING_COLUMNS),
+        schema=", ".join(f"{name} STRING" for name in CSV_HEADER.split(",")),
         header=True,
         quote="\r",
         mode="DROPMALFORMED",
         maxColumns=1 << 20,
         recursiveFileLookup=True,
     )
-    return typed_ratings(fields)
+    return typed_ratings(fields.toDF(*RATING_COLUMNS))
 
 
 def write_ratings(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
