@@ -14,7 +14,7 @@ from reelrank.model.least_squares import Objective, rated_pairs
 from reelrank.model.trainers import BroadcastTrainer, JoinTrainer
 from reelrank.model.user_blocks import pack_blocks
 from reelrank.sources.stored import VersionedFolder
-from reelrank.workspace import materialize
+from reelrank.workspace import collect_if_few, materialize
 
 # Item vectors are broadcast only while a task's sums for all items fit in this many bytes:
 # about 230,000 items at rank 8.
@@ -39,9 +39,8 @@ class TrainingSet:
         items = train.groupBy("item_id").agg(
             F.count("*").alias("n_ratings"), F.sum(rating * rating).alias("squares")
         )
-        most_items = max_sums_bytes // (8 * max_rank * (max_rank + 1))
-        few = items.limit(most_items + 1).toArrow()
-        if few.num_rows <= most_items:
+        few = collect_if_few(items, max_sums_bytes // (8 * max_rank * (max_rank + 1)))
+        if few is not None:
             self._items = train.sparkSession.createDataFrame(few.select(["item_id"])).coalesce(1)
             self.n_ratings = int(few["n_ratings"].to_numpy().sum())
             self.squares = float(few["squares"].to_numpy().sum())

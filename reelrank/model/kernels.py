@@ -98,13 +98,15 @@ def best_matches(
     items: np.ndarray,
     k: int,
     barred: tuple[np.ndarray, np.ndarray],
-    decimals: int | None,
+    decimals: int | None = None,
+    skip: int = 0,
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Yield (user row, rank, item row, score) of each user's ``k`` best items, in portions.
 
-    Ties go to the earlier item row. ``barred`` holds the user rows, ascending, and the item rows
-    of the pairs that must not appear. A fast single-precision product finds the contenders, with
-    a margin wider than its error; their exact scores alone decide the result.
+    Ties go to the earlier item row, and the first ``skip`` ranks are left out. ``barred`` holds the
+    user rows, ascending, and the item rows of the pairs that must not compete. A fast product in
+    single precision finds the contenders, with a margin wider than its error; their exact scores
+    alone decide the result.
     """
     if len(items) == 0:
         return
@@ -128,8 +130,9 @@ def best_matches(
         if decimals is not None:
             scores = scores.round(decimals)
         ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        best = np.lexsort((-scores, rows))[ranks <= k]
-        yield rows[best], ranks[ranks <= k].astype(np.int32), columns[best], scores[best]
+        kept = (ranks > skip) & (ranks <= k)
+        best = np.lexsort((-scores, rows))[kept]
+        yield rows[best], ranks[kept].astype(np.int32), columns[best], scores[best]
 
 
 def _reached_by_k(scores: np.ndarray, k: int) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 import math
 from dataclasses import dataclass, replace
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -16,23 +18,24 @@ from reelrank.model.factors import FactorModel, vector_length
 from reelrank.model.kernels import Batches, best_matches, to_matrix
 from reelrank.operators.ratings import PAIR, distinct_items, sample_users
 from reelrank.operators.recommendations import top_n_per_user
-from reelrank.workspace import materialize
+from reelrank.workspace import collect_if_few, materialize, task_count
 
 # A task holds at most this many bytes of item vectors: about a million items at rank 8.
 MAX_VECTOR_BYTES = 64 << 20
 
-_USERS_PER_BLOCK = 100_000
+_PORTIONS_PER_BATCH = 16
 _FEWEST_SAMPLED = 1000
 _RECS = "user_id BIGINT, rec_rank INT, item_id BIGINT, score DOUBLE"
 
 
 @dataclass(frozen=True)
 class _Ranker:
-    """Ranks one table of items for batches of requests."""
+    """Ranks one table of items for batches of requests, and keeps the places ``skip`` to ``k``."""
 
     rank: int
     k: int
     decimals: int | None
+    skip: int = 0
 
     def lists(self, requests: Batches, items: pa.Table) -> Batches:
         items = items.sort_by("item_id")
@@ -43,8 +46,9 @@ class _Ranker:
                 pc.list_parent_indices(batch["barred"]).to_numpy(),
                 item_ids.searchsorted(batch["barred"].flatten().to_numpy()),
             )
-            portions = best_matches(users, vectors, self.k, barred, self.decimals)
-            for user, place, item, score in portions:
+            portions = best_matches(users, vectors, self.k, barred, self.decimals, self.skip)
+            while some := list(islice(portions, _PORTIONS_PER_BATCH)):
+                user, place, item, score = map(np.concatenate, zip(*some))
                 yield pa.record_batch(
                     [user_ids[user], place, item_ids[item], score],
                     names=["user_id", "rec_rank", "item_id", "score"],
@@ -55,33 +59,39 @@ def recommend_for_users(
     model: FactorModel,
     users: DataFrame | None = None,
     k: int = defaults.N_EVALUATED,
+    *,
     exclude: DataFrame | None = None,
+    skip: int = 0,
     decimals: int | None = None,
     max_vector_bytes: int = MAX_VECTOR_BYTES,
 ) -> DataFrame:
     """Exactly the ``k`` best items of each user, as (user_id, rec_rank, item_id, score).
 
-    ``users`` narrows the model's users, ``exclude`` holds pairs of user and item to leave out, and
-    ``decimals`` shortens scores before they are ranked. Ties go to the lower item id.
+    ``users`` narrows the model's users, ``exclude`` holds pairs of user and item to leave out,
+    ``skip`` omits the first places of each list, and ``decimals`` shortens scores before they are
+    ranked. Ties go to the lower item id.
 
     Item vectors are broadcast if they fit ``max_vector_bytes``. Otherwise they are cut into shards
     of that size, each block of users meets each shard, and the shards' lists are merged.
     """
+    if k < 1:
+        raise ValueError("a list needs at least one place")
     vectors = model.users.select("user_id", "features")
     if users is not None:
         vectors = vectors.join(users, "user_id", "left_semi")
     items = model.items.select("item_id", "features")
 
     most_items = max_vector_bytes // (8 * model.rank)
-    few = items.limit(most_items + 1).toArrow()
-    n_shards = 1 if few.num_rows <= most_items else math.ceil(items.count() / most_items)
+    few = collect_if_few(items, most_items)
+    n_shards = 1 if few is not None else math.ceil(items.count() / most_items)
     items = items.withColumn("shard", F.pmod(F.hash("item_id"), F.lit(n_shards)))
     requests = _requests(vectors, items, n_shards, exclude)
-    ranker = _Ranker(model.rank, k, decimals)
-    if n_shards == 1:
-        return _score_broadcast(requests, few, ranker)
-    n_blocks = max(1, math.ceil(vectors.count() / _USERS_PER_BLOCK))
-    return top_n_per_user(_score_shards(requests, items, n_blocks, ranker), k)
+    if few is not None:
+        return _score_broadcast(requests, few, _Ranker(model.rank, k, decimals, skip))
+
+    n_blocks = task_count(items.sparkSession, vectors.count(), 10_000, 500_000)
+    shard_lists = _score_shards(requests, items, n_blocks, _Ranker(model.rank, k, decimals))
+    return top_n_per_user(shard_lists, k).where(F.col("rec_rank") > skip)
 
 
 def _requests(
@@ -101,10 +111,11 @@ def _requests(
 
 
 def _score_broadcast(requests: DataFrame, items: pa.Table, ranker: _Ranker) -> DataFrame:
-    """Scoring is far more work than its few input bytes suggest, so it is spread over all cores."""
+    """Scoring is far more work than its few bytes suggest, so they must not set the task count."""
     context = requests.sparkSession.sparkContext
     shared = context.broadcast(items)
-    return requests.repartition(context.defaultParallelism, "user_id").mapInArrow(
+    n_tasks = max(context.defaultParallelism, len(requests.inputFiles()) // 4)
+    return requests.repartition(n_tasks, "user_id").mapInArrow(
         lambda batches: ranker.lists(batches, shared.value), _RECS
     )
 
@@ -129,7 +140,7 @@ def list_ends(model: FactorModel, users: DataFrame | None, k: int) -> DataFrame:
     Joined to scored rows, this tells through :func:`is_listed` which are among the ``k`` best,
     without shuffling ``k`` rows per user.
     """
-    last = recommend_for_users(model, users, k).where(F.col("rec_rank") == k)
+    last = recommend_for_users(model, users, k, skip=k - 1)
     return last.selectExpr("user_id", "score AS last_score", "item_id AS last_item")
 
 

@@ -31,7 +31,7 @@ def pack_blocks(pairs: DataFrame, n_ratings: int) -> DataFrame:
     The number of blocks grows with the ratings. However often a user has rated, they add at most
     one pair per item to their block, so the caller's bound on the items also bounds a block.
     """
-    n_tasks = task_count(pairs.sparkSession, n_ratings, 60_000, 10_000_000)
+    n_tasks = task_count(pairs.sparkSession, n_ratings, 60_000, 30_000_000)
     n_blocks = n_tasks * max(1, math.ceil(n_ratings / n_tasks / _RATINGS_PER_BLOCK))
     return checkpoint(
         pairs.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))

@@ -60,12 +60,13 @@ def _hooks(links: DataFrame) -> DataFrame:
 
 
 def _flatten(forest: DataFrame) -> DataFrame:
-    """Point every node at the root of its tree. Each step halves the depth of the trees."""
+    """Point every node at the root of its tree. Each step cuts the trees' depth to a third."""
     forest = materialize(forest)
     while True:
-        jumped = materialize(_relabel(forest.withColumn("before", F.col("root")), "root", forest))
-        forest = jumped.select("node", "root")
-        if jumped.where(F.col("root") != F.col("before")).isEmpty():
+        once = _relabel(forest, "root", forest).withColumn("before", F.col("root"))
+        twice = materialize(_relabel(once, "root", forest))
+        forest = twice.select("node", "root")
+        if twice.where(F.col("root") != F.col("before")).isEmpty():
             return forest
 
 

@@ -5,6 +5,7 @@ independent of the number of users.
 """
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def score_histogram(tally: DataFrame, bins: int = 25) -> DataFrame:
     else:
         good, hits = F.col("n_good").cast("decimal(38)"), F.col("n_hits").cast("decimal(38)")
         above_lowest = (good * low_hits - hits * low_good) * high_hits
-        whole_range = hits * (high_good * low_hits - low_good * high_hits)
+        whole_range = hits * Decimal(high_good * low_hits - low_good * high_hits)
         bin_no = F.least(F.call_function("div", above_lowest * bins, whole_range), F.lit(bins - 1))
 
     width = (high - low) / bins
@@ -94,8 +95,10 @@ def score_density(tally: DataFrame, points: int = 1000) -> DataFrame:
     distance = (F.col("x") - value) / F.col("bandwidth")
     scale = F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi)
     density = F.sum(weight * F.exp(-distance * distance / 2)) / scale
+    n_tasks = tally.sparkSession.sparkContext.defaultParallelism
     return (
-        tally.join(curves, "method")
+        tally.repartition(n_tasks, value)
+        .join(curves, "method")
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", x)
         .groupBy("method", "point_no", "x", "bandwidth", "n")

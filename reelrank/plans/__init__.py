@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and the folder of the input tables.
+"""Ready-made queries. Each takes a session and ``sf_dir``, the folder of the input tables.
 
 A module ``x_sql`` beside ``x`` states the same results in plain DuckDB SQL, for the tests.
 """

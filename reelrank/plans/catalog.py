@@ -15,60 +15,60 @@ from reelrank.sources.tables import complete_ratings, labelled_movies, rated_mov
 from reelrank.workspace import materialize, scratch_path
 
 
-def catalog_options(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_options(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ordered list that the rating form offers, for the stored ratings."""
-    return catalog.catalog_options(rated_movies(spark, folder))
+    return catalog.catalog_options(rated_movies(spark, sf_dir))
 
 
-def catalog_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_coverage_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every item's standing: unrated, without a title, hidden behind a shared label, or fine."""
-    return catalog.catalog_coverage(labelled_movies(spark, folder), complete_ratings(spark, folder))
+    return catalog.catalog_coverage(labelled_movies(spark, sf_dir), complete_ratings(spark, sf_dir))
 
 
-def search_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def search_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every typed term, the options that autocomplete offers, in order."""
-    terms = read_table(spark, folder, "search_terms")
-    return search.search_catalog(rated_movies(spark, folder), terms)
+    terms = read_table(spark, sf_dir, "search_terms")
+    return search.search_catalog(rated_movies(spark, sf_dir), terms)
 
 
-def unknown_label_report(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_label_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The submitted labels that the form rejects, with the option that comes closest."""
-    options = materialize(rated_movies(spark, folder))
-    return search.unknown_labels(read_table(spark, folder, "submissions"), options)
+    options = materialize(rated_movies(spark, sf_dir))
+    return search.unknown_labels(read_table(spark, sf_dir, "submissions"), options)
 
 
-def items_for_titles(spark: SparkSession, folder: str) -> DataFrame:
+def items_for_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each submitted label's title and year, and its item by whole label and by title alone."""
-    options = materialize(rated_movies(spark, folder))
+    options = materialize(rated_movies(spark, sf_dir))
     title, year = split_label(F.col("label"))
-    labels = _submitted_labels(spark, folder).select(
+    labels = _submitted_labels(spark, sf_dir).select(
         "label", title.alias("title"), year.cast("int").alias("release_year")
     )
     by_label = catalog.items_for_labels(labels, options, "label", "item_by_label")
     return catalog.items_for_labels(by_label, options, "title", "item_by_title")
 
 
-def described_movies(spark: SparkSession, folder: str) -> DataFrame:
+def described_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The movies for which the cache has something to show."""
-    cache = read_table(spark, folder, "metadata_cache")
-    return metadata.described_items(labelled_movies(spark, folder), cache).drop("page_url")
+    cache = read_table(spark, sf_dir, "metadata_cache")
+    return metadata.described_items(labelled_movies(spark, sf_dir), cache).drop("page_url")
 
 
-def match_search_hits(spark: SparkSession, folder: str) -> DataFrame:
+def match_search_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every option's match at the film service, with its page, poster and search links."""
-    hits = read_table(spark, folder, "search_hits")
-    return metadata.match_candidates(rated_movies(spark, folder), hits).select(
+    hits = read_table(spark, sf_dir, "search_hits")
+    return metadata.match_candidates(rated_movies(spark, sf_dir), hits).select(
         "item_id", "label", "hit_rank", "ext_id", "page_url", "poster_url", "search_url"
     )
 
 
-def refresh_metadata_cache(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_metadata_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cache, one row per label, after the submitted movies that it lacked were looked up."""
-    before = read_table(spark, folder, "metadata_cache")
+    before = read_table(spark, sf_dir, "metadata_cache")
     cache = open_cache(spark, scratch_path(spark, "cache"), before)
-    movies = labelled_movies(spark, folder)
-    submitted = _submitted_labels(spark, folder).join(movies, "label", "left_semi")
-    hits = read_table(spark, folder, "search_hits")
+    movies = labelled_movies(spark, sf_dir)
+    submitted = _submitted_labels(spark, sf_dir).join(movies, "label", "left_semi")
+    hits = read_table(spark, sf_dir, "search_hits")
     append_metadata(metadata.look_up_labels(metadata.uncached(submitted, before), hits), cache)
 
     known_before = before.select("label", F.lit(False).alias("is_new")).distinct()
@@ -76,22 +76,22 @@ def refresh_metadata_cache(spark: SparkSession, folder: str) -> DataFrame:
     return refreshed.join(known_before, "label", "left").fillna(True, ["is_new"])
 
 
-def metadata_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def metadata_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cache as it comes back from its CSV export, every text intact."""
     path = scratch_path(spark, "metadata")
-    write_metadata(read_table(spark, folder, "metadata_cache"), path)
+    write_metadata(read_table(spark, sf_dir, "metadata_cache"), path)
     return read_metadata(spark, path)
 
 
-def metadata_lookup_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def metadata_lookup_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recommended movies that lack a description, the most wanted first."""
     return metadata.lookup_backlog(
-        read_table(spark, folder, "served_recs"),
-        labelled_movies(spark, folder),
-        read_table(spark, folder, "metadata_cache"),
+        read_table(spark, sf_dir, "served_recs"),
+        labelled_movies(spark, sf_dir),
+        read_table(spark, sf_dir, "metadata_cache"),
     )
 
 
-def _submitted_labels(spark: SparkSession, folder: str) -> DataFrame:
-    labels = read_table(spark, folder, "submissions").select("label")
+def _submitted_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    labels = read_table(spark, sf_dir, "submissions").select("label")
     return labels.where(F.col("label").isNotNull()).distinct()

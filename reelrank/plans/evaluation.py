@@ -16,79 +16,79 @@ SWEPT_CUTOFFS = (defaults.CUTOFF, date(2005, 9, 30), date(2005, 12, 21))
 DEPTHS = (defaults.N_SHOWN, defaults.N_EVALUATED, defaults.N_CANDIDATES)
 
 
-def _served(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "served_recs")
+def _served(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "served_recs")
 
 
-def holdout_served_hits(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_served_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The holdout ratings of items served to the same user, with the good predictions flagged."""
-    holdout = split_ratings(spark, folder).holdout
-    hits = evaluation.join_holdout_recs(holdout, _served(spark, folder))
+    holdout = split_ratings(spark, sf_dir).holdout
+    hits = evaluation.join_holdout_recs(holdout, _served(spark, sf_dir))
     return hits.select(*PAIR, "rating", "score", "is_good")
 
 
-def holdout_popular_hits(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_popular_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The holdout ratings of the most popular training items, with the likes flagged."""
-    hits = evaluation.join_holdout_popular(split_ratings(spark, folder))
+    hits = evaluation.join_holdout_popular(split_ratings(spark, sf_dir))
     return hits.select(*PAIR, "rating", "n_train", "is_liked")
 
 
-def user_good_pct(spark: SparkSession, folder: str) -> DataFrame:
+def user_good_pct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's percentage of good hits under each method."""
-    return evaluation.score_recs(split_ratings(spark, folder), _served(spark, folder))
+    return evaluation.score_recs(split_ratings(spark, sf_dir), _served(spark, sf_dir))
 
 
-def mean_good_pct(spark: SparkSession, folder: str) -> DataFrame:
+def mean_good_pct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The headline comparison: each method's mean good percentage over its users."""
-    return evaluation.mean_good_pct(user_good_pct(spark, folder))
+    return evaluation.mean_good_pct(user_good_pct(spark, sf_dir))
 
 
-def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def score_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both methods' good percentages in one normalized histogram of 25 bins."""
-    return distributions.score_histogram(distributions.score_tally(user_good_pct(spark, folder)))
+    return distributions.score_histogram(distributions.score_tally(user_good_pct(spark, sf_dir)))
 
 
-def score_density(spark: SparkSession, folder: str) -> DataFrame:
+def score_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A smooth density curve of each method's good percentages."""
-    return distributions.score_density(distributions.score_tally(user_good_pct(spark, folder)))
+    return distributions.score_density(distributions.score_tally(user_good_pct(spark, sf_dir)))
 
 
-def approx_good_pct_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_good_pct_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spread of each method's good percentages, by approximate quantiles."""
-    return good_pct_quantiles(user_good_pct(spark, folder))
+    return good_pct_quantiles(user_good_pct(spark, sf_dir))
 
 
-def prediction_confusion(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted like or dislike against actual like or dislike."""
-    return evaluation.confusion(split_ratings(spark, folder).holdout, _served(spark, folder))
+    return evaluation.confusion(split_ratings(spark, sf_dir).holdout, _served(spark, sf_dir))
 
 
-def paired_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def paired_method_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both methods on the same users, so that differing coverage cannot decide the result."""
-    return evaluation.paired_comparison(user_good_pct(spark, folder))
+    return evaluation.paired_comparison(user_good_pct(spark, sf_dir))
 
 
-def good_pct_by_depth(spark: SparkSession, folder: str) -> DataFrame:
+def good_pct_by_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The comparison when 10, 100 or 400 items are recommended."""
-    return evaluation.by_depth(split_ratings(spark, folder), _served(spark, folder), DEPTHS)
+    return evaluation.by_depth(split_ratings(spark, sf_dir), _served(spark, sf_dir), DEPTHS)
 
 
-def good_pct_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+def good_pct_by_user_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Coverage and quality of both methods by the length of a user's training history."""
-    activity = holdout_activity(with_side(complete_ratings(spark, folder)))
-    return evaluation.by_user_activity(user_good_pct(spark, folder), activity)
+    activity = holdout_activity(with_side(complete_ratings(spark, sf_dir)))
+    return evaluation.by_user_activity(user_good_pct(spark, sf_dir), activity)
 
 
-def cutoff_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def cutoff_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the cutoff moves the split, the size of both sides and the baseline's score."""
-    return evaluation.sweep_cutoffs(complete_ratings(spark, folder), SWEPT_CUTOFFS)
+    return evaluation.sweep_cutoffs(complete_ratings(spark, sf_dir), SWEPT_CUTOFFS)
 
 
-def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def ranking_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision, recall and discounted gain of the ten unseen items that each method shows."""
-    return evaluation.rank_quality(split_ratings(spark, folder), _served(spark, folder))
+    return evaluation.rank_quality(split_ratings(spark, sf_dir), _served(spark, sf_dir))
 
 
-def long_tail_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def long_tail_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How ratings and recommendations spread over popular, middling, rare and unrated items."""
-    return tier_exposure(complete_ratings(spark, folder), _served(spark, folder))
+    return tier_exposure(complete_ratings(spark, sf_dir), _served(spark, sf_dir))

@@ -21,69 +21,69 @@ _ARCHIVES = {
 }
 
 
-def restore_data_folder(spark: SparkSession, folder: str, part: str) -> str:
+def restore_data_folder(spark: SparkSession, sf_dir: str, part: str) -> str:
     """A new data folder in which one part holds the files that its table archives."""
     table, content, header = _ARCHIVES[part]
     data_folder = scratch_path(spark, "data")
-    restore_files(read_table(spark, folder, table), f"{data_folder}/{part}", content, header)
+    restore_files(read_table(spark, sf_dir, table), f"{data_folder}/{part}", content, header)
     return data_folder
 
 
-def ingest_rating_blocks(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_rating_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recent ratings of the block files, as read back from the flat CSV made of them."""
-    data_folder = restore_data_folder(spark, folder, RAW)
+    data_folder = restore_data_folder(spark, sf_dir, RAW)
     return ingest_blocks(spark, f"{data_folder}/{RAW}", scratch_path(spark, "flat"))
 
 
-def load_flat_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def load_flat_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid rows of the flat rating files."""
-    return read_ratings(spark, f"{restore_data_folder(spark, folder, SAMPLE)}/{SAMPLE}")
+    return read_ratings(spark, f"{restore_data_folder(spark, sf_dir, SAMPLE)}/{SAMPLE}")
 
 
-def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def load_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed, labelled movies of the catalog files."""
-    return read_catalog(spark, f"{restore_data_folder(spark, folder, CATALOG)}/{CATALOG}")
+    return read_catalog(spark, f"{restore_data_folder(spark, sf_dir, CATALOG)}/{CATALOG}")
 
 
-def start_up_options(spark: SparkSession, folder: str) -> DataFrame:
+def start_up_options(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ordered list of movies that a visitor may rate, after a start-up from raw files."""
-    data_folder = restore_data_folder(spark, folder, RAW)
-    loaded = start_up(spark, data_folder, catalog=labelled_movies(spark, folder))
+    data_folder = restore_data_folder(spark, sf_dir, RAW)
+    loaded = start_up(spark, data_folder, catalog=labelled_movies(spark, sf_dir))
     return catalog_options(loaded.options)
 
 
-def demo_start_up_counts(spark: SparkSession, folder: str) -> DataFrame:
+def demo_start_up_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbers of ratings, rated items and options after a start-up in demo mode."""
-    data_folder = restore_data_folder(spark, folder, SAMPLE)
-    loaded = start_up(spark, data_folder, demo=True, catalog=labelled_movies(spark, folder))
+    data_folder = restore_data_folder(spark, sf_dir, SAMPLE)
+    loaded = start_up(spark, data_folder, demo=True, catalog=labelled_movies(spark, sf_dir))
     schema = "n_ratings BIGINT, n_items BIGINT, n_options BIGINT"
     return summary_frame(spark, [loaded.counts], schema)
 
 
-def audit_rating_block_files(spark: SparkSession, folder: str) -> DataFrame:
+def audit_rating_block_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What ingest would make of every line of each block file."""
-    return audit_blocks(with_chunks(read_table(spark, folder, "rating_block_lines")))
+    return audit_blocks(with_chunks(read_table(spark, sf_dir, "rating_block_lines")))
 
 
-def parse_rating_days(spark: SparkSession, folder: str) -> DataFrame:
+def parse_rating_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every spelling of a date in the flat files, the day that it names, and how often it comes."""
-    return day_spellings(read_table(spark, folder, "rating_csv_lines"))
+    return day_spellings(read_table(spark, sf_dir, "rating_csv_lines"))
 
 
-def quarantine_flat_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_flat_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The flat lines that loading would drop, set aside with their place and the reason."""
-    lines = read_table(spark, folder, "rating_csv_lines")
+    lines = read_table(spark, sf_dir, "rating_csv_lines")
     return quarantine_lines(lines, scratch_path(spark, "checked")).rejected
 
 
-def upsert_rating_delivery(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_rating_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored ratings after the flat files are merged in: each user's latest per item."""
-    ratings = complete_ratings(spark, folder).select("user_id", "item_id", "rating", "rated_on")
+    ratings = complete_ratings(spark, sf_dir).select("user_id", "item_id", "rating", "rated_on")
     stored = open_table(scratch_path(spark, "ratings"), ratings)
-    return deliver_ratings(stored, read_table(spark, folder, "rating_csv_lines"))
+    return deliver_ratings(stored, read_table(spark, sf_dir, "rating_csv_lines"))
 
 
-def merge_catalog_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def merge_catalog_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored catalog after the catalog files have added titles and corrected others."""
-    stored = open_table(scratch_path(spark, "movies"), read_table(spark, folder, "movies"))
-    return deliver_catalog(stored, read_table(spark, folder, "catalog_lines"))
+    stored = open_table(scratch_path(spark, "movies"), read_table(spark, sf_dir, "movies"))
+    return deliver_catalog(stored, read_table(spark, sf_dir, "catalog_lines"))

@@ -13,69 +13,69 @@ from reelrank.sources.tables import complete_ratings, labelled_movies, split_rat
 from reelrank.workspace import scratch_path
 
 
-def recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def recent_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The complete ratings dated after the cutoff."""
-    return rating_ops.ratings_since(complete_ratings(spark, folder))
+    return rating_ops.ratings_since(complete_ratings(spark, sf_dir))
 
 
-def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
+def temporal_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rating with its side: the last quarter of the span is held out."""
-    return rating_ops.with_side(complete_ratings(spark, folder))
+    return rating_ops.with_side(complete_ratings(spark, sf_dir))
 
 
-def temporal_split_observed_span(spark: SparkSession, folder: str) -> DataFrame:
+def temporal_split_observed_span(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of both sides when the latest quarter of the recent ratings' own span trains."""
-    recent = recent_ratings(spark, folder)
+    recent = recent_ratings(spark, sf_dir)
     day = rating_ops.observed_split_day(recent) or defaults.LAST_DAY
     sizes = rating_ops.side_sizes(rating_ops.with_side(recent, day, train_on="latest"))
     return sizes.select("side", F.lit(day).alias("split_day"), *sizes.columns[1:])
 
 
-def holdout_users(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The users to evaluate. A cold one has no train row, so no model can serve them."""
-    activity = rating_ops.holdout_activity(temporal_split(spark, folder))
+    activity = rating_ops.holdout_activity(temporal_split(spark, sf_dir))
     return activity.withColumn("is_cold", F.col("n_train") == 0)
 
 
-def label_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def label_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rating of a catalogued movie, with the movie's label."""
-    return labels_for_items(complete_ratings(spark, folder), labelled_movies(spark, folder))
+    return labels_for_items(complete_ratings(spark, sf_dir), labelled_movies(spark, sf_dir))
 
 
-def demo_sample_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def demo_sample_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole histories of a repeatable tenth of the users, written as the demo's flat file."""
     path = scratch_path(spark, "sample")
-    write_ratings(rating_ops.sample_users(complete_ratings(spark, folder), 0.1), path)
+    write_ratings(rating_ops.sample_users(complete_ratings(spark, sf_dir), 0.1), path)
     return read_ratings(spark, path)
 
 
-def item_popularity(spark: SparkSession, folder: str) -> DataFrame:
+def item_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of ratings of every rated item."""
-    return popularity.item_popularity(complete_ratings(spark, folder))
+    return popularity.item_popularity(complete_ratings(spark, sf_dir))
 
 
-def most_popular_titles(spark: SparkSession, folder: str) -> DataFrame:
+def most_popular_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The baseline's list: the catalogued ones among the 100 items rated most in training."""
-    popular = popularity.most_popular(split_ratings(spark, folder).train)
-    labelled = labels_for_items(popular, labelled_movies(spark, folder))
+    popular = popularity.most_popular(split_ratings(spark, sf_dir).train)
+    labelled = labels_for_items(popular, labelled_movies(spark, sf_dir))
     return labelled.select("pop_rank", "item_id", "label", "n_ratings")
 
 
-def least_popular_items(spark: SparkSession, folder: str) -> DataFrame:
+def least_popular_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The least-rated tenth of the rated items."""
-    return popularity.least_popular(complete_ratings(spark, folder))
+    return popularity.least_popular(complete_ratings(spark, sf_dir))
 
 
-def approx_item_audience(spark: SparkSession, folder: str) -> DataFrame:
+def approx_item_audience(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ratings beside estimated distinct users, to expose popularity that rests on repeat votes."""
-    return sketches.audience_sizes(complete_ratings(spark, folder))
+    return sketches.audience_sizes(complete_ratings(spark, sf_dir))
 
 
-def approx_most_popular(spark: SparkSession, folder: str) -> DataFrame:
+def approx_most_popular(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The items that hold a thousandth of the training ratings, counted by a sketch."""
-    return sketches.heavy_items(split_ratings(spark, folder).train)
+    return sketches.heavy_items(split_ratings(spark, sf_dir).train)
 
 
-def rating_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+def rating_graph_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of users and items that the training ratings connect."""
-    return rating_components(split_ratings(spark, folder).train)
+    return rating_components(split_ratings(spark, sf_dir).train)

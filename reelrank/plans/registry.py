@@ -28,5 +28,5 @@ def all_queries() -> dict[str, Query]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "folder"]
+        and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
     }

@@ -29,120 +29,120 @@ from reelrank.sources.tables import (
 from reelrank.workspace import scratch_path
 
 
-def recommend_new_users(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten unseen, described movies for each web session, from a model retrained with them all."""
-    return _recommend_new_users(spark, folder, train_on="earliest", keep="last")
+    return _recommend_new_users(spark, sf_dir, train_on="earliest", keep="last")
 
 
-def recommend_new_users_latest_split(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_new_users_latest_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sessions' lists from a model of current taste: the latest quarter and every post."""
-    return _recommend_new_users(spark, folder, train_on="latest", keep="all")
+    return _recommend_new_users(spark, sf_dir, train_on="latest", keep="all")
 
 
-def recommend_with_lookups(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_with_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sessions' lists when candidates that the cache lacks are looked up and stored."""
     lists = recommend.recommend_with_lookups(
-        complete_ratings(spark, folder),
-        read_table(spark, folder, "submissions"),
-        rated_movies(spark, folder),
-        _stored_cache(spark, folder),
-        read_table(spark, folder, "search_hits"),
+        complete_ratings(spark, sf_dir),
+        read_table(spark, sf_dir, "submissions"),
+        rated_movies(spark, sf_dir),
+        _stored_cache(spark, sf_dir),
+        read_table(spark, sf_dir, "search_hits"),
     )
     return lists.drop(*TEXT_COLUMNS)
 
 
-def raw_files_to_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def raw_files_to_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole application from the block files: the lists, beside their model's validation."""
-    return _run_application(spark, folder, demo=False)
+    return _run_application(spark, sf_dir, demo=False)
 
 
-def demo_files_to_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def demo_files_to_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole application in demo mode, from ready-made flat files."""
-    return _run_application(spark, folder, demo=True)
+    return _run_application(spark, sf_dir, demo=True)
 
 
-def fold_in_session_recs(spark: SparkSession, folder: str) -> DataFrame:
+def fold_in_session_recs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten unseen movies for each web session from the saved item vectors, without retraining."""
     return recommend.recommend_by_fold_in(
-        read_table(spark, folder, "submissions"),
-        labelled_movies(spark, folder),
-        read_table(spark, folder, "prior_item_factors"),
+        read_table(spark, sf_dir, "submissions"),
+        labelled_movies(spark, sf_dir),
+        read_table(spark, sf_dir, "prior_item_factors"),
     )
 
 
-def recommend_for_holdout_users(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_for_holdout_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 100 best items of a newly fitted model for every holdout user that it knows."""
-    train, holdout = split_ratings(spark, folder)
+    train, holdout = split_ratings(spark, sf_dir)
     return recommend_for_users(fit_als(train), distinct_users(holdout))
 
 
-def recommend_from_prior_model(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_from_prior_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 100 best items of the saved model for every holdout user that it knows."""
-    users = distinct_users(split_ratings(spark, folder).holdout)
-    return recommend_for_users(prior_model(spark, folder), users)
+    users = distinct_users(split_ratings(spark, sf_dir).holdout)
+    return recommend_for_users(prior_model(spark, sf_dir), users)
 
 
-def approx_recommend_all_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_recommend_all_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearly the 100 best items for every user of the saved model."""
-    return recommend_approximately(prior_model(spark, folder))
+    return recommend_approximately(prior_model(spark, sf_dir))
 
 
-def popular_unseen_for_users(spark: SparkSession, folder: str) -> DataFrame:
+def popular_unseen_for_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each holdout user's ten most popular items not yet rated. Cold users are served too."""
-    train, holdout = split_ratings(spark, folder)
+    train, holdout = split_ratings(spark, sf_dir)
     lists = popular_unseen(holdout, most_popular(train), train)
     return lists.select("user_id", "rec_rank", "item_id", F.col("n_ratings").alias("n_train"))
 
 
-def unseen_served_recs(spark: SparkSession, folder: str) -> DataFrame:
+def unseen_served_recs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The served recommendations without the items that their user has rated."""
-    return exclude_rated(read_table(spark, folder, "served_recs"), complete_ratings(spark, folder))
+    return exclude_rated(read_table(spark, sf_dir, "served_recs"), complete_ratings(spark, sf_dir))
 
 
-def top_ten_served(spark: SparkSession, folder: str) -> DataFrame:
+def top_ten_served(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's ten best served movies that are unseen and described, with texts and links."""
-    cache = read_table(spark, folder, "metadata_cache")
+    cache = read_table(spark, sf_dir, "metadata_cache")
     return shortlist(
-        read_table(spark, folder, "served_recs"),
-        complete_ratings(spark, folder),
-        described_items(labelled_movies(spark, folder), cache),
+        read_table(spark, sf_dir, "served_recs"),
+        complete_ratings(spark, sf_dir),
+        described_items(labelled_movies(spark, sf_dir), cache),
     )
 
 
-def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+def similar_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every rated movie, the ten nearest in the saved model's taste space."""
-    vectors = read_table(spark, folder, "prior_item_factors")
-    return nearest_items(vectors.join(rated_movies(spark, folder), "item_id", "left_semi"))
+    vectors = read_table(spark, sf_dir, "prior_item_factors")
+    return nearest_items(vectors.join(rated_movies(spark, sf_dir), "item_id", "left_semi"))
 
 
-def co_liked_movies(spark: SparkSession, folder: str) -> DataFrame:
+def co_liked_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every item, the ten that its fans in the training period most often like too."""
-    return co_liked_items(split_ratings(spark, folder).train)
+    return co_liked_items(split_ratings(spark, sf_dir).train)
 
 
 def _recommend_new_users(
-    spark: SparkSession, folder: str, train_on: TrainOn, keep: Keep
+    spark: SparkSession, sf_dir: str, train_on: TrainOn, keep: Keep
 ) -> DataFrame:
     return recommend.recommend_new_users(
-        complete_ratings(spark, folder),
-        read_table(spark, folder, "submissions"),
-        rated_movies(spark, folder),
-        read_table(spark, folder, "metadata_cache"),
+        complete_ratings(spark, sf_dir),
+        read_table(spark, sf_dir, "submissions"),
+        rated_movies(spark, sf_dir),
+        read_table(spark, sf_dir, "metadata_cache"),
         train_on=train_on,
         keep=keep,
     )
 
 
-def _run_application(spark: SparkSession, folder: str, demo: bool) -> DataFrame:
+def _run_application(spark: SparkSession, sf_dir: str, demo: bool) -> DataFrame:
     outcome = run_application(
         spark,
-        restore_data_folder(spark, folder, SAMPLE if demo else RAW),
+        restore_data_folder(spark, sf_dir, SAMPLE if demo else RAW),
         scratch_path(spark, "run"),
-        read_table(spark, folder, "submissions"),
-        _stored_cache(spark, folder),
-        read_table(spark, folder, "search_hits"),
+        read_table(spark, sf_dir, "submissions"),
+        _stored_cache(spark, sf_dir),
+        read_table(spark, sf_dir, "search_hits"),
         demo=demo,
-        catalog=labelled_movies(spark, folder),
+        catalog=labelled_movies(spark, sf_dir),
     )
     means = dict(outcome.report.read("means").select("method", "mean_good_pct").collect())
     verdict = {
@@ -152,6 +152,6 @@ def _run_application(spark: SparkSession, folder: str, demo: bool) -> DataFrame:
     return outcome.recommendations.withColumns(verdict)
 
 
-def _stored_cache(spark: SparkSession, folder: str) -> StoredTable:
-    initial = read_table(spark, folder, "metadata_cache")
+def _stored_cache(spark: SparkSession, sf_dir: str) -> StoredTable:
+    initial = read_table(spark, sf_dir, "metadata_cache")
     return open_cache(spark, scratch_path(spark, "cache"), initial)

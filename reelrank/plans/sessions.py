@@ -8,35 +8,35 @@ from reelrank.operators.ratings import append_ratings
 from reelrank.sources.tables import complete_ratings, rated_movies, read_table, split_ratings
 
 
-def rating_form_pages(spark: SparkSession, folder: str) -> DataFrame:
+def rating_form_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The page that the form shows for each post: a description, a link, or a rejection."""
     return form_pages(
-        read_table(spark, folder, "submissions"),
-        rated_movies(spark, folder),
-        read_table(spark, folder, "metadata_cache"),
+        read_table(spark, sf_dir, "submissions"),
+        rated_movies(spark, sf_dir),
+        read_table(spark, sf_dir, "metadata_cache"),
     )
 
 
-def session_rating_table(spark: SparkSession, folder: str) -> DataFrame:
+def session_rating_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each session's table of its own ratings, as displayed."""
-    return sessions.latest_submissions(read_table(spark, folder, "submissions"))
+    return sessions.latest_submissions(read_table(spark, sf_dir, "submissions"))
 
 
-def resolve_submissions(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each session's last rating of each movie, as the rating row of a new user."""
-    return _resolved(spark, folder, keep="last")
+    return _resolved(spark, sf_dir, keep="last")
 
 
-def training_set_with_new_users(spark: SparkSession, folder: str) -> DataFrame:
+def training_set_with_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training ratings and every rating that a session posted, re-ratings included."""
-    posted = _resolved(spark, folder, keep="all")
-    return append_ratings(split_ratings(spark, folder).train, posted)
+    posted = _resolved(spark, sf_dir, keep="all")
+    return append_ratings(split_ratings(spark, sf_dir).train, posted)
 
 
-def _resolved(spark: SparkSession, folder: str, keep: sessions.Keep) -> DataFrame:
+def _resolved(spark: SparkSession, sf_dir: str, keep: sessions.Keep) -> DataFrame:
     return sessions.resolve_submissions(
-        read_table(spark, folder, "submissions"),
-        rated_movies(spark, folder),
-        complete_ratings(spark, folder),
+        read_table(spark, sf_dir, "submissions"),
+        rated_movies(spark, sf_dir),
+        complete_ratings(spark, sf_dir),
         keep,
     )

@@ -9,60 +9,60 @@ from reelrank.streaming import ratings, sessions
 from reelrank.streaming.inbox import backfill
 
 
-def stream_rating_block_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rating_block_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recent ratings of the block files, ingested file by file as they land."""
-    lines = read_table(spark, folder, "rating_block_lines")
+    lines = read_table(spark, sf_dir, "rating_block_lines")
     return backfill(lines, ratings.block_file_ingest, together="file_name")
 
 
-def stream_daily_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_rating_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily totals of the ratings in the flat lines."""
-    return backfill(read_table(spark, folder, "rating_csv_lines"), ratings.daily_stats)
+    return backfill(read_table(spark, sf_dir, "rating_csv_lines"), ratings.daily_stats)
 
 
-def stream_weekly_most_popular(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weekly_most_popular(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each week's 100 most-rated items."""
-    return backfill(read_table(spark, folder, "ratings"), ratings.weekly_most_popular)
+    return backfill(read_table(spark, sf_dir, "ratings"), ratings.weekly_most_popular)
 
 
-def stream_good_pct(spark: SparkSession, folder: str) -> DataFrame:
+def stream_good_pct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's percentage of good recommendations among those served."""
-    job = partial(ratings.running_good_pct, recs=read_table(spark, folder, "served_recs"))
-    return backfill(read_table(spark, folder, "ratings"), job)
+    job = partial(ratings.running_good_pct, recs=read_table(spark, sf_dir, "served_recs"))
+    return backfill(read_table(spark, sf_dir, "ratings"), job)
 
 
-def stream_session_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_session_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each session's current rating of each movie."""
-    job = partial(sessions.current_ratings, options=rated_movies(spark, folder))
-    return backfill(read_table(spark, folder, "submissions"), job)
+    job = partial(sessions.current_ratings, options=rated_movies(spark, sf_dir))
+    return backfill(read_table(spark, sf_dir, "submissions"), job)
 
 
-def stream_metadata_misses(spark: SparkSession, folder: str) -> DataFrame:
+def stream_metadata_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The queue of submitted movies that wait for their one lookup."""
     job = partial(
         sessions.lookup_queue,
-        catalog=labelled_movies(spark, folder),
-        cache=read_table(spark, folder, "metadata_cache"),
+        catalog=labelled_movies(spark, sf_dir),
+        cache=read_table(spark, sf_dir, "metadata_cache"),
     )
-    return backfill(read_table(spark, folder, "submissions"), job)
+    return backfill(read_table(spark, sf_dir, "submissions"), job)
 
 
-def stream_session_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def stream_session_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each session's taste vector against the saved item vectors."""
     job = partial(
         sessions.taste_vectors,
-        catalog=labelled_movies(spark, folder),
-        items=read_table(spark, folder, "prior_item_factors"),
+        catalog=labelled_movies(spark, sf_dir),
+        items=read_table(spark, sf_dir, "prior_item_factors"),
     )
-    return backfill(read_table(spark, folder, "submissions"), job)
+    return backfill(read_table(spark, sf_dir, "submissions"), job)
 
 
-def stream_retrain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def stream_retrain_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten movies for each session, from the model refitted in the batch in which it arrived."""
     job = partial(
         sessions.retrained_recommendations,
-        ratings=complete_ratings(spark, folder),
-        options=rated_movies(spark, folder),
-        cache=read_table(spark, folder, "metadata_cache"),
+        ratings=complete_ratings(spark, sf_dir),
+        options=rated_movies(spark, sf_dir),
+        cache=read_table(spark, sf_dir, "metadata_cache"),
     )
-    return backfill(read_table(spark, folder, "submissions"), job, together="session_id")
+    return backfill(read_table(spark, sf_dir, "submissions"), job, together="session_id")

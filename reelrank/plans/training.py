@@ -22,69 +22,69 @@ TRIED_PENALTIES = (0.01, 0.1, 1.0)
 BACKTEST_MONTHS = (date(2005, 10, 1), date(2005, 11, 1), date(2005, 12, 1))
 
 
-def fit_rating_factors(spark: SparkSession, folder: str) -> DataFrame:
+def fit_rating_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user and item vectors fitted to the training ratings."""
-    vectors = fit_als(split_ratings(spark, folder).train).vectors()
+    vectors = fit_als(split_ratings(spark, sf_dir).train).vectors()
     return vectors.withColumn("features", F.col("features").cast("array<float>"))
 
 
-def warm_start_factors(spark: SparkSession, folder: str) -> DataFrame:
+def warm_start_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vectors after a resumable refit that starts from the saved item vectors."""
-    prior = read_table(spark, folder, "prior_item_factors")
-    model = refit_from(split_ratings(spark, folder).train, prior, scratch_path(spark, "progress"))
+    prior = read_table(spark, sf_dir, "prior_item_factors")
+    model = refit_from(split_ratings(spark, sf_dir).train, prior, scratch_path(spark, "progress"))
     return model.vectors().withColumn("norm", norm("features", model.rank))
 
 
-def train_until_converged(spark: SparkSession, folder: str) -> DataFrame:
+def train_until_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The loss after each iteration of a refit, until it stops improving."""
-    prior = read_table(spark, folder, "prior_item_factors")
-    fits = loss_until_converged(split_ratings(spark, folder).train, prior)
+    prior = read_table(spark, sf_dir, "prior_item_factors")
+    fits = loss_until_converged(split_ratings(spark, sf_dir).train, prior)
     rows = [(number, *fit) for number, fit in enumerate(fits, start=1)]
     return summary_frame(spark, rows, "round_no INT, loss DOUBLE, train_rmse DOUBLE")
 
 
-def predict_holdout_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def predict_holdout_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every holdout rating beside the prediction of a model that was saved and loaded again."""
-    train, holdout = split_ratings(spark, folder)
+    train, holdout = split_ratings(spark, sf_dir)
     path = scratch_path(spark, "model")
     fit_als(train).save(path)
     return FactorModel.load(spark, path).predict(holdout).withColumnRenamed("score", "prediction")
 
 
-def evaluate_recommender(spark: SparkSession, folder: str) -> DataFrame:
+def evaluate_recommender(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each holdout user's good percentage under a newly fitted model and under popularity."""
-    split = split_ratings(spark, folder)
+    split = split_ratings(spark, sf_dir)
     return validation.evaluate_recommender(fit_als(split.train), split).drop("n_good")
 
 
-def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+def validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The means of a full report, written beside its histogram and densities."""
-    split = split_ratings(spark, folder)
+    split = split_ratings(spark, sf_dir)
     return write_report(fit_als(split.train), split, scratch_path(spark, "report")).read("means")
 
 
-def validation_report_latest_split(spark: SparkSession, folder: str) -> DataFrame:
+def validation_report_latest_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The means when the latest quarter trains and the earlier ratings are held out."""
-    split = split_ratings(spark, folder, train_on="latest")
+    split = split_ratings(spark, sf_dir, train_on="latest")
     return mean_good_pct(validation.evaluate_recommender(fit_als(split.train), split))
 
 
-def raw_files_to_validation(spark: SparkSession, folder: str) -> DataFrame:
+def raw_files_to_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The means of one restartable run from the block files to the validation report."""
-    raw_folder = f"{restore_data_folder(spark, folder, RAW)}/{RAW}"
+    raw_folder = f"{restore_data_folder(spark, sf_dir, RAW)}/{RAW}"
     return run_validation(spark, raw_folder, scratch_path(spark, "run")).read("means")
 
 
-def prior_model_weekly_error(spark: SparkSession, folder: str) -> DataFrame:
+def prior_model_weekly_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Week by week, how many ratings the saved model can predict and how well."""
-    return validation.weekly_error(prior_model(spark, folder), complete_ratings(spark, folder))
+    return validation.weekly_error(prior_model(spark, sf_dir), complete_ratings(spark, sf_dir))
 
 
-def tune_rank_and_penalty(spark: SparkSession, folder: str) -> DataFrame:
+def tune_rank_and_penalty(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The errors of settings around the default rank and penalty, with the best marked."""
-    return validation.grid_search(split_ratings(spark, folder), TRIED_RANKS, TRIED_PENALTIES)
+    return validation.grid_search(split_ratings(spark, sf_dir), TRIED_RANKS, TRIED_PENALTIES)
 
 
-def rolling_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_model_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The errors of models retrained at the start of each of the last three months."""
-    return validation.monthly_backtest(complete_ratings(spark, folder), BACKTEST_MONTHS)
+    return validation.monthly_backtest(complete_ratings(spark, sf_dir), BACKTEST_MONTHS)

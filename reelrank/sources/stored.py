@@ -2,7 +2,7 @@
 
 Every write goes to a folder of its own and counts only once that folder is marked as finished.
 A reader therefore sees the earlier output or the new one, never a mixture, and nothing has to be
-deleted to recover. Superseded versions are left to the retention policy of the file system.
+deleted to recover. ``superseded`` lists what a retention job may remove once readers have moved on.
 """
 
 import math
@@ -36,20 +36,24 @@ class VersionedFolder:
 
     def finished(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for name in reversed(filesystem.list_names(self.spark, self.path)):
-            match = _VERSION_FOLDER.fullmatch(name)
-            if match and filesystem.exists(self.spark, f"{self.path}/{name}/{_FINISHED}"):
-                yield Version(int(match[1]), f"{self.path}/{name}")
+        for version in self._attempts():
+            if filesystem.exists(self.spark, f"{version.path}/{_FINISHED}"):
+                yield version
 
     def latest(self, before: float = math.inf) -> Version | None:
         """The newest finished version whose number is below ``before``."""
         return next((version for version in self.finished() if version.number < before), None)
 
+    def superseded(self, below: float | None = None) -> list[str]:
+        """The folders, finished or not, numbered below ``below`` or else below the latest."""
+        if below is None:
+            below = latest.number if (latest := self.latest()) else 0
+        return [version.path for version in self._attempts() if version.number < below]
+
     def publish(self, write: Callable[[str], object], number: int | None = None) -> str:
         """Let ``write`` fill a new folder, mark it as finished and return its path."""
         if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 0
+            number = next((last.number + 1 for last in self._attempts()), 0)
         target = f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:8]}"
         write(target)
         filesystem.touch(self.spark, f"{target}/{_FINISHED}")
@@ -60,6 +64,11 @@ class VersionedFolder:
         latest = self.latest()
         return latest.path if latest else self.publish(write)
 
+    def _attempts(self) -> Iterator[Version]:
+        for name in reversed(filesystem.list_names(self.spark, self.path)):
+            if match := _VERSION_FOLDER.fullmatch(name):
+                yield Version(int(match[1]), f"{self.path}/{name}")
+
 
 class StoredTable:
     """A Parquet table made of its latest snapshot and the rows added since.
@@ -115,6 +124,12 @@ class StoredTable:
             merged = self._newest(self._scan(current).unionByName(added))
             self._snapshots.publish(self._stamp(merged, number).write.parquet, number)
 
+    def superseded(self) -> list[str]:
+        """The folders that the latest snapshot has made unnecessary."""
+        snapshot = self._snapshots.latest()
+        below = snapshot.number if snapshot else 0
+        return self._snapshots.superseded(below) + self._additions.superseded(below)
+
     def _current(self) -> list[Version]:
         snapshot = self._snapshots.latest()
         if snapshot is None:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from reelrank import filesystem
 from reelrank.operators.ordering import number_rows
 from reelrank.streaming.job import StreamJob
-from reelrank.workspace import scratch_path
+from reelrank.workspace import scratch_path, task_count
 
 _DELIVERY = "delivery"
 
@@ -38,10 +38,11 @@ def backfill(
     _deal(rows, n_deliveries, together).write.partitionBy(_DELIVERY).parquet(waiting)
 
     job = make_job(read_inbox(spark, inbox, rows.schema), f"{folder}/job")
+    state_partitions = task_count(spark, rows.count(), 10_000, 1_000_000_000)
     for name in filesystem.list_names(spark, waiting):
         if name.startswith(_DELIVERY):
             filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-            job.catch_up()
+            job.catch_up(state_partitions)
     return job.table.read()
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from reelrank.sources.stored import StoredTable
 from reelrank.workspace import temporary_scratch
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob:
     """Adds each batch of ``updates`` to the table in ``folder``, upserting by ``keys`` if given.
@@ -32,16 +34,27 @@ class StreamJob:
         self._checkpoint = f"{folder}/checkpoint"
         self._to_rows = to_rows
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``.
+
+        The first start fixes the number of ``state_partitions`` for good, and each costs a few
+        files per batch. The default is the session's number of shuffle partitions.
+        """
         writer = self._updates.writeStream.outputMode("update").foreachBatch(self._store)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=self._checkpoint)
+        settings = self.table.spark.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        # A query copies the session's settings as it starts.
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.start(checkpointLocation=self._checkpoint)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Take up everything that has arrived since the last run, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.table.version():

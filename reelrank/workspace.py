@@ -83,6 +83,12 @@ def broadcast_if_few(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
     return rows.hint("broadcast") if rows.count() <= most_rows else never_broadcast(rows)
 
 
+def collect_if_few(rows: DataFrame, most_rows: int) -> pa.Table | None:
+    """All of ``rows``, to be broadcast, or nothing if there are more than ``most_rows``."""
+    probe = rows.limit(most_rows + 1).toArrow()
+    return probe if probe.num_rows <= most_rows else None
+
+
 def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
     """Tasks for ``n_rows``: one per core, unless a task's share would leave the given range."""
     worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows)

@@ -42,16 +42,16 @@ def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly():
 
 
 @pytest.mark.parametrize(("max_bytes", "is_sharded"), [(1 << 20, False), (3000, True)])
-@pytest.mark.parametrize("k", [7, 1000])
-def test_lists_are_exact_with_broadcast_and_with_shards(spark, awkward, max_bytes, is_sharded, k):
+@pytest.mark.parametrize(("k", "skip"), [(7, 2), (1000, 0)])
+def test_lists_are_exact_with_broadcast_and_shards(spark, awkward, max_bytes, is_sharded, k, skip):
     model, train = prior_model(spark, awkward), split_ratings(spark, awkward).train
-    lists = recommend_for_users(model, k=k, exclude=train, max_vector_bytes=max_bytes)
+    lists = recommend_for_users(model, k=k, exclude=train, skip=skip, max_vector_bytes=max_bytes)
     assert ("CoGroup" in physical_plan(lists)) == is_sharded
     assert_distributed(lists)
 
     seen = {(user, item) for user, item, _ in split_rows(awkward, "train")}
     users, items = saved_vectors(awkward, "user"), saved_vectors(awkward, "item")
-    assert_rows(lists, best_lists(users, items, k, seen))
+    assert_rows(lists, [row for row in best_lists(users, items, k, seen) if row[1] > skip])
 
 
 @pytest.mark.parametrize("k", [1, 20, 1000])
@@ -97,6 +97,12 @@ def test_approximate_lists_of_the_saved_model(spark, folder):
     assert_nearly_best(rows, saved_vectors(folder, "user"), saved_vectors(folder, "item"), 100)
 
 
+def test_every_user_is_served_however_few_the_items(spark):
+    users = spark.range(3000).selectExpr("id AS user_id", "array(1D) AS features")
+    model = FactorModel(users, spark.range(1).selectExpr("id AS item_id", "array(2D) features"), 1)
+    assert rows_of(recommend_approximately(model)) == [(user, 1, 0, 2.0) for user in range(3000)]
+
+
 def test_a_sample_of_many_users_finds_nearly_all_wanted_items(spark):
     rng = np.random.default_rng(3)
     users, items = (dict(enumerate(rng.normal(size=(n, 4)))) for n in (8000, 300))

@@ -1,5 +1,6 @@
 """Stored outputs and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -28,6 +29,7 @@ def test_an_unfinished_version_is_never_read_and_never_in_the_way(spark, tmp_pat
     path = versions.ensure(lambda path: filesystem.touch(spark, f"{path}/whole"))
     assert filesystem.list_names(spark, path) == ["_SUCCESS", "whole"]
     assert versions.ensure(stop) == path
+    assert [filesystem.list_names(spark, x) for x in versions.superseded()] == [["half-written"]]
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
@@ -52,7 +54,10 @@ def test_additions_apply_once_and_survive_compaction(spark, tmp_path, keys):
         added += batch
         expected = dict(added).items() if keys else added
         assert rows_of(table.read()) == rows_of(summary_frame(spark, expected, SCHEMA))
-        assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) <= 2
+        in_use = {Path(name).parent.name for name in table.read().inputFiles()}
+        assert len(in_use) <= 2
+        written = {path.name for path in tmp_path.glob("*/v*")}
+        assert {Path(path).name for path in table.superseded()} == written - in_use
 
 
 def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):

@@ -43,10 +43,10 @@ def stop_twice(monkeypatch):
         if batch_id == 1 and "/table/" in self._additions.path:
             stop_once("after")
 
-    def resuming_catch_up(self):
+    def resuming_catch_up(self, _=None):
         n_stops = len(stops)
         try:
-            catch_up(self)
+            catch_up(self, state_partitions=3)
         except StreamingQueryException:
             assert len(stops) > n_stops
             resuming_catch_up(self)
@@ -119,7 +119,7 @@ def test_a_running_job_stays_current_and_ignores_an_overtaken_post(spark, awkwar
     inbox = str(tmp_path / "inbox")
     stream = read_inbox(spark, inbox, SCHEMAS["submissions"])
     job = sessions.current_ratings(stream, str(tmp_path / "job"), labelled_movies(spark, awkward))
-    running = job.start()
+    running = job.start(state_partitions=2)
     try:
         for seq, rating, current in [(5, 2.0, (5, 2)), (9, 4.5, (9, 4)), (7, 1.0, (9, 4))]:
             post = (1, seq, "Beta", rating, datetime(2006, 1, 3))
@@ -128,5 +128,7 @@ def test_a_running_job_stays_current_and_ignores_an_overtaken_post(spark, awkwar
             filesystem.move(spark, waiting, f"{inbox}/{seq}")
             running.processAllAvailable()
             assert rows_of(job.table.read()) == [(1, 2, *current, date(2006, 1, 3))]
+        assert running.lastProgress.stateOperators[0].numShufflePartitions == 2
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     finally:
         running.stop()
