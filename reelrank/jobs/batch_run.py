@@ -16,7 +16,7 @@ from reelrank.operators.ratings import TrainOn, split_day, temporal_split
 from reelrank.operators.sessions import resolve_submissions
 from reelrank.sources.rating_files import materialize_ratings, require_block_files
 from reelrank.sources.stored import StoredTable, VersionedFolder
-from reelrank.workspace import materialize
+from reelrank.workspace import materialize, temporary_scratch
 
 
 def run_validation(
@@ -29,8 +29,9 @@ def run_validation(
     """Ingest unless that is done, split, train, and write the report to ``<output>/report``."""
     require_block_files(spark, raw_folder)
     flat = materialize_ratings(spark, raw_folder, f"{output_folder}/{FLAT}", cutoff)
-    split = temporal_split(materialize(flat.ratings), split_day(cutoff), train_on)
-    return write_report(fit_als(split.train), split, f"{output_folder}/report")
+    with temporary_scratch(spark):
+        split = temporal_split(materialize(flat.ratings), split_day(cutoff), train_on)
+        return write_report(fit_als(split.train), split, f"{output_folder}/report")
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ def run_application(
     stages = f"{run_folder}/{'demo' if demo else 'full'}-{cutoff.isoformat()}-{train_on}"
 
     def stage(name: str, write: Callable[[str], None]) -> str:
-        return VersionedFolder(spark, f"{stages}/{name}").ensure(write)
+        with temporary_scratch(spark):
+            return VersionedFolder(spark, f"{stages}/{name}").ensure(write)
 
     def table_stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return spark.read.parquet(stage(name, lambda path: compute().write.parquet(path)))

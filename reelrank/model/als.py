@@ -13,8 +13,9 @@ from reelrank.model.factors import FactorModel, vector_length
 from reelrank.model.least_squares import Objective, rated_pairs
 from reelrank.model.trainers import BroadcastTrainer, JoinTrainer
 from reelrank.model.user_blocks import pack_blocks
+from reelrank.sizing import collect_if_few
 from reelrank.sources.stored import VersionedFolder
-from reelrank.workspace import collect_if_few, materialize
+from reelrank.workspace import materialize
 
 # Item vectors are broadcast only while a task's sums for all items fit in this many bytes:
 # about 230,000 items at rank 8.
@@ -31,10 +32,17 @@ class Fit(NamedTuple):
 class TrainingSet:
     """(user_id, item_id, rating) rows, laid out once for any number of fits up to ``max_rank``.
 
-    The number of items decides which trainer they are laid out for.
+    The number of items decides which trainer they are laid out for. ``concurrent_fits`` tells how
+    many fits will share the cluster.
     """
 
-    def __init__(self, train: DataFrame, max_rank: int, max_sums_bytes: int = MAX_SUMS_BYTES):
+    def __init__(
+        self,
+        train: DataFrame,
+        max_rank: int = defaults.RANK,
+        concurrent_fits: int = 1,
+        max_sums_bytes: int = MAX_SUMS_BYTES,
+    ):
         rating = F.col("rating").cast("double")
         items = train.groupBy("item_id").agg(
             F.count("*").alias("n_ratings"), F.sum(rating * rating).alias("squares")
@@ -44,7 +52,7 @@ class TrainingSet:
             self._items = train.sparkSession.createDataFrame(few.select(["item_id"])).coalesce(1)
             self.n_ratings = int(few["n_ratings"].to_numpy().sum())
             self.squares = float(few["squares"].to_numpy().sum())
-            blocks = pack_blocks(rated_pairs(train), self.n_ratings)
+            blocks = pack_blocks(rated_pairs(train), self.n_ratings, concurrent_fits)
             self._new_trainer = partial(BroadcastTrainer, blocks)
         else:
             items = materialize(items)
@@ -87,6 +95,11 @@ class Training:
         error = max(0.0, self.data.squares - explained) / n_ratings
         return Fit(error + self.objective.penalty * size / n_ratings, math.sqrt(error))
 
+    def finish(self, iterations: int = defaults.ITERATIONS) -> tuple[FactorModel, Fit]:
+        """The model after that many more iterations, and how well it fits."""
+        fits = [self.iterate() for _ in range(iterations)]
+        return self.trainer.model(), fits[-1]
+
 
 def fit_als(
     train: DataFrame,
@@ -100,10 +113,8 @@ def fit_als(
     if iterations < 1:
         raise ValueError("a fit needs at least one iteration")
     objective = Objective(rank, penalty)
-    training = TrainingSet(train, rank).start(objective, prior, seed)
-    for _ in range(iterations):
-        training.iterate()
-    return training.trainer.model()
+    model, _ = TrainingSet(train, rank).start(objective, prior, seed).finish(iterations)
+    return model
 
 
 def refit_from(

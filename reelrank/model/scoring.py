@@ -7,10 +7,9 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank import defaults
 from reelrank.functions.vectors import norm
@@ -18,14 +17,18 @@ from reelrank.model.factors import FactorModel, vector_length
 from reelrank.model.kernels import Batches, best_matches, to_matrix
 from reelrank.operators.ratings import PAIR, distinct_items, sample_users
 from reelrank.operators.recommendations import top_n_per_user
-from reelrank.workspace import collect_if_few, materialize, task_count
+from reelrank.sizing import RowsPerTask, collect_if_few, spread
+from reelrank.workspace import materialize
 
 # A task holds at most this many bytes of item vectors: about a million items at rank 8.
 MAX_VECTOR_BYTES = 64 << 20
 
+_USERS_PER_BLOCK = RowsPerTask(fewest=1000, most=100_000)
 _PORTIONS_PER_BATCH = 16
 _FEWEST_SAMPLED = 1000
-_RECS = "user_id BIGINT, rec_rank INT, item_id BIGINT, score DOUBLE"
+_RECS = pa.schema(
+    {"user_id": pa.int64(), "rec_rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -49,10 +52,7 @@ class _Ranker:
             portions = best_matches(users, vectors, self.k, barred, self.decimals, self.skip)
             while some := list(islice(portions, _PORTIONS_PER_BATCH)):
                 user, place, item, score = map(np.concatenate, zip(*some))
-                yield pa.record_batch(
-                    [user_ids[user], place, item_ids[item], score],
-                    names=["user_id", "rec_rank", "item_id", "score"],
-                )
+                yield pa.record_batch([user_ids[user], place, item_ids[item], score], schema=_RECS)
 
 
 def recommend_for_users(
@@ -86,18 +86,22 @@ def recommend_for_users(
     n_shards = 1 if few is not None else math.ceil(items.count() / most_items)
     items = items.withColumn("shard", F.pmod(F.hash("item_id"), F.lit(n_shards)))
     requests = _requests(vectors, items, n_shards, exclude)
+    ranker = _Ranker(model.rank, k, decimals)
     if few is not None:
-        return _score_broadcast(requests, few, _Ranker(model.rank, k, decimals, skip))
+        return _score_broadcast(requests, few, replace(ranker, skip=skip))
 
-    n_blocks = task_count(items.sparkSession, vectors.count(), 10_000, 500_000)
-    shard_lists = _score_shards(requests, items, n_blocks, _Ranker(model.rank, k, decimals))
+    n_blocks = _USERS_PER_BLOCK.tasks_for(items.sparkSession, vectors.count())
+    shard_lists = _score_shards(requests, items, n_blocks, n_shards, ranker)
     return top_n_per_user(shard_lists, k).where(F.col("rec_rank") > skip)
 
 
 def _requests(
     vectors: DataFrame, items: DataFrame, n_shards: int, exclude: DataFrame | None
 ) -> DataFrame:
-    """One row per user and shard, with the shard's items that are ``barred`` for the user."""
+    """One row per user and shard, with the shard's items that are ``barred`` for the user.
+
+    However many rows a user has in ``exclude``, that set is no larger than the shard.
+    """
     requests = vectors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     if exclude is None:
         return requests.withColumn("barred", F.lit(None).cast("array<bigint>"))
@@ -111,27 +115,26 @@ def _requests(
 
 
 def _score_broadcast(requests: DataFrame, items: pa.Table, ranker: _Ranker) -> DataFrame:
-    """Scoring is far more work than its few bytes suggest, so they must not set the task count."""
-    context = requests.sparkSession.sparkContext
-    shared = context.broadcast(items)
-    n_tasks = max(context.defaultParallelism, len(requests.inputFiles()) // 4)
-    return requests.repartition(n_tasks, "user_id").mapInArrow(
-        lambda batches: ranker.lists(batches, shared.value), _RECS
+    shared = requests.sparkSession.sparkContext.broadcast(items)
+    return spread(requests, "user_id").mapInArrow(
+        lambda batches: ranker.lists(batches, shared.value), from_arrow_schema(_RECS)
     )
 
 
 def _score_shards(
-    requests: DataFrame, items: DataFrame, n_blocks: int, ranker: _Ranker
+    requests: DataFrame, items: DataFrame, n_blocks: int, n_shards: int, ranker: _Ranker
 ) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_RECS))
-
     def score(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(ranker.lists(block.to_batches(), shard), schema)
+        return pa.Table.from_batches(ranker.lists(block.to_batches(), shard), _RECS)
+
+    def per_task(rows: DataFrame, block: Column) -> GroupedData:
+        task = F.col("block") * n_shards + F.col("shard")
+        numbered = rows.withColumn("block", block).withColumn("task", task)
+        return numbered.repartitionById(n_blocks * n_shards, "task").groupBy("task")
 
-    blocks = requests.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
-    shards = items.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    keys = ("block", "shard")
-    return blocks.groupBy(*keys).cogroup(shards.groupBy(*keys)).applyInArrow(score, _RECS)
+    blocks = per_task(requests, F.pmod(F.hash("user_id"), F.lit(n_blocks)))
+    shards = per_task(items, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return blocks.cogroup(shards).applyInArrow(score, from_arrow_schema(_RECS))
 
 
 def list_ends(model: FactorModel, users: DataFrame | None, k: int) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.model.kernels import Runs
-from reelrank.workspace import checkpoint, task_count
+from reelrank.sizing import RowsPerTask
+from reelrank.workspace import checkpoint
 
 _RATINGS_PER_BLOCK = 200_000
+_RATINGS_PER_TASK = RowsPerTask(fewest=100_000, most=30_000_000)
 
 
 class UserBlock(NamedTuple):
@@ -25,13 +27,13 @@ class UserBlock(NamedTuple):
     by_item: Runs
 
 
-def pack_blocks(pairs: DataFrame, n_ratings: int) -> DataFrame:
-    """Checkpoint the result of ``rated_pairs`` as one row per block.
+def pack_blocks(pairs: DataFrame, n_ratings: int, n_fits: int = 1) -> DataFrame:
+    """Checkpoint the result of ``rated_pairs`` as one row per block, for ``n_fits`` fits at once.
 
     The number of blocks grows with the ratings. However often a user has rated, they add at most
     one pair per item to their block, so the caller's bound on the items also bounds a block.
     """
-    n_tasks = task_count(pairs.sparkSession, n_ratings, 60_000, 30_000_000)
+    n_tasks = _RATINGS_PER_TASK.tasks_for(pairs.sparkSession, n_ratings, n_jobs=n_fits)
     n_blocks = n_tasks * max(1, math.ceil(n_ratings / n_tasks / _RATINGS_PER_BLOCK))
     return checkpoint(
         pairs.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))

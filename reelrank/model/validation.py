@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.functions.columns import week_start
 from reelrank.functions.verdicts import rmse
-from reelrank.model.als import TrainingSet, fit_als
+from reelrank.model.als import TrainingSet
 from reelrank.model.factors import FactorModel
 from reelrank.model.least_squares import Objective
 from reelrank.model.scoring import is_listed, list_ends
@@ -69,13 +69,11 @@ def grid_search(
 
     Among equals the simpler model wins: fewer factors, then the higher penalty.
     """
-    data = TrainingSet(split.train, max(ranks))
+    data = TrainingSet(split.train, max(ranks), concurrent_fits=parallelism)
 
     def try_out(objective: Objective) -> _Trial:
-        training = data.start(objective)
-        for _ in range(defaults.ITERATIONS):
-            fit = training.iterate()
-        scored = training.trainer.model().predict(split.holdout)
+        model, fit = data.start(objective).finish()
+        scored = model.predict(split.holdout)
         error = rmse(F.col("rating"), F.col("score"))
         n_scored, holdout_rmse = scored.agg(F.count("score"), error).first()
         train_rmse = fit.rmse if data.n_ratings else None
@@ -113,9 +111,9 @@ def monthly_backtest(ratings: DataFrame, months: Sequence[date], parallelism: in
         )
         n_train = means.agg(F.zeroifnull(F.sum("n"))).first()[0]
         baseline = F.when(score.isNotNull(), F.col("mean"))
+        model, _ = TrainingSet(train, concurrent_fits=parallelism).start(Objective()).finish()
         errors = (
-            fit_als(train)
-            .predict(test)
+            model.predict(test)
             .join(means, "item_id", "left")
             .agg(F.count("*"), F.count(score), rmse(rating, score), rmse(rating, baseline))
         )

@@ -7,7 +7,8 @@ a user who likes everything is spread over all tiles, and a salt spreads the fan
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from reelrank import defaults
 from reelrank.functions.verdicts import is_liked
 from reelrank.operators.ordering import number_rows, top_per_group
 from reelrank.operators.ratings import PAIR, distinct_items
-from reelrank.workspace import materialize, never_broadcast, task_count
+from reelrank.sizing import RowsPerTask, never_broadcast
+from reelrank.workspace import materialize
 
-# A task counts this many pairs at once, and takes about this many baskets in all.
 _PAIRS_PER_STEP = 1 << 20
-_BASKETS_PER_TASK = 4_000_000
+_BASKETS_PER_SALT = RowsPerTask(fewest=15_000, most=4_000_000)
 
 _TILE = ("band", "other_band")
 _PARTIAL_TILE = "band BIGINT, other_band BIGINT, cells ARRAY<BIGINT>, counts ARRAY<BIGINT>"
@@ -41,7 +42,7 @@ def co_liked_items(
         .agg(F.collect_set((F.col("number") % band_width).cast("int")).alias("slots"))
     )
     n_bands = max(1, math.ceil(index.count() / band_width))
-    n_salts = task_count(ratings.sparkSession, baskets.count(), 15_000, _BASKETS_PER_TASK)
+    n_salts = _BASKETS_PER_SALT.tasks_for(ratings.sparkSession, baskets.count(), n_jobs=n_bands)
 
     others = baskets.toDF("user_id", "other_band", "other_slots")
     salt = F.pmod(F.xxhash64("user_id"), n_salts)
@@ -67,11 +68,9 @@ def _tile_counter(width: int) -> Callable:
     """Streams a group of baskets into one row: the cells that they reach, and the counts there."""
 
     def count(key: tuple, baskets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((width, width), dtype=np.int64)
-        for batch in baskets:
-            _add_baskets(counts, batch["slots"], batch["other_slots"])
-        cells = np.flatnonzero(counts)
-        lists = (pa.ListArray.from_arrays([0, len(cells)], x) for x in (cells, counts.take(cells)))
+        reached = (cells for batch in baskets for cells in _reached_cells(batch, width))
+        sums = _add_up(((cells, np.ones_like(cells)) for cells in reached), width)
+        lists = (pa.ListArray.from_arrays([0, len(column)], column) for column in sums)
         yield pa.record_batch([[key[0]], [key[1]], *lists], names=[*_TILE, "cells", "counts"])
 
     return count
@@ -81,25 +80,23 @@ def _tile_ranker(width: int, n: int) -> Callable:
     """Adds up a tile's partial counts and keeps the ``n`` best for the items along both sides."""
 
     def rank(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((width, width), dtype=np.int64)
-        for batch in parts:
-            cells, partial = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
-            np.add.at(counts.ravel(), cells, partial)
-        first, other_first = (band.as_py() * width for band in key)
-        if first == other_first:
-            np.fill_diagonal(counts, 0)
-        else:
-            yield _best_per_row(counts.T, other_first, first, n)
-        yield _best_per_row(counts, first, other_first, n)
+        partial = ([part[x].flatten().to_numpy() for x in ("cells", "counts")] for part in parts)
+        cells, counts = _add_up(partial, width)
+        band, other_band = (number.as_py() for number in key)
+        items, others = band * width + cells // width, other_band * width + cells % width
+        differ = items != others
+        yield _best_neighbours(items[differ], others[differ], counts[differ], n)
+        if band != other_band:
+            yield _best_neighbours(others, items, counts, n)
 
     return rank
 
 
-def _add_baskets(counts: np.ndarray, left: pa.Array, right: pa.Array) -> None:
-    """Per user, add 1 to the cell of each slot on the left with each slot on the right."""
+def _reached_cells(baskets: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    """Per user, the cell of each of their slots with each of their other slots, in portions."""
+    left, right = baskets["slots"], baskets["other_slots"]
     left_sizes, right_sizes = left.value_lengths().to_numpy(), right.value_lengths().to_numpy()
-    rows = left.flatten().to_numpy().astype(np.int64) * counts.shape[1]
-    columns = right.flatten().to_numpy()
+    rows, columns = left.flatten().to_numpy().astype(np.int64) * width, right.flatten().to_numpy()
     sizes = np.repeat(right_sizes, left_sizes)
     starts = np.repeat(np.cumsum(right_sizes) - right_sizes, left_sizes)
 
@@ -107,19 +104,32 @@ def _add_baskets(counts: np.ndarray, left: pa.Array, right: pa.Array) -> None:
     for step in np.split(np.arange(len(rows)), breaks):
         size = sizes[step]
         partners = np.arange(size.sum()) + np.repeat(starts[step] + size - size.cumsum(), size)
-        np.add.at(counts.ravel(), np.repeat(rows[step], size) + columns[partners], 1)
-
-
-def _best_per_row(counts: np.ndarray, top: int, left: int, n: int) -> pa.RecordBatch:
-    """The ``n`` highest counts of at least 1 in each row, preferring the lower column."""
-    width = counts.shape[1]
-    live = np.flatnonzero(counts.any(axis=1))
-    merit = counts[live] * width - np.arange(width)
-    cut = max(0, width - n)
-    bar = np.maximum(np.partition(merit, cut, axis=1)[:, [cut]], 1)
-    at, columns = np.nonzero(merit >= bar)
-    rows = live[at]
-    return pa.record_batch(
-        [rows + top, columns + left, counts[rows, columns]],
-        names=["number", "neighbour", "n_both"],
-    )
+        yield np.repeat(rows[step], size) + columns[partners]
+
+
+def _add_up(portions: Iterator[Sequence[np.ndarray]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sum (cells, counts) portions per cell: by sorting if they are few, else in a full tile."""
+    waiting, size = [], 0
+    for portion in portions:
+        waiting.append(portion)
+        size += len(portion[0])
+        if size > width * width // 16:
+            tile = np.zeros(width * width, dtype=np.int64)
+            for cells, counts in chain(waiting, portions):
+                np.add.at(tile, cells, counts)
+            cells = np.flatnonzero(tile)
+            return cells, tile[cells]
+    repeated, counts = map(np.concatenate, zip(*waiting))
+    cells, which = np.unique(repeated, return_inverse=True)
+    return cells, np.bincount(which, counts).astype(np.int64)
+
+
+def _best_neighbours(
+    items: np.ndarray, neighbours: np.ndarray, counts: np.ndarray, n: int
+) -> pa.RecordBatch:
+    """Each item's ``n`` highest counts. Ties go to the neighbour that comes first."""
+    order = np.lexsort((-counts, items))
+    ranked = items[order]
+    best = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < n]
+    columns = [items[best], neighbours[best], counts[best]]
+    return pa.record_batch(columns, names=["number", "neighbour", "n_both"])

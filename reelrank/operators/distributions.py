@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.sizing import spread
 from reelrank.workspace import materialize
 
 # Densities below this are rounding noise from the far tail of the kernel.
@@ -95,9 +96,8 @@ def score_density(tally: DataFrame, points: int = 1000) -> DataFrame:
     distance = (F.col("x") - value) / F.col("bandwidth")
     scale = F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi)
     density = F.sum(weight * F.exp(-distance * distance / 2)) / scale
-    n_tasks = tally.sparkSession.sparkContext.defaultParallelism
     return (
-        tally.repartition(n_tasks, value)
+        spread(tally, value)
         .join(curves, "method")
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", x)

@@ -25,7 +25,8 @@ from reelrank.operators.popularity import (
 )
 from reelrank.operators.ratings import PAIR, Split, distinct_users, ratings_since, split_day
 from reelrank.operators.recommendations import top_n_per_user
-from reelrank.workspace import materialize, never_broadcast, summary_frame
+from reelrank.sizing import never_broadcast
+from reelrank.workspace import materialize, summary_frame
 
 MODEL = "model"
 POPULARITY = "popularity"

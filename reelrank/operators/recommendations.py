@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelrank import defaults
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.ratings import PAIR
-from reelrank.workspace import materialize, never_broadcast
+from reelrank.sizing import never_broadcast
+from reelrank.workspace import materialize
 
 
 def flatten_recs(lists: DataFrame) -> DataFrame:

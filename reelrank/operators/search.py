@@ -4,28 +4,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import check_labels, option_order
-from reelrank.workspace import materialize, never_broadcast
+from reelrank.sizing import never_broadcast, spread
+from reelrank.workspace import materialize
 
 SHORTEST_TERM = 2
 
 # Labels are indexed by all their substrings of these lengths.
-_GRAM_LENGTHS = (SHORTEST_TERM, 4, 8)
+_GRAM_LENGTHS = [SHORTEST_TERM, 4, 8]
 
 
 def match_terms(terms: DataFrame, options: DataFrame) -> DataFrame:
     """Join each row of ``terms`` to the options whose label contains its ``term``.
 
-    A label that contains a term also contains the term's first few characters. An equi-join on
-    those finds the candidates, and the whole term is then checked against the whole label, so
-    terms and labels that have nothing in common never meet.
+    Where a label contains a term, it also contains the term's first few characters. An equi-join
+    on those finds the candidate places, and the whole term is then sought in the whole label. Only
+    its first place counts, so each match comes once.
     """
-    grams = F.expr(
-        f"""array_distinct(flatten(transform(
-                filter(array{_GRAM_LENGTHS}, n -> n <= length(_label)),
-                n -> transform(sequence(1, length(_label) - n + 1), at -> substr(_label, at, n))
-        )))"""
+    size, at = F.col("_size"), F.col("_at")
+    index = (
+        spread(options, "item_id")
+        .withColumn("_label", F.lower("label"))
+        .withColumn("_size", F.explode(F.lit(_GRAM_LENGTHS)))
+        .where(size <= F.length("_label"))
+        .withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("_label") - size + 1)))
+        .withColumn("_gram", F.substring("_label", at, size))
     )
-    index = options.withColumn("_label", F.lower("label")).withColumn("_gram", F.explode(grams))
 
     fitting = (F.when(F.length("_term") >= length, length) for length in _GRAM_LENGTHS)
     probes = (
@@ -33,12 +36,16 @@ def match_terms(terms: DataFrame, options: DataFrame) -> DataFrame:
         .withColumn("_term", F.lower("term"))
         .withColumn("_gram", F.left("_term", F.greatest(*fitting)))
     )
-    matches = probes.join(never_broadcast(index), "_gram").where(F.contains("_label", "_term"))
+    is_first_place = F.position("_term", "_label") == at
+    matches = probes.join(never_broadcast(index), "_gram").where(is_first_place)
     return matches.select(*terms.columns, *options.columns)
 
 
 def search_catalog(options: DataFrame, terms: DataFrame) -> DataFrame:
-    """Answer each distinct term with all its options, numbered in the order of the option list."""
+    """Answer each distinct term with all its options, numbered in the order of the option list.
+
+    However often a term was typed, it is answered once, so no group is larger than that list.
+    """
     matches = match_terms(terms.select("term").distinct(), options)
     match_no = F.row_number().over(Window.partitionBy("term").orderBy(option_order()))
     return matches.select("term", match_no.alias("match_no"), "item_id", "label")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.labels import split_label
 from reelrank.operators import catalog, metadata, search
+from reelrank.plans.inputs import complete_ratings, labelled_movies, rated_movies
 from reelrank.sources.metadata_files import (
     append_metadata,
     open_cache,
     read_metadata,
     write_metadata,
 )
-from reelrank.sources.tables import complete_ratings, labelled_movies, rated_movies, read_table
+from reelrank.sources.tables import read_table
 from reelrank.workspace import materialize, scratch_path
 
 

@@ -9,7 +9,8 @@ from reelrank.operators import distributions, evaluation
 from reelrank.operators.popularity import tier_exposure
 from reelrank.operators.ratings import PAIR, holdout_activity, with_side
 from reelrank.operators.sketches import good_pct_quantiles
-from reelrank.sources.tables import complete_ratings, read_table, split_ratings
+from reelrank.plans.inputs import complete_ratings, split_ratings
+from reelrank.sources.tables import read_table
 
 # Half a year, a quarter and ten days of ratings.
 SWEPT_CUTOFFS = (defaults.CUTOFF, date(2005, 9, 30), date(2005, 12, 21))

@@ -7,10 +7,11 @@ from reelrank.jobs.start_up import CATALOG, RAW, SAMPLE, start_up
 from reelrank.operators.blocks import audit_blocks, with_chunks
 from reelrank.operators.catalog import catalog_options
 from reelrank.operators.flat_lines import day_spellings
+from reelrank.plans.inputs import complete_ratings, labelled_movies
 from reelrank.sources.catalog_files import read_catalog
 from reelrank.sources.line_archive import restore_files
 from reelrank.sources.rating_files import CSV_HEADER, ingest_blocks, read_ratings
-from reelrank.sources.tables import complete_ratings, labelled_movies, read_table
+from reelrank.sources.tables import read_table
 from reelrank.workspace import scratch_path, summary_frame
 
 # Per part of a data folder: the table that archives its files, the lines' column, the header.

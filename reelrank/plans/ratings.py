@@ -8,8 +8,8 @@ from reelrank.operators import popularity, sketches
 from reelrank.operators import ratings as rating_ops
 from reelrank.operators.catalog import labels_for_items
 from reelrank.operators.components import rating_components
+from reelrank.plans.inputs import complete_ratings, labelled_movies, split_ratings
 from reelrank.sources.rating_files import read_ratings, write_ratings
-from reelrank.sources.tables import complete_ratings, labelled_movies, split_ratings
 from reelrank.workspace import scratch_path
 
 

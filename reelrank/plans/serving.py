@@ -16,16 +16,16 @@ from reelrank.operators.ratings import TrainOn, distinct_users
 from reelrank.operators.recommendations import exclude_rated, shortlist
 from reelrank.operators.sessions import Keep
 from reelrank.plans.ingest import restore_data_folder
-from reelrank.sources.metadata_files import open_cache
-from reelrank.sources.stored import StoredTable
-from reelrank.sources.tables import (
+from reelrank.plans.inputs import (
     complete_ratings,
     labelled_movies,
     prior_model,
     rated_movies,
-    read_table,
     split_ratings,
 )
+from reelrank.sources.metadata_files import open_cache
+from reelrank.sources.stored import StoredTable
+from reelrank.sources.tables import read_table
 from reelrank.workspace import scratch_path
 
 

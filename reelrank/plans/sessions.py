@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators import sessions
 from reelrank.operators.metadata import form_pages
 from reelrank.operators.ratings import append_ratings
-from reelrank.sources.tables import complete_ratings, rated_movies, read_table, split_ratings
+from reelrank.plans.inputs import complete_ratings, rated_movies, split_ratings
+from reelrank.sources.tables import read_table
 
 
 def rating_form_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

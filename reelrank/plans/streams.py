@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.sources.tables import complete_ratings, labelled_movies, rated_movies, read_table
+from reelrank.plans.inputs import complete_ratings, labelled_movies, rated_movies
+from reelrank.sources.tables import read_table
 from reelrank.streaming import ratings, sessions
 from reelrank.streaming.inbox import backfill
 

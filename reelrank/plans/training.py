@@ -14,7 +14,8 @@ from reelrank.model.als import fit_als, loss_until_converged, refit_from
 from reelrank.model.factors import FactorModel
 from reelrank.operators.evaluation import mean_good_pct
 from reelrank.plans.ingest import restore_data_folder
-from reelrank.sources.tables import complete_ratings, prior_model, read_table, split_ratings
+from reelrank.plans.inputs import complete_ratings, prior_model, split_ratings
+from reelrank.sources.tables import read_table
 from reelrank.workspace import scratch_path, summary_frame
 
 TRIED_RANKS = (4, 8)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ratings compress so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # A stream that keeps refitting would otherwise pile up checkpointed ratings.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and iterative jobs repeat more distinct stages than the default cache holds.

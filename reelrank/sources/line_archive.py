@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank import filesystem
-from reelrank.workspace import materialize, task_count
+from reelrank.sizing import RowsPerTask
+from reelrank.workspace import materialize
 
+_LINES_PER_TASK = RowsPerTask(fewest=25_000, most=10_000_000)
 _FILE_PREFIX = "file_name="
 _HIDDEN_FROM_SPARK = ("_", ".")
 _PART_ENDING = r"/part=[0-9]+/[^/]+\z"
@@ -77,7 +79,7 @@ def restore_files(
     """
     spark = lines.sparkSession
     n_lines = max(1, lines.count())
-    n_tasks = task_count(spark, n_lines, 25_000, 10_000_000)
+    n_tasks = _LINES_PER_TASK.tasks_for(spark, n_lines)
     lines_per_part = lines_per_part or math.ceil(n_lines / n_tasks / 2)
 
     index = F.col("line_no") - 1

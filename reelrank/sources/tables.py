@@ -2,10 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.model.factors import FactorModel
-from reelrank.operators.catalog import rated_catalog, with_labels
-from reelrank.operators.ratings import Split, TrainOn, drop_incomplete, temporal_split
-
 SCHEMAS = {
     "ratings": "user_id BIGINT, rating INT, rated_on DATE, item_id BIGINT",
     "rating_block_lines": "file_name STRING, line_no BIGINT, line_text STRING",
@@ -33,31 +29,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table as stored. Declaring the schema saves Spark the job that would infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-
-def complete_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The ratings in which no field is missing."""
-    return drop_incomplete(read_table(spark, folder, "ratings"))
-
-
-def labelled_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole catalog, with labels."""
-    return with_labels(read_table(spark, folder, "movies"))
-
-
-def rated_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """The options of the rating form: labelled movies with at least one complete rating."""
-    return rated_catalog(labelled_movies(spark, folder), complete_ratings(spark, folder))
-
-
-def split_ratings(spark: SparkSession, folder: str, train_on: TrainOn = "earliest") -> Split:
-    """The complete ratings, split at the default day."""
-    return temporal_split(complete_ratings(spark, folder), train_on=train_on)
-
-
-def prior_model(spark: SparkSession, folder: str) -> FactorModel:
-    """The model saved in an earlier period."""
-    return FactorModel.from_vectors(
-        read_table(spark, folder, "prior_user_factors"),
-        read_table(spark, folder, "prior_item_factors"),
-    )

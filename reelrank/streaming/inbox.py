@@ -8,10 +8,12 @@ from pyspark.sql.types import StructType
 
 from reelrank import filesystem
 from reelrank.operators.ordering import number_rows
+from reelrank.sizing import RowsPerTask
 from reelrank.streaming.job import StreamJob
-from reelrank.workspace import scratch_path, task_count
+from reelrank.workspace import scratch_path
 
 _DELIVERY = "delivery"
+_ROWS_PER_STATE_PARTITION = RowsPerTask(fewest=10_000, most=100_000_000)
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
@@ -38,7 +40,7 @@ def backfill(
     _deal(rows, n_deliveries, together).write.partitionBy(_DELIVERY).parquet(waiting)
 
     job = make_job(read_inbox(spark, inbox, rows.schema), f"{folder}/job")
-    state_partitions = task_count(spark, rows.count(), 10_000, 1_000_000_000)
+    state_partitions = _ROWS_PER_STATE_PARTITION.tasks_for(spark, rows.count())
     for name in filesystem.list_names(spark, waiting):
         if name.startswith(_DELIVERY):
             filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")

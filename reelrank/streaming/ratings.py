@@ -18,8 +18,9 @@ from reelrank.operators.flat_lines import flat_ratings
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.popularity import most_rated_first
 from reelrank.operators.ratings import DEFAULT_SPLIT_DAY, drop_incomplete, ratings_since
+from reelrank.sizing import broadcast_if_few
 from reelrank.streaming.job import StreamJob
-from reelrank.workspace import broadcast_if_few, materialize
+from reelrank.workspace import materialize
 
 
 def block_file_ingest(lines: DataFrame, folder: str, cutoff: date = defaults.CUTOFF) -> StreamJob:

@@ -1,6 +1,5 @@
 """Intermediate results that outlive executors, kept in the cluster's checkpoint folder."""
 
-import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -69,32 +68,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Have a join sort and merge, for a side that grows with the data just as the other does.
-
-    Spark would otherwise judge by the size of compressed files, which can hide millions of rows.
-    """
-    return rows.hint("merge")
-
-
-def broadcast_if_few(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
-    """Store and count narrow ``rows``, and have joins broadcast them only if they are few."""
-    rows = materialize(rows)
-    return rows.hint("broadcast") if rows.count() <= most_rows else never_broadcast(rows)
-
-
-def collect_if_few(rows: DataFrame, most_rows: int) -> pa.Table | None:
-    """All of ``rows``, to be broadcast, or nothing if there are more than ``most_rows``."""
-    probe = rows.limit(most_rows + 1).toArrow()
-    return probe if probe.num_rows <= most_rows else None
-
-
-def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
-    """Tasks for ``n_rows``: one per core, unless a task's share would leave the given range."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows)
-    return max(1, worthwhile, math.ceil(n_rows / most_rows))
-
-
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few figures that are already computed, built without running a job."""
     schema = StructType.fromDDL(ddl)

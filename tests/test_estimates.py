@@ -11,7 +11,7 @@ from reelrank.operators import sketches
 from reelrank.operators.ratings import sample_users
 from reelrank.plans import evaluation, evaluation_sql, ratings
 from reelrank.plans.common_sql import RATED
-from reelrank.sources.tables import complete_ratings
+from reelrank.plans.inputs import complete_ratings
 from tests.support.brute_force import split_rows
 from tests.support.tables import on, rows_of, run_sql
 

@@ -4,10 +4,11 @@ import random
 
 import pytest
 
-from reelrank.operators.co_likes import co_liked_items
+from reelrank.operators import co_likes
 from reelrank.operators.components import rating_components
 from reelrank.plans import ratings, serving_sql
-from reelrank.sources.tables import split_ratings
+from reelrank.plans.inputs import split_ratings
+from reelrank.sizing import RowsPerTask
 from tests.support import brute_force
 from tests.support.tables import assert_rows, on, run_sql
 
@@ -35,7 +36,7 @@ def test_long_chains_in_any_order_of_ids_stay_whole(spark):
 
 @pytest.mark.parametrize("band_width", [7, 64])
 def test_co_likes_do_not_depend_on_bands_and_salts(spark, awkward, monkeypatch, band_width):
-    monkeypatch.setattr("reelrank.operators.co_likes._BASKETS_PER_TASK", 4000 // band_width)
-    monkeypatch.setattr("reelrank.operators.co_likes._PAIRS_PER_STEP", 100)
-    neighbours = co_liked_items(split_ratings(spark, awkward).train, band_width=band_width)
+    monkeypatch.setattr(co_likes, "_BASKETS_PER_SALT", RowsPerTask(1, 3000 // band_width))
+    monkeypatch.setattr(co_likes, "_PAIRS_PER_STEP", 100)
+    neighbours = co_likes.co_liked_items(split_ratings(spark, awkward).train, band_width=band_width)
     assert_rows(neighbours, run_sql(awkward, serving_sql.CO_LIKED_MOVIES)[1])

@@ -10,8 +10,9 @@ from reelrank.jobs.start_up import RAW, start_up
 from reelrank.plans import evaluation_sql, ingest_sql, serving, training
 from reelrank.plans.common_sql import POSTS
 from reelrank.plans.ingest import restore_data_folder
+from reelrank.plans.inputs import complete_ratings, labelled_movies
 from reelrank.sources.metadata_files import append_metadata, open_cache
-from reelrank.sources.tables import complete_ratings, labelled_movies, read_table
+from reelrank.sources.tables import read_table
 from reelrank.workspace import summary_frame
 from tests.support.tables import assert_rows, rows_of, run_sql
 

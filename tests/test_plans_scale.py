@@ -11,7 +11,8 @@ from reelrank.model.user_blocks import pack_blocks, read_blocks
 from reelrank.operators.catalog import items_for_labels, labels_for_items
 from reelrank.operators.evaluation import join_holdout_recs
 from reelrank.plans import evaluation, ratings, serving
-from reelrank.workspace import broadcast_if_few, materialize
+from reelrank.sizing import broadcast_if_few
+from reelrank.workspace import materialize
 from tests.support.plans import physical_plan
 
 N_ROWS = 240_000

@@ -9,7 +9,7 @@ from reelrank.jobs.validate import latest_report, write_report
 from reelrank.model.trainers import BroadcastTrainer
 from reelrank.plans import evaluation_sql, serving, sessions_sql, training
 from reelrank.plans.common_sql import IS_DESCRIBED, OPTIONS, SPLIT, TEXTS, search_link
-from reelrank.sources.tables import prior_model, split_ratings
+from reelrank.plans.inputs import prior_model, split_ratings
 from tests.support.brute_force import as_vectors, best_lists, rmse, split_rows
 from tests.support.plans import assert_distributed
 from tests.support.tables import assert_rows, on, rows_of, run_sql

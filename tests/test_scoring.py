@@ -12,7 +12,8 @@ from reelrank.model.factors import FactorModel
 from reelrank.model.scoring import recommend_approximately, recommend_for_users
 from reelrank.model.validation import recommended_ratings
 from reelrank.plans import serving
-from reelrank.sources.tables import prior_model, split_ratings
+from reelrank.plans.inputs import prior_model, split_ratings
+from reelrank.sizing import RowsPerTask
 from tests.support import brute_force
 from tests.support.brute_force import best_lists, saved_vectors, split_rows
 from tests.support.plans import assert_distributed, physical_plan
@@ -43,7 +44,10 @@ def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly():
 
 @pytest.mark.parametrize(("max_bytes", "is_sharded"), [(1 << 20, False), (3000, True)])
 @pytest.mark.parametrize(("k", "skip"), [(7, 2), (1000, 0)])
-def test_lists_are_exact_with_broadcast_and_shards(spark, awkward, max_bytes, is_sharded, k, skip):
+def test_lists_are_exact_with_broadcast_and_shards(
+    spark, awkward, monkeypatch, max_bytes, is_sharded, k, skip
+):
+    monkeypatch.setattr("reelrank.model.scoring._USERS_PER_BLOCK", RowsPerTask(20, 20))
     model, train = prior_model(spark, awkward), split_ratings(spark, awkward).train
     lists = recommend_for_users(model, k=k, exclude=train, skip=skip, max_vector_bytes=max_bytes)
     assert ("CoGroup" in physical_plan(lists)) == is_sharded

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from reelrank import filesystem
 from reelrank.plans import catalog_sql, streams, streams_sql
+from reelrank.plans.inputs import labelled_movies
 from reelrank.sources.stored import StoredTable
-from reelrank.sources.tables import SCHEMAS, labelled_movies, read_table
+from reelrank.sources.tables import SCHEMAS, read_table
 from reelrank.streaming import ratings, sessions
 from reelrank.streaming.inbox import backfill, read_inbox
 from reelrank.streaming.job import StreamJob

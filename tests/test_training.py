@@ -15,7 +15,8 @@ from reelrank.model.trainers import BroadcastTrainer, JoinTrainer
 from reelrank.model.validation import grid_search, monthly_backtest
 from reelrank.plans import training
 from reelrank.plans.common_sql import RATED
-from reelrank.sources.tables import complete_ratings, read_table, split_ratings
+from reelrank.plans.inputs import complete_ratings, split_ratings
+from reelrank.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.brute_force import as_vectors, rmse, saved_vectors, split_rows
 from tests.support.tables import assert_rows, on, rows_of, sql_frame
