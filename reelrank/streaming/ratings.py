@@ -20,7 +20,6 @@ from reelrank.operators.popularity import most_rated_first
 from reelrank.operators.ratings import DEFAULT_SPLIT_DAY, drop_incomplete, ratings_since
 from reelrank.sizing import broadcast_if_few
 from reelrank.streaming.job import StreamJob
-from reelrank.workspace import materialize
 
 
 def block_file_ingest(lines: DataFrame, folder: str, cutoff: date = defaults.CUTOFF) -> StreamJob:
@@ -86,10 +85,11 @@ def running_good_pct(
     """
 
     def add_to_totals(batch: DataFrame, _: int) -> DataFrame:
-        hits = materialize(count_hits(broadcast_if_few(pair_likes(batch)), recs))
-        earlier = job.table.read().join(hits, "user_id", "left_semi")
-        counts = earlier.unionByName(hits, allowMissingColumns=True)
-        return user_good_pct(counts, (), F.max("last_hit_on").alias("last_hit_on"))
+        pairs = broadcast_if_few(pair_likes(batch))
+        earlier = job.table.read().join(pairs, "user_id", "left_semi")
+        counts = earlier.unionByName(count_hits(pairs, recs), allowMissingColumns=True)
+        last_day, n_new = F.max("last_hit_on").alias("last_hit_on"), F.count("score").alias("n_new")
+        return user_good_pct(counts, (), last_day, n_new).where(F.col("n_new") > 0)
 
     later = ratings_since(drop_incomplete(ratings), served_on)
     schema = "user_id BIGINT, n_hits BIGINT, n_good BIGINT, good_pct DOUBLE, last_hit_on DATE"

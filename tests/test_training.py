@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from reelrank.model import als
+from reelrank.model import als, user_blocks
 from reelrank.model.factors import FactorModel
 from reelrank.model.least_squares import Objective, fold_in
 from reelrank.model.trainers import BroadcastTrainer, JoinTrainer
@@ -16,6 +16,7 @@ from reelrank.model.validation import grid_search, monthly_backtest
 from reelrank.plans import training
 from reelrank.plans.common_sql import RATED
 from reelrank.plans.inputs import complete_ratings, split_ratings
+from reelrank.sizing import RowsPerTask
 from reelrank.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.brute_force import as_vectors, rmse, saved_vectors, split_rows
@@ -45,7 +46,13 @@ def test_warm_start_equals_ten_plain_iterations(spark, folder):
 
 
 @pytest.mark.parametrize(("max_bytes", "kind"), [(1 << 20, BroadcastTrainer), (1000, JoinTrainer)])
-def test_the_catalog_size_picks_the_trainer_but_not_the_result(spark, awkward, max_bytes, kind):
+def test_the_catalog_size_picks_the_trainer_but_not_the_result(
+    spark, awkward, monkeypatch, configure, max_bytes, kind
+):
+    monkeypatch.setattr(user_blocks, "_RATINGS_PER_TASK", RowsPerTask(1000, 1000))
+    monkeypatch.setattr(user_blocks, "_RATINGS_PER_BLOCK", 200)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
     train, iterations = expected_iterations(awkward)
     data = als.TrainingSet(split_ratings(spark, awkward).train, 8, max_sums_bytes=max_bytes)
     run = data.start(Objective(), read_table(spark, awkward, "prior_item_factors"))
