@@ -37,7 +37,8 @@ def shortlist(
     """
     showable = materialize(showable)
     candidates = recs.select(*PAIR, "score").join(showable, "item_id", "left_semi")
-    unseen = exclude_rated(candidates, seen.join(showable, "item_id", "left_semi"))
+    in_question = seen.select(*PAIR).distinct().join(showable, "item_id", "left_semi")
+    unseen = exclude_rated(candidates, in_question)
     details = [name for name in showable.columns if name != "item_id"]
     return (
         top_n_per_user(unseen, n)

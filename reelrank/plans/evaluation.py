@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
-from reelrank.operators import distributions, evaluation
+from reelrank.operators import comparisons, distributions, evaluation
+from reelrank.operators.list_quality import rank_quality
 from reelrank.operators.popularity import tier_exposure
 from reelrank.operators.ratings import PAIR, holdout_activity, with_side
 from reelrank.operators.sketches import good_pct_quantiles
@@ -61,33 +62,33 @@ def approx_good_pct_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def prediction_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted like or dislike against actual like or dislike."""
-    return evaluation.confusion(split_ratings(spark, sf_dir).holdout, _served(spark, sf_dir))
+    return comparisons.confusion(split_ratings(spark, sf_dir).holdout, _served(spark, sf_dir))
 
 
 def paired_method_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both methods on the same users, so that differing coverage cannot decide the result."""
-    return evaluation.paired_comparison(user_good_pct(spark, sf_dir))
+    return comparisons.paired_comparison(user_good_pct(spark, sf_dir))
 
 
 def good_pct_by_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The comparison when 10, 100 or 400 items are recommended."""
-    return evaluation.by_depth(split_ratings(spark, sf_dir), _served(spark, sf_dir), DEPTHS)
+    return comparisons.by_depth(split_ratings(spark, sf_dir), _served(spark, sf_dir), DEPTHS)
 
 
 def good_pct_by_user_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Coverage and quality of both methods by the length of a user's training history."""
     activity = holdout_activity(with_side(complete_ratings(spark, sf_dir)))
-    return evaluation.by_user_activity(user_good_pct(spark, sf_dir), activity)
+    return comparisons.by_user_activity(user_good_pct(spark, sf_dir), activity)
 
 
 def cutoff_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the cutoff moves the split, the size of both sides and the baseline's score."""
-    return evaluation.sweep_cutoffs(complete_ratings(spark, sf_dir), SWEPT_CUTOFFS)
+    return comparisons.sweep_cutoffs(complete_ratings(spark, sf_dir), SWEPT_CUTOFFS)
 
 
 def ranking_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision, recall and discounted gain of the ten unseen items that each method shows."""
-    return evaluation.rank_quality(split_ratings(spark, sf_dir), _served(spark, sf_dir))
+    return rank_quality(split_ratings(spark, sf_dir), _served(spark, sf_dir))
 
 
 def long_tail_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:

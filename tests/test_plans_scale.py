@@ -95,6 +95,11 @@ def test_counting_copies_costs_the_join_with_recommendations_no_shuffle(spark, s
     assert shuffles(evaluation.user_good_pct(spark, small)) == expected
 
 
+def test_leaving_out_seen_items_shuffles_each_side_once(spark, small):
+    expected = ["user_id", "user_id, item_id", "user_id, item_id"]
+    assert shuffles(serving.top_ten_served(spark, small)) == expected
+
+
 def test_lists_are_cut_before_they_are_shuffled(spark, small):
     plan = physical_plan(serving.top_ten_served(spark, small))
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
