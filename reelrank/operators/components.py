@@ -19,7 +19,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
         ratings.groupBy("user_id").agg(F.min("item_id").alias("low"), F.count("*").alias("n"))
     )
     links = ratings.join(users, "user_id").select(F.col("item_id").alias("high"), "low")
-    roots = _lowest_connected(links)
+    roots = lowest_connected(links)
 
     anchored = users.groupBy("low").agg(F.count("*").alias("n_users"), F.sum("n").alias("n"))
     sizes = (
@@ -35,7 +35,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_connected(links: DataFrame) -> DataFrame:
+def lowest_connected(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (high, low) but the lowest of each component.
 
     Each pass hooks nodes to their lowest neighbour and contracts the resulting trees, which
