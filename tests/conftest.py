@@ -1,10 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelrank.session import build_session
 from reelrank.sources.tables import SCHEMAS
 from tests.support.awkward import awkward_tables
+from tests.support.plans import assert_distributed, physical_plan
 from tests.support.tables import write_tables
 
 
@@ -48,6 +50,24 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def executed_plans(monkeypatch) -> list[str]:
+    """The plans of all that the test writes as Parquet or CSV, each checked to be distributed."""
+    plans = []
+
+    def checking(write):
+        def checked(writer, *args, **options):
+            assert_distributed(writer._df)
+            plans.append(physical_plan(writer._df))
+            return write(writer, *args, **options)
+
+        return checked
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
