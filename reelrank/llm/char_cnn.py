@@ -2,7 +2,8 @@
 
 Characters are embedded, convolved, and max-pooled separately over the text before the value, the
 value itself and the text after it. A hidden layer turns the pooled features into log odds. Inputs
-are laid end to end without padding, so a value of any length is read whole.
+are laid end to end without padding, so a value of any length is read whole. Only the value keeps
+its case.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ _PARTS = 3
 _EDGE, _BEYOND_ASCII = 0, 127
 _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 12, 5, 48, 32
 _POSITIONS_AT_ONCE = 1 << 15
-_BATCH = 64
+_BATCH = 32
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,11 @@ class _Encoded:
 
     @classmethod
     def of(cls, examples: Sequence[Example]) -> "_Encoded":
-        parts = [part for example in examples for part in example]
+        parts = [
+            part
+            for before, value, after in examples
+            for part in (before.lower(), value, after.lower())
+        ]
         margin = chr(_EDGE) * (_KERNEL // 2)
         joined = "".join(f"{margin}{part}{margin}{chr(_EDGE)}" for part in parts)
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)

@@ -15,6 +15,8 @@ from reelrank.llm.logistic import sigmoid
 # What is believed before any row is seen, worth one row: by class, that a voter is silent or fires.
 _BELIEF = np.array([[0.99, 0.01], [0.7, 0.3]])
 _INDEPENDENT = -1
+# A weaker dependency would only soak up agreement that is really due to the class.
+_LEAST_CORRELATION = 0.1
 
 
 @dataclass(frozen=True)
@@ -34,14 +36,16 @@ class LabelModel:
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 30
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, most_iterations: int = 500
 ) -> LabelModel:
     """Fit to rows of 0/1 ``votes`` that occur ``counts`` times. Unknown ``labels`` are NaN."""
     belief = 1 - 0.5 ** votes.sum(axis=1)
-    for _ in range(iterations):
-        belief = np.where(np.isnan(labels), belief, labels)
-        model = _maximize(votes, counts * np.stack([1 - belief, belief]))
-        belief = model.posterior(votes)
+    for _ in range(most_iterations):
+        classes = np.where(np.isnan(labels), belief, labels)
+        model = _maximize(votes, counts * np.stack([1 - classes, classes]))
+        before, belief = belief, model.posterior(votes)
+        if np.allclose(before, belief, atol=1e-5):
+            break
     return model
 
 
@@ -57,8 +61,12 @@ def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 
     expected = np.einsum("cia,cjb,c->ciajb", singles, singles, 1 / np.maximum(totals, 1e-12))
     gains = (pairs * np.log((pairs + 1e-12) / (expected + 1e-12))).sum(axis=(0, 2, 4))
+    covariances = (pairs - expected)[:, :, 1, :, 1].sum(axis=0)
+    spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-12))
+    correlations = covariances / np.outer(spreads, spreads)
     # By the Bayesian information criterion, a dependency must pay for its two parameters.
-    parents = _spanning_forest(gains - np.log(totals.sum() + 2))
+    gains -= np.log(totals.sum() + 2)
+    parents = _spanning_forest(gains * (np.abs(correlations) >= _LEAST_CORRELATION))
 
     seen = np.stack(
         [
@@ -67,14 +75,12 @@ def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
         ]
     )
     seen = seen + _BELIEF[:, None, :]
-    covariances = (pairs - expected)[:, :, 1, :, 1].sum(axis=0)
-    spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-12))
     return LabelModel(
         prevalence=float((totals[1] + 0.1) / (totals.sum() + 1)),
         parents=parents,
         chances=seen / seen.sum(axis=3, keepdims=True),
         accuracies=(singles[1, :, 1] + 0.5) / (singles[:, :, 1].sum(axis=0) + 1),
-        correlations=covariances / np.outer(spreads, spreads),
+        correlations=correlations,
     )
 
 

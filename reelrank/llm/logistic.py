@@ -30,13 +30,14 @@ def fit_logistic(
     targets: np.ndarray,
     lasso: float | np.ndarray = 0.0,
     ridge: float = 0.0,
+    prior: float = 0.5,
     steps: int = 500,
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept that minimize the summed log loss plus the penalties.
 
     Targets are probabilities. The method is accelerated proximal gradient descent (FISTA) with a
-    step per feature and backtracking. Half an example of each class keeps the intercept finite,
-    so no rows give a probability of one half, and rows of one class give one near that class.
+    step per feature and backtracking. One imagined row without features and with the target
+    ``prior`` keeps the intercept finite where there are no rows, or only those of one class.
     """
     transposed = features.transpose()
     dtype = getattr(features, "dtype", np.float64)
@@ -46,8 +47,8 @@ def fit_logistic(
     def loss_and_margins(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, intercept = point[:-1], point[-1]
         margins = features @ weights.astype(dtype) + intercept
-        prior = np.logaddexp(0, intercept) - intercept / 2 + ridge * (weights @ weights) / 2
-        return (np.logaddexp(0, margins) - targets * margins).sum() + prior, margins
+        penalty = np.logaddexp(0, intercept) - prior * intercept + ridge * (weights @ weights) / 2
+        return (np.logaddexp(0, margins) - targets * margins).sum() + penalty, margins
 
     point = ahead = np.zeros(features.shape[1] + 1)
     rate = 1.0
@@ -56,7 +57,7 @@ def fit_logistic(
         errors = sigmoid(margins) - targets
         slope = np.append(
             transposed @ errors.astype(dtype) + ridge * ahead[:-1],
-            errors.sum() + sigmoid(ahead[-1]) - 0.5,
+            errors.sum() + sigmoid(ahead[-1]) - prior,
         )
         rate *= 1.1
         while True:

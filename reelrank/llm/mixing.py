@@ -103,19 +103,15 @@ def with_copies(rows: DataFrame, plan: DataFrame, draws: Column) -> DataFrame:
 
 
 def take_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: a row per copy taken, with its ``budget`` and its ``epoch`` from 0.
+    """The mix for the plan of one budget: a row per copy taken, with its ``epoch`` from 0.
 
     ``seed`` must be the one that the documents were measured with. A document without words costs
     nothing and is taken by its draw like any other.
     """
-    rows = docs.select("source", draw(seed), F.struct("*").alias("document"))
+    rows = docs.drop("epoch").select("source", draw(seed), F.struct("*").alias("document"))
     taken = with_copies(rows, plan, F.col("draw")).where(F.col("copies") > 0)
-    kept = [name for name in docs.columns if name.lower() not in ("budget", "epoch")]
-    return taken.select(
-        *(F.col("document")[name].alias(name) for name in kept),
-        "budget",
-        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"),
-    )
+    epoch = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    return taken.select("document.*", epoch.alias("epoch"))
 
 
 def _weighed_sources(measured: DataFrame, weights: DataFrame) -> DataFrame:

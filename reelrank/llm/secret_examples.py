@@ -99,7 +99,7 @@ _SECRET_LINES = (
 _PUBLIC_LINES = ("{}", "({})", "https://www.example.com/{}", "fixed in {}", "order no. {}")
 
 
-def starter_findings(docs: DataFrame, n_findings: int = 4_000, seed: int = 0) -> DataFrame:
+def starter_findings(docs: DataFrame, n_findings: int = 8_000, seed: int = 0) -> DataFrame:
     """(before, value, after, is_secret) for ``n_findings`` made-up findings, about half secrets.
 
     Each borrows a few words from a document, so that the network learns to ignore such prose.

@@ -15,7 +15,7 @@ from reelrank.llm.logistic import SparseMatrix
 from reelrank.llm.words import Words, hash_slices, split_letters
 
 # A stem is the first so many bytes of a longer word. It stands for all of its inflections.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 
 
 def term_occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -26,9 +26,10 @@ from reelrank.workspace import materialize
 
 THRESHOLD = 0.3
 _MINED_LEXICONS = 4
-_LEAST_PRECISION = 0.8
-# In a text of more words than this, each occurrence of a term counts for less.
-_FULL_WEIGHT_WORDS = 200
+# A mined term has this share of its occurrences in toxic texts, and so many in unexplained ones.
+_LEAST_PRECISION, _LEAST_OCCURRENCES = 0.7, 6
+# In one text a term counts so often at most, and each time for less if it has more words than this.
+_MOST_OCCURRENCES, _FULL_WEIGHT_WORDS = 5, 100
 
 
 @dataclass(frozen=True)
@@ -82,13 +83,12 @@ def fit_toxicity_model(
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     written = voters or Voters.of()
-    mined = _mine_lexicons(docs, labels, max_labelled, max_terms)
+    mined = _mine_lexicons(docs, labels, written, max_labelled, max_terms)
     voters = Voters({**written.lexicons, **mined}, written.patterns)
 
-    ballot = text_function(voters.ballots, "BIGINT")("text")
+    docs = docs.join(label_sample(labels, "toxic", max_labelled), "doc_id", "left")
     tally = (
-        docs.join(label_sample(labels, "toxic", max_labelled), "doc_id", "left")
-        .select(ballot.alias("ballot"), "label")
+        docs.select(voters.ballot("text").alias("ballot"), "label")
         .groupBy("ballot", "label")
         .count()
         .toArrow()
@@ -97,18 +97,11 @@ def fit_toxicity_model(
     ballots, known, counts = (column.to_numpy() for column in tally.columns)
     label_model = fit_label_model(voters.votes(ballots), counts, known)
 
-    def posterior(texts: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(voters.votes(voters.ballots(texts).to_numpy())))
-
-    share = max_training / max(int(counts.sum()), 1)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(2**53)) < share * 2**53
-    sample = docs.select("text").dropna().where(drawn).distinct()
-    sample = materialize(sample.withColumn("label", text_function(posterior, "DOUBLE")("text")))
+    sample = _weakly_labelled(docs, voters, label_model, max_training / max(int(counts.sum()), 1))
     vocabulary = telling_terms(sample, max_terms)
     term_counts, n_words, targets = collect_counts(sample, vocabulary, max_training)
-    weights, intercept = fit_logistic(_features(term_counts, n_words), targets, 0.3, 0.03)
-    if not len(targets):
-        intercept = float(np.log(label_model.prevalence / (1 - label_model.prevalence)))
+    features = _features(term_counts, n_words)
+    weights, intercept = fit_logistic(features, targets, lasso=0.3, ridge=0.03, prior=0.1)
     return ToxicityModel(voters, label_model, vocabulary, weights, intercept)
 
 
@@ -124,29 +117,55 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _features(counts: SparseMatrix, n_words: np.ndarray) -> SparseMatrix:
     dilution = np.sqrt(np.maximum(n_words / _FULL_WEIGHT_WORDS, 1))
-    values = np.log1p(counts.values / dilution[counts.rows])
+    values = np.minimum(counts.values / dilution[counts.rows], _MOST_OCCURRENCES)
     return SparseMatrix(counts.rows, counts.columns, values, counts.shape)
 
 
+def _weakly_labelled(
+    docs: DataFrame, voters: Voters, label_model: LabelModel, share: float
+) -> DataFrame:
+    """A share of the distinct texts, each with its posterior, which a known label fixes."""
+
+    def posterior(texts: pa.Array) -> pa.Array:
+        return pa.array(label_model.posterior(voters.votes(voters.ballots(texts).to_numpy())))
+
+    drawn = F.pmod(F.xxhash64("text"), F.lit(2**53)) < share * 2**53
+    return materialize(
+        docs.where(drawn)
+        .groupBy("text")
+        .agg(F.avg("label").alias("label"))
+        .withColumn("label", F.coalesce("label", text_function(posterior, "DOUBLE")("text")))
+    )
+
+
 def _mine_lexicons(
-    docs: DataFrame, labels: DataFrame, max_labelled: int, max_terms: int
+    docs: DataFrame, labels: DataFrame, written: Voters, max_labelled: int, max_terms: int
 ) -> dict[str, np.ndarray]:
-    """Cover the toxic texts greedily with precise terms, and deal those into several lexicons.
+    """Cover the toxic texts that no written voter sees with precise terms, dealt into lexicons.
 
-    Covering passes over the harmless rare words of a toxic text that has many near copies.
+    Greedy covering passes over the harmless rare words of a toxic text with many near copies.
     """
-    labelled = labelled_sample(docs, labels, "toxic", max_labelled)
-    sample = materialize(labelled.groupBy("text").agg(F.avg("label").alias("label")))
+    sample = materialize(
+        labelled_sample(docs, labels, "toxic", max_labelled)
+        .groupBy("text")
+        .agg(F.avg("label").alias("label"))
+        .where((F.col("label") == 0) | (written.ballot("text") == 0))
+    )
     vocabulary = telling_terms(sample, max_terms)
     counts, _, toxic = collect_counts(sample, vocabulary, max_labelled)
+    occurrences = np.minimum(counts.values, _MOST_OCCURRENCES)
 
     def per_term(values: np.ndarray) -> np.ndarray:
         return np.bincount(counts.columns, values, len(vocabulary))
 
-    precise = per_term(toxic[counts.rows] - _LEAST_PRECISION) >= 0
-    uncovered, chosen = toxic.copy(), []
-    while (useful := precise & (per_term(uncovered[counts.rows]) >= 2)).any():
-        chosen.append((useful * per_term(uncovered[counts.rows] * np.log1p(counts.values))).argmax())
-        uncovered[counts.rows[counts.columns == chosen[-1]]] = 0
+    precise = per_term(occurrences * (toxic[counts.rows] - _LEAST_PRECISION)) >= 0
+    unexplained, chosen = toxic.copy(), []
+    while True:
+        recurs = per_term(unexplained[counts.rows]) >= 2
+        gains = (precise & recurs) * per_term(unexplained[counts.rows] * occurrences)
+        if gains.max(initial=0) < _LEAST_OCCURRENCES:
+            break
+        chosen.append(gains.argmax())
+        unexplained[counts.rows[counts.columns == chosen[-1]]] = 0
     terms = vocabulary.to_numpy()[chosen]
     return {f"mined_{turn + 1}": terms[turn::_MINED_LEXICONS] for turn in range(_MINED_LEXICONS)}

@@ -7,7 +7,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
+from reelrank.llm.documents import text_function
 from reelrank.llm.terms import count_terms
 from reelrank.llm.words import hash_strings, split_letters
 
@@ -66,6 +68,10 @@ class Voters:
     def names(self) -> list[str]:
         return [*self.lexicons, "repeated", "dense", *self.patterns]
 
+    def ballot(self, text: Column | str) -> Column:
+        """:meth:`ballots` as a column."""
+        return text_function(self.ballots, "BIGINT")(text)
+
     def ballots(self, texts: pa.Array) -> pa.Array:
         """For each text, a number whose bits are the votes in the order of :attr:`names`."""
         words = split_letters(texts)
