@@ -50,7 +50,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each copy that the standard mix takes, numbered by ``epoch``."""
-    return mixing.take_mix(docs, mixing.standard_plan(mixing.measure(docs))).drop("budget")
+    return mixing.take_mix(docs, mixing.standard_plan(mixing.measure(docs)))
 
 
 STAGES = [
