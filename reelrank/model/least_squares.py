@@ -76,7 +76,7 @@ def solve_side(pairs: DataFrame, side: str, fixed: DataFrame, objective: Objecti
 
     return (
         pairs.join(partners, other)
-        .groupBy(side)
+        .groupBy(F.col(side).cast("bigint"))
         .agg(F.sum("count").alias("count"), F.expr(f"array({', '.join(terms)})").alias("sums"))
         .mapInArrow(minimize, SOLUTION)
     )

@@ -23,7 +23,7 @@ from reelrank.model.kernels import (
 )
 from reelrank.model.least_squares import SOLUTION, Objective, side_vectors, solve_side
 from reelrank.model.user_blocks import UserBlock, read_blocks
-from reelrank.workspace import materialize
+from reelrank.workspace import Scratch, materialize
 
 
 class JoinTrainer:
@@ -32,15 +32,23 @@ class JoinTrainer:
     def __init__(self, pairs: DataFrame, start: DataFrame, objective: Objective):
         self._pairs = pairs
         self._objective = objective
-        self._items = materialize(start)
+        self._scratch = Scratch(pairs.sparkSession)
+        with self._scratch.in_use():
+            self._items = materialize(start)
         self._users = None
 
     def iterate(self) -> tuple[float, float]:
-        """Run one iteration and return the items' summed ``explained`` and ``size``."""
-        users = solve_side(self._pairs, "user_id", self._items, self._objective)
-        self._users = materialize(side_vectors(users, "user_id"))
-        items = materialize(solve_side(self._pairs, "item_id", self._users, self._objective))
+        """Run one iteration and return the items' summed ``explained`` and ``size``.
+
+        The vectors of the iteration before are released as soon as the new ones are written.
+        """
+        earlier, self._scratch = self._scratch, Scratch(self._pairs.sparkSession)
+        with self._scratch.in_use():
+            users = solve_side(self._pairs, "user_id", self._items, self._objective)
+            self._users = materialize(side_vectors(users, "user_id"))
+            items = materialize(solve_side(self._pairs, "item_id", self._users, self._objective))
         self._items = side_vectors(items, "item_id")
+        earlier.release()
         return tuple(items.agg(F.sum("explained"), F.sum("size")).first())
 
     def items(self) -> DataFrame:

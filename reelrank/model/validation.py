@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
@@ -130,5 +131,8 @@ def monthly_backtest(ratings: DataFrame, months: Sequence[date], parallelism: in
 def _concurrently(spark: SparkSession, job: Callable, inputs: Iterable, parallelism: int) -> list:
     """Run independent fits side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(parallelism) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), value) for value in inputs]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), value)
+            for value in inputs
+        ]
         return [run.result() for run in runs]

@@ -1,8 +1,10 @@
 """Intermediate results that outlive executors, kept in the cluster's checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,33 +21,66 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder, which
+    goes when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelrank-"))
+        context.setCheckpointDir(configured or _folder_for_this_process())
     return context.getCheckpointDir()
 
 
+def _folder_for_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="reelrank-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{_temporary_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:16]}"
 
 
+class Scratch:
+    """A new folder for intermediate results that are released together."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folder = scratch_path(spark, "temporary")
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Keep the scratch paths taken inside the block in this folder."""
+        token = _temporary_folder.set(self._own_folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
+
+    def release(self) -> None:
+        system, location = filesystem.resolve(self._spark, self._own_folder)
+        system.delete(location, True)
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch paths taken inside the block in a new folder, and remove that at its end."""
-    own_folder = scratch_path(spark, "temporary")
-    token = _temporary_folder.set(own_folder)
+    scratch = Scratch(spark)
     try:
-        yield
+        with scratch.in_use():
+            yield
     finally:
-        _temporary_folder.reset(token)
-        system, location = filesystem.resolve(spark, own_folder)
-        system.delete(location, True)
+        scratch.release()
+
+
+def result_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the intermediate results that it needed."""
+    path = scratch_path(spark, "table")
+    with temporary_scratch(spark):
+        return _store(compute(), path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,10 +91,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     For one that is large both sides arrive straight from a shuffle, which is the shape in which
     adaptive execution splits a hot key over many tasks.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
