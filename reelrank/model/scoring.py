@@ -1,6 +1,7 @@
 """Each user's best-scoring items. Scores are computed and cut inside tasks, never as rows."""
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import islice
 
@@ -13,9 +14,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank import defaults
 from reelrank.functions.vectors import norm
+from reelrank.model.clusters import ItemClusters
 from reelrank.model.factors import FactorModel, vector_length
 from reelrank.model.kernels import Batches, best_matches, to_matrix
-from reelrank.operators.ratings import PAIR, distinct_items, sample_users
+from reelrank.operators.ratings import PAIR
 from reelrank.operators.recommendations import top_n_per_user
 from reelrank.sizing import RowsPerTask, collect_if_few, spread
 from reelrank.workspace import materialize
@@ -25,7 +27,6 @@ MAX_VECTOR_BYTES = 64 << 20
 
 _USERS_PER_BLOCK = RowsPerTask(fewest=1000, most=100_000)
 _PORTIONS_PER_BATCH = 16
-_FEWEST_SAMPLED = 1000
 _RECS = pa.schema(
     {"user_id": pa.int64(), "rec_rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
 )
@@ -41,19 +42,34 @@ class _Ranker:
     skip: int = 0
 
     def lists(self, requests: Batches, items: pa.Table) -> Batches:
+        if not items.num_rows:
+            return
         items = items.sort_by("item_id")
-        item_ids, vectors = items["item_id"].to_numpy(), to_matrix(items["features"], self.rank)
+        item_ids = items["item_id"].to_numpy()
+        match = self._matcher(item_ids, to_matrix(items["features"], self.rank))
         for batch in requests:
-            user_ids, users = batch["user_id"].to_numpy(), to_matrix(batch["features"], self.rank)
-            barred = (
-                pc.list_parent_indices(batch["barred"]).to_numpy(),
-                item_ids.searchsorted(batch["barred"].flatten().to_numpy()),
-            )
-            portions = best_matches(users, vectors, self.k, barred, self.decimals, self.skip)
+            user_ids = batch["user_id"].to_numpy()
+            portions = match(to_matrix(batch["features"], self.rank), batch["barred"])
             while some := list(islice(portions, _PORTIONS_PER_BATCH)):
                 user, place, item, score = map(np.concatenate, zip(*some))
                 yield pa.record_batch([user_ids[user], place, item_ids[item], score], schema=_RECS)
 
+    def _matcher(self, item_ids: np.ndarray, vectors: np.ndarray) -> Callable[..., Iterator]:
+        def match(users: np.ndarray, barred: pa.ListArray) -> Iterator:
+            rows = pc.list_parent_indices(barred).to_numpy()
+            columns = item_ids.searchsorted(barred.flatten().to_numpy())
+            return best_matches(users, vectors, self.k, (rows, columns), self.decimals, self.skip)
+
+        return match
+
+
+class _ClusterRanker(_Ranker):
+    """Ranks only the items in each user's most promising clusters. Nothing is barred or skipped."""
+
+    def _matcher(self, item_ids: np.ndarray, vectors: np.ndarray) -> Callable[..., Iterator]:
+        clusters = ItemClusters.of(vectors)
+        return lambda users, _: clusters.good_matches(users, self.k)
+
 
 def recommend_for_users(
     model: FactorModel,
@@ -74,11 +90,17 @@ def recommend_for_users(
     Item vectors are broadcast if they fit ``max_vector_bytes``. Otherwise they are cut into shards
     of that size, each block of users meets each shard, and the shards' lists are merged.
     """
-    if k < 1:
+    if users is not None:
+        model = replace(model, users=model.users.join(users, "user_id", "left_semi"))
+    return _rank_items(model, _Ranker(model.rank, k, decimals, skip), exclude, max_vector_bytes)
+
+
+def _rank_items(
+    model: FactorModel, ranker: _Ranker, exclude: DataFrame | None, max_vector_bytes: int
+) -> DataFrame:
+    if ranker.k < 1:
         raise ValueError("a list needs at least one place")
     vectors = model.users.select("user_id", "features")
-    if users is not None:
-        vectors = vectors.join(users, "user_id", "left_semi")
     items = model.items.select("item_id", "features")
 
     most_items = max_vector_bytes // (8 * model.rank)
@@ -86,13 +108,12 @@ def recommend_for_users(
     n_shards = 1 if few is not None else math.ceil(items.count() / most_items)
     items = items.withColumn("shard", F.pmod(F.hash("item_id"), F.lit(n_shards)))
     requests = _requests(vectors, items, n_shards, exclude)
-    ranker = _Ranker(model.rank, k, decimals)
     if few is not None:
-        return _score_broadcast(requests, few, replace(ranker, skip=skip))
+        return _score_broadcast(requests, few, ranker)
 
     n_blocks = _USERS_PER_BLOCK.tasks_for(items.sparkSession, vectors.count())
-    shard_lists = _score_shards(requests, items, n_blocks, n_shards, ranker)
-    return top_n_per_user(shard_lists, k).where(F.col("rec_rank") > skip)
+    shard_lists = _score_shards(requests, items, n_blocks, n_shards, replace(ranker, skip=0))
+    return top_n_per_user(shard_lists, ranker.k).where(F.col("rec_rank") > ranker.skip)
 
 
 def _requests(
@@ -154,22 +175,14 @@ def is_listed() -> Column:
 
 
 def recommend_approximately(
-    model: FactorModel, k: int = defaults.N_EVALUATED, expected_miss: float = 0.01
+    model: FactorModel, k: int = defaults.N_EVALUATED, max_vector_bytes: int = MAX_VECTOR_BYTES
 ) -> DataFrame:
     """Nearly the ``k`` best items of every user, with true scores, at a fraction of the work.
 
-    Most items are in nobody's list. A sample of users is served exactly, and all users are then
-    scored against only the items that the sample received. An item that a share ``p`` of users
-    wants escapes ``s`` sampled users with probability ``(1 - p)^s``, so whatever the vectors, the
-    expected share of missed entries is at most ``items / (e·s·k)``. That fixes the sample's size.
+    All items are clustered, and each user's own vector picks the clusters whose items it scores.
+    A list therefore does not depend on the other users, or on how many there are.
     """
-    n_sampled = max(_FEWEST_SAMPLED, model.items.count() / (math.e * k * expected_miss))
-    n_users = model.users.count()
-    if n_users <= 2 * n_sampled:
-        return recommend_for_users(model, k=k)
-    sample = replace(model, users=sample_users(model.users, n_sampled / n_users))
-    wanted = distinct_items(recommend_for_users(sample, k=k))
-    return recommend_for_users(replace(model, items=model.items.join(wanted, "item_id")), k=k)
+    return _rank_items(model, _ClusterRanker(model.rank, k, None), None, max_vector_bytes)
 
 
 def nearest_items(items: DataFrame, n: int = defaults.N_SHOWN, decimals: int = 9) -> DataFrame:

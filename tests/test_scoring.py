@@ -1,5 +1,6 @@
 """Top-k scoring against sorting all scores."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -95,19 +96,31 @@ def assert_nearly_best(rows, users, items, k):
     assert (right >= 0.5).mean() >= 0.99
 
 
-@on("small", "awkward")
+@on("small", "medium", "awkward")
 def test_approximate_lists_of_the_saved_model(spark, folder):
     rows = rows_of(serving.approx_recommend_all_users(spark, folder))
     assert_nearly_best(rows, saved_vectors(folder, "user"), saved_vectors(folder, "item"), 100)
 
 
+def test_an_approximate_list_does_not_depend_on_the_other_users(spark, medium):
+    model, some = prior_model(spark, medium), "user_id % 7 = 0"
+    alone = recommend_approximately(replace(model, users=model.users.where(some)))
+    assert rows_of(alone) == rows_of(recommend_approximately(model).where(some))
+    assert rows_of(alone) != rows_of(recommend_for_users(model).where(some))
+
+
+def test_approximate_lists_from_shards_of_the_items(spark, small):
+    rows = rows_of(recommend_approximately(prior_model(spark, small), max_vector_bytes=400_000))
+    assert_nearly_best(rows, saved_vectors(small, "user"), saved_vectors(small, "item"), 100)
+
+
 def test_every_user_is_served_however_few_the_items(spark):
     users = spark.range(3000).selectExpr("id AS user_id", "array(1D) AS features")
     model = FactorModel(users, spark.range(1).selectExpr("id AS item_id", "array(2D) features"), 1)
     assert rows_of(recommend_approximately(model)) == [(user, 1, 0, 2.0) for user in range(3000)]
 
 
-def test_a_sample_of_many_users_finds_nearly_all_wanted_items(spark):
+def test_users_of_every_taste_get_nearly_their_best_items(spark):
     rng = np.random.default_rng(3)
     users, items = (dict(enumerate(rng.normal(size=(n, 4)))) for n in (8000, 300))
     users[0] = np.zeros(4)
