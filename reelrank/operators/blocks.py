@@ -1,23 +1,31 @@
 """Block-formatted ratings: a header ``item:`` owns the ``user,rating,date`` lines below it.
 
 A line's item depends on the lines before it, yet a window over a whole file would run in one
-task. Headers are therefore carried in two levels: down the lines of each chunk of a file, and
-from chunk to chunk over a summary that has one row per chunk.
+task. Headers are therefore carried in two passes. The first looks only at headers and carries them
+from chunk to chunk, over a summary that has one row per chunk. The second carries them down the
+lines of each chunk, inside the task that reads it.
 
 Lines come as (file_name, chunk, line_no, line_text). ``chunk`` must rise within a file, and
 ``line_no`` within a chunk.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.columns import all_present, computed_once
 from reelrank.functions.parsing import parse_dashed_day, parse_id, parse_rating
+from reelrank.operators.chunks import CHUNK, with_chunk_starts
 from reelrank.operators.ratings import RATING_COLUMNS, drop_incomplete
-from reelrank.workspace import materialize
+from reelrank.sizing import broadcast_if_few
+
+# Enough for some 250 TB of files in splits of the default size.
+_MOST_BROADCAST_CHUNKS = 2_000_000
 
 
 def with_chunks(lines: DataFrame, lines_per_chunk: int = 1 << 15) -> DataFrame:
@@ -27,14 +35,12 @@ def with_chunks(lines: DataFrame, lines_per_chunk: int = 1 << 15) -> DataFrame:
 
 def parse_block_lines(lines: DataFrame) -> DataFrame:
     """Replace the text by what it says. Fields that are missing or damaged are null."""
-    text, fields = F.col("line_text"), F.col("fields")
-    is_header = text.contains(":")
-    return lines.withColumn("fields", F.split(text, ",", 3)).select(
-        "file_name",
-        "chunk",
+    fields = F.col("fields")
+    return lines.withColumn("fields", F.split("line_text", ",", 3)).select(
+        *CHUNK,
         "line_no",
-        is_header.alias("is_header"),
-        F.when(is_header, parse_id(F.left(text, F.length(text) - 1))).alias("header_item"),
+        _is_header().alias("is_header"),
+        _header().alias("header"),
         computed_once(
             user_id=parse_id(F.get(fields, 0)),
             rating=parse_rating(F.get(fields, 1)),
@@ -43,58 +49,45 @@ def parse_block_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def fill_block_header(parsed: DataFrame, whole_file: Column | str = "file_name") -> DataFrame:
-    """Give each parsed line the ``item_id`` and ``header_line`` of the nearest header above it.
+def fill_block_header(
+    lines: DataFrame,
+    wanted: Column | None = None,
+    whole_file: Column | str = "file_name",
+    in_order: bool = False,
+) -> DataFrame:
+    """Parse each line and give it the ``item_id`` and ``header_line`` of the nearest header above.
 
-    A damaged header ends the block before it and owns its lines with a null item. ``whole_file``
-    names the file of a chunk where ``file_name`` is only one of that file's ordered parts.
+    A damaged header ends the block before it and owns its lines with a null item. Of the other
+    lines only the ``wanted`` are kept. ``whole_file`` names the file of a chunk where ``file_name``
+    is only one of that file's ordered parts. Lines that are ``in_order``, chunk by chunk as a scan
+    of files yields them, are not shuffled.
     """
-    header_line = F.when(F.col("is_header"), F.col("line_no"))
-    header = F.when(
-        F.col("header_line").isNotNull(),
-        F.struct("header_line", F.col("header_item").alias("item_id")),
-    )
-    chunk_key = F.xxhash64("file_name", "chunk")
-
-    earlier_chunks = (
-        Window.partitionBy(whole_file)
-        .orderBy("file_name", "chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inherited = (
-        parsed.groupBy("file_name", "chunk")
-        .agg(
-            F.max(header_line).alias("header_line"),
-            F.max_by("header_item", header_line).alias("header_item"),
-        )
-        .select(
-            chunk_key.alias("chunk_key"),
-            F.last(header, ignorenulls=True).over(earlier_chunks).alias("inherited"),
-        )
-    )
-
-    lines_so_far = (
-        Window.partitionBy("chunk_key").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    parsed = parse_block_lines(lines)
+    if wanted is not None:
+        parsed = parsed.where(F.col("is_header") | wanted)
+    if not in_order:
+        parsed = parsed.repartition(*CHUNK).sortWithinPartitions(*CHUNK, "line_no")
+
+    inherited = broadcast_if_few(_inherited_headers(lines, whole_file), _MOST_BROADCAST_CHUNKS)
+    changed = F.raise_error("the files, or their splits, changed while they were being read")
+    header = F.when(F.col("is_known"), F.coalesce("header", "inherited")).otherwise(changed)
     return (
-        parsed.withColumns({"chunk_key": chunk_key, "header_line": header_line})
-        .withColumn("own", F.last(header, ignorenulls=True).over(lines_so_far))
-        .join(inherited, "chunk_key", "left")
-        .withColumn("header", F.coalesce("own", "inherited"))
-        .select(*parsed.columns, "header.*")
+        parsed.mapInArrow(_carry_down, parsed.schema)
+        .join(inherited, CHUNK, "left")
+        .withColumn("header", header)
+        .select(*parsed.drop("header").columns, "header.*")
     )
 
 
 def block_ratings(
-    lines: DataFrame, cutoff: date | None = None, whole_file: Column | str = "file_name"
+    lines: DataFrame,
+    cutoff: date | None = None,
+    whole_file: Column | str = "file_name",
+    in_order: bool = False,
 ) -> DataFrame:
-    """The valid rating lines dated after ``cutoff``, each with its file_name and line_no.
-
-    Old lines are dropped before the shuffle, and the text is parsed only once for both levels.
-    """
+    """The valid rating lines dated after ``cutoff``, each with its file_name and line_no."""
     is_wanted = F.col("rated_on").isNotNull() if cutoff is None else F.col("rated_on") > cutoff
-    parsed = materialize(parse_block_lines(lines).where(F.col("is_header") | is_wanted))
-    owned = fill_block_header(parsed, whole_file)
+    owned = fill_block_header(lines, is_wanted, whole_file, in_order)
     return drop_incomplete(owned).select("file_name", "line_no", *RATING_COLUMNS)
 
 
@@ -103,7 +96,7 @@ def audit_blocks(lines: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
 
     ``line_no`` must count a file's lines without gaps.
     """
-    owned = fill_block_header(materialize(parse_block_lines(lines)))
+    owned = fill_block_header(lines)
     is_header = F.col("is_header")
     is_valid = all_present(RATING_COLUMNS)
     is_recent = F.col("rated_on") > cutoff
@@ -117,3 +110,42 @@ def audit_blocks(lines: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
         F.count_if(is_valid & ~is_recent).alias("n_old"),
         F.count_if(~is_valid & ~is_header).alias("n_rejected"),
     )
+
+
+def _is_header() -> Column:
+    return F.col("line_text").contains(":")
+
+
+def _header() -> Column:
+    item_id = parse_id(F.left("line_text", F.length("line_text") - 1)).alias("item_id")
+    return F.when(_is_header(), F.struct(F.col("line_no").alias("header_line"), item_id))
+
+
+def _inherited_headers(lines: DataFrame, whole_file: Column | str) -> DataFrame:
+    """For every chunk, the last header of the chunks before it in its file."""
+    earlier_chunks = (
+        Window.partitionBy(whole_file).orderBy(*CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    inherited = F.last("header", ignorenulls=True).over(earlier_chunks)
+    header_line, item_id = F.col("header.header_line"), F.col("header.item_id")
+    last = F.struct(
+        F.max(header_line).alias("header_line"), F.max_by(item_id, header_line).alias("item_id")
+    )
+    return (
+        lines.withColumn("header", _header())
+        .groupBy(*CHUNK)
+        .agg(F.when(F.count("header") > 0, last).alias("header"))
+        .select(*CHUNK, inherited.alias("inherited"), F.lit(True).alias("is_known"))
+    )
+
+
+def _carry_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each line's header by the last one so far in its chunk."""
+    carried = None
+    for batch, starts_chunk in with_chunk_starts(batches):
+        own = batch["header"]
+        decides = pc.or_(starts_chunk, own.is_valid())
+        choices = pa.concat_arrays([carried or pa.nulls(1, own.type), own.filter(decides)])
+        headers = choices.take(pc.cumulative_sum(decides.cast(pa.int32())))
+        carried = headers[-1:]
+        yield batch.set_column(batch.schema.get_field_index("header"), "header", headers)

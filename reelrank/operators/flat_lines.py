@@ -19,11 +19,14 @@ _FIELDS = {
 }
 
 
+def _below_header(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") > 1)
+
+
 def _cut_fields(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("fields", F.split("line_text", ",", len(_FIELDS) + 1))
+        lines.withColumn("fields", F.split("line_text", ",", len(_FIELDS) + 1))
         .withColumns({name: F.get(fields, index) for index, name in enumerate(_FIELDS)})
         .withColumn("has_four_fields", F.size(fields) == len(_FIELDS))
     )
@@ -35,14 +38,15 @@ def _type_fields(fields: DataFrame) -> DataFrame:
     return fields.select(*others, computed_once(**typed))
 
 
-def typed_ratings(fields: DataFrame) -> DataFrame:
-    """Ratings from four text columns. Rows with a missing or unreadable field are dropped."""
-    return drop_incomplete(_type_fields(fields.select(*RATING_COLUMNS)))
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """The ratings that ``line_text`` spells. Lines with a missing or damaged field are dropped."""
+    fields = _cut_fields(lines).where("has_four_fields").select(*RATING_COLUMNS)
+    return drop_incomplete(_type_fields(fields))
 
 
 def flat_ratings(lines: DataFrame) -> DataFrame:
-    """The ratings of the valid lines. Works on streams too."""
-    return typed_ratings(_cut_fields(lines).where("has_four_fields"))
+    """The ratings of the valid lines below the headers. Works on streams too."""
+    return parse_ratings(_below_header(lines))
 
 
 def judge_flat_lines(lines: DataFrame) -> DataFrame:
@@ -50,14 +54,14 @@ def judge_flat_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(~F.col("has_four_fields"), "field_count")
     for name, (_, fault) in _FIELDS.items():
         reason = reason.when(F.col(name).isNull(), fault)
-    typed = _type_fields(_cut_fields(lines))
+    typed = _type_fields(_cut_fields(_below_header(lines)))
     return typed.select(*lines.columns, *RATING_COLUMNS, reason.alias("reason"))
 
 
 def day_spellings(lines: DataFrame) -> DataFrame:
     """Every distinct text in the date field, the day that it names if any, and its frequency."""
     spellings = (
-        _cut_fields(lines)
+        _cut_fields(_below_header(lines))
         .where(F.col("rated_on").isNotNull())
         .groupBy(F.col("rated_on").alias("day_text"))
         .agg(F.count("*").alias("n_lines"))

@@ -2,7 +2,8 @@
 
 One file may hold most of an archive, so a file is restored as a folder of that name, whose
 numbered parts many tasks write at once. The readers in this package accept such a folder wherever
-they accept a plain file.
+they accept a plain file. Every part opens with a line that those readers skip, because Spark would
+strip a byte-order mark from a line that happened to come first in one.
 """
 
 import math
@@ -16,6 +17,7 @@ from reelrank.sizing import RowsPerTask
 from reelrank.workspace import materialize
 
 _LINES_PER_TASK = RowsPerTask(fewest=25_000, most=10_000_000)
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 _FILE_PREFIX = "file_name="
 _HIDDEN_FROM_SPARK = ("_", ".")
 _PART_ENDING = r"/part=[0-9]+/[^/]+\z"
@@ -32,6 +34,10 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     ``file_name`` is a full path and ``chunk`` the split's offset. ``line_no`` counts on within a
     split from an arbitrary start, so it orders only the lines of one chunk.
     """
+    # Splits follow the number of cores unless this is set. Pinning it at its default makes two
+    # scans of the same files agree, even if executors come or go between them.
+    if spark.conf.get(_FEWEST_SPLITS, None) is None:
+        spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
     return spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("chunk"),
@@ -50,14 +56,17 @@ def archive_files(spark: SparkSession, path: str, as_bytes: bool = False) -> Dat
         .orderBy("file_name", "chunk")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    opener = ((F.col("file_name") != file) & (F.col("chunk") == 0)).cast("int")
     shifts = (
         lines.groupBy("file_name", "chunk")
-        .agg(F.min("line_no").alias("first"), F.count("*").alias("size"))
+        .agg((F.min("line_no") + opener).alias("first"), (F.count("*") - opener).alias("size"))
         .withColumn("shift", F.zeroifnull(F.sum("size").over(earlier)) + 1 - F.col("first"))
         .withColumn("name", _last_name(file))
     )
-    return lines.join(shifts, ["file_name", "chunk"]).selectExpr(
-        "name AS file_name", "line_no + shift AS line_no", lines.columns[-1]
+    return (
+        lines.join(shifts, ["file_name", "chunk"])
+        .where(F.col("line_no") >= F.col("first"))
+        .selectExpr("name AS file_name", "line_no + shift AS line_no", lines.columns[-1])
     )
 
 
@@ -74,8 +83,8 @@ def restore_files(
 ) -> None:
     """Lay ``lines`` (file_name, line_no and the ``content`` column) out as files in a new folder.
 
-    Text and bytes are written as they are. Where line 1 is a ``header``, every part starts with
-    that header, as readers of CSV folders expect.
+    Text and bytes are written as they are. Where line 1 is a ``header``, every part opens with
+    that header, as readers of CSV folders expect, and otherwise with a blank line.
     """
     spark = lines.sparkSession
     n_lines = max(1, lines.count())
@@ -85,11 +94,9 @@ def restore_files(
     index = F.col("line_no") - 1
     text = F.col(content).cast("string")
     if header is not None:
-        text = (
-            F.when(index == 0, header)
-            .when(index % lines_per_part == 0, F.concat(F.lit(header + "\n"), text))
-            .otherwise(text)
-        )
+        text = F.when(index == 0, header).otherwise(text)
+    opener = F.when(index % lines_per_part == 0, f"{header or ''}\n").otherwise("")
+    text = F.concat(opener, text)
     number = F.floor(index / lines_per_part)
     part = F.lpad(number.cast("string"), 12, "0")
     task = F.pmod(F.hash("file_name") + number, F.lit(n_tasks)).cast("int")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults, filesystem
 from reelrank.operators.blocks import block_ratings
-from reelrank.operators.flat_lines import typed_ratings
+from reelrank.operators.chunks import below_first_lines
+from reelrank.operators.flat_lines import parse_ratings
 from reelrank.operators.ratings import RATING_COLUMNS
 from reelrank.sources.line_archive import scan_lines, whole_file
-from reelrank.sources.stored import VersionedFolder
+from reelrank.sources.stored import is_finished, replace_folder
 from reelrank.workspace import temporary_scratch
 
 # The names of block files, and the header of a flat file.
@@ -36,29 +37,22 @@ def read_rating_blocks(
 ) -> DataFrame:
     """The ratings in a folder's block files, or only those dated after ``cutoff``.
 
-    Files are read split by split, so neither a huge file nor a huge block falls to one task.
+    Files are read split by split, so neither a huge file nor a huge block falls to one task, and
+    no rating is shuffled.
     """
     names = require_block_files(spark, raw_folder, pattern)
     lines = scan_lines(spark, [f"{raw_folder}/{filesystem.literal(name)}" for name in names])
-    return block_ratings(lines, cutoff, whole_file(F.col("file_name"))).select(*RATING_COLUMNS)
+    ratings = block_ratings(lines, cutoff, whole_file(F.col("file_name")), in_order=True)
+    return ratings.select(*RATING_COLUMNS)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """The valid rows of a flat CSV file, or of a folder of them. Fields bind by position.
 
-    The fields are declared as text and typed afterwards, since the CSV reader's own conversions
-    accept more than the format allows. There is no quoting: no line can hold the quote character.
+    Line 1 of each file is its header, even if it is blank. The lines are read as text and typed
+    afterwards, since the CSV reader's own conversions accept more than the format allows.
     """
-    fields = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} STRING" for name in CSV_HEADER.split(",")),
-        header=True,
-        quote="\r",
-        mode="DROPMALFORMED",
-        maxColumns=1 << 20,
-        recursiveFileLookup=True,
-    )
-    return typed_ratings(fields.toDF(*RATING_COLUMNS))
+    return parse_ratings(below_first_lines(scan_lines(spark, path)))
 
 
 def write_ratings(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -78,19 +72,20 @@ def export_batches(
         write_ratings(batch, path, "append" if index else first_mode)
 
 
-def flat_output(spark: SparkSession, output_folder: str, cutoff: date) -> VersionedFolder:
+def flat_output(output_folder: str, cutoff: date) -> str:
     """Where the flat CSV for a cutoff is kept. Each cutoff has its own, so none goes stale."""
-    return VersionedFolder(spark, f"{output_folder}/ratings-after-{cutoff.isoformat()}")
+    return f"{output_folder}/ratings-after-{cutoff.isoformat()}"
 
 
 def ingest_blocks(
     spark: SparkSession, raw_folder: str, output_folder: str, cutoff: date = defaults.CUTOFF
 ) -> DataFrame:
-    """Turn block files into the flat CSV, superseding any older one, and read that CSV."""
-    output = flat_output(spark, output_folder, cutoff)
+    """Turn block files into the cutoff's flat CSV, in place of any older one, and read that CSV."""
+    output = flat_output(output_folder, cutoff)
     with temporary_scratch(spark):
         ratings = read_rating_blocks(spark, raw_folder, cutoff)
-        return read_ratings(spark, output.publish(lambda path: write_ratings(ratings, path)))
+        replace_folder(spark, output, lambda path: write_ratings(ratings, path))
+    return read_ratings(spark, output)
 
 
 class FlatRatings(NamedTuple):
@@ -102,7 +97,7 @@ def materialize_ratings(
     spark: SparkSession, raw_folder: str, output_folder: str, cutoff: date = defaults.CUTOFF
 ) -> FlatRatings:
     """The flat CSV for a cutoff. The raw files are read only if no ingest of it has finished."""
-    finished = flat_output(spark, output_folder, cutoff).latest()
-    if finished:
-        return FlatRatings(read_ratings(spark, finished.path), ingested=False)
+    output = flat_output(output_folder, cutoff)
+    if is_finished(spark, output):
+        return FlatRatings(read_ratings(spark, output), ingested=False)
     return FlatRatings(ingest_blocks(spark, raw_folder, output_folder, cutoff), ingested=True)

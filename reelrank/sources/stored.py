@@ -6,6 +6,7 @@ deleted to recover. ``superseded`` lists what a retention job may remove once re
 """
 
 import math
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -19,9 +20,30 @@ from pyspark.sql.types import LongType, StructField, StructType
 from reelrank import filesystem
 
 _FINISHED = "_SUCCESS"
+_HISTORY = "_history"
 _VERSION_FOLDER = re.compile(r"v([0-9]{10})-[0-9a-f]{8}")
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote the folder got to its end."""
+    return filesystem.exists(spark, f"{folder}/{_FINISHED}")
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Let ``write`` fill a new folder, which then takes the place of whatever is at ``path``.
+
+    This is for outputs that other tools read by a fixed path. Earlier outputs and stopped attempts
+    are kept in ``_history`` beside it, where Spark's readers do not look.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    attempt = posixpath.join(parent, _HISTORY, f"{name}-{uuid.uuid4().hex[:8]}")
+    write(attempt)
+    filesystem.touch(spark, f"{attempt}/{_FINISHED}")
+    if filesystem.exists(spark, path):
+        filesystem.move(spark, path, f"{attempt}-before")
+    filesystem.move(spark, attempt, path)
+
+
 class Version(NamedTuple):
     number: int
     path: str
@@ -37,7 +59,7 @@ class VersionedFolder:
     def finished(self) -> Iterator[Version]:
         """The finished versions, newest first."""
         for version in self._attempts():
-            if filesystem.exists(self.spark, f"{version.path}/{_FINISHED}"):
+            if is_finished(self.spark, version.path):
                 yield version
 
     def latest(self, before: float = math.inf) -> Version | None:
@@ -73,9 +95,10 @@ class VersionedFolder:
 class StoredTable:
     """A Parquet table made of its latest snapshot and the rows added since.
 
-    With ``keys``, an added row replaces the stored row of the same key, so an upsert writes only
-    what changed. After ``compact_after`` additions the next one writes a snapshot instead, which
-    bounds the number of folders that a reader has to merge. One job writes at a time.
+    With ``keys``, which are never null, an added row replaces the stored row of the same key, so an
+    upsert writes only what changed. After ``compact_after`` additions the next one writes a
+    snapshot instead, which bounds the number of folders that a reader has to merge. Snapshots are
+    sorted by key, so that a reader of a few keys can skip the rest. One job writes at a time.
     """
 
     def __init__(
@@ -97,16 +120,22 @@ class StoredTable:
         """The number of the last finished write, or -1 before the first."""
         return _last_number(self._current())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned DataFrame.
+
+        ``narrow`` may pick rows by their keys; it applies to the scans, before versions are merged.
+        Only the added rows are shuffled to find each key's newest.
+        """
         current = self._current()
-        rows = self._scan(current)
-        return self._newest(rows) if len(current) > 1 else rows.drop("_version")
+        if len(current) <= 1 or not self.keys:
+            return narrow(self._scan(current)).select(*self.schema.names)
+        later, oldest = narrow(self._scan(current[:-1])), narrow(self._scan(current[-1:]))
+        untouched = oldest.join(later, self.keys, "left_anti").select(*self.schema.names)
+        return untouched.unionByName(self._newest(later))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        number = self.version() + 1
-        self._snapshots.publish(self._stamp(rows, number).write.parquet, number)
+        self._write_snapshot(rows, self.version() + 1)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append ``rows``, or upsert them if the table has keys.
@@ -121,8 +150,7 @@ class StoredTable:
         if len(current) < self.compact_after:
             self._additions.publish(added.write.parquet, number)
         else:
-            merged = self._newest(self._scan(current).unionByName(added))
-            self._snapshots.publish(self._stamp(merged, number).write.parquet, number)
+            self._write_snapshot(self._newest(self._scan(current).unionByName(added)), number)
 
     def superseded(self) -> list[str]:
         """The folders that the latest snapshot has made unnecessary."""
@@ -130,6 +158,11 @@ class StoredTable:
         below = snapshot.number if snapshot else 0
         return self._snapshots.superseded(below) + self._additions.superseded(below)
 
+    def _write_snapshot(self, rows: DataFrame, number: int) -> None:
+        rows = self._stamp(rows, number)
+        in_order = rows.orderBy(*self.keys) if self.keys else rows
+        self._snapshots.publish(in_order.write.parquet, number)
+
     def _current(self) -> list[Version]:
         snapshot = self._snapshots.latest()
         if snapshot is None:

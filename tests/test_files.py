@@ -13,7 +13,7 @@ from reelrank.sources.catalog_files import read_catalog
 from reelrank.sources.line_archive import archive_files, restore_files
 from reelrank.sources.tables import SCHEMAS, read_table
 from reelrank.workspace import summary_frame
-from tests.support.tables import assert_rows, rows_of, run_sql
+from tests.support.tables import assert_rows, numbered, rows_of, run_sql
 
 CUTOFF = date(2005, 6, 30)
 RECENT = [
@@ -51,6 +51,7 @@ def test_a_folder_without_block_files_is_an_error(spark, tmp_path):
 
 def test_blocks_may_span_many_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2048})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 25})
     blocks = {"7:": 900, "8:": 0, "9:": 3, "broken:": 400, "10:": 500}
     lines = [
         line
@@ -98,16 +99,14 @@ def test_archiving_restored_files_gives_the_table_back(spark, awkward, tmp_path,
     assert_rows(archive_files(spark, str(tmp_path / "files"), content == "line_bytes"), expected)
 
 
-def test_each_cutoff_is_ingested_once_and_a_stopped_ingest_again(spark, raw, tmp_path):
-    output, later = str(tmp_path / "flat"), date(2005, 11, 15)
+def leave_unfinished(path):
+    Path(path).mkdir(parents=True)
+    Path(path, "part-0.csv").write_text("user,rating,date,item\n66,6,2005-12-06,6\n")
 
-    def stop(path):
-        Path(path).mkdir(parents=True)
-        Path(path, "part-0.csv").write_text("user,rating,date,item\n66,6,2005-12-06,6\n")
-        raise InterruptedError
 
-    with pytest.raises(InterruptedError):
-        rating_files.flat_output(spark, output, later).publish(stop)
+def test_each_cutoff_is_ingested_once_and_a_stopped_ingest_again(spark, raw, tmp_path):
+    output, later = str(tmp_path / "flat"), date(2005, 11, 15)
+    leave_unfinished(rating_files.flat_output(output, later))
 
     runs = [
         rating_files.materialize_ratings(spark, str(source), output, cutoff)
@@ -118,14 +117,60 @@ def test_each_cutoff_is_ingested_once_and_a_stopped_ingest_again(spark, raw, tmp
         assert_rows(run.ratings, expected)
 
 
-def test_a_new_ingest_supersedes_the_older_output(spark, raw, tmp_path):
+def test_the_cutoffs_folder_holds_just_the_last_finished_ingest(spark, raw, tmp_path, monkeypatch):
     output = str(tmp_path / "flat")
-    rating_files.ingest_blocks(spark, str(raw), output)
+    of_cutoff = rating_files.flat_output(output, CUTOFF)
+    leave_unfinished(of_cutoff)
+    assert_rows(rating_files.ingest_blocks(spark, str(raw), output), RECENT)
     (raw / "combined_data_2.txt").write_text("")
     assert_rows(rating_files.ingest_blocks(spark, str(raw), output), RECENT[:2])
+
+    def stop(_, path):
+        leave_unfinished(path)
+        raise InterruptedError
+
+    monkeypatch.setattr(rating_files, "write_ratings", stop)
+    with pytest.raises(InterruptedError):
+        rating_files.ingest_blocks(spark, str(raw), output)
+    for folder in (of_cutoff, output):
+        assert_rows(rating_files.read_ratings(spark, folder), RECENT[:2])
     assert_rows(rating_files.materialize_ratings(spark, str(raw), output).ratings, RECENT[:2])
 
 
+def test_ingest_stores_and_exchanges_only_the_summaries_of_chunks(
+    spark, raw, tmp_path, executed_plans
+):
+    rating_files.ingest_blocks(spark, str(raw), str(tmp_path / "flat"))
+    summaries, ratings = executed_plans
+    assert "partial_max_by" in summaries and "user_id" not in summaries
+    assert "BroadcastExchange" in ratings and " Exchange" not in ratings
+
+
+@pytest.mark.parametrize("lines_per_part", [1, 2, 100])
+def test_a_byte_order_mark_spoils_its_line_in_any_layout(spark, tmp_path, lines_per_part):
+    def restore(name, lines, header=None):
+        rows = summary_frame(spark, numbered(name, lines), SCHEMAS["rating_block_lines"])
+        restore_files(rows, str(tmp_path / name), header=header, lines_per_part=lines_per_part)
+        return str(tmp_path / name)
+
+    mark, good = "\ufeff", "10,5,2005-07-01"
+    blocks = restore("combined_data_1", [f"{mark}2:", good, "1:", good, mark + good])
+    assert_rows(rating_files.read_rating_blocks(spark, blocks), RECENT[:1])
+    flat = restore("flat", ["", f"{good},1", f"{mark}{good},1"], rating_files.CSV_HEADER)
+    assert_rows(rating_files.read_ratings(spark, flat), RECENT[:1])
+    titles = restore("titles", [f"{mark}1,NULL,A", "2,NULL,B", f"{mark}3,NULL,C"])
+    assert rows_of(read_catalog(spark, titles)) == [(2, None, "B", "B")]
+
+
+def test_line_1_of_a_flat_file_is_skipped_by_position(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    for name, first in {"blank": "", "rating": "9,9,2005-09-09,9", "header": "user,rating"}.items():
+        (tmp_path / name).write_text("\n".join([first, *["10,5,2005-07-01,1"] * 20]))
+    for split_bytes in (100, 1 << 30):
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+        assert_rows(rating_files.read_ratings(spark, str(tmp_path)), RECENT[:1] * 60)
+
+
 def test_batches_replace_and_append_without_losing_a_row(spark, tmp_path):
     location = (tmp_path / "export").as_uri()
     older, *batches = (
