@@ -13,12 +13,13 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     """Per connected group: its lowest item id and its numbers of users, items and ratings.
 
     A user only ties the items that they rated to the lowest of them. That leaves a graph of items
-    alone, with at most one link per rating and usually far fewer.
+    alone, with at most one link per rated pair and usually far fewer.
     """
+    pairs = materialize(ratings.groupBy("user_id", "item_id").count())
     users = materialize(
-        ratings.groupBy("user_id").agg(F.min("item_id").alias("low"), F.count("*").alias("n"))
+        pairs.groupBy("user_id").agg(F.min("item_id").alias("low"), F.sum("count").alias("n"))
     )
-    links = ratings.join(users, "user_id").select(F.col("item_id").alias("high"), "low")
+    links = pairs.join(users, "user_id").select(F.col("item_id").alias("high"), "low")
     roots = lowest_connected(links)
 
     anchored = users.groupBy("low").agg(F.count("*").alias("n_users"), F.sum("n").alias("n"))

@@ -1,6 +1,6 @@
 """Autocomplete: finding the options whose label contains a typed term, in any case."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import check_labels, option_order
@@ -11,34 +11,68 @@ SHORTEST_TERM = 2
 
 # Labels are indexed by all their substrings of these lengths.
 _GRAM_LENGTHS = [SHORTEST_TERM, 4, 8]
+MAX_INDEX_BYTES = 256 << 20
+_INDEX_ROW_BYTES = 100
+_OPTIONS_PER_SALT = 256
 
 
-def match_terms(terms: DataFrame, options: DataFrame) -> DataFrame:
-    """Join each row of ``terms`` to the options whose label contains its ``term``.
+def match_terms(
+    terms: DataFrame, options: DataFrame, max_index_bytes: int = MAX_INDEX_BYTES
+) -> DataFrame:
+    """Join each of the distinct rows of ``terms`` to the options whose label contains its ``term``.
 
-    Where a label contains a term, it also contains the term's first few characters. An equi-join
-    on those finds the candidate places, and the whole term is then sought in the whole label. Only
-    its first place counts, so each match comes once.
+    A label that contains a term also contains each of the term's grams. An equi-join on one of
+    them finds the candidates, and the whole term is then sought in the whole label. The index of
+    grams is broadcast if it fits ``max_index_bytes``. Otherwise a term probes by its rarest gram,
+    and the options of a common gram are salted, so that no task meets all of them.
     """
-    size, at = F.col("_size"), F.col("_at")
+    options = materialize(options)
     index = (
         spread(options, "item_id")
         .withColumn("_label", F.lower("label"))
         .withColumn("_size", F.explode(F.lit(_GRAM_LENGTHS)))
-        .where(size <= F.length("_label"))
-        .withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("_label") - size + 1)))
-        .withColumn("_gram", F.substring("_label", at, size))
+        .withColumn("_gram", F.explode(_grams("_label")))
+        .drop("_size")
     )
-
     fitting = (F.when(F.length("_term") >= length, length) for length in _GRAM_LENGTHS)
     probes = (
         terms.where(F.length("term") >= SHORTEST_TERM)
         .withColumn("_term", F.lower("term"))
-        .withColumn("_gram", F.left("_term", F.greatest(*fitting)))
+        .withColumn("_size", F.greatest(*fitting))
+    )
+
+    n_rows = len(_GRAM_LENGTHS) * F.length("label").cast("long")
+    n_bytes = F.sum(n_rows * (_INDEX_ROW_BYTES + 3 * F.octet_length("label")))
+    if (options.agg(n_bytes).first()[0] or 0) <= max_index_bytes:
+        by_start = spread(probes, "term").withColumn("_gram", F.left("_term", "_size"))
+        candidates = by_start.join(F.broadcast(index), "_gram")
+    else:
+        candidates = _join_by_rarest_gram(probes, materialize(index))
+    return candidates.where(F.contains("_label", "_term")).select(*terms.columns, *options.columns)
+
+
+def _grams(text: str) -> Column:
+    """The distinct substrings of length ``_size``; null for a shorter text."""
+    n_grams = F.length(text) - F.col("_size") + 1
+    starts = F.when(n_grams > 0, F.sequence(F.lit(1), n_grams))
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(text, at, F.col("_size"))))
+
+
+def _join_by_rarest_gram(probes: DataFrame, index: DataFrame) -> DataFrame:
+    counts = materialize(index.groupBy("_gram").agg(F.count("*").alias("_n_options")))
+    n_salts = F.ceil(F.col("_n_options") / _OPTIONS_PER_SALT)
+    probes = probes.withColumn("_key", F.sha2("_term", 256))
+    rarest = (
+        probes.select("_key", F.explode(_grams("_term")).alias("_gram"))
+        .join(counts, "_gram")
+        .groupBy("_key")
+        .agg(F.min(F.struct("_n_options", "_gram")).alias("_rarest"))
+        .select("_key", "_rarest.*")
     )
-    is_first_place = F.position("_term", "_label") == at
-    matches = probes.join(never_broadcast(index), "_gram").where(is_first_place)
-    return matches.select(*terms.columns, *options.columns)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    salted_probes = probes.join(rarest, "_key").withColumn("_salt", every_salt)
+    salted = index.join(counts, "_gram").withColumn("_salt", F.pmod(F.hash("item_id"), n_salts))
+    return salted_probes.join(never_broadcast(salted), ["_gram", "_salt"])
 
 
 def search_catalog(options: DataFrame, terms: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Decisions that depend on size: what may be broadcast, and how many tasks share some work."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from reelrank.workspace import materialize
 
 # Input that fills many files is spread over one task for every so many of them.
 _FILES_PER_TASK = 4
+_MOST_LISTED_IDS, _MOST_BROADCAST_IDS = 2_000, 2_000_000
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -32,6 +34,21 @@ def collect_if_few(rows: DataFrame, most_rows: int) -> pa.Table | None:
     return probe if probe.num_rows <= most_rows else None
 
 
+def only_ids_of(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a large table to the integer ids that ``batch`` has in ``column``.
+
+    A few ids become a filter that reaches the scan, which then skips most of a table stored in
+    their order. More are broadcast. The table is shuffled only for a batch too large for that.
+    """
+    ids = batch.select(column).dropna().distinct()
+    n_ids = ids.count()
+    if n_ids <= _MOST_LISTED_IDS:
+        listed = ", ".join(str(number) for (number,) in ids.collect()) or "NULL"
+        return lambda rows: rows.where(f"{column} IN ({listed})")
+    wanted = ids.hint("broadcast") if n_ids <= _MOST_BROADCAST_IDS else never_broadcast(ids)
+    return lambda rows: rows.join(wanted, column, "left_semi")
+
+
 def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     """Share rows among all cores before work that is far larger than their few bytes suggest."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

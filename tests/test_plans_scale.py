@@ -1,19 +1,23 @@
 """The shape of the plans: what is pushed to the scan, what is shuffled, and what skew does."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.model.factors import FactorModel
-from reelrank.model.least_squares import rated_pairs
+from reelrank.model.least_squares import Objective, fold_in, rated_pairs
 from reelrank.model.user_blocks import pack_blocks, read_blocks
 from reelrank.operators.catalog import items_for_labels, labels_for_items
+from reelrank.operators.components import rating_components
 from reelrank.operators.evaluation import join_holdout_recs
+from reelrank.operators.search import MAX_INDEX_BYTES, match_terms
 from reelrank.plans import evaluation, ratings, serving
-from reelrank.sizing import broadcast_if_few
-from reelrank.workspace import materialize
+from reelrank.sizing import broadcast_if_few, only_ids_of
+from reelrank.workspace import materialize, summary_frame
 from tests.support.plans import physical_plan
+from tests.support.tables import rows_of
 
 N_ROWS = 240_000
 
@@ -42,6 +46,7 @@ JOINS = {
     "items": lambda rows, lookup: items_for_labels(rows.drop("item_id"), lookup),
     "recs": lambda rows, lookup: join_holdout_recs(rows, lookup.drop("label")),
     "vectors": lambda rows, lookup: FactorModel(lookup, lookup, 1).predict(rows),
+    "half_iteration": lambda rows, lookup: fold_in(rows, lookup, Objective(rank=1)),
 }
 
 
@@ -70,6 +75,42 @@ def test_a_hot_pair_does_not_swell_its_training_block(skewed):
     assert sum(runs.counts.sum() for runs in blocks) == N_ROWS
 
 
+def test_a_hot_pair_is_one_row_before_components_join_anything(skewed, executed_plans, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    assert sum(row.n_ratings for row in rating_components(skewed).collect()) == N_ROWS
+    pairs, *later = executed_plans
+    assert re.search(r"keys=\[user_id#\d+, item_id#\d+\], functions=\[partial_count", pairs)
+    assert "Join" not in pairs
+    raw_table = re.search(r"table-\w+", pairs)[0]
+    assert not any(raw_table in plan for plan in later)
+
+
+@pytest.mark.parametrize("max_index_bytes", [MAX_INDEX_BYTES, 0])
+def test_the_matches_of_a_hot_gram_are_spread_over_tasks(spark, configure, max_index_bytes):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    title = "the very long and very common title"
+    typed = [title[:length] for length in range(8, len(title))] + [f"{title} 1999"]
+    options = spark.range(3000).selectExpr("id AS item_id", f"concat('{title} ', id) AS label")
+    terms = summary_frame(spark, [(term,) for term in typed], "term STRING")
+    matches = match_terms(terms, options, max_index_bytes)
+    found = rows_of(matches.select("term", "item_id", F.spark_partition_id()))
+
+    expected = [(term, n) for term in typed for n in range(3000) if term in f"{title} {n}"]
+    assert [row[:2] for row in found] == expected
+    assert max(Counter(row[2] for row in found).values()) < 0.4 * len(found)
+
+
+@pytest.mark.parametrize(
+    ("n_ids", "shown"), [(0, "Scan"), (3, " IN "), (5, "BroadcastHashJoin"), (9, "SortMergeJoin")]
+)
+def test_a_table_is_narrowed_to_a_batchs_ids_however_many(spark, monkeypatch, n_ids, shown):
+    monkeypatch.setattr("reelrank.sizing._MOST_LISTED_IDS", 3)
+    monkeypatch.setattr("reelrank.sizing._MOST_BROADCAST_IDS", 5)
+    narrowed = only_ids_of(spark.range(n_ids), "id")(spark.range(-5, 100))
+    assert shown in physical_plan(narrowed)
+    assert rows_of(narrowed) == [(number,) for number in range(n_ids)]
+
+
 @pytest.mark.parametrize(("most_rows", "join"), [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
 def test_a_counted_side_is_broadcast_only_up_to_its_limit(spark, most_rows, join):
     side = broadcast_if_few(spark.range(100), most_rows)
