@@ -1,11 +1,12 @@
 """Fitting user and item vectors to ratings by alternating least squares."""
 
 import math
+from copy import copy
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import defaults
@@ -43,22 +44,49 @@ class TrainingSet:
         concurrent_fits: int = 1,
         max_sums_bytes: int = MAX_SUMS_BYTES,
     ):
+        self._train = train.select("user_id", "item_id", "rating")
+        self._settings = max_rank, concurrent_fits, max_sums_bytes
+        self._most_items = max_sums_bytes // (8 * max_rank * (max_rank + 1))
         rating = F.col("rating").cast("double")
         items = train.groupBy("item_id").agg(
             F.count("*").alias("n_ratings"), F.sum(rating * rating).alias("squares")
         )
-        few = collect_if_few(items, max_sums_bytes // (8 * max_rank * (max_rank + 1)))
+        few = collect_if_few(items, self._most_items)
         if few is not None:
-            self._items = train.sparkSession.createDataFrame(few.select(["item_id"])).coalesce(1)
+            self._items = _as_frame(train.sparkSession, few)
             self.n_ratings = int(few["n_ratings"].to_numpy().sum())
             self.squares = float(few["squares"].to_numpy().sum())
-            blocks = pack_blocks(rated_pairs(train), self.n_ratings, concurrent_fits)
-            self._new_trainer = partial(BroadcastTrainer, blocks)
+            self._trainer = BroadcastTrainer
+            self._laid_out = pack_blocks(rated_pairs(train), self.n_ratings, concurrent_fits)
         else:
             items = materialize(items)
             self._items = items.select("item_id")
             self.n_ratings, self.squares = items.agg(F.sum("n_ratings"), F.sum("squares")).first()
-            self._new_trainer = partial(JoinTrainer, materialize(rated_pairs(train)))
+            self._trainer = JoinTrainer
+            self._laid_out = materialize(rated_pairs(train))
+
+    def with_new_users(self, ratings: DataFrame) -> "TrainingSet":
+        """A set that also has the ``ratings`` of users unknown to this one. Only they are laid out.
+
+        Everything is laid out anew only if their items make the catalog too large to broadcast.
+        """
+        max_rank, concurrent_fits, max_sums_bytes = self._settings
+        is_joined = self._trainer is JoinTrainer
+        added = TrainingSet(ratings, max_rank, concurrent_fits, 0 if is_joined else max_sums_bytes)
+        if not added.n_ratings:
+            return self
+        both = copy(self)
+        both._train = self._train.union(added._train)
+        both._items = self._items.union(added._items).distinct()
+        if not is_joined:
+            few = collect_if_few(both._items, self._most_items)
+            if few is None:
+                return TrainingSet(both._train, *self._settings)
+            both._items = _as_frame(ratings.sparkSession, few)
+        both._laid_out = self._laid_out.union(added._laid_out)
+        both.n_ratings += added.n_ratings
+        both.squares += added.squares
+        return both
 
     def start(
         self, objective: Objective, prior: DataFrame | None = None, seed: int = defaults.SEED
@@ -76,10 +104,14 @@ class TrainingSet:
             items = self._items.join(prior.select("item_id", "features"), "item_id", "left")
             zeros = F.array_repeat(F.lit(0.0), objective.rank)
             features = F.coalesce(F.col("features").cast("array<double>"), zeros)
-        trainer = self._new_trainer(items.withColumn("features", features), objective)
+        trainer = self._trainer(self._laid_out, items.withColumn("features", features), objective)
         return Training(self, objective, trainer)
 
 
+def _as_frame(spark: SparkSession, few_items: pa.Table) -> DataFrame:
+    return spark.createDataFrame(few_items.select(["item_id"])).coalesce(1)
+
+
 @dataclass(frozen=True)
 class Training:
     """A fit in progress."""

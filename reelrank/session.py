@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ratings compress so well that even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # No row is too late for the streams, so their state only grows and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A stream that keeps refitting would otherwise pile up checkpointed ratings.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and iterative jobs repeat more distinct stages than the default cache holds.

@@ -17,8 +17,9 @@ from reelrank.operators.evaluation import count_hits, pair_likes, user_good_pct
 from reelrank.operators.flat_lines import flat_ratings
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.popularity import most_rated_first
-from reelrank.operators.ratings import DEFAULT_SPLIT_DAY, drop_incomplete, ratings_since
-from reelrank.sizing import broadcast_if_few
+from reelrank.operators.ratings import DEFAULT_SPLIT_DAY, PAIR, drop_incomplete, ratings_since
+from reelrank.sizing import broadcast_if_few, only_ids_of
+from reelrank.sources.stored import VersionedFolder
 from reelrank.streaming.job import StreamJob
 
 
@@ -80,14 +81,18 @@ def running_good_pct(
 ) -> StreamJob:
     """Keep each user's percentage of good hits among the ratings given after ``served_on``.
 
-    The table itself holds the totals. That leaves the join with ``recs`` to be planned batch by
-    batch: a small batch is broadcast, so the far larger recommendations are only scanned.
+    The table itself holds the totals, and the first start stores ``recs`` in order of their users.
+    A batch reads of both only the rows of its own users.
     """
+    spark = ratings.sparkSession
+    by_user = VersionedFolder(spark, f"{folder}/recs").ensure(recs.orderBy(*PAIR).write.parquet)
+    stored_recs = spark.read.schema(recs.schema).parquet(by_user)
 
     def add_to_totals(batch: DataFrame, _: int) -> DataFrame:
         pairs = broadcast_if_few(pair_likes(batch))
-        earlier = job.table.read().join(pairs, "user_id", "left_semi")
-        counts = earlier.unionByName(count_hits(pairs, recs), allowMissingColumns=True)
+        own_users = only_ids_of(pairs, "user_id")
+        hits = count_hits(pairs, own_users(stored_recs))
+        counts = job.table.read(own_users).unionByName(hits, allowMissingColumns=True)
         last_day, n_new = F.max("last_hit_on").alias("last_hit_on"), F.count("score").alias("n_new")
         return user_good_pct(counts, (), last_day, n_new).where(F.col("n_new") > 0)
 

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import norm
-from reelrank.jobs.recommend import SessionModel, session_vectors, with_sessions
-from reelrank.model.als import fit_als
+from reelrank.jobs.recommend import SessionModel, session_vectors
+from reelrank.model.als import TrainingSet
 from reelrank.model.factors import vector_length
 from reelrank.model.least_squares import Objective
 from reelrank.operators.metadata import described_items, uncached
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.ratings import temporal_split
 from reelrank.operators.sessions import as_new_users, session_ratings
-from reelrank.sources.stored import StoredTable, VersionedFolder
+from reelrank.sizing import only_ids_of
+from reelrank.sources.stored import StoredTable
 from reelrank.streaming.job import StreamJob
 from reelrank.workspace import materialize
 
@@ -52,8 +53,7 @@ class _SessionHistory:
         """Store a batch's changes and return all ratings of the sessions that it touched."""
         changes = materialize(changes)
         self._table.add(changes, batch_id)
-        touched = changes.select("session_id").distinct()
-        return self._table.read().join(touched, "session_id", "left_semi")
+        return self._table.read(only_ids_of(changes, "session_id"))
 
 
 def taste_vectors(
@@ -81,29 +81,23 @@ def retrained_recommendations(
     ratings: DataFrame,
     options: DataFrame,
     cache: DataFrame,
-    refit_iterations: int = 2,
 ) -> StreamJob:
     """Refit with the sessions that a batch changed, and append their lists under its batch_no.
 
-    The first fit starts at random. Later training sets differ from it only in the sessions, so
-    their fits start from the last item vectors and take ``refit_iterations``.
+    Every batch gets a full fit from a random start. The stored ratings are read and laid out only
+    once, and a batch adds its own sessions to them.
     """
-    spark = submissions.sparkSession
     options = materialize(options)
     showable = materialize(described_items(options, cache))
     updates = session_ratings(submissions, options)
     history = _SessionHistory(updates, folder)
-    saved_items = VersionedFolder(spark, f"{folder}/items")
+    stored = TrainingSet(temporal_split(ratings).train)
+    extremes = F.explode(F.array(F.min("user_id"), F.max("user_id")))
+    ids_in_use = materialize(ratings.select(extremes.alias("user_id")))
 
     def recommend(changes: DataFrame, batch_id: int) -> DataFrame:
-        rated = as_new_users(history.apply(changes, batch_id), ratings)
-        train = with_sessions(temporal_split(ratings), rated).train
-        last = saved_items.latest(before=batch_id)
-        if last:
-            model = fit_als(train, iterations=refit_iterations, prior=spark.read.parquet(last.path))
-        else:
-            model = fit_als(train)
-        saved_items.publish(model.items.write.parquet, batch_id)
+        rated = as_new_users(history.apply(changes, batch_id), ids_in_use)
+        model, _ = stored.with_new_users(rated).start(Objective()).finish()
         shown = SessionModel(model, rated).show(showable)
         return shown.withColumn("batch_no", F.lit(batch_id).cast("bigint"))
 

@@ -18,3 +18,10 @@ def assert_distributed(frame: DataFrame) -> None:
     plan = physical_plan(frame)
     assert not [node for node in _ALL_PAIRS_OR_ROW_WISE if node in plan], plan
     assert not _WINDOW_WITHOUT_PARTITIONS.search(plan), plan
+
+
+def assert_only_looked_up(plan: str, folder: str, column: str) -> None:
+    """The plan scans the folder, but only for listed values of the column."""
+    scans = [line for line in plan.splitlines() if "FileScan" in line and folder in line]
+    pushed = re.compile(rf"PushedFilters: .*(In|EqualTo)\({column},")
+    assert scans and all(pushed.search(scan) for scan in scans), plan

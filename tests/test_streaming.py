@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank import filesystem
+from reelrank.model.als import fit_als
+from reelrank.operators.catalog import with_labels
 from reelrank.plans import catalog_sql, streams, streams_sql
 from reelrank.plans.inputs import labelled_movies
 from reelrank.sources.stored import StoredTable
@@ -18,6 +20,7 @@ from reelrank.streaming.inbox import backfill, read_inbox
 from reelrank.streaming.job import StreamJob
 from reelrank.workspace import summary_frame
 from tests.support import brute_force
+from tests.support.plans import assert_only_looked_up
 from tests.support.tables import assert_rows, rows_of, run_sql
 
 
@@ -109,6 +112,72 @@ def test_each_session_gets_one_list_of_unseen_described_movies(spark, awkward, s
         assert list(scores) == sorted(scores, reverse=True)
 
 
+def deliver(spark, job, inbox, table, rows):
+    summary_frame(spark, rows, SCHEMAS[table]).write.parquet(f"{inbox}/{job.table.version() + 1}")
+    job.catch_up(state_partitions=1)
+
+
+def test_every_batch_is_served_by_a_full_fit_with_its_sessions_whole_histories(spark, tmp_path):
+    early, late, posted = date(2005, 8, 1), date(2005, 12, 1), datetime(2006, 1, 3)
+    train = [(user, 1 + user * item % 5, early, item) for user in range(20) for item in range(14)]
+    movies = [(item, None, str(item)) for item in (*range(14), 99)]
+    stored, catalog, cache = (
+        summary_frame(spark, rows, SCHEMAS[name])
+        for name, rows in {
+            "ratings": [*train, (50, 5, late, 99)],
+            "movies": movies,
+            "metadata_cache": [(item, title, "Text", "", "", "") for item, _, title in movies],
+        }.items()
+    )
+    inbox = str(tmp_path / "inbox")
+    posts = read_inbox(spark, inbox, SCHEMAS["submissions"])
+    job = sessions.retrained_recommendations(
+        posts, str(tmp_path / "job"), stored, with_labels(catalog), cache
+    )
+
+    # Session 1 spans both batches. Session 2 rates only a movie that the train side lacks.
+    so_far, expected = [], []
+    for batch_no, batch in enumerate([[(1, 3, 5)], [(1, 4, 1), (2, 99, 5)]]):
+        rows = [(session, item, str(item), float(stars), posted) for session, item, stars in batch]
+        deliver(spark, job, inbox, "submissions", rows)
+        so_far += batch
+        rated = [(50 + session, stars, early, item) for session, item, stars in so_far]
+        model = fit_als(summary_frame(spark, train + rated, SCHEMAS["ratings"]))
+        users, items = (brute_force.as_vectors(rows_of(x)) for x in (model.users, model.items))
+        own = {session: users[50 + session] for session, _, _ in batch}
+        lists = brute_force.best_lists(own, items, 10, {post[:2] for post in so_far})
+        expected += [(batch_no, session, rank, score) for session, rank, _, score in lists]
+    assert_rows(job.table.read().select("batch_no", "session_id", "rec_rank", "score"), expected)
+    assert all(score != 0 for *_, score in expected)
+
+
+def test_a_small_batch_reads_only_its_own_users_and_sessions(
+    spark, small, tmp_path, executed_plans, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    recs, items = (read_table(spark, small, x) for x in ("served_recs", "prior_item_factors"))
+    movies = labelled_movies(spark, small)
+    hit, movie = recs.first(), movies.join(items, "item_id").first()
+
+    def last_plan(table, make_job, rows):
+        inbox = f"{tmp_path}/{table}/inbox"
+        job = make_job(read_inbox(spark, inbox, SCHEMAS[table]), f"{tmp_path}/{table}/job")
+        for row in rows:
+            deliver(spark, job, inbox, table, [row])
+        assert job.table.read().count() == 1
+        return executed_plans[-1]
+
+    rating = (hit.user_id, 5, date(2005, 12, 1), hit.item_id)
+    plan = last_plan("ratings", partial(ratings.running_good_pct, recs=recs), [rating] * 2)
+    assert_only_looked_up(plan, "/job/recs/", "user_id")
+    assert_only_looked_up(plan, "/job/table/", "user_id")
+    assert "SortMergeJoin" not in plan
+
+    posts = [(1, seq, movie.label, 4.0, datetime(2006, 1, 3)) for seq in (1, 2)]
+    vectors = partial(sessions.taste_vectors, catalog=movies, items=items)
+    assert_only_looked_up(last_plan("submissions", vectors, posts), "/job/ratings/", "session_id")
+
+
 def test_items_that_left_a_short_weekly_list_can_come_back(spark, awkward):
     job = partial(ratings.weekly_most_popular, n=2)
     final = backfill(read_table(spark, awkward, "ratings"), job, n_deliveries=5)

@@ -3,11 +3,14 @@
 from collections import Counter
 from datetime import date
 from itertools import islice, pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from reelrank import filesystem
 from reelrank.model import als, user_blocks
 from reelrank.model.factors import FactorModel
 from reelrank.model.least_squares import Objective, fold_in
@@ -18,6 +21,7 @@ from reelrank.plans.common_sql import RATED
 from reelrank.plans.inputs import complete_ratings, split_ratings
 from reelrank.sizing import RowsPerTask
 from reelrank.sources.tables import read_table
+from reelrank.workspace import scratch_path, shared_folder, summary_frame, temporary_scratch
 from tests.support import brute_force
 from tests.support.brute_force import as_vectors, rmse, saved_vectors, split_rows
 from tests.support.tables import assert_rows, on, rows_of, sql_frame
@@ -155,6 +159,10 @@ def test_tuning_reports_the_errors_of_each_fit_and_marks_the_best(spark, small):
     for _, same_rank in trials.groupby("n_factors"):
         assert same_rank.sort_values("penalty").train_rmse.is_monotonic_increasing
 
+    mean = np.mean([row[2] for row in split_rows(small, "train")])
+    of_the_mean = rmse(row[2] - mean for row in split_rows(small, "holdout"))
+    assert trials.holdout_rmse.min() < 0.85 * of_the_mean
+
     model = als.fit_als(split_ratings(spark, small).train, rank=4, penalty=1.0)
     users, items = as_vectors(rows_of(model.users)), as_vectors(rows_of(model.items))
     train, holdout = (
@@ -206,3 +214,33 @@ def test_errors_are_null_where_nothing_was_scored(spark, empty):
 def test_impossible_settings_are_refused(spark, empty, settings):
     with pytest.raises(ValueError):
         als.fit_als(complete_ratings(spark, empty), **settings)
+
+
+@pytest.mark.parametrize("most_items", [1000, 5, 0])
+def test_adding_new_users_equals_laying_out_everything(spark, most_items):
+    rows = [(user, item, 1 + user * item % 5) for user in range(6) for item in range(user + 2)]
+    train = summary_frame(spark, rows, "user_id BIGINT, item_id BIGINT, rating INT")
+    old = als.TrainingSet(train.where("user_id < 4"), max_rank=2, max_sums_bytes=48 * most_items)
+    (model, fit), (expected, expected_fit) = (
+        data.start(Objective(rank=2)).finish(2)
+        for data in (old.with_new_users(train.where("user_id >= 4")), als.TrainingSet(train))
+    )
+    assert fit == pytest.approx(expected_fit)
+    assert_rows(model.vectors(), rows_of(expected.vectors()))
+
+
+def test_a_joined_fit_leaves_only_its_final_vectors_in_scratch(spark, awkward):
+    data = als.TrainingSet(split_ratings(spark, awkward).train, max_sums_bytes=0)
+    with temporary_scratch(spark):
+        model, _ = data.start(Objective(rank=2)).finish(3)
+        scratch = Path(urlparse(scratch_path(spark, "probe")).path).parent
+        left = {path.parent.name for path in scratch.rglob("*.parquet")}
+        assert left == {Path(name).parent.name for name in model.vectors().inputFiles()}
+
+
+def test_concurrent_fits_write_into_the_callers_scratch(spark, awkward):
+    before = filesystem.list_names(spark, shared_folder(spark))
+    with temporary_scratch(spark):
+        grid_search(split_ratings(spark, awkward), [1], [0.1, 1.0])
+    added = set(filesystem.list_names(spark, shared_folder(spark))) - set(before)
+    assert not [name for name in added if name.startswith("table-")]
