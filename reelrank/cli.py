@@ -3,21 +3,27 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults, filesystem
+from reelrank.functions.links import DEFAULT_SITES, Sites
 from reelrank.jobs.batch_run import run_application, run_validation
+from reelrank.jobs.form import serve_form
+from reelrank.jobs.settings import Settings
 from reelrank.jobs.start_up import start_up
 from reelrank.operators.catalog import catalog_options
 from reelrank.plans.registry import all_queries
 from reelrank.session import build_session
 from reelrank.sources.line_archive import archive_files
-from reelrank.sources.metadata_files import open_cache, read_metadata_as_cache
+from reelrank.sources.metadata_files import export_cache, open_cache, read_metadata_as_cache
 from reelrank.sources.tables import SCHEMAS
 from reelrank.workspace import temporary_scratch
 
+CACHE_CSV = "cache.csv"
+
 
 def day(text: str) -> date:
     """A day written as 2005-06-30 or 2005/6/30."""
@@ -42,20 +48,37 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"report: {report.path}")
 
 
-def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
-    exported = f"{args.data}/cache.csv"
+def _lookup_inputs(spark: SparkSession, args: argparse.Namespace) -> dict:
+    exported = f"{args.data}/{CACHE_CSV}"
     known = read_metadata_as_cache(spark, exported) if filesystem.exists(spark, exported) else None
+    return {
+        "submissions": spark.read.schema(SCHEMAS["submissions"]).parquet(args.submissions),
+        "cache": open_cache(spark, f"{args.data}/cache", known),
+        "hits": spark.read.schema(SCHEMAS["search_hits"]).parquet(args.hits),
+    }
+
+
+def _sites(args: argparse.Namespace) -> Sites:
+    return Sites(args.page_site, args.poster_site, args.search_site)
+
+
+def _form(spark: SparkSession, args: argparse.Namespace) -> None:
+    pages = serve_form(
+        options=start_up(spark, args.data, args.cutoff, args.demo).options,
+        csv_path=f"{args.data}/{CACHE_CSV}",
+        sites=_sites(args),
+        **_lookup_inputs(spark, args),
+    )
+    _deliver(pages.orderBy("session_id", "seq"), args.output)
+
+
+def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = Settings(args.cutoff, args.train_on, args.keep, args.n, args.k, _sites(args))
+    inputs = _lookup_inputs(spark, args)
     outcome = run_application(
-        spark,
-        args.data,
-        args.run,
-        submissions=spark.read.schema(SCHEMAS["submissions"]).parquet(args.submissions),
-        cache=open_cache(spark, f"{args.data}/cache", known),
-        hits=spark.read.schema(SCHEMAS["search_hits"]).parquet(args.hits),
-        cutoff=args.cutoff,
-        train_on=args.train_on,
-        demo=args.demo,
+        spark, args.data, args.run, settings=settings, demo=args.demo, **inputs
     )
+    export_cache(inputs["cache"], f"{args.data}/{CACHE_CSV}")
     _deliver(outcome.recommendations.orderBy("session_id", "rec_rank"), args.output)
     outcome.report.read("means").show()
     print(f"report: {outcome.report.path}")
@@ -81,6 +104,11 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--demo", action="store_true", help="read sample/ instead of raw/")
     fitting = argparse.ArgumentParser(add_help=False)
     fitting.add_argument("--train-on", choices=["earliest", "latest"], default="earliest")
+    looking_up = argparse.ArgumentParser(add_help=False)
+    looking_up.add_argument("--submissions", required=True, help="Parquet table of the posts")
+    looking_up.add_argument("--hits", required=True, help="Parquet table of the search hits")
+    for kind, base in asdict(DEFAULT_SITES).items():
+        looking_up.add_argument(f"--{kind}-site", default=base, help=f"how {kind} links start")
     showing = argparse.ArgumentParser(add_help=False)
     showing.add_argument("--output", help="write all rows here as Parquet instead of showing some")
 
@@ -92,12 +120,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output", help="folder for the flat ratings and the report")
     command.set_defaults(action=_validate)
 
+    serving = [loading, looking_up, showing]
+    command = commands.add_parser("form", parents=serving, help="show the page of every post")
+    command.set_defaults(action=_form)
+
     command = commands.add_parser(
-        "recommend", parents=[loading, fitting, showing], help="retrain and serve the sessions"
+        "recommend", parents=[*serving, fitting], help="retrain and serve the sessions"
     )
     command.add_argument("run", help="folder for this run's stages; name it again to resume")
-    command.add_argument("--submissions", required=True, help="Parquet table of the form's posts")
-    command.add_argument("--hits", required=True, help="Parquet table of the film service's hits")
+    command.add_argument("-n", type=int, default=defaults.N_SHOWN, help="movies per session")
+    command.add_argument("-k", type=int, default=defaults.N_CANDIDATES, help="candidates for them")
+    command.add_argument("--keep", choices=["last", "all"], default="last", help="of re-ratings")
     command.set_defaults(action=_recommend)
 
     command = commands.add_parser("archive", help="turn text files into a table of lines")

@@ -1,5 +1,6 @@
 """Whole runs from raw rating files. Started again, a run goes on after its last finished stage."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import defaults
 from reelrank.jobs.recommend import SessionModel, describe_candidates, store_and_show, with_sessions
+from reelrank.jobs.settings import Settings
 from reelrank.jobs.start_up import FLAT, start_up
 from reelrank.jobs.validate import Report, latest_report, write_report
 from reelrank.model.als import fit_als
@@ -49,17 +51,18 @@ def run_application(
     submissions: DataFrame,
     cache: StoredTable,
     hits: DataFrame,
+    settings: Settings = Settings(),
     *,
-    cutoff: date = defaults.CUTOFF,
-    train_on: TrainOn = "earliest",
     demo: bool = False,
     catalog: DataFrame | None = None,
 ) -> Outcome:
     """Start up, resolve the sessions, retrain, recommend, and validate that same model.
 
-    ``run_folder`` keeps the stages of one set of submissions; use a new one for the next set.
+    ``run_folder`` keeps the stages of one set of submissions; use a new one for the next set. A
+    run with other settings does not take up these stages.
     """
-    stages = f"{run_folder}/{'demo' if demo else 'full'}-{cutoff.isoformat()}-{train_on}"
+    variant = hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
+    stages = f"{run_folder}/{'demo' if demo else 'full'}-{variant}"
 
     def stage(name: str, write: Callable[[str], None]) -> str:
         with temporary_scratch(spark):
@@ -68,16 +71,22 @@ def run_application(
     def table_stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return spark.read.parquet(stage(name, lambda path: compute().write.parquet(path)))
 
-    loaded = start_up(spark, data_folder, cutoff, demo, catalog)
+    loaded = start_up(spark, data_folder, settings.cutoff, demo, catalog)
     ratings = table_stage("ratings", lambda: loaded.ratings)
     options = table_stage("options", lambda: loaded.options)
-    rated = table_stage("sessions", lambda: resolve_submissions(submissions, options, ratings))
+    rated = table_stage(
+        "sessions", lambda: resolve_submissions(submissions, options, ratings, settings.keep)
+    )
 
-    split = with_sessions(temporal_split(ratings, split_day(cutoff), train_on), rated)
+    split = with_sessions(settings.split(ratings), rated)
     model = FactorModel.load(spark, stage("model", lambda path: fit_als(split.train).save(path)))
     sessions = SessionModel(model, rated)
-    texts = table_stage("texts", lambda: describe_candidates(sessions, options, cache, hits))
-    recommendations = table_stage("recommendations", lambda: store_and_show(sessions, texts, cache))
+    texts = table_stage(
+        "texts", lambda: describe_candidates(sessions, options, cache, hits, settings)
+    )
+    recommendations = table_stage(
+        "recommendations", lambda: store_and_show(sessions, options, texts, cache, settings)
+    )
 
     report_folder = f"{stages}/report"
     report = latest_report(spark, report_folder) or write_report(model, split, report_folder)

@@ -1,7 +1,7 @@
 """Taking in later deliveries of ratings and titles.
 
-A stored table keeps, in ``outcome``, what the last delivery did to each row: 'inserted', 'updated'
-or 'kept'. A merge becomes visible only when it has finished, and may safely be repeated.
+A stored table keeps, in ``outcome``, what the last merge of each row did to it: 'inserted',
+'updated' or 'kept'. A merge becomes visible only when it has finished, and may safely be repeated.
 """
 
 from typing import NamedTuple
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import merge_catalog, parse_catalog_lines
 from reelrank.operators.flat_lines import flat_ratings, judge_flat_lines
-from reelrank.operators.ratings import RATING_COLUMNS, merge_ratings
+from reelrank.operators.ratings import PAIR, RATING_COLUMNS, merge_ratings
+from reelrank.sizing import broadcast_if_few, only_ids_of
 from reelrank.sources.stored import StoredTable, VersionedFolder
+from reelrank.workspace import temporary_scratch
 
 
-def open_table(path: str, initial: DataFrame) -> StoredTable:
-    """The table that deliveries go into. If none is stored yet, it starts as ``initial``."""
+def open_catalog(path: str, initial: DataFrame) -> StoredTable:
+    """The catalog that deliveries go into. If none is stored yet, it starts as ``initial``."""
     rows = initial.withColumn("outcome", F.lit("kept"))
     table = StoredTable(initial.sparkSession, path, rows.schema)
     if table.version() < 0:
@@ -24,9 +26,25 @@ def open_table(path: str, initial: DataFrame) -> StoredTable:
     return table
 
 
+def open_ratings(path: str, initial: DataFrame) -> StoredTable:
+    """The ratings that deliveries go into. At first they are the latest per pair in ``initial``."""
+    rows = merge_ratings(initial, delivered=initial.limit(0))
+    table = StoredTable(initial.sparkSession, path, rows.schema, keys=PAIR)
+    if table.version() < 0:
+        table.replace(rows)
+    return table
+
+
 def deliver_ratings(table: StoredTable, flat_lines: DataFrame) -> DataFrame:
-    """Merge the valid lines of flat rating files into the stored ratings, and read the result."""
-    table.replace(merge_ratings(table.read(), flat_ratings(flat_lines)))
+    """Merge the valid lines of flat rating files into the stored ratings, and read the result.
+
+    Only the delivered pairs are merged and written.
+    """
+    with temporary_scratch(table.spark):
+        delivered = broadcast_if_few(flat_ratings(flat_lines))
+        own_users = only_ids_of(delivered, "user_id")
+        stored = table.read(lambda rows: own_users(rows).join(delivered, PAIR, "left_semi"))
+        table.add(merge_ratings(stored, delivered))
     return table.read()
 
 

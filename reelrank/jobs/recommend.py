@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
+from reelrank.jobs.settings import Settings
 from reelrank.model.als import fit_als
 from reelrank.model.factors import FactorModel, vector_length
 from reelrank.model.least_squares import Objective, fold_in
@@ -20,16 +21,9 @@ from reelrank.operators.metadata import (
     keep_described,
     with_fallback_link,
 )
-from reelrank.operators.ordering import top_per_group
-from reelrank.operators.ratings import (
-    Split,
-    TrainOn,
-    append_ratings,
-    distinct_items,
-    temporal_split,
-)
-from reelrank.operators.sessions import Keep, resolve_submissions, session_ratings
-from reelrank.sources.metadata_files import append_metadata
+from reelrank.operators.ratings import Split, append_ratings, distinct_items
+from reelrank.operators.sessions import resolve_submissions, session_ratings
+from reelrank.sources.metadata_files import store_lookups
 from reelrank.sources.stored import StoredTable
 from reelrank.workspace import materialize
 
@@ -77,16 +71,11 @@ def with_sessions(split: Split, rated: DataFrame) -> Split:
 
 
 def retrain(
-    ratings: DataFrame,
-    submissions: DataFrame,
-    options: DataFrame,
-    train_on: TrainOn = "earliest",
-    keep: Keep = "last",
+    ratings: DataFrame, submissions: DataFrame, options: DataFrame, settings: Settings = Settings()
 ) -> SessionModel:
     """Fit one model to the train side of the ratings and to every session that rated an option."""
-    rated = resolve_submissions(submissions, options, ratings, keep)
-    split = with_sessions(temporal_split(ratings, train_on=train_on), rated)
-    return SessionModel(fit_als(split.train), rated)
+    rated = resolve_submissions(submissions, options, ratings, settings.keep)
+    return SessionModel(fit_als(with_sessions(settings.split(ratings), rated).train), rated)
 
 
 def recommend_new_users(
@@ -94,34 +83,41 @@ def recommend_new_users(
     submissions: DataFrame,
     options: DataFrame,
     cache: DataFrame,
-    n: int = defaults.N_SHOWN,
-    k: int = defaults.N_CANDIDATES,
-    train_on: TrainOn = "earliest",
-    keep: Keep = "last",
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Retrain, and give each session up to ``n`` unseen movies that the cache can describe."""
     options = materialize(options)
-    sessions = retrain(ratings, submissions, options, train_on, keep)
-    return sessions.show(described_items(options, cache), n, k)
+    sessions = retrain(ratings, submissions, options, settings)
+    return sessions.show(described_items(options, cache, settings.sites), settings.n, settings.k)
 
 
 def describe_candidates(
-    sessions: SessionModel, options: DataFrame, cache: StoredTable, hits: DataFrame
+    sessions: SessionModel,
+    options: DataFrame,
+    cache: StoredTable,
+    hits: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
-    """The texts of the options that some session may be shown. Only uncached ones are looked up."""
-    wanted = options.join(sessions.candidate_items(), "item_id", "left_semi")
-    return cached_or_looked_up(wanted, cache.read(), hits)
+    """The texts of the labels that some session may be shown. Only uncached ones are looked up."""
+    wanted = options.join(sessions.candidate_items(settings.k), "item_id", "left_semi")
+    return cached_or_looked_up(materialize(wanted), cache.read(), hits, settings.sites)
 
 
-def store_and_show(sessions: SessionModel, texts: DataFrame, cache: StoredTable) -> DataFrame:
+def store_and_show(
+    sessions: SessionModel,
+    options: DataFrame,
+    texts: DataFrame,
+    cache: StoredTable,
+    settings: Settings,
+) -> DataFrame:
     """Store the lookups among the candidates' ``texts``, and list the described candidates.
 
-    A miss is stored too, as a blank row, so that no label is looked up again. Of movies that share
-    a label, the one that the label resolves to speaks for it.
+    Movies that share a label share its texts.
     """
-    answers = texts.where(F.col("origin") == "lookup")
-    append_metadata(top_per_group(answers, ["label"], ["item_id"], 1, "_nth"), cache)
-    return sessions.show(with_fallback_link(keep_described(texts)))
+    store_lookups(texts, cache)
+    described = with_fallback_link(keep_described(texts), settings.sites)
+    showable = options.select("item_id", "label").join(described, "label")
+    return sessions.show(showable, settings.n, settings.k)
 
 
 def recommend_with_lookups(
@@ -130,12 +126,13 @@ def recommend_with_lookups(
     options: DataFrame,
     cache: StoredTable,
     hits: DataFrame,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Like :func:`recommend_new_users`, but candidates that the cache lacks are looked up."""
     options = materialize(options)
-    sessions = retrain(ratings, submissions, options)
-    texts = materialize(describe_candidates(sessions, options, cache, hits))
-    return store_and_show(sessions, texts, cache)
+    sessions = retrain(ratings, submissions, options, settings)
+    texts = materialize(describe_candidates(sessions, options, cache, hits, settings))
+    return store_and_show(sessions, options, texts, cache, settings)
 
 
 def session_vectors(rated: DataFrame, items: DataFrame, objective: Objective) -> DataFrame:

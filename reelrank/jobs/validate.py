@@ -21,7 +21,7 @@ _PARTS = {"means": score_means, "histogram": score_histogram, "density": score_d
 
 @dataclass(frozen=True)
 class Report:
-    """A finished report, whose parts are the tables 'means', 'histogram' and 'density'."""
+    """A finished report, with the tables 'scores' (per user), 'means', 'histogram', 'density'."""
 
     spark: SparkSession
     path: str
@@ -40,7 +40,8 @@ def write_report(model: FactorModel, split: Split, report_folder: str) -> Report
     spark = split.holdout.sparkSession
 
     def write(path: str) -> None:
-        tally = score_tally(evaluate_recommender(model, split))
+        evaluate_recommender(model, split).write.parquet(f"{path}/scores")
+        tally = score_tally(Report(spark, path).read("scores"))
         for part, summarize in _PARTS.items():
             summarize(tally).write.parquet(f"{path}/{part}")
 

@@ -93,31 +93,30 @@ def look_up_labels(labels: DataFrame, hits: DataFrame, sites: Sites = DEFAULT_SI
 
 
 def cached_or_looked_up(
-    movies: DataFrame, cache: DataFrame, hits: DataFrame, sites: Sites = DEFAULT_SITES
+    labels: DataFrame, cache: DataFrame, hits: DataFrame, sites: Sites = DEFAULT_SITES
 ) -> DataFrame:
-    """Each movie's item_id, label, texts and their ``origin``: the 'cache', or else a 'lookup'."""
-    movies = materialize(movies.join(cached_texts(cache), "label", "left"))
-    is_cached = F.col("tagline").isNotNull()
-    answers = match_candidates(movies.where(~is_cached).drop(*TEXT_COLUMNS), hits, sites)
-    from_cache, from_lookup = (
-        rows.select("item_id", "label", *TEXT_COLUMNS, F.lit(origin).alias("origin"))
-        for origin, rows in (("cache", movies.where(is_cached)), ("lookup", answers))
-    )
-    return from_cache.unionByName(from_lookup)
+    """Each distinct label with its texts and their ``origin``: the 'cache' or one 'lookup'."""
+    labels = labels.select("label").distinct()
+    from_cache = labels.join(cached_texts(cache), "label").withColumn("origin", F.lit("cache"))
+    answers = look_up_labels(uncached(labels, cache), hits, sites)
+    return from_cache.unionByName(answers.withColumn("origin", F.lit("lookup")))
 
 
 def form_pages(
     submissions: DataFrame, options: DataFrame, cache: DataFrame, sites: Sites = DEFAULT_SITES
 ) -> DataFrame:
-    """What the rating form shows for each post: a 'described', 'plain' or 'unknown' page."""
-    pages = enrich_items(options.select("label").distinct(), cache, sites).withColumn(
-        "page_kind", F.when(is_described(), "described").otherwise("plain")
-    )
+    """What the rating form shows for each post from the cache alone."""
+    return pages_for(submissions, enrich_items(options.select("label").distinct(), cache, sites))
+
+
+def pages_for(submissions: DataFrame, texts: DataFrame) -> DataFrame:
+    """A page per post: 'described' or 'plain' if ``texts`` has its label, and else 'unknown'."""
+    pages = texts.withColumn("page_kind", F.when(is_described(), "described").otherwise("plain"))
     posts = submissions.select("session_id", "seq", "label").distinct()
     return (
         posts.join(materialize(pages), "label", "left")
         .fillna("unknown", ["page_kind"])
-        .select("session_id", "seq", "page_kind", *TEXT_COLUMNS)
+        .select("session_id", "seq", "page_kind", *texts.drop("label").columns)
     )
 
 

@@ -11,10 +11,10 @@ def day(text: str) -> str:
                      AND NOT starts_with({text}, '0000') THEN TRY_CAST({text} AS DATE) END"""
 
 
-def search_link(label: str) -> str:
+def search_link(label: str, site: str = "https://search.example/?q=") -> str:
     encoded = f"url_encode(replace({label}, '- ', ''))"
     as_form = f"replace(replace(replace({encoded}, '%20', '+'), '%2A', '*'), '~', '%7E')"
-    return f"'https://search.example/?q=' || {as_form}"
+    return f"'{site}' || {as_form}"
 
 
 OPTION_ORDER = "release_year DESC NULLS FIRST, title, item_id"
@@ -70,6 +70,17 @@ texts AS (
     FROM metadata_cache WHERE label IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY label ORDER BY row_no) = 1)"""
 
+ANSWERS = f"""{OPTIONS}, {TEXTS},
+asked AS (
+    SELECT label, regexp_full_match(right(label, 7), ' - [0-9]{{4}}') AS has_year
+    FROM (SELECT DISTINCT label FROM offered) ANTI JOIN texts USING (label)),
+answers AS (
+    SELECT label, ext_id, tagline, overview, poster_path
+    FROM asked LEFT JOIN search_hits
+         ON title = CASE WHEN has_year THEN left(label, -7) ELSE label END
+         AND (NOT has_year OR split_part(release_date, '-', 1) = right(label, 4))
+    QUALIFY row_number() OVER (PARTITION BY label ORDER BY hit_rank) = 1)"""
+
 BLOCK_LINES = f"""
 owned AS (
     SELECT *, contains(line_text, ':') AS is_header, string_split(line_text, ',') AS f,

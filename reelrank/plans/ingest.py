@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.jobs.deliveries import deliver_catalog, deliver_ratings, open_table, quarantine_lines
+from reelrank.jobs.deliveries import (
+    deliver_catalog,
+    deliver_ratings,
+    open_catalog,
+    open_ratings,
+    quarantine_lines,
+)
 from reelrank.jobs.start_up import CATALOG, RAW, SAMPLE, start_up
 from reelrank.operators.blocks import audit_blocks, with_chunks
 from reelrank.operators.catalog import catalog_options
@@ -79,12 +85,11 @@ def quarantine_flat_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_rating_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored ratings after the flat files are merged in: each user's latest per item."""
-    ratings = complete_ratings(spark, sf_dir).select("user_id", "item_id", "rating", "rated_on")
-    stored = open_table(scratch_path(spark, "ratings"), ratings)
+    stored = open_ratings(scratch_path(spark, "ratings"), complete_ratings(spark, sf_dir))
     return deliver_ratings(stored, read_table(spark, sf_dir, "rating_csv_lines"))
 
 
 def merge_catalog_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored catalog after the catalog files have added titles and corrected others."""
-    stored = open_table(scratch_path(spark, "movies"), read_table(spark, sf_dir, "movies"))
+    stored = open_catalog(scratch_path(spark, "movies"), read_table(spark, sf_dir, "movies"))
     return deliver_catalog(stored, read_table(spark, sf_dir, "catalog_lines"))

@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.model.factors import FactorModel
 from reelrank.operators.catalog import rated_catalog, with_labels
 from reelrank.operators.ratings import Split, TrainOn, drop_incomplete, temporal_split
+from reelrank.sources.metadata_files import open_cache
+from reelrank.sources.stored import StoredTable
 from reelrank.sources.tables import read_table
+from reelrank.workspace import scratch_path
 
 
 def complete_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,3 +37,9 @@ def prior_model(spark: SparkSession, sf_dir: str) -> FactorModel:
         read_table(spark, sf_dir, "prior_user_factors"),
         read_table(spark, sf_dir, "prior_item_factors"),
     )
+
+
+def stored_cache(spark: SparkSession, sf_dir: str) -> StoredTable:
+    """A stored copy of the metadata cache, to which a query may add its lookups."""
+    initial = read_table(spark, sf_dir, "metadata_cache")
+    return open_cache(spark, scratch_path(spark, "cache"), initial)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reelrank.jobs import recommend
 from reelrank.jobs.batch_run import run_application
+from reelrank.jobs.release import DECISION_TYPES, release_model
+from reelrank.jobs.settings import Settings
 from reelrank.jobs.start_up import RAW, SAMPLE
 from reelrank.model.als import fit_als
 from reelrank.model.scoring import nearest_items, recommend_approximately, recommend_for_users
@@ -12,9 +14,8 @@ from reelrank.operators.co_likes import co_liked_items
 from reelrank.operators.evaluation import MODEL, POPULARITY
 from reelrank.operators.metadata import TEXT_COLUMNS, described_items
 from reelrank.operators.popularity import most_popular, popular_unseen
-from reelrank.operators.ratings import TrainOn, distinct_users
+from reelrank.operators.ratings import distinct_users
 from reelrank.operators.recommendations import exclude_rated, shortlist
-from reelrank.operators.sessions import Keep
 from reelrank.plans.ingest import restore_data_folder
 from reelrank.plans.inputs import (
     complete_ratings,
@@ -22,21 +23,20 @@ from reelrank.plans.inputs import (
     prior_model,
     rated_movies,
     split_ratings,
+    stored_cache,
 )
-from reelrank.sources.metadata_files import open_cache
-from reelrank.sources.stored import StoredTable
 from reelrank.sources.tables import read_table
 from reelrank.workspace import scratch_path
 
 
 def recommend_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten unseen, described movies for each web session, from a model retrained with them all."""
-    return _recommend_new_users(spark, sf_dir, train_on="earliest", keep="last")
+    return _recommend_new_users(spark, sf_dir, Settings())
 
 
 def recommend_new_users_latest_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sessions' lists from a model of current taste: the latest quarter and every post."""
-    return _recommend_new_users(spark, sf_dir, train_on="latest", keep="all")
+    return _recommend_new_users(spark, sf_dir, Settings(train_on="latest", keep="all"))
 
 
 def recommend_with_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def recommend_with_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
         complete_ratings(spark, sf_dir),
         read_table(spark, sf_dir, "submissions"),
         rated_movies(spark, sf_dir),
-        _stored_cache(spark, sf_dir),
+        stored_cache(spark, sf_dir),
         read_table(spark, sf_dir, "search_hits"),
     )
     return lists.drop(*TEXT_COLUMNS)
@@ -61,6 +61,20 @@ def demo_files_to_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame
     return _run_application(spark, sf_dir, demo=True)
 
 
+def release_model_and_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten unseen movies per user from the saved or a retrained model, whichever predicts better."""
+    release = release_model(
+        split_ratings(spark, sf_dir),
+        read_table(spark, sf_dir, "movies"),
+        scratch_path(spark, "releases"),
+        prior_model(spark, sf_dir),
+    )
+    decision = release.decision()._asdict()
+    return release.lists().withColumns(
+        {name: F.lit(decision[name]).cast(kind) for name, kind in DECISION_TYPES.items()}
+    )
+
+
 def fold_in_session_recs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten unseen movies for each web session from the saved item vectors, without retraining."""
     return recommend.recommend_by_fold_in(
@@ -120,16 +134,13 @@ def co_liked_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return co_liked_items(split_ratings(spark, sf_dir).train)
 
 
-def _recommend_new_users(
-    spark: SparkSession, sf_dir: str, train_on: TrainOn, keep: Keep
-) -> DataFrame:
+def _recommend_new_users(spark: SparkSession, sf_dir: str, settings: Settings) -> DataFrame:
     return recommend.recommend_new_users(
         complete_ratings(spark, sf_dir),
         read_table(spark, sf_dir, "submissions"),
         rated_movies(spark, sf_dir),
         read_table(spark, sf_dir, "metadata_cache"),
-        train_on=train_on,
-        keep=keep,
+        settings,
     )
 
 
@@ -139,7 +150,7 @@ def _run_application(spark: SparkSession, sf_dir: str, demo: bool) -> DataFrame:
         restore_data_folder(spark, sf_dir, SAMPLE if demo else RAW),
         scratch_path(spark, "run"),
         read_table(spark, sf_dir, "submissions"),
-        _stored_cache(spark, sf_dir),
+        stored_cache(spark, sf_dir),
         read_table(spark, sf_dir, "search_hits"),
         demo=demo,
         catalog=labelled_movies(spark, sf_dir),
@@ -150,8 +161,3 @@ def _run_application(spark: SparkSession, sf_dir: str, demo: bool) -> DataFrame:
         for method in (MODEL, POPULARITY)
     }
     return outcome.recommendations.withColumns(verdict)
-
-
-def _stored_cache(spark: SparkSession, sf_dir: str) -> StoredTable:
-    initial = read_table(spark, sf_dir, "metadata_cache")
-    return open_cache(spark, scratch_path(spark, "cache"), initial)

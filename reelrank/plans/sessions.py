@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.functions.links import Sites
+from reelrank.jobs.form import serve_form
 from reelrank.operators import sessions
 from reelrank.operators.metadata import form_pages
 from reelrank.operators.ratings import append_ratings
-from reelrank.plans.inputs import complete_ratings, rated_movies, split_ratings
+from reelrank.plans.inputs import complete_ratings, rated_movies, split_ratings, stored_cache
 from reelrank.sources.tables import read_table
+from reelrank.workspace import scratch_path
+
+FORM_SITES = Sites(
+    page="https://cinema.example/title/",
+    poster="https://posters.example/full",
+    search="https://find.example/?q=",
+)
 
 
 def rating_form_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -18,6 +27,18 @@ def rating_form_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def serve_form_with_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each post's page when submitted movies that the cache lacks are looked up and stored."""
+    return serve_form(
+        read_table(spark, sf_dir, "submissions"),
+        rated_movies(spark, sf_dir),
+        stored_cache(spark, sf_dir),
+        read_table(spark, sf_dir, "search_hits"),
+        f"{scratch_path(spark, 'export')}/cache.csv",
+        FORM_SITES,
+    )
+
+
 def session_rating_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each session's table of its own ratings, as displayed."""
     return sessions.latest_submissions(read_table(spark, sf_dir, "submissions"))

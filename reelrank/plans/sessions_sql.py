@@ -1,6 +1,6 @@
 """The results of ``sessions`` in DuckDB SQL."""
 
-from reelrank.plans.common_sql import IS_DESCRIBED, OPTIONS, POSTS, TEXTS, search_link
+from reelrank.plans.common_sql import ANSWERS, IS_DESCRIBED, OPTIONS, POSTS, TEXTS, search_link
 
 _NEW_USER_ID = "(SELECT max(user_id) FROM rated) + dense_rank() OVER (ORDER BY session_id)"
 
@@ -16,6 +16,25 @@ SELECT session_id, seq, coalesce(page_kind, 'unknown') AS page_kind,
        tagline, overview, poster_url, page_url
 FROM (SELECT DISTINCT session_id, seq, label FROM submissions) LEFT JOIN shown USING (label)"""
 
+SERVE_FORM_WITH_LOOKUPS = f"""
+WITH {ANSWERS},
+known AS (
+    SELECT 'cache' AS origin, * FROM texts SEMI JOIN offered USING (label)
+    UNION ALL
+    SELECT 'lookup', label, coalesce(tagline, ''), coalesce(overview, ''),
+           coalesce('https://posters.example/full' || nullif(poster_path, ''), ''),
+           coalesce('https://cinema.example/title/' || ext_id, '')
+    FROM answers),
+shown AS (
+    SELECT label, CASE WHEN {IS_DESCRIBED} THEN 'described' ELSE 'plain' END AS page_kind,
+           origin, tagline, overview, poster_url,
+           coalesce(nullif(page_url, ''), {search_link("label", "https://find.example/?q=")})
+               AS page_url
+    FROM known)
+SELECT session_id, seq, coalesce(page_kind, 'unknown') AS page_kind,
+       origin, tagline, overview, poster_url, page_url
+FROM (SELECT DISTINCT session_id, seq, label FROM submissions) LEFT JOIN shown USING (label)"""
+
 SESSION_RATING_TABLE = """
 WITH latest AS (
     SELECT session_id, label, max(seq) AS seq, arg_max(rating, seq) AS rating,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.metadata import TEXT_COLUMNS, uncached
-from reelrank.sources.stored import StoredTable
+from reelrank.operators.metadata import TEXT_COLUMNS, cached_texts, uncached
+from reelrank.sources.stored import StoredTable, replace_folder
 from reelrank.sources.tables import SCHEMAS
 
 # The CSV's header, for the label and the four texts.
@@ -53,3 +53,14 @@ def append_metadata(rows: DataFrame, cache: StoredTable) -> None:
     last_row_no = stored.agg(F.coalesce(F.max("row_no"), F.lit(0))).first()[0]
     row_no = F.monotonically_increasing_id() + last_row_no + 1
     cache.add(uncached(rows, stored).withColumn("row_no", row_no))
+
+
+def store_lookups(texts: DataFrame, cache: StoredTable) -> None:
+    """Store the ``texts`` whose origin is a lookup. A miss too, so that it is not tried again."""
+    append_metadata(texts.where(F.col("origin") == "lookup"), cache)
+
+
+def export_cache(cache: StoredTable, path: str) -> None:
+    """Write the cache as a CSV folder in place of the last, with the row that counts per label."""
+    texts = cached_texts(cache.read())
+    replace_folder(cache.spark, path, lambda folder: write_metadata(texts, folder))

@@ -5,30 +5,45 @@ from datetime import date
 import pytest
 
 from reelrank import cli
-from reelrank.jobs import batch_run, deliveries
+from reelrank.jobs import batch_run, deliveries, release
+from reelrank.jobs.form import serve_form
 from reelrank.jobs.start_up import RAW, start_up
+from reelrank.operators.metadata import cached_texts
 from reelrank.plans import evaluation_sql, ingest_sql, serving, training
-from reelrank.plans.common_sql import POSTS
+from reelrank.plans.common_sql import ANSWERS, POSTS
 from reelrank.plans.ingest import restore_data_folder
-from reelrank.plans.inputs import complete_ratings, labelled_movies
-from reelrank.sources.metadata_files import append_metadata, open_cache
-from reelrank.sources.tables import read_table
+from reelrank.plans.inputs import (
+    complete_ratings,
+    labelled_movies,
+    prior_model,
+    rated_movies,
+    split_ratings,
+)
+from reelrank.sources.metadata_files import append_metadata, open_cache, read_metadata
+from reelrank.sources.tables import SCHEMAS, read_table
 from reelrank.workspace import summary_frame
-from tests.support.tables import assert_rows, rows_of, run_sql
+from tests.support.plans import assert_only_looked_up
+from tests.support.tables import assert_rows, numbered, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
-    ("deliver", "initial", "lines"),
+    ("open_table", "deliver", "initial", "lines"),
     [
-        (deliveries.deliver_ratings, complete_ratings, "rating_csv_lines"),
-        (deliveries.deliver_catalog, lambda *where: read_table(*where, "movies"), "catalog_lines"),
+        (deliveries.open_ratings, deliveries.deliver_ratings, complete_ratings, "rating_csv_lines"),
+        (
+            deliveries.open_catalog,
+            deliveries.deliver_catalog,
+            lambda *where: read_table(*where, "movies"),
+            "catalog_lines",
+        ),
     ],
 )
-def test_a_repeated_delivery_changes_nothing(spark, awkward, tmp_path, deliver, initial, lines):
+def test_a_repeated_delivery_changes_nothing(
+    spark, awkward, tmp_path, open_table, deliver, initial, lines
+):
     first, second = (
         deliver(
-            deliveries.open_table(str(tmp_path), initial(spark, awkward)),
-            read_table(spark, awkward, lines),
+            open_table(str(tmp_path), initial(spark, awkward)), read_table(spark, awkward, lines)
         )
         for _ in range(2)
     )
@@ -37,6 +52,59 @@ def test_a_repeated_delivery_changes_nothing(spark, awkward, tmp_path, deliver,
     assert "inserted" not in {row[-1] for row in rows_of(second)}
 
 
+def test_a_small_delivery_reads_and_writes_only_its_own_pairs(
+    spark, small, tmp_path, executed_plans, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    table = deliveries.open_ratings(str(tmp_path), complete_ratings(spark, small))
+    lines = numbered("late.csv", ["header", "-5,4,2006-01-01,-6", "-7,1,2006-01-01,-6"])
+    deliveries.deliver_ratings(table, summary_frame(spark, lines, SCHEMAS["rating_csv_lines"]))
+
+    assert len(list(tmp_path.glob("snapshots/v*"))) == 1
+    assert spark.read.parquet(f"{tmp_path}/additions/v*").count() == 2
+    assert_only_looked_up(executed_plans[-1], "/snapshots/", "user_id")
+
+
+def test_the_form_looks_up_each_submitted_option_once_and_exports_the_cache(
+    spark, awkward, tmp_path
+):
+    before = read_table(spark, awkward, "metadata_cache")
+    cache, exported = open_cache(spark, str(tmp_path / "cache"), before), f"{tmp_path}/cache.csv"
+    submissions, hits = (read_table(spark, awkward, x) for x in ("submissions", "search_hits"))
+    options = rated_movies(spark, awkward)
+    first, second = (serve_form(submissions, options, cache, hits, exported) for _ in range(2))
+
+    assert rows_of(first.drop("origin")) == rows_of(second.drop("origin"))
+    assert set(rows_of(second.select("origin"))) == {("cache",), (None,)}
+    asked = f"WITH {ANSWERS} SELECT label FROM answers SEMI JOIN submissions USING (label)"
+    assert_rows(cache.read().exceptAll(before).select("label"), run_sql(awkward, asked)[1])
+    assert cache.read().count() > before.count() and before.exceptAll(cache.read()).isEmpty()
+    assert rows_of(read_metadata(spark, exported)) == rows_of(cached_texts(cache.read()))
+
+
+def test_a_losing_or_stopped_retraining_leaves_the_live_model(spark, small, tmp_path, monkeypatch):
+    split, movies = split_ratings(spark, small), read_table(spark, small, "movies")
+
+    def release_from(train):
+        challenge = split._replace(train=train)
+        return release.release_model(challenge, movies, str(tmp_path), prior_model(spark, small))
+
+    first = release_from(split.train)
+    second = release_from(split.train.withColumn("rating", 6 - split.train["rating"]))
+    assert [one.decision().live_model for one in (first, second)] == ["retrained", "saved"]
+    assert rows_of(second.model().vectors()) == rows_of(first.model().vectors())
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(release, "fit_als", lambda _: first.model())
+    monkeypatch.setattr(release, "recommend_for_users", stop)
+    with pytest.raises(InterruptedError):
+        release_from(split.train)
+    assert release.latest_release(spark, str(tmp_path)) == second
+    assert rows_of(second.lists()) == rows_of(first.lists())
+
+
 def test_every_flat_line_is_either_valid_or_in_quarantine(spark, awkward, tmp_path):
     lines = read_table(spark, awkward, "rating_csv_lines")
     valid, rejected = deliveries.quarantine_lines(lines, str(tmp_path))

@@ -26,7 +26,7 @@ def assert_matches(spark, folder, query, statement):
 
 @on("medium", "awkward")
 @pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_matches_sql(spark, folder, query, statement):
+def test_query_matches_sql(spark, folder, executed_plans, query, statement):
     assert_matches(spark, folder, query, statement)
 
 

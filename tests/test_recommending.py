@@ -8,9 +8,9 @@ import pytest
 from reelrank.jobs.validate import latest_report, write_report
 from reelrank.model.trainers import BroadcastTrainer
 from reelrank.plans import evaluation_sql, serving, sessions_sql, training
-from reelrank.plans.common_sql import IS_DESCRIBED, OPTIONS, SPLIT, TEXTS, search_link
+from reelrank.plans.common_sql import ANSWERS, IS_DESCRIBED, OPTIONS, SPLIT, TEXTS, search_link
 from reelrank.plans.inputs import prior_model, split_ratings
-from tests.support.brute_force import as_vectors, best_lists, rmse, split_rows
+from tests.support.brute_force import as_vectors, best_lists, rmse, saved_vectors, split_rows
 from tests.support.plans import assert_distributed
 from tests.support.tables import assert_rows, on, rows_of, run_sql
 
@@ -33,15 +33,12 @@ SELECT item_id, label, tagline, overview, poster_url,
 FROM offered JOIN texts USING (label) WHERE {IS_DESCRIBED}"""
 
 DESCRIPTION_ORIGINS = f"""
-WITH {OPTIONS}, {TEXTS},
-answers AS (
-    SELECT item_id, label, tagline, overview, poster_path AS poster_url
-    FROM offered ANTI JOIN texts USING (label) JOIN search_hits USING (title)
-    WHERE release_year IS NULL OR split_part(release_date, '-', 1) = release_year::VARCHAR
-    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY hit_rank) = 1)
+WITH {ANSWERS}
 SELECT item_id, label, 'cache' FROM offered JOIN texts USING (label) WHERE {IS_DESCRIBED}
 UNION ALL
-SELECT item_id, label, 'lookup' FROM answers WHERE {IS_DESCRIBED}"""
+SELECT item_id, label, 'lookup'
+FROM offered JOIN (SELECT *, poster_path AS poster_url FROM answers) USING (label)
+WHERE {IS_DESCRIBED}"""
 
 
 @pytest.fixture
@@ -75,12 +72,21 @@ def expected_session_lists(folder, fitted, showable_sql, trained_sql=TRAINED_USE
     return [row for rows in shown.values() for row in rows]
 
 
+def assert_personal(rows):
+    """No list is shared by most sessions."""
+    lists = defaultdict(tuple)
+    for session, _, item, *_ in rows:
+        lists[session] += (item,)
+    assert max(Counter(lists.values()).values()) < len(lists) / 2
+
+
 @on("medium", "awkward")
-def test_sessions_get_their_best_unseen_described_candidates(spark, folder, fitted):
+def test_sessions_get_their_best_unseen_described_candidates(spark, folder, fitted, executed_plans):
     result = serving.recommend_new_users(spark, folder)
     assert_distributed(result)
     expected = expected_session_lists(folder, fitted, CACHED_DESCRIPTIONS)
     assert_rows(result, expected)
+    assert_personal(expected)
     means = dict(run_sql(folder, OPTION_MEANS)[1])
     assert np.mean([means[row[2]] for row in expected]) > np.mean(list(means.values()))
 
@@ -97,11 +103,27 @@ def test_lookups_describe_candidates_that_the_cache_lacks(spark, folder, fitted)
     expected = expected_session_lists(folder, fitted, DESCRIPTION_ORIGINS)
     assert_rows(result, expected)
     assert {row[-1] for row in expected} == {"cache", "lookup"}
+    assert_personal(expected)
 
-    lists = defaultdict(tuple)
-    for session, _, item, *_ in expected:
-        lists[session] += (item,)
-    assert max(Counter(lists.values()).values()) < len(lists) / 2
+
+@on("small", "awkward")
+def test_the_model_with_the_lower_holdout_error_is_released(spark, folder, fitted, executed_plans):
+    result = serving.release_model_and_lists(spark, folder)
+    train, holdout = split_rows(folder, "train"), split_rows(folder, "holdout")
+    models = {
+        "saved": [saved_vectors(folder, side) for side in ("user", "item")],
+        "retrained": [as_vectors(side) for side in fitted[0]],
+    }
+    assert set(models["retrained"][0]) == {row[0] for row in train}
+    known = [row for row in holdout if all(row[0] in u and row[1] in i for u, i in models.values())]
+    errors = {name: rmse(r - u[a] @ i[b] for a, b, r in known) for name, (u, i) in models.items()}
+    winner = min(errors, key=errors.get)
+
+    users, items = models[winner]
+    listed = {row[0] for row in run_sql(folder, "SELECT item_id FROM movies")[1]} & set(items)
+    seen = {row[:2] for row in train + holdout}
+    lists = best_lists(users, {item: items[item] for item in listed}, 10, seen)
+    assert_rows(result, [(*row, winner, len(known), *errors.values()) for row in lists])
 
 
 def holdout_lists(users, items, holdout):
@@ -190,3 +212,7 @@ def test_a_report_has_three_consistent_parts_and_replaces_the_last(spark, awkwar
 
 def test_no_sessions_give_no_lists(spark, empty):
     assert rows_of(serving.recommend_with_lookups(spark, empty)) == []
+
+
+def test_no_users_give_an_empty_release(spark, empty):
+    assert rows_of(serving.release_model_and_lists(spark, empty)) == []
