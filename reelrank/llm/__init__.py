@@ -3,6 +3,7 @@
 They take a DataFrame of documents with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - A null text counts as an empty one, and every text is read whole, however long.
+- Bytes that are not valid UTF-8 are read as the replacement character.
 - Every row is a document, also one whose id is null or repeated.
 - Other columns pass through. One that is named like a result column is replaced by it.
 - An empty table gives an empty result.

@@ -69,6 +69,17 @@ def find_contamination(
     )
 
 
+def longest_quotes(report: DataFrame) -> DataFrame:
+    """From a report, each quoted item's longest match and its place. Ties go to the earliest."""
+    place = F.struct((-F.col("n_words")).alias("fewer"), "doc_id", "start_word", "item_word")
+    return (
+        report.select("doc_id", F.inline("matches"))
+        .groupBy("item_id")
+        .agg(F.max("n_words").alias("n_words"), F.min(place).alias("place"))
+        .select("item_id", "n_words", "place.doc_id", "place.start_word", "place.item_word")
+    )
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without a match, unchanged. Those without words stay."""
     hit = find_contamination(docs, benchmark, window).where(F.size("matches") > 0)

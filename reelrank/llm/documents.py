@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import bounded_slices
 
+Batches = Iterator[pa.RecordBatch]
+
 # A task works on this much text at a time, which bounds its arrays and keeps them in the cache.
 PIECE_BYTES = 1 << 20
 
@@ -29,7 +31,13 @@ def text_function(
         results = [compute(*(column[part].fill_null("") for column in texts)) for part in parts]
         return pa.concat_arrays(results)
 
-    return F.arrow_udf(over_pieces, returns)
+    function = F.arrow_udf(over_pieces, returns)
+    return lambda *texts: function(*map(F.make_valid_utf8, texts))
+
+
+def map_texts(rows: DataFrame, compute: Callable[[Batches], Batches], returns: str) -> DataFrame:
+    """``mapInArrow`` over the rows without nulls, with every ``text`` made valid UTF-8."""
+    return rows.dropna().withColumn("text", F.make_valid_utf8("text")).mapInArrow(compute, returns)
 
 
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:

@@ -8,7 +8,6 @@ Words are lower-cased runs of letters and combining marks, padded with spaces fo
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import changes, offsets_of, owners_of, ranges, record
-from reelrank.llm.documents import pieces, text_function, with_fields
+from reelrank.llm.documents import Batches, map_texts, pieces, text_function, with_fields
 from reelrank.llm.words import Words, hash_slices, hash_strings, split_letters
 from reelrank.sizing import broadcast_if_few
 from reelrank.workspace import materialize
@@ -101,9 +100,9 @@ def fit_language_model(
     most frequent within their language. Rarer words are scored by backing off, as unseen ones are.
     Repeated rows count again. Without any labelled word, the model calls every text ``und``.
     """
-    labelled = docs.select("lang", "text").dropna()
+    labelled = docs.select("lang", "text")
     words = materialize(
-        labelled.mapInArrow(_count_words, "lang STRING, feature STRING, n BIGINT")
+        map_texts(labelled, _count_words, "lang STRING, feature STRING, n BIGINT")
         .groupBy("lang", "feature")
         .agg(F.sum("n").alias("n"))
     )
@@ -136,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, identify("text"))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Batches) -> Batches:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))

@@ -62,10 +62,10 @@ _TEXTS = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this"),
     ("mit", "this permission notice shall be included in all copies or substantial portions"),
     ("x11", "the name of the x consortium shall not be used in advertising"),
-    ("isc", "distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("isc", "software for any purpose with or without fee is hereby granted provided that"),
     ("0bsd", "for any purpose with or without fee is hereby granted the software is provided"),
     ("bsd", "redistribution and use in source and binary forms with or without modification"),
-    ("bsd-3-clause", "neither the names? of( _){1,12} nor the names of( _){1,3} may be used to endorse"),
+    ("bsd-3-clause", "neither the names? of( _){1,12} nor the names of( _){1,3} may be used"),
     ("bsd-4-clause", "all advertising materials mentioning features or use of this software must"),
     ("bsd-3-clause-clear", "no express or implied licenses to any party s patent rights are granted"),
     ("apache-2.0", "apache org licenses license 2 0"),
@@ -77,7 +77,7 @@ _TEXTS = (
     ("lgpl-2.1", "applies to some specially designated software packages typically libraries"),
     ("lgpl-3.0", "supplemented by the additional permissions listed below"),
     ("gfdl", "with no invariant sections no front cover texts and no back cover texts"),
-    ("classpath-exception-2.0", "give you permission to link this library with independent modules"),
+    ("classpath-exception-2.0", "permission to link this library with independent modules"),
     ("fsfap", "copying and distribution of this file with or without modification are permitted"),
     ("mpl-2.0", "if a copy of the mpl was not distributed with this file"),
     ("mpl-2.0", "mozilla org mpl 2 0"),
@@ -140,13 +140,16 @@ _VERSIONED_FAMILIES = (
     ("ogl-uk", f"open government {_LICENSE}", "ogl uk", "2.0 3.0"),
 )
 
+_NC = "(noncommercial|non commercial)"
+_ND = "(noderivs|noderivatives|no derivatives)"
+_SA = "(sharealike|share alike)"
 # The conditions of each Creative Commons license, in short and in full.
 _COMMONS_TERMS = (
-    ("by nc nd", "attribution (noncommercial|non commercial) (noderivs|noderivatives|no derivatives)"),
-    ("by nc sa", "attribution (noncommercial|non commercial) (sharealike|share alike)"),
-    ("by nc", "attribution (noncommercial|non commercial)"),
-    ("by nd", "attribution (noderivs|noderivatives|no derivatives)"),
-    ("by sa", "attribution (sharealike|share alike)"),
+    ("by nc nd", f"attribution {_NC} {_ND}"),
+    ("by nc sa", f"attribution {_NC} {_SA}"),
+    ("by nc", f"attribution {_NC}"),
+    ("by nd", f"attribution {_ND}"),
+    ("by sa", f"attribution {_SA}"),
     ("by", "attribution"),
 )
 _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
@@ -223,7 +226,7 @@ _HINTS = (
     ("public-domain", "gemeinfrei"),
     ("public-domain", "dans le domaine public"),
     ("public-domain", "de dominio público"),
-    ("non-commercial", "for( personal)?( and)? (noncommercial|non commercial) (use|purposes) only"),
+    ("non-commercial", f"for( personal)?( and)? {_NC} (use|purposes) only"),
     ("proprietary", "proprietary and confidential"),
     ("proprietary", "confidential and proprietary"),
     ("proprietary", f"end user {_LICENSE} agreement"),
@@ -259,11 +262,12 @@ def _gnu_versions() -> Iterator[tuple[str, str]]:
 
 
 def _other_versions() -> Iterator[tuple[str, str]]:
+    # A short name alone, as in "Apache 2.0", may as well be a product's.
+    cue = f"(under( the)?|{_LICENSE}( identifier)?|or|and)"
     for label, name, short, versions in _VERSIONED_FAMILIES:
         for version in versions.split():
             yield f"{label}-{version}", f"{name}( {short})? {_VERSION}{_number(version)}"
-            introduced = f"(under( the)?|{_LICENSE}( identifier)?|or|and)"
-            yield f"{label}-{version}", f"{introduced} {short} {_VERSION}{version.replace('.', ' ')}"
+            yield f"{label}-{version}", f"{cue} {short} {_VERSION}{version.replace('.', ' ')}"
 
 
 def _commons_versions() -> Iterator[tuple[str, str]]:

@@ -1,4 +1,4 @@
-"""Ready-made queries that apply the operators to a folder of corpus tables, one row per document."""
+"""Ready-made queries over a folder of corpus tables. Each returns one row per document."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

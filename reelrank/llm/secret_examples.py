@@ -106,6 +106,7 @@ def starter_findings(docs: DataFrame, n_findings: int = 8_000, seed: int = 0) ->
     """
     excerpts = (
         docs.where(F.col("text") != "")
+        .select(F.make_valid_utf8("text").alias("text"))
         .select(F.substring("text", 1, CHARACTERS_BEFORE + CHARACTERS_AFTER).alias("excerpt"))
         .orderBy(F.xxhash64("excerpt"))
         .limit(n_findings)

@@ -78,12 +78,12 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
     )
     name = free_name(docs, "cuts")
-    removed = F.col(name)["ranges"]
-    kept = F.when(removed.isNull(), F.col("text")).otherwise(_cut(F.col("text"), removed))
+    text, removed = F.make_valid_utf8("text"), F.col(name)["ranges"]
+    kept = F.when(removed.isNull(), text).otherwise(_cut(text, removed))
     results = {
         "text": kept,
         "removed": F.coalesce(removed, F.array()),
-        "n_chars_removed": F.zeroifnull(F.length("text") - F.length(kept)).cast("long"),
+        "n_chars_removed": F.zeroifnull(F.length(text) - F.length(kept)).cast("long"),
     }
     return attach(docs, never_broadcast(cuts), name, "left").withColumns(results).drop(name)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import distinct_per_list, lists, owners_of, record
-from reelrank.llm.documents import pieces, text_function
+from reelrank.llm.documents import Batches, map_texts, pieces, text_function
 from reelrank.llm.logistic import SparseMatrix
 from reelrank.llm.words import Words, hash_slices, split_letters
 
@@ -48,7 +48,7 @@ def telling_terms(sample: DataFrame, most_terms: int) -> pd.Index:
 
     ratio = F.round(surprise(positive, base) + surprise(n - positive, 1 - base), 6)
     best = (
-        sample.mapInArrow(_count_documents, "term BIGINT, n BIGINT, positive DOUBLE")
+        map_texts(sample, _count_documents, "term BIGINT, n BIGINT, positive DOUBLE")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
         .where((n > 1) & (positive > n * min(3 * base, (1 + base) / 2)))
@@ -81,7 +81,7 @@ def _bags(vocabulary: pd.Index, texts: pa.Array) -> pa.Array:
     return record(n_words=words.counts, terms=lists(offsets, entries))
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_documents(batches: Batches) -> Batches:
     for batch in batches:
         for part in pieces(batch["text"]):
             words, labels = split_letters(batch["text"][part]), batch["label"][part].to_numpy()

@@ -21,7 +21,7 @@ LEXICONS = {
     "profanity": "fuck fucking fucker shit bullshit asshole bastard bitch dickhead wanker prick",
     "german": "arschloch dummkopf vollidiot trottel abschaum mistkerl wichser schlampe versager",
     "french": "connard connasse salaud salope abruti crétin imbécile ordure enculé minable",
-    "spanish": "idiota estúpido estúpida imbécil gilipollas cabrón pendejo escoria inútil mierda",
+    "spanish": "idiota estúpido estúpida imbécil gilipollas cabrón pendejo escoria mierda",
 }
 # RE2 patterns over the text as written.
 PATTERNS = {

@@ -1,4 +1,4 @@
-"""Suffix arrays against sorting and scanning, and decontamination against SQL and planted quotes."""
+"""Suffix arrays against sorting and scanning, and their use against SQL and planted quotes."""
 
 import numpy as np
 import pytest
@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.llm import queries, queries_sql
-from reelrank.llm.decontamination import find_contamination, remove_contaminated
+from reelrank.llm.decontamination import find_contamination, longest_quotes, remove_contaminated
 from reelrank.llm.suffix_array import STOP, SuffixArray
 from reelrank.workspace import summary_frame
 from tests.llm import corpora
@@ -62,8 +62,9 @@ ITEM = words("item", 30)
 
 @pytest.fixture(scope="module")
 def benchmark_items(spark):
-    rows = [(7, " ".join(ITEM)), (7, " ".join(ITEM)), (10, " ".join(ITEM[15:])), (3, "Short, item!")]
-    return summary_frame(spark, [*rows, (None, "no id here"), (4, None), (5, ""), (6, "?")], BENCHMARK)
+    long = [(7, " ".join(ITEM)), (7, " ".join(ITEM)), (10, " ".join(ITEM[15:]))]
+    short = [(3, "Short, item!"), (None, "no id here"), (4, None), (5, ""), (6, "?")]
+    return summary_frame(spark, long + short, BENCHMARK)
 
 
 @pytest.mark.parametrize(("shard_bytes", "block_bytes"), [(1 << 20, 1 << 20), (1, 150)])
@@ -81,7 +82,7 @@ def test_matches_are_located_whatever_the_shards_and_blocks(
     docs = documents(spark, [*enumerate(texts), (None, "short item"), (None, "short item")])
     found = find_contamination(docs.coalesce(1), benchmark_items, 10, shard_bytes, block_bytes)
     reported = [
-        (row.doc_id, [tuple(one) for one in row.matches], row.n_hit, row.longest_match, row.item_ids)
+        (row.doc_id, row.matches, row.n_hit, row.longest_match, row.item_ids)
         for row in found.orderBy("doc_id").collect()
     ]
     assert reported == [
@@ -93,6 +94,8 @@ def test_matches_are_located_whatever_the_shards_and_blocks(
         (4, [], 0, 0, []),
         (5, [(1, 3, None, 0)], 3, 3, []),
     ]
+    longest = [(None, 3, 5, 1, 0), (3, 2, None, 0, 0), (7, 23, 0, 2, 4), (10, 12, 0, 13, 0)]
+    assert rows_of(longest_quotes(found)) == longest
 
 
 def test_of_odd_rows_just_the_quoting_ones_go(spark, odd):

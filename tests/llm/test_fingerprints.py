@@ -5,7 +5,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from reelrank.llm.fingerprints import Syncmers, anchor_table, fingerprint_documents, substring_hashes
+from reelrank.llm.fingerprints import (
+    Syncmers,
+    anchor_table,
+    fingerprint_documents,
+    substring_hashes,
+)
 from reelrank.workspace import summary_frame
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose

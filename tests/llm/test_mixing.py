@@ -52,7 +52,7 @@ def test_thresholds_take_the_nearest_prefix_by_draw_and_budgets_nest(spark):
     mix = mixing.with_copies(measured, plan, F.col("draw")).toPandas().sort_values("draw")
 
     assert not mix[mix.source == "unweighted"].copies.any()
-    assert (mix.pivot(index="doc_id", columns="budget").copies.diff(axis=1).fillna(0) >= 0).all(None)
+    assert (np.diff(mix.pivot(index="doc_id", columns="budget").copies) >= 0).all()
     for budget, planned in mix.groupby("budget"):
         parts = {source: planned[planned.source.isin([source])] for source in weights}
         totals = {source: part["size"].sum() for source, part in parts.items()}

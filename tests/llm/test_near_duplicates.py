@@ -68,7 +68,7 @@ def test_regions_beyond_a_task_are_split_or_tiled_exactly(spark, monkeypatch):
     draw, base = random.Random(0), set(range(1000, 1100))
     family = [base - set(draw.sample(sorted(base), draw.choice([1, 2, 3, 14]))) for _ in range(70)]
     sets, levels, split = drifting_sets(2, 60) + family, [], metric_join._cells
-    monkeypatch.setattr(metric_join, "_cells", lambda rows, at: levels.append(at) or split(rows, at))
+    monkeypatch.setattr(metric_join, "_cells", lambda rows, n: levels.append(n) or split(rows, n))
 
     rows = [(0, at, 1 + at % 3, sorted(members)) for at, members in enumerate(sets)]
     found = rows_of(join_regions(summary_frame(spark, rows, SETS), 80, Capacity(sets=25)))
@@ -101,8 +101,9 @@ def test_edits_on_both_sides_of_the_threshold_and_shared_passages(spark):
     texts = [base[:84], base[:83], base[:68], base[:67], [], [], ["hi"], ["HI"], ["hi", "hi"]]
     texts += [["same"] * 5, ["same"] * 50, ["É"], ["é"]]
     for _ in range(60):
-        edited = dict(enumerate(base)) | {draw.randrange(104): "x" for _ in range(draw.randrange(4))}
-        texts += [list(edited.values()), common + words(draw.random(), draw.randrange(20))]
+        edits = draw.sample(range(104), draw.randrange(4))
+        edited = ["x" if at in edits else word for at, word in enumerate(base)]
+        texts += [edited, common + words(draw.random(), draw.randrange(20))]
 
     def shingles(listed):
         folded = [word.encode().lower() for word in listed]

@@ -2,6 +2,7 @@
 
 import sys
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,7 +73,8 @@ def test_empty_tables_give_an_empty_mix(spark, nothing, tmp_path):
     ],
 )
 def test_nothing_held_out_reaches_a_model(spark, small, tmp_path, query, fold, n_folds):
-    held_out = F.col("doc_id").isin([n for n in range(200) if zlib.crc32(b"%d" % n) % n_folds == fold])
+    ids = corpora.read(small, "documents").doc_id.tolist()
+    held_out = F.col("doc_id").isin([n for n in ids if zlib.crc32(b"%d" % n) % n_folds == fold])
     docs, labels = (read_corpus_table(spark, small, name) for name in ("documents", "labels"))
     flipped = {c: F.when(held_out, 1 - F.col(c)).otherwise(F.col(c)) for c in ("quality", "toxic")}
     renamed = {"lang": F.when(held_out, "xx").otherwise(F.col("lang")), "source": F.lit("other")}
@@ -80,3 +82,35 @@ def test_nothing_held_out_reaches_a_model(spark, small, tmp_path, query, fold, n
         tmp_path, documents=docs.withColumns(renamed), labels=labels.withColumns(flipped)
     )
     assert rows_of(query(spark, altered)) == rows_of(query(spark, small))
+
+
+@pytest.fixture(scope="module")
+def damaged(spark, odd, odd_labels, tmp_path_factory) -> str:
+    """A folder with the odd rows, and two made-up ones whose text is not valid UTF-8."""
+    text = F.lit(b"\xff\xc3 token=abcdef " + prose("damaged").encode() + b"\xe2").cast("string")
+    broken = documents(spark, [(20, ""), (21, "")]).withColumn("text", text)
+    return corpora.write_corpus(
+        tmp_path_factory.mktemp("damaged"),
+        documents=odd.unionByName(broken, allowMissingColumns=True),
+        labels=odd_labels,
+        benchmark=broken.selectExpr("doc_id AS item_id", "text"),
+    )
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_contamination,
+        queries.deduplicated_passages,
+        queries.quality_scores,
+        queries.source_mix,
+        queries.toxicity_scores,
+        queries.near_duplicate_components,
+        queries.license_report,
+        queries.secret_report,
+        queries.document_languages,
+    ],
+)
+def test_every_query_reports_every_odd_or_damaged_row(spark, damaged, query):
+    ids = [row[0] for row in rows_of(query(spark, damaged))]
+    assert Counter(ids) == Counter([20, 21, *(row[0] for row in corpora.ODD_ROWS)])

@@ -25,7 +25,7 @@ def model(spark, medium):
 
 def test_statistics_of_hand_made_texts(spark):
     docs = documents(spark, [(0, "Go go go go.\n$$ 42!\n\n$$ 42!"), (1, None), (2, "42!")])
-    junk, null, word = (row[0] for row in docs.coalesce(1).select(text_statistics("text")).collect())
+    (junk,), (null,), (word,) = docs.coalesce(1).select(text_statistics("text")).collect()
     assert junk.asDict() == pytest.approx(
         {
             "upper_share": 1 / 27,

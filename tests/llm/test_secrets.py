@@ -38,7 +38,8 @@ def test_gradients_match_finite_differences():
     examples, targets = [("key = ", "aB3$x", "é"), ("", "aaaaaaaaaa", "")], np.array([1.0, 0.0])
 
     def loss(name, step):
-        log_odds = CharCnn(network.weights | {name: network.weights[name] + step}).log_odds(examples)
+        moved = CharCnn(network.weights | {name: network.weights[name] + step})
+        log_odds = moved.log_odds(examples)
         return np.mean(np.logaddexp(0, log_odds) - targets * log_odds)
 
     for name, gradient in network.gradients(examples, targets).items():
