@@ -8,6 +8,7 @@ repeated ids are allowed, and an empty table gives an empty mix.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from reelrank.llm.secret_scan import fit_secret_model, redact_secrets
 from reelrank.llm.tables import read_corpus_table
 from reelrank.llm.toxicity import drop_toxic, fit_toxicity_model
 from reelrank.session import build_session
-from reelrank.workspace import materialize
+from reelrank.workspace import result_of
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = result_of(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
