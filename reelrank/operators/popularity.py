@@ -77,14 +77,18 @@ def popular_unseen(
         listed = offered.selectExpr("user_id", "col AS pop_rank", "pos + 1 AS rec_rank")
     else:
         pages = materialize(pages)
+        is_used_up = F.size("taken") > _PAGE - n
+        first_pages = pages.where(is_first_page)
+        still_short = first_pages.where(is_used_up).select("user_id")
+        later = pages.where(F.col("page") > 0).join(still_short, "user_id", "left_semi")
+        pages = first_pages.unionByName(later)
         untouched = (
-            pages.where(F.size("taken") > _PAGE - n)
+            pages.where(is_used_up)
             .select("user_id", (F.col("page") + 1).alias("page"), F.array().alias("taken"))
-            .join(pages, ["user_id", "page"], "left_anti")
+            .join(later, ["user_id", "page"], "left_anti")
         )
         offered = pages.unionByName(untouched).select("user_id", F.explode(free).alias("pop_rank"))
         listed = top_per_group(offered, ["user_id"], ["pop_rank"], n, "rec_rank")
-        listed = listed.join(pages.where(is_first_page), "user_id", "left_semi")
     return listed.join(ranking, "pop_rank").drop("pop_rank")
 
 
