@@ -11,11 +11,11 @@ the fingerprint of a null or empty text is empty. Positions count code points fr
 """
 
 import base64
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,7 +168,7 @@ def _match_occurrences(keys: np.ndarray, others: np.ndarray) -> tuple[np.ndarray
 
 
 def _whole_anchor(string: str) -> bytes:
-    return xxhash.xxh32_digest(string.encode()) + b"\0" if string else b""
+    return np.array((zlib.crc32(string.encode()), 0), _STORED_ANCHOR).tobytes() if string else b""
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

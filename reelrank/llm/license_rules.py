@@ -67,7 +67,7 @@ _TEXTS = (
     ("bsd", "redistribution and use in source and binary forms with or without modification"),
     ("bsd-3-clause", "neither the names? of( _){1,12} nor the names of( _){1,3} may be used"),
     ("bsd-4-clause", "all advertising materials mentioning features or use of this software must"),
-    ("bsd-3-clause-clear", "no express or implied licenses to any party s patent rights are granted"),
+    ("bsd-3-clause-clear", "no express or implied licenses to any party s patent rights"),
     ("apache-2.0", "apache org licenses license 2 0"),
     ("apache-2.0", "licensed to the apache software foundation asf under one or more contributor"),
     ("apache-1.1", "this product includes software developed by the apache software foundation"),
