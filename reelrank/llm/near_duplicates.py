@@ -77,19 +77,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
 
 def _candidate_sets(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """(set_id, copies, shingles) of the classes that may be similar to another."""
-    private = shingles.private_shingles(_texts_of(docs, classes), width, percent)
-    candidates = classes.join(private, "set_id", "left").where(
-        F.zeroifnull("n_private") <= shingles.slack(F.col("n_shingles"), percent)
+    candidates = shingles.drop_isolated(classes, docs, width, percent)
+    wanted = candidates.select("first.doc_id", "first.text_key", "set_id", "copies")
+    return materialize(
+        attach(docs, broadcast_if_few(wanted), "class", "inner")
+        .select("class.set_id", "class.copies", "text")
+        .dropDuplicates(["set_id"])
+        .select("set_id", "copies", shingles.shingle_set("text", width).alias("shingles"))
     )
-    members = shingles.shingle_set("text", width).alias("shingles")
-    texts = _texts_of(docs, candidates).dropDuplicates(["set_id"])
-    return materialize(texts.select("set_id", "copies", members))
-
-
-def _texts_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    wanted = classes.select("first.doc_id", "first.text_key", "set_id", "copies")
-    found = attach(docs, broadcast_if_few(wanted), "class", "inner")
-    return found.select("class.set_id", "class.copies", "text")
 
 
 def _groups(classes: DataFrame, links: DataFrame) -> DataFrame:

@@ -28,27 +28,39 @@ def set_summary(text: Column | str, width: int) -> Column:
     return text_function(partial(_summarize, width), returns)(text)
 
 
-def shingle_set(text: Column | str, width: int, hash_share: float = 1.0) -> Column:
-    """The distinct shingles whose hashes fall in the lowest ``hash_share`` of all hashes."""
-    return text_function(partial(_list_shingles, width, hash_share), "ARRAY<BIGINT>")(text)
+def shingle_set(text: Column | str, width: int) -> Column:
+    """An array of the distinct shingles."""
+    return text_function(partial(_list_shingles, width), "ARRAY<BIGINT>")(text)
 
 
-def private_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(set_id, n_private): how many shingles at least each of ``texts`` shares with no other.
+def drop_isolated(classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``classes`` (digest, n_shingles) of ``docs``, less those proven to be similar to none.
 
-    A set with more of them than its :func:`slack` is similar to none. One part of the hash space
-    holds enough to prove that for most sets. A set for which it is not proven merely stays in the
+    The proof is that a set has more shingles that no other has than its :func:`slack`. One part of
+    the hash space holds enough of them for most sets. A set without a proof merely stays in the
     join, so the size of that part never changes a result.
     """
-    probed = shingle_set("text", width, _PROBE_MARGIN * (100 - percent) / 100)
-    return (
-        texts.select("set_id", F.explode(probed).alias("shingle"))
+    returns = "owner BIGINT, shingles ARRAY<BIGINT>"
+    probe = text_function(partial(_probe, width, _PROBE_MARGIN * (100 - percent) / 100), returns)
+    private = (
+        docs.select(F.inline(F.array(probe("text"))))
+        .select("owner", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_sets"))
-        .where(F.col("n_sets") == 1)
-        .groupBy("set_id")
+        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+        .where(F.col("owner") == F.col("last_owner"))
+        .groupBy("owner")
         .agg(F.count("*").alias("n_private"))
     )
+    # An owner is half a digest. Should two sets have the same half, their counts prove nothing.
+    is_certain = F.count("*").over(Window.partitionBy("owner")) == 1
+    is_proven = is_certain & (F.zeroifnull("n_private") > slack(F.col("n_shingles"), percent))
+    return (
+        classes.withColumn("owner", F.col("digest.low"))
+        .join(private, "owner", "left")
+        .withColumn("is_isolated", is_proven)
+        .where(~F.col("is_isolated"))
+        .select(*classes.columns)
+    )
 
 
 def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
@@ -58,15 +70,16 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     no more than the :func:`slack` of either. Each set is tied to the lowest owner of every shingle
     that early, and regions are what those ties connect. Sets without a tie are left out.
     """
-    postings = sets.select("set_id", F.size("shingles").alias("size"), F.explode("shingles"))
+    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    postings = sets.select("set_id", size, "shingles").select("set_id", "size", shingle)
     shared = materialize(
-        postings.groupBy("col")
+        postings.groupBy("shingle")
         .agg(F.count("*").alias("n_sets"), F.min("set_id").alias("owner"))
         .where(F.col("n_sets") > 1)
     )
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), F.desc("owner"))
     ties = (
-        postings.join(never_broadcast(shared), "col")
+        postings.join(never_broadcast(shared), "shingle")
         .groupBy("set_id", "size", "n_sets", "owner")
         .count()
         .withColumn("n_rarer", F.col("size") - F.sum("count").over(commonest_first))
@@ -98,7 +111,15 @@ def _summarize(width: int, texts: pa.Array) -> pa.Array:
     return record(n_shingles=np.diff(offsets), digest=record(low=low, high=high))
 
 
-def _list_shingles(width: int, hash_share: float, texts: pa.Array) -> pa.Array:
+def _list_shingles(width: int, texts: pa.Array) -> pa.Array:
+    shingles, offsets = _distinct_shingles(width, texts)
+    return lists(offsets, shingles.view(np.int64))
+
+
+def _probe(width: int, hash_share: float, texts: pa.Array) -> pa.Array:
     shingles, offsets = _distinct_shingles(width, texts)
     kept = np.flatnonzero(shingles <= min(int(hash_share * 2**64), 2**64 - 1))
-    return lists(np.searchsorted(kept, offsets), shingles[kept].view(np.int64))
+    return record(
+        owner=list_sums(shingles, offsets).view(np.int64),
+        shingles=lists(np.searchsorted(kept, offsets), shingles[kept].view(np.int64)),
+    )
