@@ -22,10 +22,8 @@ from reelrank.operators.ordering import top_per_group
 from reelrank.sizing import broadcast_if_few
 from reelrank.workspace import materialize
 
-_MEMBER = "region BIGINT, set_id BIGINT, copies BIGINT, guest BIGINT, shingles ARRAY<BIGINT>"
+_MEMBER = "region LONG, set_id LONG, copies LONG, guest ARRAY<LONG>, shingles ARRAY<LONG>"
 _MEMBER_COLUMNS = ["region", "set_id", "copies", "guest", "shingles"]
-# Each level takes one bit of the guest mask, and the two sides of a tile take the next two.
-_MOST_LEVELS = 60
 
 
 @dataclass(frozen=True)
@@ -41,14 +39,14 @@ class Capacity:
 
 
 def join_regions(sets: DataFrame, percent: int, capacity: Capacity = Capacity()) -> DataFrame:
-    """Link the non-empty ``sets`` (region, set_id, copies, shingles) within their regions.
+    """Link the non-empty ``sets`` (region, set_id, copies, guest, shingles) within regions.
 
     Returns rows (set_id, root, n_links). Their ``n_links`` add up to the copies of all the sets
     that a set is linked with, and the pairs (set_id, root) connect just what the links connect.
     """
-    members = sets.withColumn("guest", F.lit(0).cast("long")).select(*_MEMBER_COLUMNS)
+    members = sets.select(*_MEMBER_COLUMNS)
     fitting, cliques = [], []
-    for level in range(_MOST_LEVELS + 1):
+    while True:
         members = materialize(members)
         oversized = broadcast_if_few(
             members.groupBy("region")
@@ -60,13 +58,13 @@ def join_regions(sets: DataFrame, percent: int, capacity: Capacity = Capacity())
             break
 
         placed = materialize(_place(members.join(oversized, "region"), percent))
-        verdicts = broadcast_if_few(_judge_splits(placed, capacity, level < _MOST_LEVELS))
+        verdicts = broadcast_if_few(_judge_splits(placed, capacity))
         judged = placed.join(verdicts, "region")
         fitting.append(_tiles(judged.where(~F.col("split"))))
         cliques.append(_core_links(judged.where(~F.col("split"))))
         if verdicts.where("split").isEmpty():
             break
-        members = _cells(judged.where("split"), level)
+        members = _cells(judged.where("split"))
 
     def join_region(region: pa.Table) -> pa.Table:
         return _link_summary(region, percent)
@@ -92,7 +90,7 @@ def _place(members: DataFrame, percent: int) -> DataFrame:
         sets = voronoi.Sets.of(block["shingles"])
         placed = voronoi.place(sets, np.arange(len(block)), n_pivots, percent)
         cells = lists(offsets_of(placed.cells.sum(axis=1)), np.nonzero(placed.cells)[1])
-        core = placed.core & (block["guest"].to_numpy() == 0)
+        core = _core(block["guest"].to_pylist(), placed.close)
         columns = {name: block[name] for name in _MEMBER_COLUMNS}
         return pa.table({**columns, "home": placed.home, "cells": cells, "core": core})[n_pivots:]
 
@@ -104,11 +102,21 @@ def _place(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _judge_splits(placed: DataFrame, capacity: Capacity, may_split: bool) -> DataFrame:
+def _core(marks: list[list[int]], close: np.ndarray) -> np.ndarray:
+    """Sets like the first pivot, which need not be compared among themselves.
+
+    If it is a guest, they share a mark with it. Otherwise they are no guests and are close to it.
+    """
+    if marks[0]:
+        return np.array([marks[0][0] in own for own in marks])
+    return close & np.array([not own for own in marks])
+
+
+def _judge_splits(placed: DataFrame, capacity: Capacity) -> DataFrame:
     """Per region: whether to ``split`` it, and the sizes of its core and its rim if not."""
     comparisons = (
-        placed.select("region", F.explode("cells"))
-        .groupBy("region", "col")
+        placed.select("region", F.explode("cells").alias("cell"))
+        .groupBy("region", "cell")
         .count()
         .groupBy("region")
         .agg(F.sum(F.pow("count", 2)).alias("after"))
@@ -122,11 +130,11 @@ def _judge_splits(placed: DataFrame, capacity: Capacity, may_split: bool) -> Dat
         F.min(F.when(core, F.col("set_id"))).alias("core_root"),
     )
     worthwhile = F.col("after") <= voronoi.WORTHWHILE_SHARE * F.col("before")
-    return sizes.join(comparisons, "region").withColumn("split", worthwhile & F.lit(may_split))
+    return sizes.join(comparisons, "region").withColumn("split", worthwhile)
 
 
-def _cells(placed: DataFrame, level: int) -> DataFrame:
-    visiting = F.when(F.col("cell") != F.col("home"), 1 << level).otherwise(0)
+def _cells(placed: DataFrame) -> DataFrame:
+    visiting = F.when(F.col("cell") != F.col("home"), F.xxhash64("region"))
     return _regroup(placed.withColumn("cell", F.explode("cells")), ["cell"], visiting)
 
 
@@ -140,31 +148,28 @@ def _tiles(placed: DataFrame) -> DataFrame:
     paired = placed.where(n_partners > 0).select(
         "*", own.alias("own"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
     )
-    side = (
-        F.when(F.col("own") < F.col("partner"), 1 << _MOST_LEVELS)
-        .when(F.col("own") > F.col("partner"), 2 << _MOST_LEVELS)
-        .otherwise(0)
-    )
+    side = F.when(F.col("own") != F.col("partner"), F.xxhash64("region", "own"))
     return _regroup(paired, [F.least("own", "partner"), F.greatest("own", "partner")], side)
 
 
-def _regroup(members: DataFrame, part: list[Column | str], guest_bit: Column) -> DataFrame:
-    return members.withColumns(
-        {"region": F.xxhash64("region", *part), "guest": F.col("guest").bitwiseOR(guest_bit)}
-    ).select(*_MEMBER_COLUMNS)
+def _regroup(members: DataFrame, part: list[Column | str], mark: Column) -> DataFrame:
+    """Move members to a part of their region, with one more guest mark unless that is null."""
+    marks = F.array_compact(F.array_append("guest", mark))
+    regrouped = members.withColumns({"region": F.xxhash64("region", *part), "guest": marks})
+    return regrouped.select(*_MEMBER_COLUMNS)
 
 
 def _core_links(placed: DataFrame) -> DataFrame:
     n_links = F.col("core_copies") - F.col("copies")
-    return placed.where("core").select(
+    return placed.where(F.col("core") & (F.size("guest") == 0)).select(
         "set_id", F.col("core_root").alias("root"), n_links.alias("n_links")
     )
 
 
 def _link_summary(region: pa.Table, percent: int) -> pa.Table:
-    ids, copies, guest = (region[name].to_numpy() for name in ("set_id", "copies", "guest"))
-    found = voronoi.links(voronoi.Sets.of(region["shingles"]), guest, percent)
-    first, second = np.concatenate(list(found), axis=1)
+    ids, copies = region["set_id"].to_numpy(), region["copies"].to_numpy()
+    sets, guest = voronoi.Sets.of(region["shingles"]), voronoi.Sets.of(region["guest"])
+    first, second = np.concatenate(list(voronoi.links(sets, guest, percent)), axis=1)
     n_links = np.zeros_like(copies)
     np.add.at(n_links, first, copies[second])
     np.add.at(n_links, second, copies[first])

@@ -45,7 +45,7 @@ def near_duplicate_groups(
     )
 
     sets = _candidate_sets(docs.select("doc_id", "text"), classes, width, percent)
-    rooted = sets.join(shingles.neighbourhoods(sets, percent), "set_id")
+    rooted = sets.join(shingles.neighbourhoods(sets, percent, capacity.sets), "set_id")
     groups = _groups(classes, materialize(join_regions(rooted, percent, capacity)))
 
     first = F.coalesce("first", document)

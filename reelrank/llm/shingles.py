@@ -15,7 +15,7 @@ from reelrank.llm.arrays import distinct_per_list, list_sums, lists, offsets_of,
 from reelrank.llm.documents import text_function
 from reelrank.llm.words import NON_SPACE, hash_runs, scramble, split_words
 from reelrank.operators.components import lowest_connected
-from reelrank.sizing import never_broadcast
+from reelrank.sizing import broadcast_if_few, never_broadcast
 from reelrank.workspace import materialize
 
 # The first screen looks at this many times the share of a set that has to be private.
@@ -63,12 +63,45 @@ def drop_isolated(classes: DataFrame, docs: DataFrame, width: int, percent: int)
     )
 
 
-def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, region) for ``sets`` (set_id, shingles), such that similar sets share a region.
+def neighbourhoods(sets: DataFrame, percent: int, most_sets: int) -> DataFrame:
+    """(set_id, region, guest) for ``sets`` (set_id, shingles), such that similar sets meet once.
 
-    With shingles ordered from rare to common, the first that two similar sets share is preceded by
-    no more than the :func:`slack` of either. Each set is tied to the lowest owner of every shingle
-    that early, and regions are what those ties connect. Sets without a tie are left out.
+    A region is what the :func:`_ties` connect, and sets without a tie are left out. One with more
+    than ``most_sets`` sets that hangs together only loosely, like a chain, is parted into a region
+    for each owner. A set is then marked as a guest from its lower owners, so that two sets meet
+    only at the lowest owner that they share.
+    """
+    ties = materialize(_ties(sets, percent))
+    members = F.explode(F.array("node", "root")).alias("set_id")
+    connected = lowest_connected(ties.toDF("high", "low"))
+    regions = connected.select(members, F.col("root").alias("region")).distinct()
+
+    followers = ties.groupBy(F.col("owner").alias("set_id")).agg(F.count("*").alias("n"))
+    loose = broadcast_if_few(
+        regions.join(followers, "set_id", "left")
+        .groupBy("region")
+        .agg(F.count("*").alias("n"), F.sum(F.pow("n", 2)).alias("comparisons"))
+        .where((F.col("n") > most_sets) & (2 * F.col("comparisons") < F.pow("n", 2)))
+    )
+    unmarked = F.array().cast("array<bigint>")
+    whole = regions.join(loose, "region", "left_anti").withColumn("guest", unmarked)
+    if loose.isEmpty():
+        return whole
+    parted = (
+        ties.join(regions.join(loose, "region"), "set_id", "left_semi")
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list("owner")).alias("owners"))
+        .select("*", F.posexplode("owners").alias("n_lower", "region"))
+        .select("set_id", "region", F.slice("owners", 1, "n_lower").alias("guest"))
+    )
+    return whole.unionByName(parted)
+
+
+def _ties(sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, owner), such that two similar sets are tied to a common owner.
+
+    With shingles ordered from rare to common, the first that they share is preceded by no more
+    than the :func:`slack` of either. A set is tied to the lowest holder of each shingle that early.
     """
     size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     postings = sets.select("set_id", size, "shingles").select("set_id", "size", shingle)
@@ -78,16 +111,15 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         .where(F.col("n_sets") > 1)
     )
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), F.desc("owner"))
-    ties = (
+    return (
         postings.join(never_broadcast(shared), "shingle")
         .groupBy("set_id", "size", "n_sets", "owner")
         .count()
         .withColumn("n_rarer", F.col("size") - F.sum("count").over(commonest_first))
         .where(F.col("n_rarer") <= slack(F.col("size"), percent))
-        .select(F.col("set_id").alias("high"), F.col("owner").alias("low"))
+        .select("set_id", "owner")
+        .distinct()
     )
-    members = F.explode(F.array("node", "root")).alias("set_id")
-    return lowest_connected(ties).select(members, F.col("root").alias("region")).distinct()
 
 
 def slack(size: Column, percent: int) -> Column:

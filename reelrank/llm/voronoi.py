@@ -5,7 +5,8 @@ from another cell, then by the triangle inequality that cell's pivot is at most
 it than its own. Sets in this window are copied to the other cell as guests, but only to cells with
 a lower number, and two guests are never compared. So every close pair meets exactly once.
 
-A set's ``guest`` mask has one bit for each level of the recursion at which it was such a copy.
+A set's ``guest`` list has a mark for each split at which it was such a copy. Two sets with a common
+mark are compared elsewhere.
 """
 
 from collections.abc import Iterator
@@ -63,7 +64,7 @@ class Sets:
 class Placement:
     home: np.ndarray
     cells: np.ndarray  # by set and cell: whether the set is there, at home or as a guest
-    core: np.ndarray  # within e / 2 of the first pivot, so that all of these are linked
+    close: np.ndarray  # within e / 2 of the first pivot, so that all of these are linked
 
 
 def place(sets: Sets, rows: np.ndarray, n_pivots: int, percent: int) -> Placement:
@@ -85,14 +86,14 @@ def place(sets: Sets, rows: np.ndarray, n_pivots: int, percent: int) -> Placemen
     return Placement(
         home=home,
         cells=near & (np.arange(len(apart)) <= home[:, None]),
-        core=200 * common[:, 0] >= (100 + percent) * union[:, 0],
+        close=200 * common[:, 0] >= (100 + percent) * union[:, 0],
     )
 
 
-def links(sets: Sets, guest: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every pair with a Jaccard similarity of ``percent`` or more and no common ``guest`` bit."""
-    random = np.random.default_rng(0)
-    regions = [(np.arange(len(guest)), guest[:, None] & guest == 0)]
+def links(sets: Sets, guest: Sets, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every pair with a Jaccard similarity of ``percent`` or more and no common ``guest`` mark."""
+    random, everyone = np.random.default_rng(0), np.arange(len(sets.sizes))
+    regions = [(everyone, guest.overlaps(everyone, everyone)[0] == 0)]
     while regions:
         rows, may_meet = regions.pop()
         if len(rows) > _LEAF_SETS:

@@ -12,12 +12,13 @@ from hypothesis import strategies as st
 from reelrank.llm import metric_join, queries, queries_sql, voronoi
 from reelrank.llm.metric_join import Capacity, join_regions
 from reelrank.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from reelrank.workspace import summary_frame
+from reelrank.llm.shingles import neighbourhoods
+from reelrank.workspace import materialize, summary_frame
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, words
 from tests.support.tables import assert_rows, rows_of
 
-SETS = "region BIGINT, set_id BIGINT, copies BIGINT, shingles ARRAY<BIGINT>"
+SETS = "region BIGINT, set_id BIGINT, copies BIGINT, guest ARRAY<BIGINT>, shingles ARRAY<BIGINT>"
 
 
 def similar_pairs(sets, percent):
@@ -51,7 +52,7 @@ def packed(sets):
 @given(st.integers(0, 2**32), st.integers(1, 150), st.sampled_from([50, 80, 90, 100]))
 def test_recursive_regions_find_every_link_exactly_once(seed, n_sets, percent):
     sets = drifting_sets(seed, n_sets)
-    found = list(voronoi.links(packed(sets), np.zeros(n_sets, np.int64), percent))
+    found = list(voronoi.links(packed(sets), packed([[]] * n_sets), percent))
     first, second = np.sort(np.concatenate(found, axis=1), axis=0)
     expected = similar_pairs(sets, percent)
     assert sorted(zip(first, second)) == expected
@@ -68,9 +69,9 @@ def test_regions_beyond_a_task_are_split_or_tiled_exactly(spark, monkeypatch):
     draw, base = random.Random(0), set(range(1000, 1100))
     family = [base - set(draw.sample(sorted(base), draw.choice([1, 2, 3, 14]))) for _ in range(70)]
     sets, levels, split = drifting_sets(2, 60) + family, [], metric_join._cells
-    monkeypatch.setattr(metric_join, "_cells", lambda rows, n: levels.append(n) or split(rows, n))
+    monkeypatch.setattr(metric_join, "_cells", lambda rows: levels.append(rows) or split(rows))
 
-    rows = [(0, at, 1 + at % 3, sorted(members)) for at, members in enumerate(sets)]
+    rows = [(0, at, 1 + at % 3, [], sorted(members)) for at, members in enumerate(sets)]
     found = rows_of(join_regions(summary_frame(spark, rows, SETS), 80, Capacity(sets=25)))
     pairs = similar_pairs(sets, 80)
     expected, counted = np.zeros((2, len(sets)), int)
@@ -83,10 +84,24 @@ def test_regions_beyond_a_task_are_split_or_tiled_exactly(spark, monkeypatch):
     assert components(len(sets), [row[:2] for row in found]) == components(len(sets), pairs)
 
 
-def test_a_tight_family_is_linked_with_one_row_per_member(spark):
-    rows = [(0, at, 1, [*range(60), 1000 + at]) for at in range(3000)]
+@pytest.mark.parametrize("marks", [[], [7]])
+def test_a_tight_family_needs_no_tile_at_home_or_as_guests(spark, monkeypatch, marks):
+    tiles, cut = [], metric_join._tiles
+    monkeypatch.setattr(metric_join, "_tiles", lambda rows: tiles.append(cut(rows)) or tiles[-1])
+    rows = [(0, at, 1, marks, [*range(60), 1000 + at]) for at in range(3000)]
     found = rows_of(join_regions(summary_frame(spark, rows, SETS), 80))
-    assert found == [(at, 0, 2999) for at in range(3000)]
+    assert found == ([] if marks else [(at, 0, 2999) for at in range(3000)])
+    assert [rows.count() for rows in tiles] == [0]
+
+
+def test_a_long_chain_is_parted_into_small_regions_and_loses_no_link(spark):
+    rows = [(0, at, 1, [], list(range(at, at + 30))) for at in range(400)]
+    sets = summary_frame(spark, rows, SETS).drop("region", "guest")
+    rooted = materialize(sets.join(neighbourhoods(sets, 80, most_sets=100), "set_id"))
+    assert max(row[1] for row in rows_of(rooted.groupBy("region").count())) < 40
+
+    degrees = join_regions(rooted, 80).groupBy("set_id").sum("n_links")
+    assert rows_of(degrees) == [(at, min(at, 3) + min(399 - at, 3)) for at in range(400)]
 
 
 def test_the_query_matches_sql(spark, medium, executed_plans):
