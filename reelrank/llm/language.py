@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import changes, offsets_of, owners_of, ranges, record
@@ -106,16 +106,7 @@ def fit_language_model(
         .groupBy("lang", "feature")
         .agg(F.sum("n").alias("n"))
     )
-    grams = materialize(
-        words.select("lang", "n", F.concat(F.lit(" "), "feature", F.lit(" ")).alias("padded"))
-        .select("lang", "n", F.split("padded", "").alias("characters"))
-        .select("*", F.explode(F.sequence(F.lit(1), F.lit(longest_gram))).alias("length"))
-        .where(F.size("characters") >= F.col("length"))
-        .select("lang", "n", "length", F.explode(_grams()).alias("feature"))
-        .where(F.col("feature") != " ")
-        .groupBy("lang", "length", "feature")
-        .agg(F.sum("n").alias("n"))
-    )
+    grams = materialize(_count_grams(words, longest_gram))
     word_entries = _most_frequent(words, ["lang"], max_entries)
     gram_entries = _most_frequent(grams, ["lang", "length"], max_entries)
     seen = {*word_entries["lang"].unique().to_pylist(), *gram_entries["lang"].unique().to_pylist()}
@@ -152,9 +143,18 @@ def _count_words(batches: Batches) -> Batches:
                 )
 
 
-def _grams() -> Column:
-    starts = F.sequence(F.lit(1), F.size("characters") - F.col("length") + 1)
-    return F.transform(starts, lambda at: F.array_join(F.slice("characters", at, "length"), ""))
+def _count_grams(words: DataFrame, longest: int) -> DataFrame:
+    """(lang, length, feature, n), from the distinct words and how often each occurs."""
+    padded = F.concat(F.lit(" "), "feature", F.lit(" "))
+    from_each_character = F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{longest}}}))."))
+    lengths = F.sequence(F.lit(1), F.length("ahead"))
+    return (
+        words.select("lang", "n", F.explode(from_each_character).alias("ahead"))
+        .withColumn("length", F.explode(lengths))
+        .groupBy("lang", "length", F.left("ahead", "length").alias("feature"))
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("feature") != " ")
+    )
 
 
 def _most_frequent(counts: DataFrame, within: list[str], most_rows: int) -> pa.Table:
