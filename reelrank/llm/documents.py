@@ -74,18 +74,3 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, how: str) -> DataFrame:
 def without(docs: DataFrame, identities: DataFrame) -> DataFrame:
     """The documents whose :func:`identity` is not listed."""
     return attach(docs, identities, free_name(docs, "listed"), "left_anti")
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most_rows: int) -> DataFrame:
-    """(doc_id, text, label) for at most ``most_rows`` labelled ids, chosen by their hashes."""
-    return docs.select("doc_id", "text").join(label_sample(labels, column, most_rows), "doc_id")
-
-
-def label_sample(labels: DataFrame, column: str, most_rows: int) -> DataFrame:
-    """(doc_id, label), few enough to be broadcast.
-
-    Null ids and labels are ignored, and the labels of a repeated id are averaged.
-    """
-    known = labels.select("doc_id", F.col(column).cast("double").alias("label")).dropna()
-    merged = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    return F.broadcast(merged.orderBy(F.xxhash64("doc_id")).limit(most_rows))

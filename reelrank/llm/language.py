@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import changes, offsets_of, owners_of, ranges, record
+from reelrank.llm.bounded import lowest_rows
 from reelrank.llm.documents import Batches, map_texts, pieces, text_function, with_fields
 from reelrank.llm.words import Words, hash_slices, hash_strings, split_letters
 from reelrank.sizing import broadcast_if_few
@@ -159,14 +160,12 @@ def _count_grams(words: DataFrame, longest: int) -> DataFrame:
 
 def _most_frequent(counts: DataFrame, within: list[str], most_rows: int) -> pa.Table:
     totals = broadcast_if_few(counts.groupBy(*within).agg(F.sum("n").alias("total")))
-    return (
+    entries = (
         counts.where(F.length("feature") <= _LONGEST_KNOWN_WORD)
         .join(totals, within)
         .select("lang", "feature", (F.col("n") / F.col("total")).alias("frequency"))
-        .orderBy(F.desc("frequency"), "feature", "lang")
-        .limit(most_rows)
-        .toArrow()
     )
+    return lowest_rows(entries, 1 / F.col("frequency"), most_rows, "feature", "lang").toArrow()
 
 
 def _index(entries: pa.Table, languages: list[str]) -> FrequencyTable:

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.documents import free_name, labelled_sample
+from reelrank.llm.bounded import label_sample
+from reelrank.llm.documents import free_name
 from reelrank.llm.logistic import fit_logistic, sigmoid
 from reelrank.llm.text_statistics import STATISTICS, text_statistics
 
@@ -80,7 +81,8 @@ def fit_quality_rules(
     are ignored. With one class or none there are no rules, and every text gets the same score.
     """
     sample = (
-        labelled_sample(docs, labels, "quality", max_labelled)
+        docs.select("doc_id", "text")
+        .join(label_sample(labels, "quality", max_labelled), "doc_id")
         .select(
             F.xxhash64("doc_id", "text").alias("draw"),
             "label",

@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for a team that has not reviewed any of its own yet.
+"""Labelled findings to start from, for a team that has not labelled any of its own yet.
 
 Every value here is made up: random characters in the shape of a credential, or of something that
 is mistaken for one. It is written into a line of code and set in prose from the corpus.
@@ -11,6 +11,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.bounded import lowest_rows, uniform_draw
 from reelrank.llm.secret_candidates import CHARACTERS_AFTER, CHARACTERS_BEFORE
 from reelrank.workspace import summary_frame
 
@@ -104,15 +105,10 @@ def starter_findings(docs: DataFrame, n_findings: int = 8_000, seed: int = 0) ->
 
     Each borrows a few words from a document, so that the network learns to ignore such prose.
     """
-    excerpts = (
-        docs.where(F.col("text") != "")
-        .select(F.make_valid_utf8("text").alias("text"))
-        .select(F.substring("text", 1, CHARACTERS_BEFORE + CHARACTERS_AFTER).alias("excerpt"))
-        .orderBy(F.xxhash64("excerpt"))
-        .limit(n_findings)
-        .toArrow()["excerpt"]
-        .to_pylist()
-    )
+    opening = F.substring(F.make_valid_utf8("text"), 1, CHARACTERS_BEFORE + CHARACTERS_AFTER)
+    openings = docs.select("doc_id", opening.alias("opening"))
+    chosen = lowest_rows(openings, uniform_draw("doc_id"), n_findings, "opening")
+    excerpts = chosen.toArrow()["opening"].drop_null().to_pylist()
     draw = random.Random(seed)
     rows = [_finding(draw, draw.choice(excerpts or [""])) for _ in range(n_findings)]
     schema = "before STRING, value STRING, after STRING, is_secret BOOLEAN"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from reelrank.llm.bounded import lowest_rows, uniform_draw
 from reelrank.llm.char_cnn import CharCnn, Example
 from reelrank.llm.documents import text_function
 from reelrank.llm.logistic import fit_logistic, sigmoid
@@ -78,7 +79,7 @@ def fit_secret_model(
     """
     parts = ["before", "value", "after"]
     distinct = findings.select(*parts, "is_secret").dropna(subset="is_secret").fillna("").distinct()
-    sample = distinct.orderBy(F.xxhash64(*distinct.columns)).limit(max_findings).collect()
+    sample = lowest_rows(distinct, uniform_draw(*distinct.columns), max_findings).collect()
     training = [row for at, row in enumerate(sample) if at % _CALIBRATION_EVERY]
     network = CharCnn.train(*_examples_and_targets(training), epochs, seed)
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.documents import label_sample, labelled_sample, text_function
+from reelrank.llm.bounded import label_sample, uniform_draw
+from reelrank.llm.documents import text_function
 from reelrank.llm.label_model import LabelModel, fit_label_model
 from reelrank.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from reelrank.llm.terms import collect_counts, count_terms, telling_terms
@@ -79,14 +80,14 @@ def fit_toxicity_model(
     by their hashes, and the ``max_terms`` terms that go most with the posteriors. If no voter ever
     fires, or there are no documents, every text gets a low score.
     """
-    docs = docs.select("doc_id", "text")
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
+    labels = label_sample(labels, "toxic", max_labelled)
+    docs = docs.select("doc_id", "text").join(labels, "doc_id", "left")
     written = voters or Voters.of()
-    mined = _mine_lexicons(docs, labels, written, max_labelled, max_terms)
+    mined = _mine_lexicons(docs, written, max_labelled, max_terms)
     voters = Voters({**written.lexicons, **mined}, written.patterns)
 
-    docs = docs.join(label_sample(labels, "toxic", max_labelled), "doc_id", "left")
     tally = (
         docs.select(voters.ballot("text").alias("ballot"), "label")
         .groupBy("ballot", "label")
@@ -129,9 +130,8 @@ def _weakly_labelled(
     def posterior(texts: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(voters.votes(voters.ballots(texts).to_numpy())))
 
-    drawn = F.pmod(F.xxhash64("text"), F.lit(2**53)) < share * 2**53
     return materialize(
-        docs.where(drawn)
+        docs.where(uniform_draw("text") <= share)
         .groupBy("text")
         .agg(F.avg("label").alias("label"))
         .withColumn("label", F.coalesce("label", text_function(posterior, "DOUBLE")("text")))
@@ -139,14 +139,14 @@ def _weakly_labelled(
 
 
 def _mine_lexicons(
-    docs: DataFrame, labels: DataFrame, written: Voters, max_labelled: int, max_terms: int
+    docs: DataFrame, written: Voters, max_labelled: int, max_terms: int
 ) -> dict[str, np.ndarray]:
     """Cover the toxic texts that no written voter sees with precise terms, dealt into lexicons.
 
     Greedy covering passes over the harmless rare words of a toxic text with many near copies.
     """
     sample = materialize(
-        labelled_sample(docs, labels, "toxic", max_labelled)
+        docs.where(F.col("label").isNotNull())
         .groupBy("text")
         .agg(F.avg("label").alias("label"))
         .where((F.col("label") == 0) | (written.ballot("text") == 0))
