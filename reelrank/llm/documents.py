@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import bounded_slices
@@ -13,6 +13,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # A task works on this much text at a time, which bounds its arrays and keeps them in the cache.
 PIECE_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def pieces(*texts: pa.Array, most_bytes: int = PIECE_BYTES) -> Iterator[slice]:
@@ -31,15 +32,26 @@ def text_function(
         results = [compute(*(column[part].fill_null("") for column in texts)) for part in parts]
         return pa.concat_arrays(results)
 
+    _keep_batches_small(SparkSession.active())
     function = F.arrow_udf(over_pieces, returns)
     return lambda *texts: function(*map(F.make_valid_utf8, texts))
 
 
 def map_texts(rows: DataFrame, compute: Callable[[Batches], Batches], returns: str) -> DataFrame:
     """``mapInArrow`` over the rows without nulls, with every ``text`` made valid UTF-8."""
+    _keep_batches_small(rows.sparkSession)
     return rows.dropna().withColumn("text", F.make_valid_utf8("text")).mapInArrow(compute, returns)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few pieces at a time instead of 64 MB.
+
+    Every running task holds several copies of its batch outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * PIECE_BYTES)
+
+
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     """Add a struct's fields as columns. It is computed once, even if they are then filtered."""
     fields = F.inline(F.array(record))
