@@ -2,7 +2,7 @@
 
 Each task cuts its documents into shards and builds a suffix array of each shard's words. Every
 suffix of every benchmark item is binary-searched in it, which yields the longest verbatim matches
-and their places. The corpus is never shuffled.
+and their places. No text is shuffled for that.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A match
 has at least ``window`` words, or is the whole of a shorter item.
@@ -46,19 +46,8 @@ def find_contamination(
     item without an id still matches, but is not among ``item_ids``. A repeated document is
     reported as often as it is given, and other columns are not read.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    returns = (
-        "n_words BIGINT, matches ARRAY<STRUCT<"
-        f"start_word: BIGINT, n_words: BIGINT, item_id: {id_type}, item_word: BIGINT>>"
-    )
-    passes = []
-    for block in _blocks(benchmark, block_bytes):
-        items = _Items.of(block.toArrow(), window)
-        search = text_function(partial(_search_shard, items), returns, shard_bytes)
-        passes.append(docs.select(*identity(), F.inline(F.array(search("text")))))
-
+    searches = _searches(benchmark, window, shard_bytes, block_bytes)
+    passes = [docs.select(*identity(), F.inline(F.array(search))) for search in searches]
     found = _merge(passes).withColumn("matches", F.sort_array("matches"))
     return found.withColumns(
         {
@@ -80,10 +69,37 @@ def longest_quotes(report: DataFrame) -> DataFrame:
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without a match, unchanged. Those without words stay."""
-    hit = find_contamination(docs, benchmark, window).where(F.size("matches") > 0)
-    return without(docs, broadcast_if_few(hit.select("doc_id", "text_key").distinct()))
+def remove_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+) -> DataFrame:
+    """The documents without a match, unchanged. Those without words stay.
+
+    The benchmark's first block is a filter on the scan. Only the hits of further blocks are joined.
+    """
+    first, *others = _searches(benchmark, window, SHARD_BYTES, block_bytes)
+    clean = docs.where(F.size(first["matches"]) == 0)
+    if not others:
+        return clean
+    hits = (docs.where(F.size(search["matches"]) > 0).select(*identity()) for search in others)
+    return without(clean, broadcast_if_few(reduce(DataFrame.union, hits).distinct()))
+
+
+def _searches(
+    benchmark: DataFrame, window: int, shard_bytes: int, block_bytes: int
+) -> list[Column]:
+    """For each block of the benchmark, a struct of a text's ``n_words`` and ``matches``."""
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    returns = (
+        "n_words BIGINT, matches ARRAY<STRUCT<"
+        f"start_word: BIGINT, n_words: BIGINT, item_id: {id_type}, item_word: BIGINT>>"
+    )
+    blocks = (_Items.of(block.toArrow(), window) for block in _blocks(benchmark, block_bytes))
+    return [text_function(partial(_search_shard, b), returns, shard_bytes)("text") for b in blocks]
 
 
 @dataclass(frozen=True)

@@ -98,9 +98,11 @@ def test_matches_are_located_whatever_the_shards_and_blocks(
     assert rows_of(longest_quotes(found)) == longest
 
 
-def test_of_odd_rows_just_the_quoting_ones_go(spark, odd):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 700])
+def test_of_odd_rows_just_the_quoting_ones_go(spark, odd, block_bytes):
     quoted = [corpora.LONG_TEXT[-200:], prose("another text"), prose("no id"), prose(9)]
-    kept = remove_contaminated(odd, summary_frame(spark, enumerate(quoted), BENCHMARK))
+    items = summary_frame(spark, enumerate(quoted), BENCHMARK)
+    kept = remove_contaminated(odd, items, block_bytes=block_bytes)
     expected = [row for row in corpora.ODD_ROWS if not (row[1] or "").endswith(tuple(quoted))]
     assert len(expected) == len(corpora.ODD_ROWS) - 5
     assert kept.columns == odd.columns
