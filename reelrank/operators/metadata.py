@@ -106,7 +106,8 @@ def form_pages(
     submissions: DataFrame, options: DataFrame, cache: DataFrame, sites: Sites = DEFAULT_SITES
 ) -> DataFrame:
     """What the rating form shows for each post from the cache alone."""
-    return pages_for(submissions, enrich_items(options.select("label").distinct(), cache, sites))
+    texts = enrich_items(options.select("label").distinct(), cache, sites)
+    return pages_for(submissions, materialize(texts))
 
 
 def pages_for(submissions: DataFrame, texts: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def pages_for(submissions: DataFrame, texts: DataFrame) -> DataFrame:
     pages = texts.withColumn("page_kind", F.when(is_described(), "described").otherwise("plain"))
     posts = submissions.select("session_id", "seq", "label").distinct()
     return (
-        posts.join(materialize(pages), "label", "left")
+        posts.join(pages, "label", "left")
         .fillna("unknown", ["page_kind"])
         .select("session_id", "seq", "page_kind", *texts.drop("label").columns)
     )
