@@ -5,6 +5,10 @@ word is scored by the mean over its known n-grams of the greatest length that ha
 that lacks a known word or n-gram gets a floor. The language with the best sum over all words wins.
 
 Words are lower-cased runs of letters and combining marks, padded with spaces for their n-grams.
+
+A model keeps all the words and n-grams of its corpus in Spark tables. Tasks hold the commonest,
+which for most texts prove that the others cannot change the verdict. The texts that stay in doubt
+have their remaining words joined with the whole tables.
 """
 
 import math
@@ -14,14 +18,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.arrays import changes, offsets_of, owners_of, ranges, record
+from reelrank.llm.arrays import changes, lists, offsets_of, owners_of, ranges, record
 from reelrank.llm.bounded import lowest_rows
-from reelrank.llm.documents import Batches, map_texts, pieces, text_function, with_fields
+from reelrank.llm.documents import Batches, free_name, map_texts, pieces, text_function, with_fields
 from reelrank.llm.words import Words, hash_slices, hash_strings, split_letters
-from reelrank.sizing import broadcast_if_few
+from reelrank.sizing import broadcast_if_few, never_broadcast
 from reelrank.workspace import materialize
 
 UNDETERMINED = "und"
@@ -29,6 +33,9 @@ UNDETERMINED = "und"
 _LONGEST_KNOWN_WORD = 40
 # The floor lies this far below the rarest entry of a table, in natural logarithms.
 _FLOOR_MARGIN = math.log(10)
+# A text is in doubt unless its confidence is this close to 1 even in the worst case.
+_TOLERANCE = 1e-9
+_EVIDENCE = "has_letter BOOLEAN, n_words BIGINT, totals ARRAY<DOUBLE>, open_words ARRAY<STRING>"
 
 
 @dataclass(frozen=True)
@@ -52,28 +59,42 @@ class FrequencyTable:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class CommonFeatures:
+    """The part of a model that every task holds. No feature left out gains over ``rare_gain``."""
+
     languages: list[str]
     words: FrequencyTable
     grams: FrequencyTable
     longest_gram: int
+    rare_gain: float
 
-    def identify(self, texts: pa.Array) -> pa.Array:
+    def weigh(self, texts: pa.Array) -> pa.Array:
+        """Each text's totals by language. Those of a text in doubt lack its ``open_words``."""
         words = split_letters(texts)
         owners = words.owners
-        totals = np.zeros((len(texts), len(self.languages)))
         found = self.words.hashes.get_indexer(words.hashes)
-        known = found >= 0
-        self.words.add_to(totals, owners[known], found[known], np.ones(known.sum()))
-        self._back_off(totals, words, np.flatnonzero(~known))
-
-        # Words are far from independent, so evidence grows only with the root of their number.
-        evidence = totals / np.sqrt(np.maximum(words.counts, 1))[:, None]
-        confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(self.languages).take(totals.argmax(axis=1))
-        best = pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), best, UNDETERMINED)
+        common, others = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+        certain = np.zeros((len(texts), len(self.languages)))
+        self.words.add_to(certain, owners[common], found[common], np.ones(len(common)))
+        totals = certain.copy()
+        self._back_off(totals, words, others)
+
+        # At worst the other words add nothing to the leader, and all they can to each rival.
+        slack = self.rare_gain * np.bincount(owners[others], minlength=len(texts))
+        leader = np.arange(len(texts)), totals.argmax(axis=1)
+        rivals = totals + slack[:, None]
+        rivals[leader] = -np.inf
+        safe_lead = np.sqrt(words.counts) * math.log(len(self.languages) / _TOLERANCE)
+        in_doubt = (slack > 0) & (certain[leader] - rivals.max(axis=1) < safe_lead)
+
+        totals[in_doubt] = certain[in_doubt]
+        still_open = others[in_doubt[owners[others]]]
+        spelled = _spell(words).take(still_open)
         return record(
-            lang_pred=best, lang_score=pc.if_else(pc.equal(best, UNDETERMINED), 0.0, confidence)
+            has_letter=pc.match_substring_regex(texts, r"\p{L}"),
+            n_words=words.counts,
+            totals=lists(np.arange(len(texts) + 1) * len(self.languages), totals.ravel()),
+            open_words=lists(np.searchsorted(still_open, words.offsets), spelled),
         )
 
     def _back_off(self, totals: np.ndarray, words: Words, unknown: np.ndarray) -> None:
@@ -92,39 +113,121 @@ class LanguageModel:
             first, last, texts = first[n_found == 0], last[n_found == 0], texts[n_found == 0]
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """All words and all n-grams as tables of (feature, lang, gain), and the commonest of them."""
+
+    words: DataFrame
+    grams: DataFrame
+    common: CommonFeatures
+
+
 def fit_language_model(
     docs: DataFrame, longest_gram: int = 4, max_entries: int = 200_000
 ) -> LanguageModel:
-    """Count words and n-grams in all documents that have a ``lang``.
+    """Count words and n-grams in all documents that have a ``lang``, and keep every one.
 
-    The model is broadcast, so each of its two tables keeps the ``max_entries`` entries that are
-    most frequent within their language. Rarer words are scored by backing off, as unseen ones are.
-    Repeated rows count again. Without any labelled word, the model calls every text ``und``.
+    At most ``max_entries`` rows of each table are broadcast. That decides how many texts need a
+    join; it changes no language, and no score by more than 1e-9. Repeated rows count again.
+    Without any labelled word, the model calls every text ``und``.
     """
     labelled = docs.select("lang", "text")
-    words = materialize(
+    word_counts = materialize(
         map_texts(labelled, _count_words, "lang STRING, feature STRING, n BIGINT")
         .groupBy("lang", "feature")
         .agg(F.sum("n").alias("n"))
     )
-    grams = materialize(_count_grams(words, longest_gram))
-    word_entries = _most_frequent(words, ["lang"], max_entries)
-    gram_entries = _most_frequent(grams, ["lang", "length"], max_entries)
-    seen = {*word_entries["lang"].unique().to_pylist(), *gram_entries["lang"].unique().to_pylist()}
-    languages = sorted(seen) or [UNDETERMINED]
-    return LanguageModel(
-        languages, _index(word_entries, languages), _index(gram_entries, languages), longest_gram
+    gram_counts = materialize(
+        _cut_grams(word_counts, longest_gram)
+        .groupBy("lang", "length", "feature")
+        .agg(F.sum("n").alias("n"))
     )
+    languages = sorted(name for (name,) in gram_counts.select("lang").distinct().collect())
+    languages = languages or [UNDETERMINED]
+    words, grams = _gains(word_counts, ["lang"]), _gains(gram_counts, ["lang", "length"])
+    common_words, rare_word_gain = _commonest(words, languages, max_entries)
+    common_grams, rare_gram_gain = _commonest(grams, languages, max_entries)
+    rare_gain = max(rare_word_gain, rare_gram_gain)
+    common = CommonFeatures(languages, common_words, common_grams, longest_gram, rare_gain)
+    return LanguageModel(words, grams, common)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, a confidence from 0 to 1, to every row.
 
     A text that is null or has no letter is ``und`` with score 0. A tie, as for a script that the
-    model has never seen, goes to the first language by name.
+    model has never seen, goes to the first language by name. Only rows in doubt are shuffled.
     """
-    identify = text_function(model.identify, "lang_pred STRING, lang_score DOUBLE")
-    return with_fields(docs, identify("text"))
+    name = free_name(docs, "evidence")
+    weigh = text_function(model.common.weigh, _EVIDENCE)
+    weighed = docs.select("*", F.explode(F.array(weigh("text"))).alias(name))
+    if model.common.rare_gain > 0:
+        in_doubt = F.size(F.col(name)["open_words"]) > 0
+        weighed = weighed.where(~in_doubt).union(_add_open_words(weighed.where(in_doubt), model))
+    return with_fields(weighed, _verdict(F.col(name), model.common.languages)).drop(name)
+
+
+def _verdict(evidence: Column, languages: list[str]) -> Column:
+    # Rounding keeps a tie a tie in whatever order its sums were added.
+    rounded = F.transform(evidence["totals"], lambda total: F.rint(total / _TOLERANCE))
+    best = F.lit(languages)[F.array_position(rounded, F.array_max(rounded)).cast("int") - 1]
+    # Words are far from independent, so evidence grows only with the root of their number.
+    top, scale = F.array_max(evidence["totals"]), F.sqrt(F.greatest(evidence["n_words"], F.lit(1)))
+    odds = F.aggregate(evidence["totals"], F.lit(0.0), lambda a, b: a + F.exp((b - top) / scale))
+    language = F.when(evidence["has_letter"], best).otherwise(UNDETERMINED)
+    score = F.when(language == UNDETERMINED, 0.0).otherwise(1 / odds)
+    return F.struct(language.alias("lang_pred"), score.alias("lang_score"))
+
+
+def _add_open_words(weighed: DataFrame, model: LanguageModel) -> DataFrame:
+    """Complete the totals of the evidence in the last column. Columns keep only their places."""
+    carried = [f"column_{place}" for place in range(len(weighed.columns) - 1)]
+    numbered = weighed.toDF(*carried, "evidence").withColumn("row", F.monotonically_increasing_id())
+    rows = materialize(numbered)
+    uses = rows.select("row", F.explode("evidence.open_words").alias("feature"))
+    uses = uses.withColumn("word", F.xxhash64("feature"))
+    added = (
+        uses.join(broadcast_if_few(_score_words(uses.drop("row").distinct(), model)), "word")
+        .groupBy("row", "lang")
+        .agg(F.sum("gain").alias("gain"))
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("added"))
+    )
+    totals = F.zip_with(
+        "evidence.totals",
+        F.lit(model.common.languages),
+        lambda total, language: total + F.zeroifnull(F.try_element_at("added", language)),
+    )
+    completed = F.col("evidence").withField("totals", totals)
+    return rows.join(never_broadcast(added), "row", "left").select(*carried, completed)
+
+
+def _score_words(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """(word, lang, gain) by the whole model, for distinct ``words`` (word, feature)."""
+    words = materialize(words)
+    entries = model.words.select(F.xxhash64("feature").alias("word"), "lang", "gain")
+    known = materialize(entries.join(broadcast_if_few(words.select("word")), "word", "left_semi"))
+    unseen = words.join(never_broadcast(known), "word", "left_anti")
+
+    # A known n-gram counts once towards a word's mean, however many languages have it.
+    counted = F.col("lang") == F.min("lang").over(Window.partitionBy("feature"))
+    of_word = Window.partitionBy("word")
+    backed_off = (
+        _cut_grams(unseen, model.common.longest_gram)
+        .join(broadcast_if_few(model.grams.withColumn("counted", counted)), "feature")
+        .groupBy("word", "length", "lang")
+        .agg(F.sum("gain").alias("gain"), F.count_if("counted").alias("n"))
+        .withColumn("longest", F.max("length").over(of_word))
+        .where(F.col("length") == F.col("longest"))
+        .select("word", "lang", F.col("gain") / F.sum("n").over(of_word))
+    )
+    return known.union(backed_off)
+
+
+def _spell(words: Words) -> pa.Array:
+    offsets = offsets_of(words.ends - words.starts).astype(np.int32)
+    letters = words.folded.tobytes().translate(None, b" ")
+    return pa.StringArray.from_buffers(len(words.ends), *map(pa.py_buffer, (offsets, letters)))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -132,50 +235,59 @@ def _count_words(batches: Batches) -> Batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for part in pieces(texts):
-                words = split_letters(texts[part])
-                offsets = offsets_of(words.ends - words.starts).astype(np.int32)
-                letters = words.folded.tobytes().translate(None, b" ")
-                spelled = pa.StringArray.from_buffers(
-                    len(words.starts), pa.py_buffer(offsets), pa.py_buffer(letters)
-                )
-                feature, n = spelled.value_counts().flatten()
+                feature, n = _spell(split_letters(texts[part])).value_counts().flatten()
                 yield pa.record_batch(
                     {"lang": pa.repeat(language, len(n)), "feature": feature, "n": n}
                 )
 
 
-def _count_grams(words: DataFrame, longest: int) -> DataFrame:
-    """(lang, length, feature, n), from the distinct words and how often each occurs."""
+def _cut_grams(words: DataFrame, longest: int) -> DataFrame:
+    """A row for every n-gram of each word, with the n-gram as ``feature`` and its ``length``."""
     padded = F.concat(F.lit(" "), "feature", F.lit(" "))
     from_each_character = F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{longest}}}))."))
-    lengths = F.sequence(F.lit(1), F.length("ahead"))
     return (
-        words.select("lang", "n", F.explode(from_each_character).alias("ahead"))
-        .withColumn("length", F.explode(lengths))
-        .groupBy("lang", "length", F.left("ahead", "length").alias("feature"))
-        .agg(F.sum("n").alias("n"))
+        words.withColumn("feature", F.explode(from_each_character))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("feature"))))
+        .withColumn("feature", F.left("feature", "length"))
         .where(F.col("feature") != " ")
     )
 
 
-def _most_frequent(counts: DataFrame, within: list[str], most_rows: int) -> pa.Table:
-    totals = broadcast_if_few(counts.groupBy(*within).agg(F.sum("n").alias("total")))
-    entries = (
+def _gains(counts: DataFrame, within: list[str]) -> DataFrame:
+    """(feature, lang, gain): log frequencies within groups, above the floor of the whole table."""
+    totals = broadcast_if_few(
+        counts.groupBy(*within).agg(F.sum("n").alias("total"), F.min("n").alias("fewest"))
+    )
+    rarest = totals.agg(F.min(F.col("fewest") / F.col("total"))).first()[0] or 1.0
+    gain = F.log(F.col("n") / F.col("total") / rarest) + _FLOOR_MARGIN
+    return (
         counts.where(F.length("feature") <= _LONGEST_KNOWN_WORD)
         .join(totals, within)
-        .select("lang", "feature", (F.col("n") / F.col("total")).alias("frequency"))
+        .select("feature", "lang", gain.alias("gain"))
     )
-    return lowest_rows(entries, 1 / F.col("frequency"), most_rows, "feature", "lang").toArrow()
+
+
+def _commonest(
+    gains: DataFrame, languages: list[str], most_rows: int
+) -> tuple[FrequencyTable, float]:
+    """The commonest features with all their languages, and the highest gain left out, or 0."""
+    top = lowest_rows(gains, F.exp(-F.col("gain")), most_rows + 1, "feature", "lang")
+    peaks = F.broadcast(top.groupBy("feature").agg(F.max("gain").alias("peak")))
+    in_order = gains.join(peaks, "feature").orderBy(F.desc("peak"), "feature")
+    entries, rare_gain = in_order.limit(most_rows + 1).toArrow(), 0.0
+    if len(entries) > most_rows:
+        rare_gain = entries["peak"][-1].as_py()
+        entries = entries.filter(pc.not_equal(entries["feature"], entries["feature"][-1]))
+    return _index(entries, languages), rare_gain
 
 
 def _index(entries: pa.Table, languages: list[str]) -> FrequencyTable:
     hashes = hash_strings(entries["feature"].combine_chunks())
     order = np.argsort(hashes)
     starts = np.flatnonzero(changes(hashes[order]))
-    logarithms = np.log(entries["frequency"].to_numpy()[order])
     return FrequencyTable(
         hashes=pd.Index(hashes[order[starts]]),
         offsets=np.append(starts, len(order)),
         languages=pc.index_in(entries["lang"], pa.array(languages)).to_numpy()[order],
-        gains=logarithms - logarithms.min(initial=0) + _FLOOR_MARGIN,
+        gains=entries["gain"].to_numpy()[order],
     )

@@ -19,7 +19,7 @@ BENCHMARK = "item_id BIGINT, text STRING"
 CLASHING = (
     "text_key label count n size draw n_words matches cuts removed statistics planned budget "
     "epoch document class first listed repeated original digest ballot secrets fingerprint "
-    "toxicity quality_score lang_pred Licenses col x a.b"
+    "toxicity quality_score lang_pred evidence row Licenses col x a.b"
 ).split() + ["two words"]
 
 _SYLLABLES = [onset + vowel for onset in "bdfgklmnprstvz" for vowel in "aeiou"]
