@@ -13,7 +13,7 @@ from reelrank.jobs.settings import Settings
 from reelrank.model.als import fit_als
 from reelrank.model.factors import FactorModel, vector_length
 from reelrank.model.least_squares import Objective, fold_in
-from reelrank.model.scoring import is_listed, list_ends, recommend_for_users
+from reelrank.model.scoring import candidate_items, recommend_for_users, shortlist_for_users
 from reelrank.operators.catalog import labels_for_items
 from reelrank.operators.metadata import (
     cached_or_looked_up,
@@ -21,7 +21,7 @@ from reelrank.operators.metadata import (
     keep_described,
     with_fallback_link,
 )
-from reelrank.operators.ratings import Split, append_ratings, distinct_items
+from reelrank.operators.ratings import Split, append_ratings
 from reelrank.operators.sessions import resolve_submissions, session_ratings
 from reelrank.sources.metadata_files import store_lookups
 from reelrank.sources.stored import StoredTable
@@ -44,7 +44,7 @@ class SessionModel:
 
     def candidate_items(self, k: int = defaults.N_CANDIDATES) -> DataFrame:
         """The items that are among the ``k`` best-scoring of some session."""
-        return distinct_items(recommend_for_users(self._model, k=k))
+        return candidate_items(self._model, k)
 
     def show(
         self, showable: DataFrame, n: int = defaults.N_SHOWN, k: int = defaults.N_CANDIDATES
@@ -54,12 +54,9 @@ class SessionModel:
         The result has the columns of ``showable``, which are attached to the winners only.
         """
         showable = materialize(showable)
-        items = self._model.items.join(showable, "item_id", "left_semi")
-        best = recommend_for_users(replace(self._model, items=items), k=n, exclude=self._rated)
         details = [name for name in showable.columns if name != "item_id"]
         return (
-            best.join(list_ends(self._model, None, k), "user_id", "left")
-            .where(is_listed())
+            shortlist_for_users(self._model, self._rated, showable, n, k)
             .join(showable, "item_id")
             .select(F.col("user_id").alias("session_id"), "rec_rank", "item_id", "score", *details)
         )

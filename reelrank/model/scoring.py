@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -17,8 +18,8 @@ from reelrank.functions.vectors import norm
 from reelrank.model.clusters import ItemClusters
 from reelrank.model.factors import FactorModel, vector_length
 from reelrank.model.kernels import Batches, best_matches, to_matrix
-from reelrank.operators.ratings import PAIR
-from reelrank.operators.recommendations import top_n_per_user
+from reelrank.operators.ratings import PAIR, distinct_items
+from reelrank.operators.recommendations import shortlist, top_n_per_user
 from reelrank.sizing import RowsPerTask, collect_if_few, spread
 from reelrank.workspace import materialize
 
@@ -27,6 +28,7 @@ MAX_VECTOR_BYTES = 64 << 20
 
 _USERS_PER_BLOCK = RowsPerTask(fewest=1000, most=100_000)
 _PORTIONS_PER_BATCH = 16
+_NO_PAIRS = (np.empty(0, np.int64),) * 2
 _RECS = pa.schema(
     {"user_id": pa.int64(), "rec_rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
 )
@@ -41,12 +43,16 @@ class _Ranker:
     decimals: int | None
     skip: int = 0
 
+    def __post_init__(self) -> None:
+        if self.k < 1:
+            raise ValueError("a list needs at least one place")
+
     def lists(self, requests: Batches, items: pa.Table) -> Batches:
         if not items.num_rows:
             return
         items = items.sort_by("item_id")
         item_ids = items["item_id"].to_numpy()
-        match = self._matcher(item_ids, to_matrix(items["features"], self.rank))
+        match = self._matcher(items, to_matrix(items["features"], self.rank))
         for batch in requests:
             user_ids = batch["user_id"].to_numpy()
             portions = match(to_matrix(batch["features"], self.rank), batch["barred"])
@@ -54,11 +60,14 @@ class _Ranker:
                 user, place, item, score = map(np.concatenate, zip(*some))
                 yield pa.record_batch([user_ids[user], place, item_ids[item], score], schema=_RECS)
 
-    def _matcher(self, item_ids: np.ndarray, vectors: np.ndarray) -> Callable[..., Iterator]:
+    def for_shards(self) -> "_Ranker":
+        """The ranker of a part of the items, whose lists must stay whole until they are merged."""
+        return replace(self, skip=0)
+
+    def _matcher(self, items: pa.Table, vectors: np.ndarray) -> Callable[..., Iterator]:
         def match(users: np.ndarray, barred: pa.ListArray) -> Iterator:
-            rows = pc.list_parent_indices(barred).to_numpy()
-            columns = item_ids.searchsorted(barred.flatten().to_numpy())
-            return best_matches(users, vectors, self.k, (rows, columns), self.decimals, self.skip)
+            pairs = _barred_pairs(barred, items)
+            return best_matches(users, vectors, self.k, pairs, self.decimals, self.skip)
 
         return match
 
@@ -66,11 +75,58 @@ class _Ranker:
 class _ClusterRanker(_Ranker):
     """Ranks only the items in each user's most promising clusters. Nothing is barred or skipped."""
 
-    def _matcher(self, item_ids: np.ndarray, vectors: np.ndarray) -> Callable[..., Iterator]:
+    def _matcher(self, items: pa.Table, vectors: np.ndarray) -> Callable[..., Iterator]:
         clusters = ItemClusters.of(vectors)
         return lambda users, _: clusters.good_matches(users, self.k)
 
 
+class _NewItemRanker(_Ranker):
+    """Reports each item only in the first of a task's lists that has it."""
+
+    def for_shards(self) -> _Ranker:
+        return _Ranker(self.rank, self.k, self.decimals)
+
+    def _matcher(self, items: pa.Table, vectors: np.ndarray) -> Callable[..., Iterator]:
+        reported = np.zeros(len(items), bool)
+
+        def match(users: np.ndarray, _: pa.ListArray) -> Iterator:
+            for user, place, item, score in best_matches(users, vectors, self.k, _NO_PAIRS):
+                new = np.flatnonzero(~reported[item])
+                new = new[np.unique(item[new], return_index=True)[1]]
+                reported[item[new]] = True
+                yield user[new], place[new], item[new], score[new]
+
+        return match
+
+
+@dataclass(frozen=True, kw_only=True)
+class _ShortlistRanker(_Ranker):
+    """Ranks all items, and keeps the first ``n`` of the ``k`` best that a user may be shown."""
+
+    n: int
+
+    def _matcher(self, items: pa.Table, vectors: np.ndarray) -> Callable[..., Iterator]:
+        showable = items["showable"].to_numpy()
+
+        def match(users: np.ndarray, barred: pa.ListArray) -> Iterator:
+            rows, columns = _barred_pairs(barred, items)
+            seen = pd.Index(rows * len(items) + columns)
+            for user, _, item, score in best_matches(users, vectors, self.k, _NO_PAIRS):
+                unseen = seen.get_indexer(user * len(items) + item) < 0
+                kept = np.flatnonzero(showable[item] & unseen)
+                place = np.arange(1, len(kept) + 1) - np.searchsorted(user[kept], user[kept])
+                kept, place = kept[place <= self.n], place[place <= self.n]
+                yield user[kept], place.astype(np.int32), item[kept], score[kept]
+
+        return match
+
+
+def _barred_pairs(barred: pa.ListArray, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the users, and of the sorted ``items``, in each user's list of barred ids."""
+    columns = items["item_id"].to_numpy().searchsorted(barred.flatten().to_numpy())
+    return pc.list_parent_indices(barred).to_numpy(), columns
+
+
 def recommend_for_users(
     model: FactorModel,
     users: DataFrame | None = None,
@@ -95,11 +151,43 @@ def recommend_for_users(
     return _rank_items(model, _Ranker(model.rank, k, decimals, skip), exclude, max_vector_bytes)
 
 
+def candidate_items(
+    model: FactorModel, k: int = defaults.N_CANDIDATES, max_vector_bytes: int = MAX_VECTOR_BYTES
+) -> DataFrame:
+    """The items that are among the ``k`` best of some user."""
+    ranker = _NewItemRanker(model.rank, k, None)
+    return distinct_items(_rank_items(model, ranker, None, max_vector_bytes))
+
+
+def shortlist_for_users(
+    model: FactorModel,
+    seen: DataFrame,
+    showable: DataFrame,
+    n: int = defaults.N_SHOWN,
+    k: int = defaults.N_CANDIDATES,
+    max_vector_bytes: int = MAX_VECTOR_BYTES,
+) -> DataFrame:
+    """Of each user's ``k`` best items, the first ``n`` that are ``showable`` and not ``seen``.
+
+    Returns (user_id, rec_rank, item_id, score). Every user is scored once, and the other candidates
+    become rows only if the item vectors exceed ``max_vector_bytes``, so that shards must be merged.
+    """
+    ranker, showable = _ShortlistRanker(model.rank, k, None, n=n), distinct_items(showable)
+    flags = showable.withColumn("showable", F.lit(True))
+    items = model.items.select("item_id", "features")
+    flagged = items.join(flags, "item_id", "left").fillna(False)
+    few = collect_if_few(flagged, max_vector_bytes // (8 * model.rank))
+    if few is None:
+        candidates = recommend_for_users(model, k=k, max_vector_bytes=max_vector_bytes)
+        return shortlist(candidates, seen, showable, n)
+    vectors = model.users.select("user_id", "features")
+    requests = _requests(vectors, items.withColumn("shard", F.lit(0)), 1, seen)
+    return _score_broadcast(requests, few, ranker)
+
+
 def _rank_items(
     model: FactorModel, ranker: _Ranker, exclude: DataFrame | None, max_vector_bytes: int
 ) -> DataFrame:
-    if ranker.k < 1:
-        raise ValueError("a list needs at least one place")
     vectors = model.users.select("user_id", "features")
     items = model.items.select("item_id", "features")
 
@@ -112,7 +200,7 @@ def _rank_items(
         return _score_broadcast(requests, few, ranker)
 
     n_blocks = _USERS_PER_BLOCK.tasks_for(items.sparkSession, vectors.count())
-    shard_lists = _score_shards(requests, items, n_blocks, n_shards, replace(ranker, skip=0))
+    shard_lists = _score_shards(requests, items, n_blocks, n_shards, ranker.for_shards())
     return top_n_per_user(shard_lists, ranker.k).where(F.col("rec_rank") > ranker.skip)
 
 

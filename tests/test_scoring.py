@@ -1,7 +1,7 @@
 """Top-k scoring against sorting all scores."""
 
 from dataclasses import replace
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 
 from reelrank.model import kernels
 from reelrank.model.factors import FactorModel
-from reelrank.model.scoring import recommend_approximately, recommend_for_users
+from reelrank.model.scoring import (
+    candidate_items,
+    recommend_approximately,
+    recommend_for_users,
+    shortlist_for_users,
+)
 from reelrank.model.validation import recommended_ratings
 from reelrank.plans import serving
 from reelrank.plans.inputs import prior_model, split_ratings
@@ -59,6 +64,29 @@ def test_lists_are_exact_with_broadcast_and_shards(
     assert_rows(lists, [row for row in best_lists(users, items, k, seen) if row[1] > skip])
 
 
+@pytest.mark.parametrize("max_bytes", [1 << 20, 3000])
+@pytest.mark.parametrize(("n", "k"), [(3, 5), (10, 1000)])
+def test_shortlists_and_candidates_take_one_pass_each(spark, awkward, max_bytes, n, k):
+    model, train = prior_model(spark, awkward), split_ratings(spark, awkward).train
+    showable = model.items.where("item_id % 3 != 0")
+    shown = shortlist_for_users(model, train, showable.union(showable), n, k, max_bytes)
+    plan = physical_plan(shown)
+    assert plan.count("MapInArrow") + plan.count("CoGroup") == 1
+    assert_distributed(shown)
+
+    seen = {(user, item) for user, item, _ in split_rows(awkward, "train")}
+    lists = best_lists(saved_vectors(awkward, "user"), saved_vectors(awkward, "item"), k)
+    allowed = [row for row in lists if row[2] % 3 and (row[0], row[2]) not in seen]
+    expected = [
+        (user, place, item, score)
+        for user, rows in groupby(allowed, lambda row: row[0])
+        for place, (_, _, item, score) in enumerate(list(rows)[:n], start=1)
+    ]
+    assert 0 < len(expected) < len(allowed) < len(lists)
+    assert_rows(shown, expected)
+    assert_rows(candidate_items(model, k, max_bytes), {(row[2],) for row in lists})
+
+
 @pytest.mark.parametrize("k", [1, 20, 1000])
 def test_recommended_ratings_are_those_that_a_join_with_the_lists_finds(spark, awkward, k):
     lists = best_lists(saved_vectors(awkward, "user"), saved_vectors(awkward, "item"), k)
