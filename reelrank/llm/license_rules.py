@@ -104,6 +104,59 @@ _TEXTS = (
     ("cc-pdm-1.0", "creativecommons org publicdomain mark 1 0"),
     ("ogl-uk", "contains public sector information licensed under"),
     ("commons-clause", "does not grant to you the right to sell the software"),
+    ("apache-2.0", "how to apply the apache license to your work"),
+    ("gpl-1.0", "the license agreements of most software companies try to keep users at the mercy"),
+    ("gpl-3.0", "13 use with the gnu affero general public license"),
+    ("agpl-3.0", "remote network interaction use with the gnu general public license"),
+    ("lgpl-2.0", "this is the first released version of the library gpl"),
+    ("lgpl-2.1", "this is the first released version of the lesser gpl"),
+    ("gfdl", "the purpose of this license is to make a manual textbook or other"),
+    ("mpl-2.0", "this source code form is incompatible with secondary licenses"),
+    ("artistic-1.0", "is to state the conditions under which a package may be copied"),
+    ("artistic-2.0", "establishes the terms under which a given free software package may be"),
+    ("ms-pl", "of the software in source code form you may do so only under this license"),
+    ("ms-rl", "reciprocal grants for any file you distribute that contains code from the software"),
+    ("psf", "this license agreement is between the python software foundation"),
+    ("cnri-python", "agreement is between the corporation for national research initiatives"),
+    ("php", "this product includes php( software)? freely available from"),
+    ("zend-2.0", "this product includes the zend engine freely available at"),
+    ("sleepycat", "must be accompanied by information on how to obtain complete source code"),
+    ("bsd-2-clause-views", "the views and conclusions contained in the software and documentation"),
+    ("bsd-3-clause-no-nuclear", "construction operation or maintenance of any nuclear facility"),
+    ("libpng", "the png reference library is supplied as is"),
+    ("ijg", "is based in part on the work of the independent jpeg group"),
+    ("ftl", "the freetype project is distributed in several archive packages"),
+    ("info-zip", "for the purposes of this copyright and license info zip is defined as"),
+    ("oldap", "the openldap foundation may revise this license from time to time"),
+    ("tcl", "no written agreement license or royalty fee is required for any of the authorized"),
+    ("vim", "there are no restrictions on distributing unmodified copies of vim"),
+    ("rsa-md", "is granted provided that it is identified as the rsa data security inc"),
+    ("sunpro", "developed at sun(pro|soft) a sun microsystems inc business"),
+    ("cmu-mach", "carnegie mellon allows free use of this software in its as is condition"),
+    ("fair", "usage of the works is permitted provided that this instrument is retained"),
+    ("fsful", "this configure script is free software the free software foundation gives"),
+    ("fsfullr", "unlimited permission to copy and or distribute it with or without modifications"),
+    ("blueoak", "this license gives everyone as much permission to work with this software as"),
+    ("upl-1.0", "listed in the lrgrwrks txt file"),
+    ("lppl", "this work has the lppl maintenance status"),
+    ("autoconf-exception", "a program that contains a configuration script generated by autoconf"),
+    ("bison-exception-2.2", "a larger work that contains part or all of the bison parser skeleton"),
+    ("libtool-exception", "as part of a program or library that is built using gnu libtool"),
+    ("gcc-exception-3.1", "additional permissions described in the gcc runtime library exception"),
+    ("font-exception-2.0", "if you create a document which uses this font and embed this font"),
+    ("linux-syscall-note", "cover user programs that use kernel services by normal system calls"),
+    ("llvm-exception", "as a result of your compiling your source code portions of this software"),
+    ("ofl", "with reserved font names?"),
+    ("bitstream-vera", "to names not containing either the words bitstream or the word vera"),
+    ("w3c", "by obtaining( using)? and or copying this work you the licensee agree that you have"),
+    ("ietf-trust", "this document is subject to bcp 78 and the ietf trust s legal provisions"),
+    ("gutenberg", "this ebook is for the use of anyone anywhere"),
+    ("nist-pd", "works of nist employees are not subject to copyright protection"),
+    ("cc-by", "permits unrestricted use distribution and reproduction in any medium provided"),
+    ("cc-by-nc", "permits( unrestricted)? non commercial( re)? use distribution and reproduction"),
+    ("busl-1.1", "on the change date or the fourth anniversary of the first publicly available"),
+    ("sspl-1.0", "you must make the service source code available via network download"),
+    ("elastic-2.0", "may not provide the software to third parties as a hosted or managed service"),
     ("proprietary", "unauthori[sz]ed copying of this file via any medium is strictly prohibited"),
     ("proprietary", "no part of this (publication|book|document|work) may be reproduced"),
     ("proprietary", "may not be published broadcast rewritten or redistributed"),
@@ -195,6 +248,15 @@ _NAMES = (
     ("ipl", f"ibm public {_LICENSE}"),
     ("npl", f"netscape public {_LICENSE}"),
     ("qpl", f"q public {_LICENSE}"),
+    ("lpl", f"lucent public {_LICENSE}"),
+    ("spl", f"sun public {_LICENSE}"),
+    ("sissl", f"sun industry standards source {_LICENSE}"),
+    ("erlpl", f"erlang public {_LICENSE}"),
+    ("rpl", f"reciprocal public {_LICENSE}"),
+    ("oldap", f"openldap public {_LICENSE}"),
+    ("nasa", "nasa open source agreement"),
+    ("imagemagick", f"imagemagick {_LICENSE}"),
+    ("cal", f"cryptographic autonomy {_LICENSE}"),
     ("cpal", f"common public attribution {_LICENSE}"),
     ("cpol", f"code project open {_LICENSE}"),
     ("sleepycat", f"sleepycat {_LICENSE}"),
@@ -202,11 +264,25 @@ _NAMES = (
     ("blueoak", f"blue oak model {_LICENSE}"),
     ("elastic", f"elastic {_LICENSE}"),
     ("polyform", f"polyform( _){{1,2}} {_LICENSE}"),
+    ("fsl", f"functional source {_LICENSE}"),
+    ("confluent-community", f"confluent community {_LICENSE}"),
+    ("rsal", f"redis source available {_LICENSE}"),
+    ("parity", f"parity public {_LICENSE}"),
+    ("prosperity", f"prosperity public {_LICENSE}"),
     ("hippocratic", f"hippocratic {_LICENSE}"),
     ("commons-clause", f"commons clause {_LICENSE} condition"),
     ("llvm-exception", "with llvm exceptions?"),
     ("classpath-exception-2.0", "classpath exception"),
     ("openrail", "openrail( m)?"),
+    ("cern-ohl", f"cern (ohl|open hardware {_LICENSE})"),
+    ("shl", f"solderpad hardware {_LICENSE}"),
+    ("tapr-ohl", f"tapr open hardware {_LICENSE}"),
+    ("ipa", f"ipa font {_LICENSE}"),
+    ("ubuntu-font", f"ubuntu font {_LICENSE}"),
+    ("opubl", f"open publication {_LICENSE}"),
+    ("open-game", f"open gam(e|ing) {_LICENSE}"),
+    ("c-uda", "computational use of data agreement"),
+    ("o-uda", "open use of data agreement"),
     ("cdla", f"community data {_LICENSE} agreement"),
     ("odc-by", f"open data commons attribution {_LICENSE}"),
     ("pddl", f"public domain dedication (and )?{_LICENSE}"),
@@ -214,6 +290,9 @@ _NAMES = (
     ("free-art", "licence art libre"),
     ("etalab", "licence ouverte"),
     ("dl-de", "datenlizenz deutschland"),
+    ("iodl", f"italian open data {_LICENSE}"),
+    ("nlod", f"norwegian {_LICENSE} for open government data"),
+    ("opl-uk", f"open parliament {_LICENSE}"),
     ("cc0-1.0", "(creative commons )?cc0( 1 0)?( universal)?( public domain dedication)?"),
     ("cc0-1.0", "creative commons zero"),
     ("cc-pdm-1.0", "public domain mark"),
@@ -237,6 +316,13 @@ _HINTS = (
     ("all-rights-reserved", "todos os direitos reservados"),
     ("all-rights-reserved", "tutti i diritti riservati"),
     ("all-rights-reserved", "alle rechten voorbehouden"),
+    ("all-rights-reserved", "alla r[äÄ]ttigheter f[öÖ]rbeh[åÅ]ll(na|s)"),
+    ("all-rights-reserved", "kaikki oikeudet pid[äÄ]tet[äÄ][äÄ]n"),
+    ("all-rights-reserved", "wszelkie prawa zastrze[żŻ]one"),
+    ("all-rights-reserved", "v[šŠ]echna pr[áÁ]va vyhrazena"),
+    ("all-rights-reserved", "minden jog fenntartva"),
+    ("all-rights-reserved", "toate drepturile rezervate"),
+    ("all-rights-reserved", "[вВ]се права защищены"),
 )
 
 

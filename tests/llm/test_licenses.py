@@ -11,6 +11,7 @@ from tests.llm.corpora import documents
 from tests.support.plans import physical_plan
 from tests.support.tables import assert_rows, rows_of
 
+LITERAL = r"[a-z0-9 ]+$"
 NOTICES = {
     "Released under the MIT License.": "mit",
     "// SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
@@ -34,6 +35,12 @@ NOTICES = {
     ),
     "This is free and unencumbered software released into the public domain.": "unlicense",
     "© 2020. All Rights Reserved. Tous droits réservés.": "all-rights-reserved",
+    "Все права защищены. WSZELKIE PRAWA ZASTRZEŻONE.": "all-rights-reserved",
+    "13. Use with the GNU Affero General Public License.": "gpl-3.0",
+    "APPENDIX: How to apply the Apache License to your work.": "apache-2.0",
+    "Developed at SunSoft, a Sun Microsystems, Inc. business.": "sunpro",
+    "which permits non-commercial re-use, distribution, and reproduction in any medium": "cc-by-nc",
+    "Licensed under the CERN-OHL and the Ubuntu Font Licence.": "cern-ohl,ubuntu-font",
     "This code is not licensed under the GNU General Public License version 2.": "",
     "Er kam mit Lizenz. Submit license plates to an Apache helicopter.": "",
 }
@@ -76,6 +83,13 @@ def test_there_are_hundreds_of_rules_and_each_is_gated():
     assert Rule("x", "(a |b )?one( two)? licen[cs]e (c|d) _ threes? x", 1).keywords == ["one", "x"]
 
 
+def test_no_literal_signature_is_shadowed_by_another_rule(spark):
+    literal = {rule.signature: [rule.label] for rule in RULES if re.match(LITERAL, rule.signature)}
+    assert len(literal) > 100
+    scanned = scan_licenses(documents(spark, enumerate(literal)))
+    assert dict(rows_of(scanned.select("text", "licenses"))) == literal
+
+
 def test_gating_loses_no_match_of_the_real_rules(spark):
     draw, listed = random.Random(0), " ".join(NOTICES).split()
     cuts = ([draw.randrange(len(listed)) for _ in range(5)] for _ in range(40))
