@@ -4,9 +4,11 @@ Every run of several consecutive sentences is hashed, and the hashes are joined
 corpus. A span's first occurrence is the one with the lowest ``doc_id``, then the lowest position.
 The sentences under any other occurrence are cut out.
 
-A sentence ends at a line break, at ``.``, ``!`` or ``?`` before white space (a closing quote or
-bracket may stand between), and at their full-width forms. Spans are compared by their words, so
-the case of A-Z and the amount of white space make no difference.
+A sentence ends at a line break, at a full-width stop, and at any other stop before white space (a
+few closing quotes, brackets or markup signs may stand between). Text that runs on without stops,
+like a transcript, is divided before each word that hashes lower than its neighbours, so that copies
+are divided alike wherever they start. Spans are compared by their words, so the case of A-Z and the
+amount of white space make no difference.
 """
 
 from dataclasses import dataclass
@@ -19,13 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.arrays import changes, lists, record
+from reelrank.llm.arrays import changes, lists, ranges, record
 from reelrank.llm.documents import attach, bind, free_name, identity, text_function
 from reelrank.llm.words import NON_SPACE, Words, hash_runs, scramble, split_words
 from reelrank.sizing import never_broadcast
 from reelrank.workspace import materialize
 
 _SPANS = "ARRAY<STRUCT<span: BIGINT, start: INT, n_bytes: INT, again: BOOLEAN>>"
+# The signs that end a sentence, and those of which a few may follow one.
+_STOPS = ".!?…।॥؟۔።"
+_CLOSERS, _MOST_CLOSERS = "\"'”“’‘»«)]}*_~`#$%&", 4
+# In run-on text, a word opens a sentence if it hashes lower than so many words on either side.
+_NEIGHBOURS = 3
 
 
 @dataclass(frozen=True)
@@ -34,12 +41,14 @@ class SpanRule:
 
     A run of ``sentences`` sentences is one. If it has fewer than ``min_words`` words it takes in
     its neighbours, since runs like "Yes. No. Thanks." recur without being copied. A run of fewer
-    sentences is a span too once it has ``long_words`` words.
+    sentences is a span too once it has ``long_words`` words. A sentence of more than
+    ``run_on_words`` words is run-on text, and counts as several.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    run_on_words: int = 50
 
 
 def repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -114,7 +123,7 @@ def _cut(text: Column, removed: Column) -> Column:
 def _hash_spans(rule: SpanRule, texts: pa.Array) -> pa.Array:
     # A full-width stop has three bytes, as has its replacement, so positions stay as they are.
     words = split_words(pc.replace_substring_regex(texts, "[。！？]", ".  "), NON_SPACE)
-    first, last = _span_words(rule, _sentence_bounds(words))
+    first, last = _span_words(rule, _divide_run_ons(rule, words, _sentence_bounds(words)))
     owners = words.owners
     within_text = owners[first] == owners[last - 1]
     first, last = first[within_text], last[within_text]
@@ -134,15 +143,38 @@ def _hash_spans(rule: SpanRule, texts: pa.Array) -> pa.Array:
 
 def _sentence_bounds(words: Words) -> np.ndarray:
     """The number of each sentence's first word, and lastly the number of words."""
-    last_byte = words.raw[words.ends - 1]
-    last_byte = np.where(np.isin(last_byte, list(b"\"')]")), words.raw[words.ends - 2], last_byte)
-    opens = np.append(True, np.isin(last_byte, list(b".!?")))
+    ends = words.ends
+    for _ in range(_MOST_CLOSERS):
+        ends = ends - _sign_widths(words.raw, ends, _CLOSERS)
+    opens = np.append(True, _sign_widths(words.raw, ends, _STOPS) > 0)
     line_breaks = np.flatnonzero((words.raw == ord("\n")) | (words.raw == ord("\r")))
     opens[np.searchsorted(words.starts, line_breaks)] = True
     opens[words.offsets] = True
     return np.flatnonzero(opens)
 
 
+def _sign_widths(raw: np.ndarray, ends: np.ndarray, signs: str) -> np.ndarray:
+    """The number of bytes of the character before each end if it is one of ``signs``, else 0."""
+    encoded = [list(sign.encode()) for sign in signs]
+    likely = np.flatnonzero(np.isin(raw[ends - 1], [sign[-1] for sign in encoded]))
+    tails = raw[ends[likely] + np.arange(-max(map(len, encoded)), 0)[:, None]]
+    widths = np.zeros_like(ends)
+    for sign in encoded:
+        widths[likely[(tails[-len(sign) :] == np.c_[sign]).all(axis=0)]] = len(sign)
+    return widths
+
+
+def _divide_run_ons(rule: SpanRule, words: Words, bounds: np.ndarray) -> np.ndarray:
+    """``bounds`` with further ones inside run-on text, which depend only on the words nearby."""
+    sizes = np.diff(bounds)
+    runs_on = sizes > max(rule.run_on_words, 2 * _NEIGHBOURS)
+    inner = ranges(bounds[:-1][runs_on] + _NEIGHBOURS, sizes[runs_on] - 2 * _NEIGHBOURS)
+    for step in range(1, _NEIGHBOURS + 1):
+        nearby = np.minimum(words.hashes[inner - step], words.hashes[inner + step])
+        inner = inner[words.hashes[inner] < nearby]
+    return np.sort(np.concatenate([bounds, inner]))
+
+
 def _span_words(rule: SpanRule, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word ranges of all spans in order, some of which still cross from text to text.
 

@@ -3,14 +3,30 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from reelrank.llm import queries
 from reelrank.llm.span_dedup import SpanRule, remove_repeated_spans
+from reelrank.llm.words import hash_strings
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, words
 from tests.support.plans import assert_distributed
 from tests.support.tables import assert_rows, rows_of
 
-SENTENCE = re.compile(r"""(?=\S)[^\r\n]*?(?:[.!?]["')\]]?(?=\s)|(?=[\r\n])|\Z)\s*""", re.ASCII)
+STOP = r"""[.!?…।॥؟۔።]["'”“’‘»«)\]}*_~`#$%&]{0,4}(?=\s)"""
+SENTENCE = re.compile(rf"(?=\S)[^\r\n]*?(?:{STOP}|(?=[\r\n])|\Z)\s*", re.ASCII)
+
+
+def sentences_of(text, rule):
+    for sentence in SENTENCE.findall(text):
+        spaced, start = re.findall(r"\S+\s*", sentence, re.ASCII), 0
+        if len(spaced) > rule.run_on_words:
+            hashes = hash_strings(pa.array(sentence.encode().lower().split())).tolist()
+            for at in range(3, len(spaced) - 3):
+                if hashes[at] < min(hashes[at - 3 : at] + hashes[at + 1 : at + 4]):
+                    yield "".join(spaced[start:at])
+                    start = at
+        yield "".join(spaced[start:])
 
 
 def spans_of(sizes, rule):
@@ -31,7 +47,7 @@ def spans_of(sizes, rule):
 def deduplicated(rows, rule):
     seen = set()
     for doc_id, text in sorted(rows):
-        sentences = SENTENCE.findall(text)
+        sentences = list(sentences_of(text, rule))
         listed, cut = [sentence.encode().lower().split() for sentence in sentences], set()
         for first, last in spans_of([len(sentence) for sentence in listed], rule):
             span = tuple(word for sentence in listed[first:last] for word in sentence)
@@ -74,6 +90,29 @@ def test_later_copies_of_a_passage_go_and_everything_else_stays(spark):
     assert_rows(remove_repeated_spans(docs).select("doc_id", "text"), expected)
 
 
+def test_sentences_end_behind_quotes_and_markup_and_in_other_scripts(spark):
+    rows, expected = [], []
+    for at, stop in enumerate([".”", "!»", '.")', ".**", "…", "।", "؟"]):
+        passage = prose(stop, 32).replace(".", stop)
+        first = (2 * at, f"One{stop} {passage} Two")
+        rows += [first, (2 * at + 1, f"Three{stop} {passage} Four")]
+        expected += [first, (2 * at + 1, f"Three{stop} Four")]
+    assert_rows(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_a_passage_is_cut_from_text_without_stops_and_its_surroundings_stay(spark):
+    def parts(at):
+        seeds = {f"before {at}": 5 + at % 17, f"shared {at // 2}": 60, f"after {at}": 30}
+        return [" ".join(words(seed, n)) for seed, n in seeds.items()]
+
+    docs = documents(spark, [(at, " ".join(parts(at))) for at in range(100)])
+    for at, text in rows_of(remove_repeated_spans(docs).select("doc_id", "text")):
+        before, passage, after = parts(at)
+        assert text.startswith(before) and text.endswith(after)
+        left = text[len(before) : -len(after)].split()
+        assert len(left) < 30 if at % 2 else left == passage.split()
+
+
 def test_a_passage_in_a_third_of_the_documents_survives_once(spark):
     passage = prose("everywhere", 56)
     rows = [(at, f"{prose(at, 24)} {passage if at % 3 == 1 else ''}") for at in range(600)]
