@@ -121,7 +121,8 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen a third of the documents."""
     docs, held_out = _documents(spark, sf_dir), _in_fold(1, of=3)
-    return identify_language(docs, fit_language_model(docs.where(~held_out))).select(
+    model = fit_language_model(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text"), model, keep_text=False).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
 
