@@ -83,7 +83,7 @@ class CharCnn:
         order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
         for step, start in enumerate(range(0, len(order), _BATCH), start=1):
             rows = order[start : start + _BATCH]
-            rate = 0.015 * (1 - start / len(order)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            rate = 0.008 * (1 - start / len(order)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             gradients = network.gradients([examples[row] for row in rows], targets[rows])
             for name, gradient in gradients.items():
                 means[name] += 0.1 * (gradient - means[name])

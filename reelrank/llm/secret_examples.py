@@ -100,21 +100,30 @@ _SECRET_LINES = (
 _PUBLIC_LINES = ("{}", "({})", "https://www.example.com/{}", "fixed in {}", "order no. {}")
 
 
-def starter_findings(docs: DataFrame, n_findings: int = 8_000, seed: int = 0) -> DataFrame:
+def starter_findings(docs: DataFrame, n_findings: int = 16_000, seed: int = 0) -> DataFrame:
     """(before, value, after, is_secret) for ``n_findings`` made-up findings, about half secrets.
 
-    Each borrows a few words from a document, so that the network learns to ignore such prose.
+    Each borrows a few words from a document, so that the network learns to ignore such prose. In
+    half of them the letters are exchanged, so that it ignores the prose of other languages too.
     """
     opening = F.substring(F.make_valid_utf8("text"), 1, CHARACTERS_BEFORE + CHARACTERS_AFTER)
     openings = docs.select("doc_id", opening.alias("opening"))
     chosen = lowest_rows(openings, uniform_draw("doc_id"), n_findings, "opening")
     excerpts = chosen.toArrow()["opening"].drop_null().to_pylist()
     draw = random.Random(seed)
-    rows = [_finding(draw, draw.choice(excerpts or [""])) for _ in range(n_findings)]
+    rows = [_finding(draw, _prose(draw, excerpts)) for _ in range(n_findings)]
     schema = "before STRING, value STRING, after STRING, is_secret BOOLEAN"
     return summary_frame(docs.sparkSession, rows, schema)
 
 
+def _prose(draw: random.Random, excerpts: list[str]) -> str:
+    excerpt, letters = draw.choice(excerpts or [""]), string.ascii_lowercase
+    if draw.random() < 0.5:
+        exchanged = "".join(draw.sample(letters, len(letters)))
+        return excerpt.translate(str.maketrans(letters, exchanged))
+    return excerpt
+
+
 def _finding(draw: random.Random, prose: str) -> tuple[str, str, str, bool]:
     shapes, called_secret, is_secret = draw.choice(
         [

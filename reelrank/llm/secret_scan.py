@@ -67,7 +67,7 @@ def fit_secret_model(
     findings: DataFrame,
     min_recall: float = 0.98,
     max_findings: int = 20_000,
-    epochs: int = 5,
+    epochs: int = 4,
     seed: int = 0,
 ) -> SecretModel:
     """Train on at most ``max_findings`` distinct ``findings`` (before, value, after, is_secret).

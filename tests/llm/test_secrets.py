@@ -65,6 +65,18 @@ def test_new_findings_are_recalled_and_their_probabilities_are_calibrated(spark,
     assert probabilities.mean() == pytest.approx(truth.mean(), abs=0.02)
 
 
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_unfamiliar_prose_raises_few_false_alarms_whatever_the_seed(spark, small, seed):
+    known = starter_findings(read_corpus_table(spark, small, "documents"), seed=seed)
+    model = fit_secret_model(known, seed=seed)
+    foreign = documents(spark, [(at, prose(at, 16)) for at in range(500)])
+    fresh = starter_findings(foreign, 2000, seed=1).collect()
+    flagged = model.probabilities([row[:3] for row in fresh]) >= model.threshold
+    truth = np.array([row.is_secret for row in fresh])
+    assert flagged[truth].mean() >= 0.98
+    assert flagged[~truth].mean() <= 0.025
+
+
 def test_a_higher_recall_lowers_the_threshold_on_noisy_labels(nothing):
     noisy = starter_findings(nothing, 1200).selectExpr(
         "before", "value", "after", "is_secret != (pmod(hash(before, value), 8) = 0) AS is_secret"
