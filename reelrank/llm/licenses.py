@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from reelrank.llm.documents import bind, with_fields
 from reelrank.llm.license_rules import RULES, Rule
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches this class several times faster than the negation of all other characters.
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 _RULE_TABLE = (
     "ARRAY<STRUCT<priority: INT, label: STRING, confidence: DOUBLE, "
     "keywords: ARRAY<STRING>, pattern: STRING>>"

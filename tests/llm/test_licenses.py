@@ -126,6 +126,14 @@ def test_the_query_counts_base_phrases_in_built_in_functions_only(spark, medium)
     assert {("gpl", "gpl,gpl-3.0"), ("", "cc-by-nc-4.0"), ("", "")} <= labels
 
 
+def test_only_ascii_signs_part_words(spark):
+    points = [*range(0x100), 0x2003, 0x212A, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x10FFFF]
+    rows = [(point, f"mit{chr(point)}license") for point in points]
+    scanned = scan_licenses(documents(spark, rows))
+    expected = [(point, len(words_of(text))) for point, text in rows]
+    assert_rows(scanned.select("doc_id", "n_words"), expected)
+
+
 def test_a_long_text_of_nothing_but_notices(spark):
     docs = documents(spark, [(1, "The GNU Lesser General Public License. " * 20_000)])
     counts = scan_licenses(docs).selectExpr("n_words", "size(detections)", "licenses")
