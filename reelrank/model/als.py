@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.model.factors import FactorModel, vector_length
-from reelrank.model.least_squares import Objective, rated_pairs
+from reelrank.model.least_squares import Objective, partial_pairs, rated_pairs
 from reelrank.model.trainers import BroadcastTrainer, JoinTrainer
 from reelrank.model.user_blocks import pack_blocks
 from reelrank.sizing import collect_if_few
@@ -57,7 +57,7 @@ class TrainingSet:
             self.n_ratings = int(few["n_ratings"].to_numpy().sum())
             self.squares = float(few["squares"].to_numpy().sum())
             self._trainer = BroadcastTrainer
-            self._laid_out = pack_blocks(rated_pairs(train), self.n_ratings, concurrent_fits)
+            self._laid_out = pack_blocks(partial_pairs(train), self.n_ratings, concurrent_fits)
         else:
             items = materialize(items)
             self._items = items.select("item_id")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.model.kernels import Batches, distinct_cells, from_cells, solve, to_lists, to_matrix
+from reelrank.sizing import combine_in_batches
 
 # ``explained`` is how much a vector lowers the squared error of its ratings, and ``size`` sums
 # the squared lengths of both vectors over those ratings. The loss follows from the two.
@@ -59,6 +60,12 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
+def partial_pairs(ratings: DataFrame) -> DataFrame:
+    """Rows that add up to :func:`rated_pairs`, made without a shuffle. A pair may have several."""
+    single = ratings.selectExpr("user_id", "item_id", "1L AS count", "rating + 0L AS total")
+    return combine_in_batches(single, ["user_id", "item_id"], count="sum", total="sum")
+
+
 def solve_side(pairs: DataFrame, side: str, fixed: DataFrame, objective: Objective) -> DataFrame:
     """Rows of ``SOLUTION`` for the id column ``side`` of :func:`rated_pairs`.
 

@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -10,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.model.kernels import Runs
-from reelrank.sizing import RowsPerTask
+from reelrank.model.kernels import Batches, Runs
+from reelrank.sizing import RowsPerTask, combine_batches
 from reelrank.workspace import checkpoint
 
-_RATINGS_PER_BLOCK = 200_000
+_RATINGS_PER_BLOCK = 800_000
 _RATINGS_PER_TASK = RowsPerTask(fewest=100_000, most=30_000_000)
 
 
@@ -28,19 +29,23 @@ class UserBlock(NamedTuple):
 
 
 def pack_blocks(pairs: DataFrame, n_ratings: int, n_fits: int = 1) -> DataFrame:
-    """Checkpoint the result of ``rated_pairs`` as one row per block, for ``n_fits`` fits at once.
+    """Add up ``partial_pairs`` and checkpoint one row per block, for ``n_fits`` fits at once.
 
     The number of blocks grows with the ratings. However often a user has rated, they add at most
     one pair per item to their block, so the caller's bound on the items also bounds a block.
+
+    Packing holds all pairs of a task in memory, so every block gets a task of its own. An iteration
+    takes one block after another, so it reads them in far fewer tasks.
     """
     n_tasks = _RATINGS_PER_TASK.tasks_for(pairs.sparkSession, n_ratings, n_jobs=n_fits)
     n_blocks = n_tasks * max(1, math.ceil(n_ratings / n_tasks / _RATINGS_PER_BLOCK))
-    return checkpoint(
+    blocks = checkpoint(
         pairs.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
-        .repartitionById(n_tasks, "block")
-        .groupBy("block")
-        .applyInArrow(_pack, "arrays BINARY")
+        .repartitionById(n_blocks, "block")
+        .drop("block")
+        .mapInArrow(_add_up_and_pack, "arrays BINARY")
     )
+    return blocks.coalesce(n_tasks)
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[UserBlock]:
@@ -50,6 +55,20 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[UserBlock]:
             yield UserBlock(user_ids, item_ids, Runs(*by_user), Runs(*by_item))
 
 
+def _add_up_and_pack(batches: Batches) -> Batches:
+    """One block of a task's pairs. Repeats are added up as they come, so they cannot pile up."""
+    add_up = partial(combine_batches, keys=["user_id", "item_id"], count="sum", total="sum")
+    held, n_held, n_distinct = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        n_held += batch.num_rows
+        if n_held > 2 * max(n_distinct, _RATINGS_PER_BLOCK):
+            pairs = add_up(held)
+            held, n_held, n_distinct = pairs.to_batches(), pairs.num_rows, pairs.num_rows
+    if n_held:
+        yield from _pack(add_up(held)).to_batches()
+
+
 def _pack(pairs: pa.Table) -> pa.Table:
     user_ids, users = np.unique(pairs["user_id"].to_numpy(), return_inverse=True)
     item_ids, items = np.unique(pairs["item_id"].to_numpy(), return_inverse=True)

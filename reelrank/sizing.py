@@ -1,7 +1,7 @@
 """Decisions that depend on size: what may be broadcast, and how many tasks share some work."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -55,6 +55,32 @@ def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     return rows.repartition(max(cores, len(rows.inputFiles()) // _FILES_PER_TASK), key)
 
 
+def combine_in_batches(rows: DataFrame, keys: Sequence[str], **functions: str) -> DataFrame:
+    """One row per key and Arrow batch, with the 'sum', 'min' or 'max' of each named column.
+
+    This thins out a hot key before a shuffle in constant memory. Spark's own partial aggregation
+    would hold every key of a file split, which is nearly every row if most keys are rare.
+    A summed column must be 64 bits wide.
+    """
+    rows = rows.select(*keys, *functions)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from combine_batches([batch], keys, **functions).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema)
+
+
+def combine_batches(
+    batches: Sequence[pa.RecordBatch], keys: Sequence[str], **functions: str
+) -> pa.Table:
+    """Inside a task, one row per key of the ``batches``. The columns keep their names."""
+    groups = pa.Table.from_batches(batches).group_by(keys, use_threads=False)
+    results = [*keys, *map("_".join, functions.items())]
+    combined = groups.aggregate(list(functions.items())).select(results)
+    return combined.rename_columns([*keys, *functions])
+
+
 @dataclass(frozen=True)
 class RowsPerTask:
     """The ``fewest`` rows that are worth a task of their own, and the ``most`` that one takes."""

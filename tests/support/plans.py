@@ -25,3 +25,9 @@ def assert_only_looked_up(plan: str, folder: str, column: str) -> None:
     scans = [line for line in plan.splitlines() if "FileScan" in line and folder in line]
     pushed = re.compile(rf"PushedFilters: .*(In|EqualTo)\({column},")
     assert scans and all(pushed.search(scan) for scan in scans), plan
+
+
+def assert_grouped_only_after_one_shuffle(plan: str) -> None:
+    """The plan shuffles once, and no task before that has to hold the rows that it scans."""
+    _, before_shuffle = plan.partition("== Initial Plan ==")[0].split("Exchange ")
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle, plan
