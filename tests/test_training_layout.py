@@ -68,3 +68,9 @@ def test_a_grid_search_packs_one_block_per_task(ratings, packed_per_task):
     validation.grid_search(temporal_split(ratings), [2], [0.1])
     assert sum(packed_per_task) == 5000
     assert max(packed_per_task) < 1.3 * BLOCK_SIZE
+
+
+def test_a_backtest_packs_one_block_per_task_in_every_month(ratings, packed_per_task):
+    validation.monthly_backtest(ratings, [date(2005, 11, 1), date(2005, 12, 1)])
+    assert sum(packed_per_task) == 4000 + 5000
+    assert max(packed_per_task) < 1.3 * BLOCK_SIZE
