@@ -64,6 +64,7 @@ class TrainingSet:
             self.n_ratings, self.squares = items.agg(F.sum("n_ratings"), F.sum("squares")).first()
             self._trainer = JoinTrainer
             self._laid_out = materialize(rated_pairs(train))
+        self.newest_part = self._laid_out
 
     def with_new_users(self, ratings: DataFrame) -> "TrainingSet":
         """A set that also has the ``ratings`` of users unknown to this one. Only they are laid out.
@@ -84,6 +85,7 @@ class TrainingSet:
                 return TrainingSet(both._train, *self._settings)
             both._items = _as_frame(ratings.sparkSession, few)
         both._laid_out = self._laid_out.union(added._laid_out)
+        both.newest_part = added._laid_out
         both.n_ratings += added.n_ratings
         both.squares += added.squares
         return both
@@ -127,10 +129,16 @@ class Training:
         error = max(0.0, self.data.squares - explained) / n_ratings
         return Fit(error + self.objective.penalty * size / n_ratings, math.sqrt(error))
 
-    def finish(self, iterations: int = defaults.ITERATIONS) -> tuple[FactorModel, Fit]:
-        """The model after that many more iterations, and how well it fits."""
+    def finish(
+        self, iterations: int = defaults.ITERATIONS, all_users: bool = True
+    ) -> tuple[FactorModel, Fit]:
+        """The model after that many more iterations, and how well it fits.
+
+        Every user takes part in the fit. Without ``all_users``, the model need only hold the
+        vectors of those whom ``with_new_users`` added last.
+        """
         fits = [self.iterate() for _ in range(iterations)]
-        return self.trainer.model(), fits[-1]
+        return self.trainer.model(None if all_users else self.data.newest_part), fits[-1]
 
 
 def fit_als(

@@ -1,6 +1,7 @@
 """The dense arithmetic that a task applies to one batch of its rows at a time."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ Batches = Iterable[pa.RecordBatch]
 
 # The work of one step, small enough for the step's arrays to stay in the CPU cache.
 _RATINGS_PER_STEP = 1 << 12
+_SYSTEMS_PER_STEP = 1000
 _SCORES_PER_STEP = 1 << 18
 
 
@@ -30,7 +32,8 @@ class Runs(NamedTuple):
     """Rated pairs in order of their owner, a user or an item.
 
     Per owner: the number of its pairs and of its ratings. Per pair: the position of the partner,
-    and the count and the total of the pair's ratings.
+    and the count and the total of the pair's ratings. Neighbouring runs of equal length are
+    computed together, so owners should come in order of their number of pairs.
     """
 
     lengths: np.ndarray
@@ -41,27 +44,84 @@ class Runs(NamedTuple):
 
 
 def normal_equations(runs: Runs, vectors: np.ndarray) -> np.ndarray:
-    """Per owner, ``[A | b]`` with ``A = Σ count·v·vᵀ`` and ``b = Σ total·v`` over its partners.
+    """Per owner, ``[A | b]`` with ``A = Σ count·v·vᵀ`` and ``b = Σ total·v`` over its partners."""
+    rank = vectors.shape[1]
+    equations = np.empty((len(runs.lengths), rank, rank + 1))
+    for owners, stack in _stacks(runs, vectors):
+        np.matmul(stack[:, :, :rank].mT, stack, out=equations[owners])
+    return equations
+
+
+def solve_runs(runs: Runs, vectors: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """Per owner, the ``x`` with ``(A + ridge·I)·x = b`` for its :func:`normal_equations`.
 
-    Runs of similar length are padded alike, so that many of them are one batched product.
+    An owner with fewer pairs than the rank gets the same ``x`` from a smaller system, with one
+    unknown per pair: ``x = Vᵀ·z`` where ``(V·Vᵀ + ridge·I)·z = r``.
     """
     rank = vectors.shape[1]
-    lengths = runs.lengths.astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    widths = 1 << np.ceil(np.log2(lengths.clip(2))).astype(np.int64)
-    equations = np.empty((len(lengths), rank, rank + 1))
-    for width in np.unique(widths):
-        alike, slots = np.flatnonzero(widths == width), np.arange(width)
-        step = max(1, _RATINGS_PER_STEP // width)
-        for owners in np.split(alike, range(step, len(alike), step)):
-            used = slots < lengths[owners, None]
-            pairs = (starts[owners, None] + slots) * used
-            stacked = vectors.take(runs.partners.take(pairs), axis=0)
-            weighted = np.einsum("opk,op->opk", stacked, runs.counts.take(pairs) * (used * 1.0))
-            totals = runs.totals.take(pairs) * (used * 1.0)
-            equations[owners, :, :rank] = stacked.mT @ weighted
-            equations[owners, :, rank:] = stacked.mT @ totals[:, :, None]
-    return equations
+    solutions = np.empty((len(runs.lengths), rank))
+    long = np.flatnonzero(runs.lengths >= rank)
+    equations, n_done = np.empty((len(long), rank, rank + 1)), 0
+    for owners, stack in _stacks(runs, vectors):
+        if stack.shape[1] >= rank:
+            np.matmul(stack[:, :, :rank].mT, stack, out=equations[n_done : n_done + len(stack)])
+            n_done += len(stack)
+        else:
+            across = stack.transpose(1, 2, 0).copy()
+            partners, ratings = across[:, :rank], across[:, rank:]
+            systems = np.hstack([np.einsum("pko,qko->pqo", partners, partners), ratings])
+            weights = _eliminate(systems, ridge[owners])
+            solutions[owners] = np.einsum("pko,po->ko", partners, weights).T
+    for first in range(0, len(long), _SYSTEMS_PER_STEP):
+        some = slice(first, first + _SYSTEMS_PER_STEP)
+        systems = equations[some].transpose(1, 2, 0).copy()
+        solutions[long[some]] = _eliminate(systems, ridge[long[some]]).T
+    return solutions
+
+
+def _stacks(runs: Runs, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some owners with equally many pairs at a time, and for each of them the matrix ``[V | r]``.
+
+    It has a row per pair: the partner's vector and the mean rating, times the root of the count.
+    Then ``A = Vᵀ·V`` and ``b = Vᵀ·r``.
+    """
+    partners, ratings = runs.partners.astype(np.int32), runs.totals.astype(np.float64)
+    repeated = np.flatnonzero(runs.counts > 1)
+    roots = np.sqrt(runs.counts[repeated], dtype=np.float64)
+    # A repeated pair points to its own weighted copy of the partner's vector.
+    widened = np.empty((len(vectors) + len(repeated), vectors.shape[1] + 1))
+    widened[: len(vectors), :-1] = vectors
+    widened[len(vectors) :, :-1] = vectors.take(partners[repeated], axis=0) * roots[:, None]
+    partners[repeated] = np.arange(len(vectors), len(widened))
+    ratings[repeated] /= roots
+
+    edges, end = np.flatnonzero(np.diff(runs.lengths, prepend=0, append=0)), 0
+    for first, last in pairwise(edges.tolist()):
+        length = int(runs.lengths[first])
+        step = max(1, _RATINGS_PER_STEP // length)
+        for owner in range(first, last, step):
+            n_owners = min(step, last - owner)
+            start, end = end, end + n_owners * length
+            rows = widened.take(partners[start:end], axis=0)
+            rows[:, -1] = ratings[start:end]
+            yield slice(owner, owner + n_owners), rows.reshape(n_owners, length, -1)
+
+
+def _eliminate(systems: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """Like :func:`solve`, in place, for many small systems that are numbered by the last axis.
+
+    They are symmetric and positive definite, so none needs pivoting and all take the same steps.
+    """
+    size = len(systems)
+    for pivot in range(size):
+        scaled = systems[pivot, pivot + 1 :] / (systems[pivot, pivot] + ridge)
+        for row in range(pivot + 1, size):
+            systems[row, row:] -= systems[pivot, row] * scaled[row - pivot - 1 :]
+        systems[pivot, pivot + 1 :] = scaled
+    solutions = systems[:, size]
+    for pivot in range(size - 1, 0, -1):
+        solutions[:pivot] -= systems[:pivot, pivot] * solutions[pivot]
+    return solutions
 
 
 def solve(equations: np.ndarray, ridge: np.ndarray) -> np.ndarray:

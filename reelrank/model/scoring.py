@@ -28,6 +28,7 @@ MAX_VECTOR_BYTES = 64 << 20
 
 _USERS_PER_BLOCK = RowsPerTask(fewest=1000, most=100_000)
 _PORTIONS_PER_BATCH = 16
+_FIRST_CANDIDATES_PER_PLACE = 5
 _NO_PAIRS = (np.empty(0, np.int64),) * 2
 _RECS = pa.schema(
     {"user_id": pa.int64(), "rec_rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()}
@@ -101,22 +102,32 @@ class _NewItemRanker(_Ranker):
 
 @dataclass(frozen=True, kw_only=True)
 class _ShortlistRanker(_Ranker):
-    """Ranks all items, and keeps the first ``n`` of the ``k`` best that a user may be shown."""
+    """Ranks all items, and keeps the first ``n`` of the ``k`` best that a user may be shown.
+
+    The best few usually fill a list. All ``k`` are put in order only for users who need more.
+    """
 
     n: int
 
     def _matcher(self, items: pa.Table, vectors: np.ndarray) -> Callable[..., Iterator]:
         showable = items["showable"].to_numpy()
+        depths = sorted({min(self.k, max(1, _FIRST_CANDIDATES_PER_PLACE * self.n)), self.k})
 
         def match(users: np.ndarray, barred: pa.ListArray) -> Iterator:
             rows, columns = _barred_pairs(barred, items)
             seen = pd.Index(rows * len(items) + columns)
-            for user, _, item, score in best_matches(users, vectors, self.k, _NO_PAIRS):
-                unseen = seen.get_indexer(user * len(items) + item) < 0
-                kept = np.flatnonzero(showable[item] & unseen)
-                place = np.arange(1, len(kept) + 1) - np.searchsorted(user[kept], user[kept])
-                kept, place = kept[place <= self.n], place[place <= self.n]
-                yield user[kept], place.astype(np.int32), item[kept], score[kept]
+            is_full = np.zeros(len(users), bool)
+            for depth in depths:
+                waiting = np.flatnonzero(~is_full)
+                for row, _, item, score in best_matches(users[waiting], vectors, depth, _NO_PAIRS):
+                    user = waiting[row]
+                    unseen = seen.get_indexer(user * len(items) + item) < 0
+                    kept = np.flatnonzero(showable[item] & unseen)
+                    place = np.arange(1, len(kept) + 1) - np.searchsorted(user[kept], user[kept])
+                    is_full[user[kept[place == self.n]]] = True
+                    is_final = (place <= self.n) & (is_full[user[kept]] | (depth == self.k))
+                    kept, place = kept[is_final], place[is_final]
+                    yield user[kept], place.astype(np.int32), item[kept], score[kept]
 
         return match
 

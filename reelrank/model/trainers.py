@@ -17,7 +17,7 @@ from reelrank.model.kernels import (
     Batches,
     distinct_cells,
     normal_equations,
-    solve,
+    solve_runs,
     to_lists,
     to_matrix,
 )
@@ -54,8 +54,10 @@ class JoinTrainer:
     def items(self) -> DataFrame:
         return self._items
 
-    def model(self) -> FactorModel:
-        return FactorModel(self._users, self._items, self._objective.rank)
+    def model(self, part: DataFrame | None = None) -> FactorModel:
+        """The latest model, with all users or only those in a ``part`` of the pairs."""
+        users = self._users if part is None else self._users.join(part, "user_id", "left_semi")
+        return FactorModel(users, self._items, self._objective.rank)
 
 
 class BroadcastTrainer:
@@ -89,10 +91,13 @@ class BroadcastTrainer:
     def items(self) -> DataFrame:
         return side_vectors(self._spark.createDataFrame(self._items), "item_id").coalesce(1)
 
-    def model(self) -> FactorModel:
-        """The model after the last iteration, whose user vectors are solved again to be stored."""
+    def model(self, part: DataFrame | None = None) -> FactorModel:
+        """The model after the last iteration, whose user vectors are solved again to be stored.
+
+        With a ``part`` of the blocks, it has only the users of that part.
+        """
         objective, items = self._objective, self._spark.sparkContext.broadcast(self._items_before)
-        users = self._blocks.mapInArrow(
+        users = (self._blocks if part is None else part).mapInArrow(
             lambda batches: _user_rows(batches, items.value, objective),
             "user_id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>",
         )
@@ -108,8 +113,8 @@ def _solve_users(
     ids, vectors = items["id"].to_numpy(), to_matrix(items["features"], objective.rank)
     for block in read_blocks(blocks):
         positions = ids.searchsorted(block.item_ids)
-        equations = normal_equations(block.by_user, vectors[positions])
-        yield block, positions, solve(equations, objective.ridge(block.by_user.n_ratings))
+        ridge = objective.ridge(block.by_user.n_ratings)
+        yield block, positions, solve_runs(block.by_user, vectors[positions], ridge)
 
 
 def _user_rows(blocks: Batches, items: pa.Table, objective: Objective) -> Batches:

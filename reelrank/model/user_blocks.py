@@ -70,12 +70,12 @@ def _add_up_and_pack(batches: Batches) -> Batches:
 
 
 def _pack(pairs: pa.Table) -> pa.Table:
-    user_ids, users = np.unique(pairs["user_id"].to_numpy(), return_inverse=True)
-    item_ids, items = np.unique(pairs["item_id"].to_numpy(), return_inverse=True)
+    user_ids, users = _rarest_first(pairs["user_id"].to_numpy())
+    item_ids, items = _rarest_first(pairs["item_id"].to_numpy())
     counts, totals = pairs["count"].to_numpy(), pairs["total"].to_numpy()
 
     def runs(owners: np.ndarray, partners: np.ndarray) -> list[np.ndarray]:
-        order = np.argsort(owners)
+        order = np.argsort(owners * len(partners) + partners)
         per_owner = np.bincount(owners), np.bincount(owners, counts).astype(np.int64)
         return [*map(_narrow, (*per_owner, partners[order], counts[order], totals[order]))]
 
@@ -83,6 +83,13 @@ def _pack(pairs: pa.Table) -> pa.Table:
     return pa.table({"arrays": [pickle.dumps(arrays)]})
 
 
+def _rarest_first(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, with equally frequent ones side by side, and each id's place among them."""
+    distinct, places, frequencies = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.argsort(frequencies, kind="stable")
+    return distinct[order], np.argsort(order)[places]
+
+
 def _narrow(integers: np.ndarray) -> np.ndarray:
     """The same values in the smallest signed type that holds them, often a single byte."""
     return integers.astype(np.min_scalar_type(-int(np.abs(integers).max()) - 1))

@@ -97,7 +97,7 @@ def retrained_recommendations(
 
     def recommend(changes: DataFrame, batch_id: int) -> DataFrame:
         rated = as_new_users(history.apply(changes, batch_id), ids_in_use)
-        model, _ = stored.with_new_users(rated).start(Objective()).finish()
+        model, _ = stored.with_new_users(rated).start(Objective()).finish(all_users=False)
         shown = SessionModel(model, rated).show(showable)
         return shown.withColumn("batch_no", F.lit(batch_id).cast("bigint"))
 
