@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from reelrank.operators.catalog import merge_catalog, parse_catalog_lines
 from reelrank.operators.flat_lines import flat_ratings, judge_flat_lines
 from reelrank.operators.ratings import PAIR, RATING_COLUMNS, merge_ratings
-from reelrank.sizing import broadcast_if_few, only_ids_of
-from reelrank.sources.stored import StoredTable, VersionedFolder
-from reelrank.workspace import temporary_scratch
+from reelrank.sources.stored import MERGED_PER_TASK, StoredTable, VersionedFolder
+from reelrank.workspace import materialize, temporary_scratch
 
 
 def open_catalog(path: str, initial: DataFrame) -> StoredTable:
@@ -28,10 +27,11 @@ def open_catalog(path: str, initial: DataFrame) -> StoredTable:
 
 def open_ratings(path: str, initial: DataFrame) -> StoredTable:
     """The ratings that deliveries go into. At first they are the latest per pair in ``initial``."""
-    rows = merge_ratings(initial, delivered=initial.limit(0))
-    table = StoredTable(initial.sparkSession, path, rows.schema, keys=PAIR)
+    nothing = initial.limit(0)
+    table = StoredTable(initial.sparkSession, path, merge_ratings(initial, nothing).schema, PAIR)
     if table.version() < 0:
-        table.replace(rows)
+        n_tasks = MERGED_PER_TASK.tasks_for(table.spark, initial.count())
+        table.replace(merge_ratings(initial, nothing, n_tasks))
     return table
 
 
@@ -41,10 +41,12 @@ def deliver_ratings(table: StoredTable, flat_lines: DataFrame) -> DataFrame:
     Only the delivered pairs are merged and written.
     """
     with temporary_scratch(table.spark):
-        delivered = broadcast_if_few(flat_ratings(flat_lines))
-        own_users = only_ids_of(delivered, "user_id")
-        stored = table.read(lambda rows: own_users(rows).join(delivered, PAIR, "left_semi"))
-        table.add(merge_ratings(stored, delivered))
+        delivered = materialize(flat_ratings(flat_lines))
+        n_delivered = delivered.count()
+        stored = table.look_up(delivered, n_delivered)
+        # A delivered row meets at most one stored row.
+        n_tasks = MERGED_PER_TASK.tasks_for(table.spark, 2 * n_delivered)
+        table.add(merge_ratings(stored, delivered, n_tasks))
     return table.read()
 
 

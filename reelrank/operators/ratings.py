@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank import defaults
 from reelrank.functions.columns import all_present
+from reelrank.sizing import combine_in_batches
 
 RATING_COLUMNS = ("user_id", "rating", "rated_on", "item_id")
 PAIR = ["user_id", "item_id"]
@@ -112,23 +113,31 @@ def sample_users(rows: DataFrame, fraction: float, seed: int = defaults.SEED) ->
     return rows.where(draw < fraction)
 
 
-def merge_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def merge_ratings(stored: DataFrame, delivered: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Each user's latest rating of each item, with the ``outcome`` of the delivery for that pair.
 
     On equal dates a delivered row beats a stored one, and then the higher rating wins.
+
+    Each of ``n_tasks`` tasks, by default the session's number, merges one range of pairs, so
+    sorting the result by pair takes no further shuffle.
     """
     rows = stored.select(*RATING_COLUMNS, F.lit(False).alias("is_delivered")).unionByName(
         delivered.select(*RATING_COLUMNS, F.lit(True).alias("is_delivered"))
     )
     # One number orders by date, source and rating; with a struct Spark would have to sort.
-    precedence = F.expr("shiftleft(2L * unix_date(rated_on) + int(is_delivered), 32) + rating")
+    # Bit 32 is the source, and the bits below it count up from the lowest 32-bit rating.
+    date_and_source = F.expr("shiftleft(2L * unix_date(rated_on) + int(is_delivered), 32)")
+    rows = rows.withColumn("precedence", date_and_source + F.col("rating") + 2**31)
+    rows = combine_in_batches(rows, PAIR, precedence="max", rated_on="max", is_delivered="min")
+    ranges = rows.repartitionByRange(n_tasks, *PAIR) if n_tasks else rows.repartitionByRange(*PAIR)
+    winner = F.max("precedence")
     outcome = (
         F.when(F.every("is_delivered"), "inserted")
-        .when(F.max_by("is_delivered", precedence), "updated")
+        .when(winner.bitwiseAND(2**32) != 0, "updated")
         .otherwise("kept")
     )
-    return rows.groupBy(*PAIR).agg(
-        F.max_by("rating", precedence).alias("rating"),
+    return ranges.groupBy(*PAIR).agg(
+        (winner.bitwiseAND(2**32 - 1) - 2**31).cast("int").alias("rating"),
         F.max("rated_on").alias("rated_on"),
         outcome.alias("outcome"),
     )

@@ -18,10 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reelrank import filesystem
+from reelrank.sizing import RowsPerTask, combine_in_batches, never_broadcast, only_ids_of
+from reelrank.workspace import materialize, temporary_scratch
 
 _FINISHED = "_SUCCESS"
 _HISTORY = "_history"
 _VERSION_FOLDER = re.compile(r"v([0-9]{10})-[0-9a-f]{8}")
+_MOST_BROADCAST_KEYS = 500_000
+
+# A task that joins, groups or sorts by key holds all its rows. Spark would size it by their
+# compressed bytes, which can hide many millions.
+MERGED_PER_TASK = RowsPerTask(fewest=50_000, most=1_000_000)
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -124,15 +131,31 @@ class StoredTable:
         """The rows as of now. Later writes do not change the returned DataFrame.
 
         ``narrow`` may pick rows by their keys; it applies to the scans, before versions are merged.
-        Only the added rows are shuffled to find each key's newest.
+        While the added rows are few, only they are shuffled to find each key's newest.
         """
         current = self._current()
         if len(current) <= 1 or not self.keys:
             return narrow(self._scan(current)).select(*self.schema.names)
-        later, oldest = narrow(self._scan(current[:-1])), narrow(self._scan(current[-1:]))
-        untouched = oldest.join(later, self.keys, "left_anti").select(*self.schema.names)
+        added = self._scan(current[:-1])
+        later, oldest = narrow(added), narrow(self._scan(current[-1:]))
+        if added.count() <= _MOST_BROADCAST_KEYS:
+            replaced = later.select(*self.keys).hint("broadcast")
+        else:
+            later = later.repartition(self._tasks_to_merge(), *self.keys)
+            replaced = never_broadcast(later)
+        untouched = oldest.join(replaced, self.keys, "left_anti").select(*self.schema.names)
         return untouched.unionByName(self._newest(later))
 
+    def look_up(self, wanted: DataFrame, n_wanted: int) -> DataFrame:
+        """The rows whose keys, the first of them an integer, are among the ``n_wanted`` given."""
+        keys = wanted.select(*self.keys)
+        if n_wanted <= _MOST_BROADCAST_KEYS:
+            near, keys = only_ids_of(keys, self.keys[0]), keys.hint("broadcast")
+            return self.read(lambda rows: near(rows).join(keys, self.keys, "left_semi"))
+        n_tasks = self._tasks_to_merge(n_wanted)
+        keys = never_broadcast(combine_in_batches(keys, self.keys).repartition(n_tasks, *self.keys))
+        return self.read(lambda rows: rows.join(keys, self.keys, "left_semi"))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._write_snapshot(rows, self.version() + 1)
@@ -149,8 +172,14 @@ class StoredTable:
         added = self._stamp(rows, number)
         if len(current) < self.compact_after:
             self._additions.publish(added.write.parquet, number)
+        elif not self.keys:
+            self._write_snapshot(self._scan(current).unionByName(added), number)
         else:
-            self._write_snapshot(self._newest(self._scan(current).unionByName(added)), number)
+            with temporary_scratch(self.spark):
+                added = materialize(added)
+                ranges = self._tasks_to_merge(added.count()), *self.keys
+                every_version = self._scan(current).unionByName(added).repartitionByRange(*ranges)
+                self._write_snapshot(self._newest(every_version), number)
 
     def superseded(self) -> list[str]:
         """The folders that the latest snapshot has made unnecessary."""
@@ -158,6 +187,13 @@ class StoredTable:
         below = snapshot.number if snapshot else 0
         return self._snapshots.superseded(below) + self._additions.superseded(below)
 
+    def _tasks_to_merge(self, n_rows: int = 0) -> int:
+        """So many tasks that each holds a bounded share of the stored rows and ``n_rows`` more.
+
+        It is enough to divide one side of a join so; Spark shuffles the other to match.
+        """
+        return MERGED_PER_TASK.tasks_for(self.spark, self._scan(self._current()).count() + n_rows)
+
     def _write_snapshot(self, rows: DataFrame, number: int) -> None:
         rows = self._stamp(rows, number)
         in_order = rows.orderBy(*self.keys) if self.keys else rows
