@@ -63,7 +63,7 @@ def _add_up_and_pack(batches: Batches) -> Batches:
         held.append(batch)
         n_held += batch.num_rows
         if n_held > 2 * max(n_distinct, _RATINGS_PER_BLOCK):
-            pairs = add_up(held)
+            pairs = add_up(held).cast(batch.schema)
             held, n_held, n_distinct = pairs.to_batches(), pairs.num_rows, pairs.num_rows
     if n_held:
         yield from _pack(add_up(held)).to_batches()
