@@ -138,7 +138,8 @@ class Training:
         vectors of those whom ``with_new_users`` added last.
         """
         fits = [self.iterate() for _ in range(iterations)]
-        return self.trainer.model(None if all_users else self.data.newest_part), fits[-1]
+        model = self.trainer.model() if all_users else self.trainer.model(self.data.newest_part)
+        return model, fits[-1]
 
 
 def fit_als(

@@ -128,7 +128,14 @@ def solve(equations: np.ndarray, ridge: np.ndarray) -> np.ndarray:
     """For each ``[A | b]``, the ``x`` with ``(A + ridge·I)·x = b``. Adds the ridge in place."""
     rank = equations.shape[1]
     np.einsum("okk->ok", equations[:, :, :rank])[:] += ridge[:, None]
-    return np.linalg.solve(equations[:, :, :rank], equations[:, :, rank:])[:, :, 0]
+    left, right = equations[:, :, :rank], equations[:, :, rank:]
+    try:
+        return np.linalg.solve(left, right)[:, :, 0]
+    except np.linalg.LinAlgError:
+        # Beside a huge rating, rounding can swallow the ridge. The shortest solution stands in.
+        solutions, regular = np.linalg.pinv(left) @ right, np.linalg.slogdet(left).sign != 0
+        solutions[regular] = np.linalg.solve(left[regular], right[regular])
+        return solutions[:, :, 0]
 
 
 def distinct_cells(rank: int) -> tuple[np.ndarray, np.ndarray]:
