@@ -1,5 +1,6 @@
 """A fitted model: one vector per user and per item, whose dot product predicts a rating."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +47,13 @@ class FactorModel:
         )
         return users.unionByName(items)
 
-    def predict(self, rows: DataFrame, *of_user: str) -> DataFrame:
+    def predict(self, rows: DataFrame, *of_user: str, of_item: Sequence[str] = ()) -> DataFrame:
         """Add the unclipped ``score`` of each row's user and item, null if either is unknown.
 
-        ``of_user`` names further columns of ``users`` to add in the same join.
+        ``of_user`` and ``of_item`` name further columns of either side to add in the same joins.
         """
         users = self.users.select("user_id", F.col("features").alias("_user"), *of_user)
-        items = self.items.select("item_id", F.col("features").alias("_item"))
+        items = self.items.select("item_id", F.col("features").alias("_item"), *of_item)
         joined = rows.join(users, "user_id", "left").join(items, "item_id", "left")
         score = computed_once(score=dot("_user", "_item", self.rank))
-        return joined.select(*rows.columns, *of_user, score)
+        return joined.select(*rows.columns, *of_user, *of_item, score)

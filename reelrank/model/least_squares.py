@@ -9,7 +9,9 @@ which is the weighted-λ regularization of Zhou et al. (2008). It depends on its
 shuffle adds them up, so the ratings of a hot user or item never have to meet in one task.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import defaults
+from reelrank.model.bundles import map_by_key
 from reelrank.model.kernels import Batches, distinct_cells, from_cells, solve, to_lists, to_matrix
-from reelrank.sizing import combine_in_batches
+from reelrank.sizing import RowsPerTask, combine_batches, combine_in_batches
 
 # ``explained`` is how much a vector lowers the squared error of its ratings, and ``size`` sums
 # the squared lengths of both vectors over those ratings. The loss follows from the two.
 SOLUTION = "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, explained DOUBLE, size DOUBLE"
 
+PAIRS_PER_TASK = RowsPerTask(fewest=100_000, most=1_000_000)
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -55,9 +60,14 @@ class Objective:
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Each user and item once, with the ``count`` and the ``total`` of their ratings."""
-    return ratings.groupBy("user_id", "item_id").agg(
-        F.count("*").alias("count"), F.sum("rating").alias("total")
-    )
+
+    def add_up(batches: Batches) -> Batches:
+        for whole in add_up_pairs(batches, PAIRS_PER_TASK.most):
+            yield from whole.to_batches()
+
+    pairs = partial_pairs(ratings)
+    n_tasks = PAIRS_PER_TASK.tasks_for(ratings.sparkSession, ratings.count())
+    return map_by_key(pairs, ["user_id", "item_id"], n_tasks, add_up, pairs.schema)
 
 
 def partial_pairs(ratings: DataFrame) -> DataFrame:
@@ -66,10 +76,32 @@ def partial_pairs(ratings: DataFrame) -> DataFrame:
     return combine_in_batches(single, ["user_id", "item_id"], count="sum", total="sum")
 
 
-def solve_side(pairs: DataFrame, side: str, fixed: DataFrame, objective: Objective) -> DataFrame:
+def add_up_pairs(batches: Batches, n_expected: int) -> Iterator[pa.Table]:
+    """One table of a task's :func:`partial_pairs`, if it has any, with each pair once.
+
+    Beyond twice ``n_expected`` rows, repeats are added up as they come, so they cannot pile up.
+    """
+    add_up = partial(combine_batches, keys=["user_id", "item_id"], count="sum", total="sum")
+    held, n_held, n_distinct = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        n_held += batch.num_rows
+        if n_held > 2 * max(n_distinct, n_expected):
+            pairs = add_up(held).cast(batch.schema)
+            held, n_held, n_distinct = pairs.to_batches(), pairs.num_rows, pairs.num_rows
+    if n_held:
+        yield add_up(held)
+
+
+def solve_side(
+    pairs: DataFrame, side: str, fixed: DataFrame, objective: Objective, n_tasks: int | None = None
+) -> DataFrame:
     """Rows of ``SOLUTION`` for the id column ``side`` of :func:`rated_pairs`.
 
     ``fixed`` holds the other side's id column and features. Pairs without a vector are ignored.
+
+    With ``n_tasks``, the ids are shared among that many tasks before anything is summed. That suits
+    a side with very many ids of few pairs each, where a task would hold sums for most of its rows.
     """
     other = "item_id" if side == "user_id" else "user_id"
     partners = fixed.select(other, F.col("features").cast("array<double>").alias("v"))
@@ -81,9 +113,10 @@ def solve_side(pairs: DataFrame, side: str, fixed: DataFrame, objective: Objecti
             ids, counts, sums = batch.columns
             yield objective.minimize(ids.to_numpy(), counts.to_numpy(), to_matrix(sums, len(terms)))
 
+    joined = pairs.join(partners, other).withColumn(side, F.col(side).cast("bigint"))
     return (
-        pairs.join(partners, other)
-        .groupBy(F.col(side).cast("bigint"))
+        (joined.repartition(n_tasks, side) if n_tasks else joined)
+        .groupBy(side)
         .agg(F.sum("count").alias("count"), F.expr(f"array({', '.join(terms)})").alias("sums"))
         .mapInArrow(minimize, SOLUTION)
     )

@@ -21,16 +21,27 @@ from reelrank.model.kernels import (
     to_lists,
     to_matrix,
 )
-from reelrank.model.least_squares import SOLUTION, Objective, side_vectors, solve_side
+from reelrank.model.least_squares import (
+    PAIRS_PER_TASK,
+    SOLUTION,
+    Objective,
+    side_vectors,
+    solve_side,
+)
 from reelrank.model.user_blocks import UserBlock, read_blocks
 from reelrank.workspace import Scratch, materialize
 
 
 class JoinTrainer:
-    """For any number of users and items: both sides are tables, joined to the ratings in turn."""
+    """For any number of users and items: both sides are tables, joined to the ratings in turn.
+
+    A user has at most one pair per item, so a user's pairs are summed in one task. An item can have
+    one per user, so its pairs are summed wherever they are.
+    """
 
     def __init__(self, pairs: DataFrame, start: DataFrame, objective: Objective):
         self._pairs = pairs
+        self._n_tasks = PAIRS_PER_TASK.tasks_for(pairs.sparkSession, pairs.count())
         self._objective = objective
         self._scratch = Scratch(pairs.sparkSession)
         with self._scratch.in_use():
@@ -44,7 +55,7 @@ class JoinTrainer:
         """
         earlier, self._scratch = self._scratch, Scratch(self._pairs.sparkSession)
         with self._scratch.in_use():
-            users = solve_side(self._pairs, "user_id", self._items, self._objective)
+            users = solve_side(self._pairs, "user_id", self._items, self._objective, self._n_tasks)
             self._users = materialize(side_vectors(users, "user_id"))
             items = materialize(solve_side(self._pairs, "item_id", self._users, self._objective))
         self._items = side_vectors(items, "item_id")

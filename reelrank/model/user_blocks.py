@@ -3,16 +3,16 @@
 import math
 import pickle
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from reelrank.model.bundles import map_by_key
 from reelrank.model.kernels import Batches, Runs
-from reelrank.sizing import RowsPerTask, combine_batches
+from reelrank.model.least_squares import add_up_pairs
+from reelrank.sizing import RowsPerTask
 from reelrank.workspace import checkpoint
 
 _RATINGS_PER_BLOCK = 800_000
@@ -39,13 +39,8 @@ def pack_blocks(pairs: DataFrame, n_ratings: int, n_fits: int = 1) -> DataFrame:
     """
     n_tasks = _RATINGS_PER_TASK.tasks_for(pairs.sparkSession, n_ratings, n_jobs=n_fits)
     n_blocks = n_tasks * max(1, math.ceil(n_ratings / n_tasks / _RATINGS_PER_BLOCK))
-    blocks = checkpoint(
-        pairs.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
-        .repartitionById(n_blocks, "block")
-        .drop("block")
-        .mapInArrow(_add_up_and_pack, "arrays BINARY")
-    )
-    return blocks.coalesce(n_tasks)
+    blocks = map_by_key(pairs, ["user_id"], n_blocks, _add_up_and_pack, "arrays BINARY")
+    return checkpoint(blocks).coalesce(n_tasks)
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[UserBlock]:
@@ -56,17 +51,9 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[UserBlock]:
 
 
 def _add_up_and_pack(batches: Batches) -> Batches:
-    """One block of a task's pairs. Repeats are added up as they come, so they cannot pile up."""
-    add_up = partial(combine_batches, keys=["user_id", "item_id"], count="sum", total="sum")
-    held, n_held, n_distinct = [], 0, 0
-    for batch in batches:
-        held.append(batch)
-        n_held += batch.num_rows
-        if n_held > 2 * max(n_distinct, _RATINGS_PER_BLOCK):
-            pairs = add_up(held).cast(batch.schema)
-            held, n_held, n_distinct = pairs.to_batches(), pairs.num_rows, pairs.num_rows
-    if n_held:
-        yield from _pack(add_up(held)).to_batches()
+    """One block of a task's pairs."""
+    for pairs in add_up_pairs(batches, _RATINGS_PER_BLOCK):
+        yield from _pack(pairs).to_batches()
 
 
 def _pack(pairs: pa.Table) -> pa.Table:

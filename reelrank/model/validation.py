@@ -113,9 +113,11 @@ def monthly_backtest(ratings: DataFrame, months: Sequence[date], parallelism: in
         n_train = means.agg(F.zeroifnull(F.sum("n"))).first()[0]
         baseline = F.when(score.isNotNull(), F.col("mean"))
         model, _ = TrainingSet(train, concurrent_fits=parallelism).start(Objective()).finish()
+        # A second join of the ratings by item would keep Spark from splitting a hot item.
+        items = materialize(model.items.join(means, "item_id", "left"))
         errors = (
-            model.predict(test)
-            .join(means, "item_id", "left")
+            replace(model, items=items)
+            .predict(test, of_item=["mean"])
             .agg(F.count("*"), F.count(score), rmse(rating, score), rmse(rating, baseline))
         )
         return first_day, n_train, *errors.first()

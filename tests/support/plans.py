@@ -13,6 +13,14 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """After an action on a plan without joins, the size in memory of its last shuffle's rows."""
+    node = frame._jdf.queryExecution().executedPlan().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("dataSize").value()
+
+
 def assert_distributed(frame: DataFrame) -> None:
     """No cross join, no row-wise Python, and no window that sorts everything in one task."""
     plan = physical_plan(frame)
